@@ -62,8 +62,16 @@ def percent_change(rate: Column, earlier: Column) -> Column:
 
 
 def rounded(number: Column) -> Column:
-    """`number` as published: to four places, half away from zero."""
-    return F.round(number, DECIMALS)
+    """`number` as published: to four places, half away from zero.
+
+    The result is always that of Spark's ``round``. That goes through decimal text, which is
+    slow, so it only gets the numbers that are huge or close to a tie.
+    """
+    scaled = number * 10.0**DECIMALS
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 10.0**DECIMALS + 0.0).otherwise(F.round(number, DECIMALS))
 
 
 def rounded_change(rate: Column, earlier: Column) -> Column:

@@ -12,7 +12,7 @@ from fxspark.operators import feed_audits, quality, revisions
 from fxspark.operators.cleaning import clean_rates, parse_rate_date
 from fxspark.operators.cross_rates import cross_rate_deviations
 from fxspark.schemas import RAW_COLUMNS
-from fxspark.sources.inputs import read_input
+from fxspark.sources.inputs import read_input, read_responses
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per HTTP status, the responses, how many were usable, and the records received."""
-    return quality.fetch_status_audit(read_input(spark, data_dir, "api_responses"))
+    return quality.fetch_status_audit(read_responses(spark, data_dir))
 
 
 def rate_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from fxspark.operators import reports
 from fxspark.operators.changes import latest_rates
 from fxspark.operators.saved_views import view_summaries
 from fxspark.schemas import MAJOR_QUOTES
+from fxspark.session import materialize
 from fxspark.sources.inputs import read_input
 
 
@@ -74,4 +75,5 @@ def dashboard_slice(
 
 def saved_view_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table of every saved combination of slicers."""
-    return view_summaries(clean_history(spark, data_dir), read_input(spark, data_dir, "saved_views"))
+    rates = materialize(clean_history(spark, data_dir))
+    return view_summaries(rates, read_input(spark, data_dir, "saved_views"))

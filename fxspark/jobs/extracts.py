@@ -11,7 +11,7 @@ from fxspark.operators import cleaning, responses
 from fxspark.operators.changes import analyse
 from fxspark.plans.extraction import extract_responses, fetch_history
 from fxspark.schemas import RAW_COLUMNS
-from fxspark.sources.inputs import read_input
+from fxspark.sources.inputs import read_input, read_responses
 from fxspark.sources.service import RateService
 from fxspark.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def live_rate_extract(
 
 def fetch_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rate of each pair that a logged request wanted, from its first usable attempt."""
-    log = responses.of_kind(read_input(spark, data_dir, "api_responses"), responses.LATEST)
+    log = responses.of_kind(read_responses(spark, data_dir), responses.LATEST)
     return responses.requested_latest(responses.request_answers(log))
 
 
@@ -45,13 +45,13 @@ def fetch_rate_history(
 
     Requests that never got an answer are counted in the log and stored for a new try.
     """
-    log = read_input(spark, data_dir, "api_responses")
+    log = read_responses(spark, data_dir)
     return fetch_history(warehouse or Warehouse.scratch(spark), log)
 
 
 def parse_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation in the response log, and an error row for each unusable response."""
-    return responses.parse_rate_payloads(read_input(spark, data_dir, "api_responses"))
+    return responses.parse_rate_payloads(read_responses(spark, data_dir))
 
 
 def parse_rate_dates(

@@ -9,11 +9,13 @@ broadcasts by its size or joins with the large partitions split.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.session import materialize, materialize_with
 from fxspark.schemas import EURO, PAIR
+from fxspark.session import materialize, materialize_with, small_frame
+
+_ROUTES = "currency string, hops int, via string, units_per_euro double"
 
 
 def links_of(pairs: DataFrame) -> DataFrame:
@@ -21,14 +23,11 @@ def links_of(pairs: DataFrame) -> DataFrame:
 
     `inverse` marks the direction from quote to base. Other columns are carried along.
     """
-
-    def link(via: str, currency: str, inverse: bool) -> Column:
-        return F.struct(
-            F.col(via).alias("via"), F.col(currency).alias("currency"), F.lit(inverse).alias("inverse")
-        )
-
-    both_ways = F.array(link("base", "quote", False), link("quote", "base", True))
-    return pairs.where(F.col("base") != F.col("quote")).select("*", F.inline(both_ways)).drop(*PAIR)
+    both_ways = F.expr(
+        "inline(array(struct(base AS via, quote AS currency, false AS inverse), "
+        "struct(quote AS via, base AS currency, true AS inverse)))"
+    )
+    return pairs.where("base <> quote").select("*", both_ways).drop(*PAIR)
 
 
 def conversion_routes(pair_rates: DataFrame, root: str = EURO) -> DataFrame:
@@ -39,20 +38,13 @@ def conversion_routes(pair_rates: DataFrame, root: str = EURO) -> DataFrame:
     that `root` doesn't reach get nulls.
     """
     links = materialize(links_of(pair_rates.select(*PAIR, "rate")))
-    start = pair_rates.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(root).alias("currency"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("via"),
-        F.lit(False).alias("inverse"),
-        F.lit(1.0).alias("units_per_euro"),
-    )
-    levels = [start]
-    for hops in count(1):
-        level, found = materialize_with(_next_level(links, levels, hops), codes=F.count("*"))
-        if not found["codes"]:
+    levels = [small_frame(pair_rates.sparkSession, [(root, 0, None, 1.0)], _ROUTES)]
+    while True:
+        level, found = materialize_with(_next_level(links, levels), currencies=F.count("*"))
+        if not found["currencies"]:
             break
         levels.append(level)
-    routes = reduce(DataFrame.unionByName, levels).drop("inverse")
+    routes = reduce(DataFrame.unionByName, levels)
     return links.select("currency").distinct().join(routes, "currency", "left")
 
 
@@ -93,24 +85,24 @@ def pegged_groups(analysis: DataFrame) -> DataFrame:
     return groups.join(sizes, "group_code").select("currency", "group_code", "group_size")
 
 
-def _next_level(links: DataFrame, levels: list[DataFrame], hops: int) -> DataFrame:
-    """The best route to each currency that is first reached after `hops` links."""
-    nearer, rate = F.col("nearer_units"), F.col("rate")
-    frontier = levels[-1].select("currency", "units_per_euro").toDF("via", "nearer_units")
-    offers = links.join(frontier, "via").select(
+def _next_level(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The best route to each currency that lies one link beyond the last level."""
+    frontier = levels[-1].selectExpr("currency AS via", "hops", "units_per_euro AS nearer")
+    offers = links.join(frontier, "via").selectExpr(
         "currency",
-        F.lit(hops).alias("hops"),
-        "via",
-        "inverse",
-        F.when(F.col("inverse"), nearer / rate).otherwise(nearer * rate).alias("units_per_euro"),
+        "struct(true AS is_new, hops + 1 AS hops, via, inverse, "
+        "if(inverse, nearer / rate, nearer * rate) AS units_per_euro) AS route",
     )
     # Links go both ways, so a known neighbour can only lie in one of the last two levels.
+    known = reduce(DataFrame.unionByName, levels[-2:]).selectExpr(
+        "currency", "struct(false AS is_new, hops, via, false AS inverse, units_per_euro) AS route"
+    )
     return (
-        reduce(DataFrame.unionByName, levels[-2:], offers)
+        offers.unionByName(known)
         .groupBy("currency")
-        .agg(F.min(F.struct("hops", "via", "inverse", "units_per_euro")).alias("best"))
-        .select("currency", "best.*")
-        .where(F.col("hops") == hops)
+        .agg(F.min("route").alias("best"))
+        .where("best.is_new")
+        .select("currency", "best.hops", "best.via", "best.units_per_euro")
     )
 
 

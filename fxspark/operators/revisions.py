@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import month_start, utc_day
-from fxspark.operators.skew import ordered_slices, salt
+from fxspark.operators.skew import ordered_slices
 from fxspark.schemas import KEY, PAIR
+from fxspark.session import materialize
 
 
 def revision_history(valid: DataFrame, slices: int | None = None) -> DataFrame:
@@ -72,15 +73,18 @@ def latest_known_monthly(
 
 
 def _revised_deliveries(valid: DataFrame) -> DataFrame:
-    """The distinct deliveries of the keys that have more than one rate."""
-    salted = valid.select(*KEY, "ingest_seq", "rate", "received_at", salt("ingest_seq").alias("salt"))
-    revised = (
-        salted.groupBy(*KEY)
-        .agg((F.min("rate") < F.max("rate")).alias("revised"), F.collect_set("salt").alias("salts"))
+    """The distinct deliveries of the keys that have more than one rate.
+
+    The keys are materialized, so that the join can broadcast them or split a crowded key.
+    """
+    revised = materialize(
+        valid.groupBy(*KEY)
+        .agg((F.min("rate") < F.max("rate")).alias("revised"))
         .where("revised")
-        .select(*KEY, F.explode("salts").alias("salt"))
+        .select(*KEY)
     )
-    return salted.join(revised, [*KEY, "salt"], "left_semi").drop("salt").distinct()
+    deliveries = valid.select(*KEY, "ingest_seq", "rate", "received_at")
+    return deliveries.join(revised, list(KEY), "left_semi").distinct()
 
 
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:

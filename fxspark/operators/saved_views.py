@@ -19,6 +19,7 @@ def view_summaries(rates: DataFrame, views: DataFrame) -> DataFrame:
 
     Joining views to single rates would cost views times days. Instead the months inside a
     range come from monthly totals, and only its first and last month are read day by day.
+    `rates` are read three times, so pass a stored table.
     """
     start, end = F.col("start_date"), F.col("end_date")
     edges = F.array(F.unix_date(month_start(start)), F.unix_date(month_start(end)))

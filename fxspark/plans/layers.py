@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark import tables
@@ -21,7 +21,7 @@ from fxspark.operators.marts import currency_summary, daily_movers
 from fxspark.operators.quality import total
 from fxspark.operators.responses import decode_responses, has_ok_status, observations_of
 from fxspark.schemas import KEY, SILVER_COLUMNS
-from fxspark.session import observed
+from fxspark.session import Measured, observed
 from fxspark.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,14 +63,14 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> ResponseAudit:
     """Replace the bronze table by the observations of the usable `responses`, untouched."""
     raw, counts = _checked_observations(responses)
     build_bronze(warehouse, raw)
-    return _report(tables.BRONZE, ResponseAudit(**counts.get))
+    return _report(tables.BRONZE, ResponseAudit(**counts()))
 
 
 def load_snapshot_responses(warehouse: Warehouse, responses: DataFrame, at: datetime) -> ResponseAudit:
     """Replace the snapshot table by the clean rates of the usable `responses`."""
     raw, counts = _checked_observations(responses)
     build_snapshot(warehouse, raw, at)
-    return _report(tables.SNAPSHOT, ResponseAudit(**counts.get))
+    return _report(tables.SNAPSHOT, ResponseAudit(**counts()))
 
 
 def build_silver(warehouse: Warehouse, raw: DataFrame, at: datetime) -> ExtractAudit:
@@ -119,7 +119,7 @@ def _report(table: Table, audit: Audit) -> Audit:
     return audit
 
 
-def _checked_observations(responses: DataFrame) -> tuple[DataFrame, Observation]:
+def _checked_observations(responses: DataFrame) -> tuple[DataFrame, Measured]:
     """The raw rows of `responses`; storing them also counts the fields of a `ResponseAudit`."""
     decoded, counts = observed(
         decode_responses(responses),
@@ -170,4 +170,4 @@ def _load_clean(warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime
     lineage = [name for name in raw.columns if name not in SILVER_COLUMNS]
     clean = stamp_extracted_at(by_key.where(is_clean), at).select(*SILVER_COLUMNS, *lineage)
     warehouse.replace(table, clean)
-    return _report(table, ExtractAudit(**counts.get))
+    return _report(table, ExtractAudit(**counts()))

@@ -5,25 +5,32 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Measured = Callable[[], dict[str, Any]]
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written takes a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "fxspark", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Sizing is left to `settings` or to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -69,17 +76,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on `rows` compute the aggregates `metrics` on the way."""
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measured]:
+    """Have the next action on `rows` compute the aggregates `metrics` on the way.
+
+    Call the returned function after that action. If a shuffle follows, a task that runs
+    twice may count twice, so use such figures for reports only.
+    """
     observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    return rows.observe(observation, *named), observation
+    named = [metric.alias(name) for name, metric in metrics.items()]
+
+    def measured() -> dict[str, Any]:
+        try:
+            return observation.get
+        except Py4JJavaError:
+            # Spark drops a stage that yields no rows from the plan, and its metrics with it.
+            return rows.agg(*named).collect()[0].asDict()
+
+    return rows.observe(observation, *named), measured
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize` and, in the same pass, compute the aggregates `metrics` of the rows."""
-    rows, observation = observed(rows, **metrics)
-    return materialize(rows), observation.get
+    rows, measured = observed(rows, **metrics)
+    return materialize(rows), measured()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

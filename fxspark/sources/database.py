@@ -74,8 +74,8 @@ class Database:
         return cls(
             f"jdbc:derby:{local_scratch()}/reporting;create=true",
             user=unique_name("fx"),
-            connections=2,
-            options={"pushDownPredicate": "false"},
+            connections=4,
+            options={"pushDownPredicate": "false", "batchsize": "1000"},
         )
 
     def jdbc_options(self) -> dict[str, str]:

@@ -12,6 +12,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the response log for decoding.
+
+    Bodies are small on disk and slow to parse, so a log with fewer splits than there are
+    cores is spread out first. A large log has splits enough and isn't shuffled.
+    """
+    responses = read_input(spark, data_dir, "api_responses")
+    cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 1024**3
 ) -> DataFrame:

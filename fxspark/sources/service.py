@@ -19,8 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators.responses import HISTORY, LATEST, request_answers, requested_history
-from fxspark.operators.responses import requested_latest
+from fxspark.operators.responses import (
+    HISTORY,
+    LATEST,
+    request_answers,
+    requested_history,
+    requested_latest,
+)
 from fxspark.schemas import RAW_COLUMNS, REQUESTS
 from fxspark.session import materialize, small_frame
 

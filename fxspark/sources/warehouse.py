@@ -144,7 +144,7 @@ class Warehouse:
         content.write.save(
             self.path(table), self.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
         )
-        filled = set(written.get.get("partitions") or ())
+        filled = set(written()["partitions"])
         if filled:
             specs = " ".join(f"PARTITION ({column} = {number})" for number in sorted(filled))
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
@@ -164,7 +164,7 @@ class Warehouse:
         partition = F.expr(table.partitioning.expression)
         changes, seen = observed(changes, partitions=F.collect_set(partition))
         self.replace(journal, changes)
-        staged, touched = self.read(journal), seen.get.get("partitions") or ()
+        staged, touched = self.read(journal), seen()["partitions"]
         rows = staged
         if OUTCOME in staged.columns:
             rows = staged.where(F.col(OUTCOME) != DELETED).drop(OUTCOME)

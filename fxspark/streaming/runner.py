@@ -9,8 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fxspark.sources.warehouse import Table, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so it belongs on disk, with only each batch's changes uploaded.
+_STATE_STORE = "spark.sql.streaming.stateStore."
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_writer(
@@ -53,12 +60,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless the session chose a store: this state never expires."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Fill in the state settings that the session leaves open, while a query starts."""
+    missing = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in missing:
+            spark.conf.unset(name)
