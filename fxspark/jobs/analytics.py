@@ -8,7 +8,7 @@ from fxspark import tables
 from fxspark.jobs.common import analysed_history, clean_history
 from fxspark.jobs.defaults import YEAR_START
 from fxspark.operators import risk, trends
-from fxspark.operators.alerts import match_alert_rules
+from fxspark.operators.alerts import alert_digests, match_alert_rules
 from fxspark.sources.inputs import read_input
 from fxspark.sources.warehouse import Warehouse
 
@@ -33,6 +33,11 @@ def rebased_rate_index(spark: SparkSession, data_dir: str, *, start: date = YEAR
     return trends.rebased_index(clean_history(spark, data_dir), start)
 
 
+def currency_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per base that shows whether it gained or lost against its quotes as a whole."""
+    return trends.strength_index(clean_history(spark, data_dir))
+
+
 def movement_streaks(spark: SparkSession, data_dir: str, *, min_records: int = 3) -> DataFrame:
     """The runs of records on which a rate kept moving one way."""
     return trends.movement_streaks(clean_history(spark, data_dir), min_records)
@@ -76,3 +81,9 @@ def large_move_alerts(
     rules = read_input(spark, data_dir, "alert_rules")
     warehouse.replace(tables.ALERTS, match_alert_rules(analysed_history(spark, data_dir), rules))
     return warehouse.read(tables.ALERTS)
+
+
+def daily_alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts gathered into one message per recipient and date, led by the largest move."""
+    rules = read_input(spark, data_dir, "alert_rules")
+    return alert_digests(match_alert_rules(analysed_history(spark, data_dir), rules))

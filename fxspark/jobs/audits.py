@@ -56,6 +56,11 @@ def missing_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.missing_date_gaps(clean_history(spark, data_dir))
 
 
+def gap_refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history requests that would fill all missing dates, batched by base."""
+    return feed_audits.refetch_requests(missing_date_gaps(spark, data_dir))
+
+
 def feed_freshness_audit(
     spark: SparkSession, data_dir: str, *, run_day: date = RUN_TIME.date()
 ) -> DataFrame:

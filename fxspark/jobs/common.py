@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.operators.changes import analyse, analyse_latest
-from fxspark.operators.cleaning import clean_rates, stamp_extracted_at, valid_rates
-from fxspark.schemas import SILVER_COLUMNS
+from fxspark.operators.cleaning import as_silver, clean_rates, valid_rates
 from fxspark.sources.inputs import read_input
 
 
@@ -27,7 +26,7 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamped_history(spark: SparkSession, data_dir: str, at: datetime) -> DataFrame:
     """The clean rates as the silver table has them."""
-    return stamp_extracted_at(clean_history(spark, data_dir), at).select(*SILVER_COLUMNS)
+    return as_silver(clean_history(spark, data_dir), at)
 
 
 def analysed_history(spark: SparkSession, data_dir: str) -> DataFrame:

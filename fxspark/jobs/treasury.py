@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark.jobs.common import clean_history
 from fxspark.jobs.defaults import BUDGET_DAY, QUARTER_END
 from fxspark.operators import conversion
+from fxspark.operators.exposure import value_at_risk
+from fxspark.session import materialize
 from fxspark.sources.inputs import read_input
 
 
@@ -15,6 +17,12 @@ def convert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.convert_payments(_bookings(spark, data_dir), clean_history(spark, data_dir))
 
 
+def conversion_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings that can't be converted or got a stale rate, for accountants to follow up."""
+    rates = clean_history(spark, data_dir)
+    return conversion.conversion_exceptions(_bookings(spark, data_dir), rates)
+
+
 def realised_fx_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each company gained and lost per month between booking and settlement."""
     return conversion.realised_gains(_bookings(spark, data_dir), clean_history(spark, data_dir))
@@ -28,6 +36,15 @@ def open_exposure_revaluation(
     return conversion.open_exposure(_bookings(spark, data_dir), rates, closing_day)
 
 
+def exposure_value_at_risk(
+    spark: SparkSession, data_dir: str, *, closing_day: date = QUARTER_END
+) -> DataFrame:
+    """What each company's open bookings could lose in a day, judged by the last year's moves."""
+    rates = materialize(clean_history(spark, data_dir))
+    positions = conversion.open_exposure(_bookings(spark, data_dir), rates, closing_day)
+    return value_at_risk(positions, rates, closing_day)
+
+
 def constant_currency_totals(
     spark: SparkSession, data_dir: str, *, budget_day: date = BUDGET_DAY
 ) -> DataFrame:

@@ -35,3 +35,24 @@ def match_alert_rules(analysis: DataFrame, rules: DataFrame) -> DataFrame:
         .where(within(F.col("date"), F.col("active_from"), F.col("active_to")))
         .select("rule_id", "date", "recipient", *PAIR, "rate", change)
     )
+
+
+def alert_digests(alerts: DataFrame) -> DataFrame:
+    """One row per recipient and date, so that a turbulent day sends one message and not many.
+
+    It counts the `alerts` and their `pairs`, and names the largest move; ties go by code.
+    """
+    change = F.col("daily_change_pct")
+    largest_first = F.struct((-F.abs(change)).alias("size"), *PAIR, change)
+    return (
+        alerts.groupBy("recipient", *KEY, change)
+        .count()
+        .groupBy("recipient", "date")
+        .agg(
+            F.sum("count").alias("alerts"),
+            F.count("*").alias("pairs"),
+            F.min(largest_first).alias("largest"),
+        )
+        .select("*", "largest.*")
+        .drop("largest", "size")
+    )

@@ -72,15 +72,13 @@ def analyse_latest(rates: DataFrame) -> DataFrame:
 
 
 def reanalyse(rates: DataFrame, touched: DataFrame, reach: int = WEEK_RECORDS) -> DataFrame:
-    """The analysed rows of the keys in `touched` and of the `reach` records after each.
+    """The analysed rows whose changes the new or revised keys in `touched` can have altered.
 
-    These are the only rows whose changes a new or revised rate can alter. The list of
-    touched dates of a pair is bounded by the calendar.
+    They run from a pair's first touched date to `reach` records after its last.
     """
-    dates = touched.groupBy(*PAIR).agg(F.collect_set("date").alias("touched_dates"))
-    marked = rates.join(dates, list(PAIR)).select(
-        *rates.columns, F.array_contains("touched_dates", F.col("date")).alias("touched")
-    )
+    spans = touched.groupBy(*PAIR).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    in_span = F.col("date").between(F.col("first"), F.col("last"))
+    marked = rates.join(spans, list(PAIR)).select(*rates.columns, in_span.alias("touched"))
     in_reach = F.bool_or("touched").over(by_date().rowsBetween(-reach, 0))
     return analyse(marked.withColumn("touched", in_reach)).where("touched").drop("touched")
 

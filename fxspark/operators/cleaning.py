@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.dates import instant, iso_date, strict_iso_date
 from fxspark.functions.rates import is_valid_delivery, rejection_reason
-from fxspark.schemas import KEY, RAW_COLUMNS
+from fxspark.schemas import KEY, RAW_COLUMNS, SILVER_COLUMNS
 
 # Columns that tell which of two deliveries came later, in decoded feeds and in response bodies.
 _DELIVERY_ORDERS = (("ingest_seq",), ("response_id", "ordinal"))
@@ -39,6 +39,12 @@ def stamp_extracted_at(rows: DataFrame, at: datetime | None = None) -> DataFrame
     return rows.withColumn("extracted_at", F.current_timestamp() if at is None else instant(at))
 
 
+def as_silver(rates: DataFrame, at: datetime) -> DataFrame:
+    """Stamp `rates` and put the silver columns first, before those that trace a delivery."""
+    lineage = [name for name in rates.columns if name not in SILVER_COLUMNS]
+    return stamp_extracted_at(rates, at).select(*SILVER_COLUMNS, *lineage)
+
+
 def dedupe_rates(
     rows: DataFrame, key: Sequence[str] = KEY, order_by: Sequence[str] | None = None
 ) -> DataFrame:

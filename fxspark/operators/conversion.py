@@ -96,6 +96,28 @@ def convert_payments(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def conversion_exceptions(
+    bookings: DataFrame, rates: DataFrame, stale_after_days: int = 4
+) -> DataFrame:
+    """The bookings that `convert_payments` can't value, or values at an old rate.
+
+    The `reason` is ``missing_field`` (amount, booking day or a code), ``no_rate`` or
+    ``stale_rate``, whichever applies first.
+    """
+    incomplete = F.greatest(*map(F.isnull, ("amount", "booked_on", *CODES)))
+    age = F.datediff("booked_on", "booking_rate_date")
+    reason = (
+        F.when(incomplete, "missing_field")
+        .when(F.isnull("booking_rate"), "no_rate")
+        .when(age > stale_after_days, "stale_rate")
+    )
+    return (
+        with_rates(bookings, rates, booking=F.col("booked_on"))
+        .select("payment_id", "company_id", *CODES, age.alias("rate_age_days"), reason.alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
 def monthly_cash_flows(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Per company and booking month, the converted `inflow` and `outflow`.
 

@@ -9,7 +9,9 @@ from fxspark.functions.dates import month_start, utc_day
 from fxspark.operators.changes import by_date
 from fxspark.operators.cleaning import dedupe_rates
 from fxspark.operators.quality import total
-from fxspark.schemas import KEY, PAIR
+from fxspark.operators.responses import HISTORY
+from fxspark.operators.skew import rank_within
+from fxspark.schemas import KEY, PAIR, QUOTES_PER_REQUEST, REQUEST_COLUMNS
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -52,6 +54,27 @@ def missing_date_gaps(rates: DataFrame) -> DataFrame:
     )
 
 
+def refetch_requests(gaps: DataFrame, quotes_per_request: int = QUOTES_PER_REQUEST) -> DataFrame:
+    """History requests that cover all `gaps`, ready to be sent to the rate service. Runs jobs.
+
+    The pairs of a base are batched in the order of their first gap, so that a request
+    reaches back no further than it must.
+    """
+    pairs = gaps.groupBy(*PAIR).agg(F.min("gap_start").alias("from_date"))
+    order = [F.col(name) for name in ("base", "from_date", "quote")]
+    numbered = rank_within(pairs.withColumn("kind", F.lit(HISTORY)), "kind", order)
+    batch = F.floor((F.col("place") - 1) / quotes_per_request)
+    return (
+        numbered.groupBy("kind", "base", batch)
+        .agg(
+            F.min("place").alias("request_id"),
+            F.sort_array(F.collect_list("quote")).alias("quotes"),
+            F.min("from_date").alias("from_date"),
+        )
+        .select(*REQUEST_COLUMNS)
+    )
+
+
 def feed_freshness(
     valid: DataFrame, run_day: date, stale_after_days: int = 4, due_days: int = 1
 ) -> DataFrame:

@@ -55,10 +55,11 @@ def rank_within(
     """
     sliced = ordered_slices(rows, [group, *order], slices)
     so_far = Window.partitionBy(group).orderBy("slice")
+    shift = F.sum("size").over(so_far) - F.col("last_position")
     shifts = (
         sliced.groupBy(group, "slice")
         .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-        .select(group, "slice", (F.sum("size").over(so_far) - F.col("last_position")).alias("shift"))
+        .select(group, "slice", shift.alias("shift"))
     )
-    place = (F.col("position") + F.col("shift")).cast("int")
+    place = F.col("position") + F.col("shift")
     return sliced.join(shifts, [group, "slice"]).select(*rows.columns, place.alias("place"))

@@ -87,6 +87,26 @@ def rebased_index(rates: DataFrame, start: date) -> DataFrame:
     ).where(F.col("anchor_date").isNotNull())
 
 
+def strength_index(rates: DataFrame) -> DataFrame:
+    """Per base and date, an index of the base's value against all of its quotes together.
+
+    It starts from 100 and moves each date by the geometric mean of the moves of the `quotes`
+    that have one, so pairs can start, pause and end without making it jump.
+    """
+    so_far = Window.partitionBy("base").orderBy("date")
+    return (
+        previous_rate(rates.where(F.col("base") != F.col("quote")))
+        .dropna(subset="previous_rate")
+        .groupBy("base", "date")
+        .agg(
+            F.count("*").alias("quotes"),
+            F.avg(F.log("rate") - F.log("previous_rate")).alias("move"),
+        )
+        .withColumn("strength_index", F.exp(F.sum("move").over(so_far)) * 100)
+        .drop("move")
+    )
+
+
 def movement_streaks(rates: DataFrame, min_records: int = 3) -> DataFrame:
     """The maximal runs of records on which a rate kept rising, or kept falling.
 

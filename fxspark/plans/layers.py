@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from fxspark import tables
 from fxspark.functions.rates import has_codes, is_finite_positive
 from fxspark.operators.changes import analyse, latest_rates
-from fxspark.operators.cleaning import (
-    delivery_order,
-    parse_rate_date,
-    precedence,
-    stamp_extracted_at,
-)
+from fxspark.operators.cleaning import as_silver, delivery_order, parse_rate_date, precedence
 from fxspark.operators.marts import currency_summary, daily_movers
 from fxspark.operators.quality import total
 from fxspark.operators.responses import decode_responses, has_ok_status, observations_of
@@ -66,7 +61,7 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> ResponseAudit:
     return _report(tables.BRONZE, ResponseAudit(**counts()))
 
 
-def load_snapshot_responses(warehouse: Warehouse, responses: DataFrame, at: datetime) -> ResponseAudit:
+def land_snapshot(warehouse: Warehouse, responses: DataFrame, at: datetime) -> ResponseAudit:
     """Replace the snapshot table by the clean rates of the usable `responses`."""
     raw, counts = _checked_observations(responses)
     build_snapshot(warehouse, raw, at)
@@ -167,7 +162,5 @@ def _load_clean(warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime
         invalid_rows=total(deliveries - F.when(is_clean, F.col("good_rates")).otherwise(0)),
         clean_rows=F.count_if(is_clean),
     )
-    lineage = [name for name in raw.columns if name not in SILVER_COLUMNS]
-    clean = stamp_extracted_at(by_key.where(is_clean), at).select(*SILVER_COLUMNS, *lineage)
-    warehouse.replace(table, clean)
+    warehouse.replace(table, as_silver(by_key.where(is_clean).select(raw.columns), at))
     return _report(table, ExtractAudit(**counts()))

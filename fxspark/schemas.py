@@ -7,6 +7,10 @@ KEY = ("base", "quote", "date")
 RAW_COLUMNS = ("base", "date", "quote", "rate")
 SILVER_COLUMNS = (*RAW_COLUMNS, "extracted_at")
 CHANGE_COLUMNS = ("previous_rate", "daily_change_pct", "rate_7_days_ago", "change_7d_pct")
+REQUEST_COLUMNS = ("request_id", "kind", "base", "quotes", "from_date")
+
+# Longer lists of quotes are split, so that no answer of the service grows with the scope.
+QUOTES_PER_REQUEST = 50
 
 # The default scope: the euro against six major currencies.
 EURO = "EUR"

@@ -59,6 +59,12 @@ def shared_folder(spark: SparkSession) -> str:
     return local_scratch()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on any file system that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run uses, valid as a folder name and as an SQL identifier."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -26,7 +26,7 @@ from fxspark.operators.responses import (
     requested_history,
     requested_latest,
 )
-from fxspark.schemas import RAW_COLUMNS, REQUESTS
+from fxspark.schemas import QUOTES_PER_REQUEST, RAW_COLUMNS, REQUEST_COLUMNS, REQUESTS
 from fxspark.session import materialize, small_frame
 
 SERVICE_URL = "spark.fxspark.service.url"
@@ -89,17 +89,11 @@ class RateService:
 
 
 def rate_requests(
-    spark: SparkSession,
-    bases: Sequence[str],
-    quotes: Sequence[str],
-    since: date | None = None,
-    quotes_per_request: int = 50,
+    spark: SparkSession, bases: Sequence[str], quotes: Sequence[str], since: date | None = None
 ) -> DataFrame:
-    """Requests for the latest rates of `quotes` under each base, and their history if `since`.
-
-    Long lists of quotes are split, so that no single answer grows with the scope.
-    """
-    chunks = [list(quotes[at : at + quotes_per_request]) for at in range(0, len(quotes), quotes_per_request)]
+    """Requests for the latest rates of `quotes` under each base, and their history if `since`."""
+    size = QUOTES_PER_REQUEST
+    chunks = [list(quotes[at : at + size]) for at in range(0, len(quotes), size)]
     kinds = [(LATEST, None), (HISTORY, since)] if since else [(LATEST, None)]
     rows = [
         (number, kind, base, chunk, start)
@@ -124,14 +118,14 @@ def call_service(requests: DataFrame, service: RateService) -> DataFrame:
                     asked.columns + answers.columns, asked.schema.names + _ATTEMPT.names
                 )
 
-    columns = ["request_id", "kind", "base", "quotes", "from_date"]
     attempt_log = f"{REQUESTS}, attempt int, requested_at timestamp, status_code int, body string"
     response_id = F.col("request_id") * service.attempts + F.col("attempt")
     return (
-        requests.select(*columns, _request_url(service.url).alias("url"))
+        requests.select(*REQUEST_COLUMNS, _request_url(service.url).alias("url"))
         .repartition(service.connections, "request_id")
         .mapInArrow(call, attempt_log)
-        .select(response_id.alias("response_id"), *columns, "requested_at", "status_code", "body")
+        .select(response_id.alias("response_id"), "*")
+        .drop("attempt")
     )
 
 
@@ -158,7 +152,7 @@ def read_rate_history(
 
 
 def _request_url(endpoint: str) -> Column:
-    quotes = F.transform(F.array_distinct(F.array_compact("quotes")), lambda code: F.url_encode(code))
+    quotes = F.transform(F.array_distinct(F.array_compact("quotes")), F.url_encode)
     parameters = F.concat_ws(
         "&",
         F.concat(F.lit("from="), F.col("from_date").cast("string")),

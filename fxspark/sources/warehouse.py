@@ -1,8 +1,8 @@
 """Named tables in one folder and one catalog namespace.
 
-Replacing a table is not atomic for its readers: a failed run can leave it empty until the run
-is repeated. Replacing partitions is staged by Spark, so failed tasks and lost executors leave
-the old rows in place; only the final folder moves aren't atomic.
+Partitioned tables are rewritten through Spark's staging folder, so a failed job or a lost
+executor leaves the old rows in place; only the closing folder moves aren't atomic. A table
+without partitions is emptied first, and a failed job leaves it empty until the job is repeated.
 """
 
 import os
@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.session import observed, shared_folder, unique_name
+from fxspark.session import observed, path_exists, shared_folder, unique_name
 
 # In the rows given to `Warehouse.merge`, this column describes the change and isn't stored.
 OUTCOME = "outcome"
@@ -51,15 +51,23 @@ def month_number(day: date) -> int:
 
 
 class Warehouse:
-    """Stores tables as ``<location>/<name>`` and registers them as ``<namespace>.<name>``."""
+    """Stores tables as ``<location>/<name>`` and registers them as ``<namespace>.<name>``.
+
+    Each table must have one writer at a time.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, namespace: str = "fx", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        location: str,
+        namespace: str = "fx",
+        file_format: str = "parquet",
     ) -> None:
         if not namespace.isidentifier():
             raise ValueError(f"Not a plain name for a namespace: {namespace!r}")
+        is_uri = bool(urlparse(location).scheme)
         self.spark = spark
-        self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
+        self.location = location.rstrip("/") if is_uri else os.path.abspath(location)
         self.namespace = namespace
         self.file_format = file_format
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {{at}}", at=self.location)
@@ -81,12 +89,14 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         """Whether `table` is stored. Files that the catalog has forgotten are registered again."""
         catalog = self.spark.catalog
+        if not path_exists(self.spark, self.path(table)):
+            return False
         if catalog.tableExists(self.name(table)):
             return True
         try:
             catalog.createTable(self.name(table), self.path(table), self.file_format)
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
         if table.partitioning:
@@ -109,25 +119,27 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return sorted(int(row["partition"].partition("=")[2]) for row in listed)
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
-        """The partitions of `table` in which `rows` fall. Runs a job."""
-        return rows.agg(F.collect_set(F.expr(table.partitioning.expression))).collect()[0][0]
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Create `table` from `rows`, or replace all that it held."""
-        columns = [table.partitioning.column] if table.partitioning else []
+        if table.partitioning and self.exists(table) and self.read(table).dtypes == rows.dtypes:
+            self.replace_partitions(table, self.partitions(table), rows)
+            return
         _clustered(table, rows).write.saveAsTable(
             self.name(table),
             self.file_format,
             "overwrite",
-            columns,
+            table.partitioning.column if table.partitioning else None,
             path=self.path(table),
             partitionOverwriteMode="static",
         )
         self.spark.catalog.refreshTable(self.name(table))
 
     def replace_partitions(
-        self, table: Table, partitions: Collection[int], rows: DataFrame, kept: DataFrame | None = None
+        self,
+        table: Table,
+        partitions: Collection[int],
+        rows: DataFrame,
+        kept: DataFrame | None = None,
     ) -> None:
         """Make `rows`, with any stored rows to be `kept`, the whole content of `partitions`.
 
@@ -141,8 +153,8 @@ class Warehouse:
         if kept is not None:
             content = _with_partition(table, kept).unionByName(content)
         content, written = observed(content, partitions=F.collect_set(column))
-        content.write.save(
-            self.path(table), self.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
+        content.write.option("partitionOverwriteMode", "dynamic").save(
+            self.path(table), self.file_format, "overwrite", column
         )
         filled = set(written()["partitions"])
         if filled:
@@ -150,8 +162,10 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
         for number in (set(partitions) - filled) & set(self.partitions(table)):
-            nothing = self.spark.createDataFrame([], self.read(table).schema)
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = {number}) TABLE {{rows}}", rows=nothing)
+            self.spark.sql(
+                f"INSERT OVERWRITE {name} PARTITION ({column} = {number}) TABLE {{nothing}}",
+                nothing=self.spark.createDataFrame([], self.read(table).schema),
+            )
         self.spark.catalog.refreshTable(name)
 
     def merge(self, table: Table, changes: DataFrame) -> DataFrame:
@@ -173,7 +187,8 @@ class Warehouse:
         elif touched:
             stored = self.read(table, touched)
             same_key = [stored[column].eqNullSafe(staged[column]) for column in table.key]
-            self.replace_partitions(table, touched, rows, stored.join(staged, same_key, "left_anti"))
+            kept = stored.join(staged, same_key, "left_anti")
+            self.replace_partitions(table, touched, rows, kept)
         return staged
 
     def tables(self) -> list[Table]:
@@ -187,6 +202,11 @@ class Warehouse:
         return reduce(DataFrame.unionByName, extents)
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[int]:
+    """The partitions of `table` in which `rows` fall. Runs a job."""
+    return rows.agg(F.collect_set(F.expr(table.partitioning.expression))).collect()[0][0]
+
+
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(table.partitioning.column, F.expr(table.partitioning.expression))
 

@@ -41,7 +41,7 @@ def keep_movers_current(
         )
         known = F.concat("recent", F.coalesce("stored.recent", F.array()))
         changes = (
-            beside_stored(warehouse, tables.CURRENT_MOVERS, incoming, prune=False)
+            beside_stored(warehouse, tables.CURRENT_MOVERS, incoming)
             .withColumn("recent", F.sort_array(known, asc=False))
             .withColumn("recent", _newest_distinct_dates(F.col("recent")))
             .where(differs_from_stored("recent"))
@@ -69,7 +69,7 @@ def keep_alerts_standing(
         rates = warehouse.read(tables.SILVER).select(*KEY, "rate")
         affected = reanalyse(rates, valid_rates(batch), reach=1).select(*KEY, *measures)
         changes = (
-            beside_stored(warehouse, tables.STANDING_ALERTS, affected, prune=False)
+            beside_stored(warehouse, tables.STANDING_ALERTS, affected)
             .where(F.when(fires, differs_from_stored(*measures)).otherwise(~F.isnull("stored")))
             .select(*KEY, *measures, outcome.alias(OUTCOME))
         )

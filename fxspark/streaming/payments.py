@@ -32,7 +32,7 @@ def keep_payment_totals(
         )
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in _TOTALS}
         changes = (
-            beside_stored(warehouse, tables.PAYMENT_TOTALS, flows, prune=False)
+            beside_stored(warehouse, tables.PAYMENT_TOTALS, flows)
             .where(F.isnull("stored") | (F.col("stored.batch_id") < batch_id))
             .withColumns(sums)
         )

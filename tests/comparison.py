@@ -42,10 +42,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, loose: dict[str, floa
 
 def _normalised(table: pa.Table) -> pa.Table:
     def plain(kind: pa.DataType) -> pa.DataType:
+        if pa.types.is_list(kind):
+            return pa.list_(kind.value_type)
         return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind
 
     table = table.cast(pa.schema([(field.name, plain(field.type)) for field in table.schema]))
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 

@@ -33,6 +33,11 @@ def test_replacing_leaves_nothing_of_the_old_table(spark, stored, settings, mode
     assert rows(spark.sql(f"SELECT code, month FROM {stored.name(NOTES)}")) == [("z", 202501)]
 
 
+def test_replacing_may_change_the_columns(spark, stored):
+    stored.replace(NOTES, small_frame(spark, [("z", MARCH)], "code string, date date"))
+    assert rows(stored.read(NOTES)) == [("z", MARCH)]
+
+
 def test_merge_updates_inserts_and_deletes_in_the_months_concerned(spark, stored):
     january = files_of(stored, 202501)
     changes = [(None, FEBRUARY, 20, "updated"), ("c", MARCH, 4, "deleted"), ("d", day(100), 5, "inserted")]
@@ -46,7 +51,7 @@ def test_a_failed_rewrite_keeps_the_old_rows(stored):
     before = sorted_rows(stored.read(NOTES))
     broken = stored.read(NOTES).withColumn("value", F.raise_error("lost").cast("int"))
     with pytest.raises(PySparkException, match="lost"):
-        stored.replace_partitions(NOTES, [202501, 202502, 202503], broken)
+        stored.replace(NOTES, broken)
     assert sorted_rows(stored.read(NOTES)) == before
 
 
