@@ -54,7 +54,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
     at = options.run_time or datetime.now(timezone.utc)
-    database = Database.from_session(spark) if spark.conf.get(f"{SETTINGS_PREFIX}url", None) else None
+    publishes = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+    database = Database.from_session(spark) if publishes else None
     if options.data_dir:
         return full_refresh(warehouse, read_responses(spark, options.data_dir), at, database)
     requests = rate_requests(spark, options.bases, options.quotes, options.since)
@@ -85,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--conf", action="append", type=_setting, default=[], metavar="NAME=VALUE")
     shared.add_argument("--namespace", default="fx", help="the catalog namespace of the tables")
-    shared.add_argument("--output", help="write the result to this new folder instead of showing it")
+    shared.add_argument(
+        "--output", help="write the result to this new folder instead of showing it"
+    )
 
     parser = argparse.ArgumentParser(prog="fxspark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -96,9 +99,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("--warehouse", help="keep the job's tables in this folder")
 
-    refresh = commands.add_parser("refresh", parents=[shared], help="rebuild and publish all tables")
+    refresh = commands.add_parser(
+        "refresh", parents=[shared], help="rebuild and publish all tables"
+    )
     refresh.add_argument("--warehouse", required=True, help="the folder of the tables")
-    refresh.add_argument("--run-time", type=_moment, help="in UTC unless it has a zone; default now")
+    refresh.add_argument(
+        "--run-time", type=_moment, help="in UTC unless it has a zone; default now"
+    )
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="take the answers from the response log in this folder")
     source.add_argument("--service", metavar="URL", help="call the rate service at this address")

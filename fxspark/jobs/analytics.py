@@ -28,7 +28,9 @@ def monthly_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_summary(clean_history(spark, data_dir))
 
 
-def rebased_rate_index(spark: SparkSession, data_dir: str, *, start: date = YEAR_START) -> DataFrame:
+def rebased_rate_index(
+    spark: SparkSession, data_dir: str, *, start: date = YEAR_START
+) -> DataFrame:
     """Every pair indexed to 100 at `start`, so that all fit on one chart."""
     return trends.rebased_index(clean_history(spark, data_dir), start)
 

@@ -15,5 +15,5 @@ def expected_sql(job: str) -> str:
 
 def stated_jobs() -> list[str]:
     """The jobs for which there is an `expected_sql`."""
-    names = (entry.name for entry in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {"stages"})
+    names = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in names} - {"stages"})

@@ -15,6 +15,7 @@ SELECT base, date, quote, rate, previous_rate,
     END AS daily_change_pct,
     rate_7_days_ago,
     CASE WHEN isfinite(rate) AND isfinite(rate_7_days_ago) AND rate_7_days_ago <> 0 THEN
-        round(((rate - rate_7_days_ago) / rate_7_days_ago * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
+        round(((rate - rate_7_days_ago) / rate_7_days_ago * 100)
+            ::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
     END AS change_7d_pct
 FROM lagged

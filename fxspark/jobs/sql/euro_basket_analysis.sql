@@ -9,7 +9,8 @@ analysed_basket AS (
     SELECT *,
         round(((rate - previous_rate) / previous_rate * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
             AS daily_change_pct,
-        round(((rate - rate_7_days_ago) / rate_7_days_ago * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
+        round(((rate - rate_7_days_ago) / rate_7_days_ago * 100)
+            ::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
             AS change_7d_pct
     FROM (
         SELECT *, lag(rate) OVER pair AS previous_rate, lag(rate, 7) OVER pair AS rate_7_days_ago

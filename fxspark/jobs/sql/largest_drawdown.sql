@@ -8,7 +8,8 @@ worst AS (
     FROM falls
     QUALIFY row_number() OVER (PARTITION BY base, quote ORDER BY drawdown_pct, date) = 1
 )
-SELECT base, quote, drawdown_pct, min(date) FILTER (rate = peak AND date < trough_date) AS peak_date,
+SELECT base, quote, drawdown_pct,
+    min(date) FILTER (rate = peak AND date < trough_date) AS peak_date,
     trough_date, min(date) FILTER (rate >= peak AND date > trough_date) AS recovery_date
 FROM worst
 JOIN clean USING (base, quote)

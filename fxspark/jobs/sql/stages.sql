@@ -39,7 +39,8 @@ analysis AS (
     SELECT *,
         round(((rate - previous_rate) / previous_rate * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
             AS daily_change_pct,
-        round(((rate - rate_7_days_ago) / rate_7_days_ago * 100)::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
+        round(((rate - rate_7_days_ago) / rate_7_days_ago * 100)
+            ::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE
             AS change_7d_pct
     FROM (
         SELECT *, lag(rate) OVER pair AS previous_rate, lag(rate, 7) OVER pair AS rate_7_days_ago
@@ -53,8 +54,8 @@ latest AS (
 ),
 responses AS (
     SELECT *, coalesce(
-        status_code = 200 AND list_bool_and([json_type(item) = 'OBJECT' FOR item IN items] || [true])
-            AND len(items) = list_count(items),
+        status_code = 200
+            AND len(items) = len(list_filter(items, lambda item: json_type(item) = 'OBJECT')),
         false
     ) AS usable
     FROM (

@@ -53,16 +53,25 @@ def stream_latest_movers(
 
 
 def stream_large_move_alerts(
-    spark: SparkSession, data_dir: str, *, threshold_pct: float = 2, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold_pct: float = 2,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Keep the alerts for large daily moves, withdrawing those that corrections undo."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    monitors.keep_alerts_standing(_feed(spark, data_dir), warehouse, threshold_pct).awaitTermination()
+    feed = _feed(spark, data_dir)
+    monitors.keep_alerts_standing(feed, warehouse, threshold_pct).awaitTermination()
     return warehouse.read(tables.STANDING_ALERTS)
 
 
 def stream_quality_alerts(
-    spark: SparkSession, data_dir: str, *, tolerated_pct: float = 5, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerated_pct: float = 5,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Count rows and invalid rows per day of arrival and base, and flag the bad days."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -11,7 +11,9 @@ from fxspark.session import materialize_with
 SHARES = ("flat_share", "up_share", "wild_share")
 
 
-def behaviour_profiles(analysis: DataFrame, min_changes: int = 20, wild_pct: float = 1) -> DataFrame:
+def behaviour_profiles(
+    analysis: DataFrame, min_changes: int = 20, wild_pct: float = 1
+) -> DataFrame:
     """Per pair, the shares of its daily changes that are zero, upward, and beyond `wild_pct`."""
     change = F.col("daily_change_pct")
     tests = (change == 0, change > 0, F.abs(change) > wild_pct)

@@ -113,7 +113,9 @@ def conversion_exceptions(
     )
     return (
         with_rates(bookings, rates, booking=F.col("booked_on"))
-        .select("payment_id", "company_id", *CODES, age.alias("rate_age_days"), reason.alias("reason"))
+        .select(
+            "payment_id", "company_id", *CODES, age.alias("rate_age_days"), reason.alias("reason")
+        )
         .dropna(subset="reason")
     )
 
@@ -160,7 +162,9 @@ def open_exposure(bookings: DataFrame, rates: DataFrame, closing_day: date) -> D
     )
     known = rates.where(F.col("date") <= closing_day)
     return with_rates(positions, known, spread_by="company_id", closing=F.lit(closing_day)).select(
-        *positions.columns, "closing_rate", _amount_at("closing_rate", "net_amount").alias("home_value")
+        *positions.columns,
+        "closing_rate",
+        _amount_at("closing_rate", "net_amount").alias("home_value"),
     )
 
 
@@ -188,5 +192,5 @@ def _amount_at(rate: str, amount: str = "amount") -> Column:
 
 
 def _signed_sums(value: Column, positive: str, negative: str) -> tuple[Column, Column]:
-    zero = F.lit(0.0)
-    return F.sum(F.greatest(value, zero)).alias(positive), F.sum(F.least(value, zero)).alias(negative)
+    above, below = F.greatest(value, F.lit(0.0)), F.least(value, F.lit(0.0))
+    return F.sum(above).alias(positive), F.sum(below).alias(negative)

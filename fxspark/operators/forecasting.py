@@ -115,6 +115,7 @@ def forecast_examples(rates: DataFrame) -> DataFrame:
     def ordinary(move: Column) -> Column:
         return F.abs(move) <= limit
 
+    is_foreseeable = ordinary(steps[0]) | ordinary(levels[0] - recent_level)
     return (
         rates.withColumn("level_0", F.log("rate"))
         .select(
@@ -143,7 +144,7 @@ def forecast_examples(rates: DataFrame) -> DataFrame:
                 for back in (1, 2, 3)
             ),
             F.when(ordinary(jump), 0.0).otherwise(jump).alias("jump"),
-            F.when(ordinary(steps[0]) | ordinary(levels[0] - recent_level), steps[0]).alias("target"),
+            F.when(is_foreseeable, steps[0]).alias("target"),
         )
     )
 
@@ -166,7 +167,8 @@ def forecast_next_rates(rates: DataFrame, train_before: date) -> DataFrame:
     examples, found = materialize_with(
         forecast_examples(rates), moves=F.count_if(is_training & (F.col("target") != 0))
     )
-    model = train_next_rate_model(examples.where(is_training)) if found["moves"] else NextRateModel()
+    training = examples.where(is_training)
+    model = train_next_rate_model(training) if found["moves"] else NextRateModel()
     forecasts = model.predict(examples.where(~is_training))
     return forecasts.select(*KEY, "rate", "previous_rate", "predicted_rate")
 

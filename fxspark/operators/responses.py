@@ -57,7 +57,9 @@ def parse_rate_payloads(responses: DataFrame) -> DataFrame:
         .select("response_id", error.alias("error"), "observations")
         .select("response_id", "error", F.inline_outer("observations"))
         .where(F.col("ordinal").isNotNull() | F.col("error").isNotNull())
-        .select("response_id", F.ifnull("ordinal", F.lit(0)).alias("ordinal"), *RAW_COLUMNS, "error")
+        .select(
+            "response_id", F.ifnull("ordinal", F.lit(0)).alias("ordinal"), *RAW_COLUMNS, "error"
+        )
     )
 
 

@@ -103,7 +103,9 @@ def rate_anomalies(analysis: DataFrame, records: int = 20, limit: float = 4) ->
     """
     change = F.col("daily_change_pct")
     baseline = by_date().rowsBetween(-records, -1)
-    score = F.try_divide(change - F.avg(change).over(baseline), F.stddev_samp(change).over(baseline))
+    score = F.try_divide(
+        change - F.avg(change).over(baseline), F.stddev_samp(change).over(baseline)
+    )
     return analysis.select(
         *KEY,
         "rate",
@@ -150,8 +152,8 @@ def approx_change_quantiles(analysis: DataFrame) -> DataFrame:
     return (
         analysis.where(F.col("daily_change_pct").isNotNull())
         .groupBy("base")
-        .agg(F.count("*").alias("changes"), estimates.alias("estimates"))
-        .select(
-            "base", "changes", *(F.col("estimates")[at].alias(name) for at, name in enumerate(levels))
+        .agg(
+            F.count("*").alias("changes"),
+            *(estimates[at].alias(name) for at, name in enumerate(levels)),
         )
     )

@@ -121,7 +121,8 @@ def read_jdbc_table(
 
 def count_jdbc_table(spark: SparkSession, database: Database, table: str) -> int:
     """Have the database count the rows of `table`."""
-    return read_jdbc_query(spark, database, f"SELECT COUNT(*) AS total FROM {table}").collect()[0][0]
+    counted = read_jdbc_query(spark, database, f"SELECT COUNT(*) AS total FROM {table}")
+    return counted.collect()[0][0]
 
 
 def write_jdbc_table(rows: DataFrame, database: Database, table: str) -> None:

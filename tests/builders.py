@@ -26,7 +26,9 @@ def feed(spark, deliveries):
 
 def series(spark, *rates, quote="USD", base="EUR"):
     """Clean rates of one pair on successive days."""
-    return small_frame(spark, [(base, quote, day(n), rate) for n, rate in enumerate(rates, 1)], RATES)
+    return small_frame(
+        spark, [(base, quote, day(n), rate) for n, rate in enumerate(rates, 1)], RATES
+    )
 
 
 def response(number, body, status=200, kind="history", request=None, quotes=("USD",), since=None):

@@ -49,7 +49,9 @@ COLUMNS = {
         active_from=DAY,
         active_to=DAY,
     ),
-    "saved_views": dict(view_id=WHOLE, base=TEXT, quotes=pa.list_(TEXT), start_date=DAY, end_date=DAY),
+    "saved_views": dict(
+        view_id=WHOLE, base=TEXT, quotes=pa.list_(TEXT), start_date=DAY, end_date=DAY
+    ),
     "rate_reviews": dict(review_id=WHOLE, ingest_seq=WHOLE, is_error=pa.bool_()),
 }
 
@@ -95,7 +97,9 @@ CODES = (None, "EUR", "EUR", "USD", "USD", "GBP", "JPY", "usd", "USD ", "", "NON
 
 def write_table(path, name, rows):
     schema = pa.schema(COLUMNS[name].items())
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_all(folder):
@@ -103,7 +107,9 @@ def write_all(folder):
     history = _history(chance)
     recent = [row for row in history if (row[2] or "") >= "2025-05-27"]
     polls = [(*row[:4], 9.0, row[5]) if row[0] % 5 == 0 else row for row in recent]
-    polls += [(-n, "EUR", "2025-06-01", code, 1.0, _at(LAST_DAY)) for n, code in enumerate(CODES, 1)]
+    polls += [
+        (-n, "EUR", "2025-06-01", code, 1.0, _at(LAST_DAY)) for n, code in enumerate(CODES, 1)
+    ]
     tables = {
         "rate_feed": history,
         "latest_feed": polls,
@@ -177,14 +183,20 @@ def _responses(chance, history):
             for row in chance.sample(printable, chance.choice((0, 3, 40)))
         ]
         objects += chance.sample(odd_objects, 2) + objects[:2]
-        return json.dumps(objects, indent=chance.choice((None, 1)), ensure_ascii=chance.random() < 0.5)
+        return json.dumps(
+            objects, indent=chance.choice((None, 1)), ensure_ascii=chance.random() < 0.5
+        )
 
-    bad_bodies = (None, "", "[", "<html>", "{}", '{"rate": 1}', "[1]", "[{}, null]", "[{}] x", "null")
+    bad_bodies = (
+        None, "", "[", "<html>", "{}", '{"rate": 1}', "[1]", "[{}, null]", "[{}] x", "null"
+    )
     numbers, log = count(1), []
     for request in range(60):
         kind = ("history", "latest")[request % 2]
         for _ in range(chance.choice((1, 1, 2, 3))):
-            body = chance.choice((good_body(), good_body(), good_body()[:-3], "[]", *bad_bodies[:2]))
+            body = chance.choice(
+                (good_body(), good_body(), good_body()[:-3], "[]", *bad_bodies[:2])
+            )
             body = bad_bodies[request % len(bad_bodies)] if chance.random() < 0.25 else body
             asked = (
                 chance.choice(("EUR", "EUR", "USD")),
@@ -204,7 +216,9 @@ def _payments(chance):
             chance.choice(("revenue", "payment", None)),
             chance.choice((None, "EUR", "EUR", "EUR", "USD", "OLD")),
             chance.choice((*CODES, "RATE")),
-            chance.choice((None, Decimal(0), *[Decimal(chance.randrange(-10**7, 10**7)) / 100] * 6)),
+            chance.choice(
+                (None, Decimal(0), *[Decimal(chance.randrange(-10**7, 10**7)) / 100] * 6)
+            ),
             _some_day(chance),
             _some_day(chance, 0.3),
             _at(LAST_DAY),

@@ -12,7 +12,17 @@ from fxspark.schemas import CHANGE_COLUMNS, KEY, RAW_COLUMNS
 from tests.builders import RUN_TIME, day, delivery, feed, rows, series, sorted_rows
 
 # Weekend gaps, a flat day, a revised rate, a series that ends early and one with a single row.
-USD = ((2, 1.0), (3, 1.02), (6, 1.01), (7, 1.01), (8, 1.05), (9, 1.04), (10, 1.08), (13, 1.1), (14, 1.0))
+USD = (
+    (2, 1.0),
+    (3, 1.02),
+    (6, 1.01),
+    (7, 1.01),
+    (8, 1.05),
+    (9, 1.04),
+    (10, 1.08),
+    (13, 1.1),
+    (14, 1.0),
+)
 BY_HAND = [
     *(delivery(seq, "USD", number, rate) for seq, (number, rate) in enumerate(USD)),
     delivery(10, "JPY", 10, 160.0),
@@ -53,7 +63,9 @@ def test_summary_worked_out_by_hand(analysis):
 
 
 def test_single_steps_add_up_to_the_analysis(spark, analysis):
-    stepwise = changes.period_change(changes.daily_change(cleaning.clean_rates(feed(spark, BY_HAND))))
+    stepwise = changes.period_change(
+        changes.daily_change(cleaning.clean_rates(feed(spark, BY_HAND)))
+    )
     assert sorted_rows(stepwise) == sorted_rows(analysis)
 
 

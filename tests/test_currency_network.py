@@ -38,7 +38,8 @@ def plain_routes(pair_rates):
             if linked:
                 via = min(linked)
                 hops, _, units = routes[via]
-                value = units * rates[via, code] if (via, code) in rates else units / rates[code, via]
+                direct = rates.get((via, code))
+                value = units * direct if direct else units / rates[code, via]
                 level[code] = (hops + 1, via, value)
         routes = routes | level
     return {code: routes.get(code, (None, None, None)) for code in codes}
@@ -73,7 +74,9 @@ def test_without_the_euro_nothing_is_reached(spark):
 
 def test_groups_follow_chains_of_any_length(spark):
     chance = random.Random(4)
-    groups = [[f"{name}{n:03}" for n in range(size)] for name, size in (("A", 200), ("B", 90), ("C", 2))]
+    groups = [
+        [f"{name}{n:03}" for n in range(size)] for name, size in (("A", 200), ("B", 90), ("C", 2))
+    ]
     chance.shuffle(groups[1])
     pairs = [(one, other, 1.0) for codes in groups for one, other in zip(codes, codes[1:])]
     pairs += [("Z", code, 1.0) for code in groups[1][::9]]
@@ -85,13 +88,18 @@ def test_groups_follow_chains_of_any_length(spark):
 @pytest.mark.parametrize("links_per_block", [1000, 16])
 def test_values_are_the_least_squares_fit_however_they_are_split(spark, links_per_block):
     network = tangled_network()
-    fit = fit_currency_values(small_frame(spark, network, PAIR_RATES), links_per_block=links_per_block)
+    fit = fit_currency_values(
+        small_frame(spark, network, PAIR_RATES), links_per_block=links_per_block
+    )
     assert by_currency(fit) == pytest.approx(plain_fit(network), rel=1e-10)
 
 
 def test_rates_that_agree_are_reproduced(spark):
     network = [("EUR", "USD", 1.0), ("USD", "EUR", 1.0)]
-    assert by_currency(fit_currency_values(small_frame(spark, network, PAIR_RATES))) == {"EUR": 1, "USD": 1}
+    assert by_currency(fit_currency_values(small_frame(spark, network, PAIR_RATES))) == {
+        "EUR": 1,
+        "USD": 1,
+    }
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])

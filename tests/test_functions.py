@@ -41,7 +41,9 @@ def test_a_run_time_needs_a_zone():
 
 def test_range_bounds_are_inclusive_or_open(spark):
     days = [(day(n),) for n in (1, 2, 3, 4)]
-    for start, end, inside in ((day(2), day(3), 2), (None, day(3), 3), (None, None, 4), (day(3), day(2), 0)):
+    for start, end, inside in (
+        (day(2), day(3), 2), (None, day(3), 3), (None, None, 4), (day(3), day(2), 0)
+    ):
         assert sum(evaluate(spark, "day date", days, within(F.col("day"), start, end))) == inside
 
 
@@ -50,7 +52,8 @@ def test_changes_from_unusable_rates_are_null(spark):
     inputs = [(1.0, 0.0), *((1.0, bad) for bad in unusable), *((bad, 1.0) for bad in unusable)]
     change = percent_change(F.col("rate"), F.col("earlier"))
     assert set(evaluate(spark, "rate double, earlier double", inputs, change)) == {None}
-    assert evaluate(spark, "rate double, earlier double", [(1.0, -2.0), (0.0, 4.0)], change) == [-150, -100]
+    negative_and_zero = [(1.0, -2.0), (0.0, 4.0)]
+    assert evaluate(spark, "rate double, earlier double", negative_and_zero, change) == [-150, -100]
 
 
 def test_ties_go_away_from_zero_and_zero_has_no_sign(spark):
@@ -62,10 +65,14 @@ def test_ties_go_away_from_zero_and_zero_has_no_sign(spark):
 
 def test_fast_rounding_equals_decimal_rounding(spark):
     chance = random.Random(1)
-    ties = [(chance.randrange(10**digits) + 0.5) / 1e4 for digits in range(1, 16) for _ in range(400)]
+    ties = [
+        (chance.randrange(10**digits) + 0.5) / 1e4 for digits in range(1, 16) for _ in range(400)
+    ]
     near = [math.nextafter(tie, side) for tie in ties for side in (0, math.inf)]
     plain = [chance.random() * 10 ** chance.randrange(-8, 18) for _ in range(20_000)]
-    numbers = [(sign * x,) for x in (*ties, *near, *plain, math.inf, math.nan, 1e308) for sign in (1, -1)]
+    numbers = [
+        (sign * x,) for x in (*ties, *near, *plain, math.inf, math.nan, 1e308) for sign in (1, -1)
+    ]
     frame = small_frame(spark, numbers, "x double")
     assert frame.where(~rounded(F.col("x")).eqNullSafe(F.round("x", 4))).count() == 0
 

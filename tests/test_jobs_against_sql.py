@@ -17,7 +17,12 @@ def test_odd_tables_give_the_job_something_to_return(odd_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["gold_analysis_build", "parse_rate_payloads", "realised_fx_gains", "rate_revision_history"]
+    "job", [
+        "gold_analysis_build",
+        "parse_rate_payloads",
+        "realised_fx_gains",
+        "rate_revision_history",
+    ]
 )
 def test_job_matches_its_sql_on_the_sample_tables(spark, sample_dir, job):
     assert_matches_sql(spark, sample_dir, job)

@@ -82,7 +82,13 @@ def test_every_valid_delivery_gets_one_score(spark, odd_dir):
 
 def test_held_out_labels_never_affect_a_score(spark):
     sent = [
-        delivery(n, "USD", n, rate * (10 if n % 9 == 0 else 1), received_at=midnight(2025, 1 + n // 60, 1))
+        delivery(
+            n,
+            "USD",
+            n,
+            rate * (10 if n % 9 == 0 else 1),
+            received_at=midnight(2025, 1 + n // 60, 1),
+        )
         for n, rate in enumerate(wandering(119), 1)
     ]
 
@@ -100,7 +106,9 @@ def test_held_out_labels_never_affect_a_score(spark):
 
 
 def test_without_verdicts_an_outlier_still_scores_highest(spark):
-    sent = [delivery(n, "USD", n, rate * (10 if n == 9 else 1)) for n, rate in enumerate(wandering(20))]
+    sent = [
+        delivery(n, "USD", n, rate * (10 if n == 9 else 1)) for n, rate in enumerate(wandering(20))
+    ]
     no_reviews = small_frame(spark, [], schemas.RATE_REVIEWS)
     scored = score_deliveries(valid_rates(feed(spark, sent)), no_reviews, midnight(2025, 2, 1))
     assert scored.orderBy(F.desc("error_score")).first()["ingest_seq"] == 9

@@ -47,7 +47,9 @@ def test_rows_doubled_by_a_repeated_task_are_loaded_again(spark, warehouse, data
 
     monkeypatch.setattr(publishing, "write_jdbc_table", double_the_first_load)
     warehouse.replace(COPIED, series(spark, 1.0, 2.0))
-    assert rows(publishing.publish_tables(warehouse, database, [COPIED])) == [("copied", 2, 2, True)]
+    assert rows(publishing.publish_tables(warehouse, database, [COPIED])) == [
+        ("copied", 2, 2, True)
+    ]
     assert len(loads) == 2
 
 
@@ -65,7 +67,9 @@ def test_audits_look_at_the_copy_and_not_at_the_source(spark, warehouse, databas
     rates = series(spark, 1.0, 2.0)
     warehouse.replace(COPIED, rates)
     write_jdbc_table(rates.union(rates.limit(1)), database, COPIED.name)
-    assert rows(publishing.publish_count_audit(warehouse, database, [COPIED])) == [("copied", 2, 3, False)]
+    assert rows(publishing.publish_count_audit(warehouse, database, [COPIED])) == [
+        ("copied", 2, 3, False)
+    ]
     assert rows(publishing.publish_duplicate_audit(spark, database, COPIED)) == [(3, 2, 1)]
 
 
@@ -85,7 +89,8 @@ def test_an_unreachable_database_fails_clearly_and_keeps_its_password(spark, url
 
 
 def test_settings_come_from_the_session(spark, settings):
-    for name, value in dict(url="jdbc:any:db", user="etl", password=PASSWORD, connections="3").items():
+    given = {"url": "jdbc:any:db", "user": "etl", "password": PASSWORD, "connections": "3"}
+    for name, value in given.items():
         settings(SETTINGS_PREFIX + name, value)
     database = Database.from_session(spark)
     assert database == Database("jdbc:any:db", "etl", PASSWORD, 3)
@@ -93,6 +98,8 @@ def test_settings_come_from_the_session(spark, settings):
 
 
 def test_a_cluster_never_falls_back_on_the_embedded_database():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]"))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]")
+    )
     with pytest.raises(DatabaseError, match="all executors reach"):
         Database.from_session(cluster)

@@ -10,7 +10,11 @@ from tests.builders import day, delivery, feed, rows
 def grid(spark):
     """Six currencies on 539 dates."""
     quotes = ("AUD", "CAD", "CHF", "GBP", "JPY", "USD")
-    sent = [delivery(n * 6 + at, quote, n, 1.0 + at) for n in range(1, 540) for at, quote in enumerate(quotes)]
+    sent = [
+        delivery(n * 6 + at, quote, n, 1.0 + at)
+        for n in range(1, 540)
+        for at, quote in enumerate(quotes)
+    ]
     return clean_rates(feed(spark, sent))
 
 

@@ -41,7 +41,8 @@ def test_anything_but_one_array_of_objects_is_unusable(spark):
 
 def test_a_good_body_with_a_bad_status_is_unusable(spark):
     log = response_log(spark, [response(1, "[{}]", status=503), response(2, "[{}]", status=None)])
-    assert sorted_rows(responses.parse_rate_payloads(log), "ordinal", "error") == [(0, "status")] * 2
+    parsed = responses.parse_rate_payloads(log)
+    assert sorted_rows(parsed, "ordinal", "error") == [(0, "status")] * 2
 
 
 def test_an_empty_array_gives_no_row(spark):
@@ -82,4 +83,5 @@ def test_the_first_attempt_asks_and_the_first_usable_one_answers(spark):
     ]
     answers = responses.request_answers(response_log(spark, log))
     assert sorted_rows(responses.requested_history(answers), "request_id", "rate") == [(9, 3.0)]
-    assert sorted_rows(responses.unanswered_requests(answers), "request_id", "attempts") == [(10, 1)]
+    unanswered = responses.unanswered_requests(answers)
+    assert sorted_rows(unanswered, "request_id", "attempts") == [(10, 1)]

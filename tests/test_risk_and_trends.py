@@ -30,7 +30,9 @@ def test_weighted_volatility_follows_the_recursion_over_a_long_series(spark, dec
 
 def test_an_extreme_rate_leaves_no_trace_after_twenty_records(spark):
     rolling = risk.rolling_volatility(analyse(series(spark, 1.0, 1e15, *[0.25] * 21)))
-    assert sorted_rows(rolling, "date", "moving_average", "volatility_pct")[-1] == (day(23), 0.25, 0)
+    assert sorted_rows(rolling, "date", "moving_average", "volatility_pct")[-1] == (
+        day(23), 0.25, 0
+    )
 
 
 def test_a_constant_baseline_scores_nothing(spark):
@@ -64,7 +66,9 @@ def test_a_delivery_at_the_cut_off_is_known_but_none_after_it(spark):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_quantile_estimates_lie_within_their_rank_error(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    changes = analysed_history(spark, data_dir).toArrow().to_pandas().dropna(subset="daily_change_pct")
+    changes = analysed_history(spark, data_dir).toArrow().to_pandas().dropna(
+        subset="daily_change_pct"
+    )
     exact = {base: sorted(group) for base, group in changes.groupby("base")["daily_change_pct"]}
     estimates = rows(analytics.approx_change_quantiles(spark, data_dir))
     assert {base: count for base, count, *_ in estimates} == {b: len(v) for b, v in exact.items()}
@@ -79,7 +83,9 @@ def test_quantile_estimates_lie_within_their_rank_error(spark, request, tables):
 def test_cardinality_estimates_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     periods = {}
-    for *key, arrival in rows(valid_history(spark, data_dir), "base", "quote", "date", "received_at"):
+    for *key, arrival in rows(
+        valid_history(spark, data_dir), "base", "quote", "date", "received_at"
+    ):
         for period in ("all", f"{arrival.astimezone(timezone.utc):%Y-%m}"):
             periods.setdefault(period, []).append(tuple(key))
     estimates = rows(audits.approx_feed_cardinality(spark, data_dir))

@@ -109,4 +109,5 @@ def test_a_refresh_from_the_service_needs_every_answer(spark, warehouse):
     with pytest.raises(ExtractError, match="2 requests"):
         refresh("USD", "DOWN")
     assert set(rows(warehouse.read(tables.SILVER), "base")) == {("EUR",)}
-    assert rows(warehouse.read(tables.RESPONSE_LOG).where("status_code = 503"), "body") == [("busy",)] * 4
+    refusals = warehouse.read(tables.RESPONSE_LOG).where("status_code = 503")
+    assert rows(refusals, "body") == [("busy",)] * 4

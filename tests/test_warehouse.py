@@ -40,10 +40,19 @@ def test_replacing_may_change_the_columns(spark, stored):
 
 def test_merge_updates_inserts_and_deletes_in_the_months_concerned(spark, stored):
     january = files_of(stored, 202501)
-    changes = [(None, FEBRUARY, 20, "updated"), ("c", MARCH, 4, "deleted"), ("d", day(100), 5, "inserted")]
+    changes = [
+        (None, FEBRUARY, 20, "updated"),
+        ("c", MARCH, 4, "deleted"),
+        ("d", day(100), 5, "inserted"),
+    ]
     for _ in range(2):
         stored.merge(NOTES, small_frame(spark, changes, f"{COLUMNS}, outcome string"))
-        assert sorted_rows(stored.read(NOTES), "code", "value") == [("a", 1), ("b", 3), ("d", 5), (None, 20)]
+        assert sorted_rows(stored.read(NOTES), "code", "value") == [
+            ("a", 1),
+            ("b", 3),
+            ("d", 5),
+            (None, 20),
+        ]
     assert files_of(stored, 202501) == january != []
 
 
