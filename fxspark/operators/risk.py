@@ -103,15 +103,12 @@ def rate_anomalies(analysis: DataFrame, records: int = 20, limit: float = 4) ->
     """
     change = F.col("daily_change_pct")
     baseline = by_date().rowsBetween(-records, -1)
-    score = F.try_divide(
-        change - F.avg(change).over(baseline), F.stddev_samp(change).over(baseline)
-    )
-    return analysis.select(
-        *KEY,
-        "rate",
-        change,
-        F.when(F.count(change).over(baseline) == records, score).alias("z_score"),
-    ).where((F.abs("z_score") > limit) & ~F.isnan("z_score"))
+    mean, deviation = F.avg(change).over(baseline), F.stddev_samp(change).over(baseline)
+    # Only a pair's first record has no change.
+    is_complete = F.row_number().over(by_date()) > records + 1
+    score = F.when(is_complete, F.try_divide(change - mean, deviation))
+    scored = analysis.select(*KEY, "rate", change, score.alias("z_score"))
+    return scored.where((F.abs("z_score") > limit) & ~F.isnan("z_score"))
 
 
 def basket_correlations(

@@ -44,7 +44,9 @@ class Database:
     @property
     def address(self) -> str:
         """The URL without the parts in which a password can stand."""
-        return re.sub(r"[^:/]*[:/][^:/]*@", "", re.split(r"[?;]", self.url)[0])
+        if "@" in self.url:
+            return ":".join(self.url.split(":")[:2])
+        return re.split(r"[?;]", self.url)[0]
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":

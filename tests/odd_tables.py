@@ -158,6 +158,8 @@ def _history(chance):
     sent += [(None, "2025-01-05", code, 1.0, arrival) for code in ("USD", "USD", None)]
     sent += [("BAD", "2025-01-05", "ONLY", rate, arrival) for rate in BAD_RATES]
     sent += [("OLD", text, "RATE", 1.5, arrival) for text in ("1999-12-31", "2000-02-29")]
+    sent += [("OLD", "0001-01-01", "FIRST", 2.0, arrival)]
+    sent += [("NEW", "9999-12-31", "LAST", 2.0, arrival)]
     # Delivery numbers mostly follow arrival times, but not always.
     sent.sort(key=lambda row: row[4] + timedelta(days=chance.choice((0, 0, 0, 30))))
     numbered = [(seq, *row) for seq, row in enumerate(sent)]
@@ -180,30 +182,27 @@ def _responses(chance, history):
     def good_body():
         objects = [
             dict(zip(("base", "date", "quote", "rate"), row[1:5]))
-            for row in chance.sample(printable, chance.choice((0, 3, 40)))
+            for row in chance.sample(printable, chance.choice((0, 3, 40, 40)))
         ]
         objects += chance.sample(odd_objects, 2) + objects[:2]
         return json.dumps(
             objects, indent=chance.choice((None, 1)), ensure_ascii=chance.random() < 0.5
         )
 
-    bad_bodies = (
-        None, "", "[", "<html>", "{}", '{"rate": 1}', "[1]", "[{}, null]", "[{}] x", "null"
-    )
+    cut_off = good_body()[:-3]
+    bad_bodies = (None, "", cut_off, "<html>", "{}", "[1]", "[{}, null]", "[{}] x", "null")
     numbers, log = count(1), []
-    for request in range(60):
+    for request in range(120):
         kind = ("history", "latest")[request % 2]
         for _ in range(chance.choice((1, 1, 2, 3))):
-            body = chance.choice(
-                (good_body(), good_body(), good_body()[:-3], "[]", *bad_bodies[:2])
-            )
-            body = bad_bodies[request % len(bad_bodies)] if chance.random() < 0.25 else body
+            body = chance.choice((good_body(), good_body(), good_body(), "[]"))
+            body = chance.choice(bad_bodies) if chance.random() < 0.25 else body
             asked = (
                 chance.choice(("EUR", "EUR", "USD")),
-                chance.choices(CODES, k=chance.randrange(6)),
+                chance.choices(CODES, k=chance.randrange(9)),
                 _some_day(chance, 0.3) if kind == "history" else None,
             )
-            status = chance.choice((200, 200, 200, 200, 200, 404, 503, None))
+            status = chance.choice((*[200] * 7, 404, 503, None))
             log.append((next(numbers), request, kind, *asked, _at(LAST_DAY), status, body))
     return log
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from fxspark import schemas
 from fxspark.jobs import models
-from fxspark.jobs.common import valid_history
+from fxspark.jobs.common import analysed_history, valid_history
 from fxspark.jobs.defaults import midnight
 from fxspark.operators.behaviour import SHARES, cluster_profiles
 from fxspark.operators.cleaning import valid_rates
 from fxspark.operators.error_scoring import score_deliveries
-from fxspark.operators.forecasting import forecast_next_rates
+from fxspark.operators.forecasting import forecast_errors, forecast_next_rates
 from fxspark.session import small_frame
 from tests.builders import day, delivery, feed, rows, series, sorted_rows
 
@@ -41,6 +41,16 @@ def test_forecasts_beat_the_previous_rate_on_later_dates(spark, sample_dir, capl
     assert "baseline_error" in caplog.text
 
 
+def test_the_model_learns_momentum_and_that_slipped_points_revert(spark):
+    rates = [rate * 10 if n % 50 == 0 else rate for n, rate in enumerate(wandering(3000), 1)]
+    forecasts = forecast_next_rates(series(spark, *rates), train_before=day(2000))
+    [(_, model, baseline)] = rows(forecast_errors(forecasts))
+    assert model < 0.6 * baseline
+    ordinary = forecasts.where("rate / previous_rate BETWEEN 0.5 AND 2")
+    [(_, model, baseline)] = rows(forecast_errors(ordinary))
+    assert model < 0.97 * baseline
+
+
 def test_a_forecast_never_sees_its_own_day_or_later(spark):
     rates = list(wandering(300))
     tampered = rates[:249] + [rate * 7 for rate in rates[249:]]
@@ -80,7 +90,7 @@ def test_every_valid_delivery_gets_one_score(spark, odd_dir):
     assert all(0 <= score <= 1 for _, score in scores)
 
 
-def test_held_out_labels_never_affect_a_score(spark):
+def test_held_out_labels_are_predicted_but_never_affect_a_score(spark):
     sent = [
         delivery(
             n,
@@ -103,6 +113,8 @@ def test_held_out_labels_never_affect_a_score(spark):
     assert [row[3] for row in honest] == pytest.approx([row[3] for row in flipped], rel=1e-6)
     assert honest[0][:3] == (1, True, False)
     assert [row[2] for row in honest[58:60]] == [False, True]
+    held_out = [(score, label) for _, label, is_held_out, score in honest if is_held_out]
+    assert [label for _, label in sorted(held_out)] == sorted(label for _, label in held_out)
 
 
 def test_without_verdicts_an_outlier_still_scores_highest(spark):
@@ -122,6 +134,18 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir):
     assert within <= 0.35 * ((shares - shares.mean()) ** 2).sum().sum()
 
 
+def test_profiles_of_odd_tables_equal_a_plain_count(spark, odd_dir):
+    changes = analysed_history(spark, odd_dir).toArrow().to_pandas()
+    by_pair = changes.dropna(subset="daily_change_pct").groupby(["base", "quote"])
+    expected = [
+        (*pair, (moves == 0).mean(), (moves > 0).mean(), (moves.abs() > 1).mean())
+        for pair, moves in by_pair["daily_change_pct"]
+        if len(moves) >= 20
+    ]
+    clustered = models.pair_behaviour_clusters(spark, odd_dir)
+    assert sorted_rows(clustered, "base", "quote", *SHARES) == sorted(expected)
+
+
 def test_equal_profiles_share_a_cluster_and_the_flattest_come_first(spark):
     profiles = [("EUR", f"Q{n}", float(n % 2), 0.5 * (1 - n % 2), 0.0) for n in range(6)]
     schema = "base string, quote string, " + ", ".join(f"{name} double" for name in SHARES)

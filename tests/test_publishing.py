@@ -78,6 +78,7 @@ def test_audits_look_at_the_copy_and_not_at_the_source(spark, warehouse, databas
     [
         f"jdbc:nothing://host/reports?user=etl&password={PASSWORD}",
         f"jdbc:nothing://etl:{PASSWORD}@host/reports",
+        f"jdbc:nothing://etl:{PASSWORD}?/@host/reports",
         f"jdbc:derby:memory:missing;password={PASSWORD}",
     ],
 )

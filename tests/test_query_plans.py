@@ -10,8 +10,9 @@ from fxspark import tables
 from fxspark.jobs import analytics, dashboard, extracts, loads, treasury
 from fxspark.jobs.common import analysed_history, raw_history
 from fxspark.operators.changes import analyse
-from fxspark.operators.cleaning import clean_rates, dated
-from tests.builders import day
+from fxspark.operators.cleaning import clean_rates, dated, valid_rates
+from fxspark.operators.error_scoring import delivery_features
+from tests.builders import day, delivery, feed
 
 
 def plan_of(frame):
@@ -66,6 +67,19 @@ def test_slicers_and_date_ranges_reach_the_scan(spark, odd_dir):
     assert "GreaterThanOrEqual(date,2025-01-09)" in plan_of(one_day)
 
 
+def test_a_crowded_key_is_split_in_the_lookup_of_its_surroundings(spark, settings):
+    # Spark's size thresholds are scaled down to fit the rows.
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    crowded = [delivery(seq, "USD", 1, 1.0) for seq in range(20_000)]
+    others = [delivery(-n, "GBP", n, 1.0) for n in range(1, 200)]
+    features = delivery_features(valid_rates(feed(spark, crowded + others)))
+    assert len(features.collect()) == len(crowded) + len(others)
+    assert "skew=true" in plan_of(features)
+
+
 def test_daily_top_movers_are_cut_before_their_shuffle(spark, odd_dir):
     assert re.search(
         r"WindowGroupLimit .* Partial", plan_of(dashboard.top_movers_by_day(spark, odd_dir))

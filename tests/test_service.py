@@ -96,7 +96,7 @@ def test_live_extract_needs_an_address(spark, odd_dir):
 def test_unanswered_history_requests_are_reported(spark, odd_dir, warehouse, caplog):
     fetch_rate_history(spark, odd_dir, warehouse=warehouse)
     unanswered = warehouse.read(tables.UNANSWERED).count()
-    assert f"{unanswered} of 30 history requests got no usable answer" in caplog.text
+    assert f"{unanswered} of 60 history requests got no usable answer" in caplog.text
 
 
 def test_a_refresh_from_the_service_needs_every_answer(spark, warehouse):
