@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.dates import month_start, within
 from fxspark.operators.skew import salted_join
+from fxspark.operators.trends import monthly_levels
 from fxspark.schemas import PAIR
 
-# Segments that cover a whole month are filed under this shelf, single days under their month.
-_WHOLE_MONTHS = -1
+_LEVELS = ("opening_rate", "closing_rate", "minimum_rate", "maximum_rate", "average_rate")
 
 
 def view_summaries(rates: DataFrame, views: DataFrame) -> DataFrame:
@@ -22,25 +22,31 @@ def view_summaries(rates: DataFrame, views: DataFrame) -> DataFrame:
     `rates` are read three times, so pass a stored table.
     """
     start, end = F.col("start_date"), F.col("end_date")
-    edges = F.array(F.unix_date(month_start(start)), F.unix_date(month_start(end)))
-    shelves = F.array_union(edges, F.array(F.lit(_WHOLE_MONTHS)))
-    lookups = _selected_pairs(rates, views).withColumn("shelf", F.explode(shelves))
-    first, last = F.col("first_date"), F.col("last_date")
-    in_inner_month = within(first, F.last_day(start) + 1, month_start(end) - 1)
-    is_selected = F.when(F.col("shelf") == _WHOLE_MONTHS, in_inner_month).otherwise(
-        within(first, start, end)
+    selected = _selected_pairs(rates, views)
+    inner_months = (
+        selected.join(monthly_levels(rates), list(PAIR))
+        .where(within(F.col("month_start"), F.last_day(start) + 1, month_start(end) - 1))
+        .select("view_id", "quote", F.col("month_start").alias("date"), "records", *_LEVELS)
     )
+    edges = F.array_distinct(F.array(month_start(start), month_start(end)))
+    edge_days = (
+        selected.withColumn("month", F.explode(edges))
+        .join(rates.withColumn("month", month_start("date")), [*PAIR, "month"])
+        .where(within(F.col("date"), start, end))
+        .withColumns({"records": F.lit(1), **dict.fromkeys(_LEVELS, F.col("rate"))})
+        .select(inner_months.columns)
+    )
+    records = F.sum("records")
     return (
-        lookups.join(_segments(rates), [*PAIR, "shelf"])
-        .where(is_selected)
+        inner_months.unionByName(edge_days)
         .groupBy("view_id", "quote")
         .agg(
-            F.sum("records").alias("records"),
-            (F.sum("rate_sum") / F.sum("records")).alias("average_rate"),
+            records.alias("records"),
+            (F.sum(F.col("average_rate") * F.col("records")) / records).alias("average_rate"),
             F.min("minimum_rate").alias("minimum_rate"),
             F.max("maximum_rate").alias("maximum_rate"),
-            F.min_by("first_rate", first).alias("first_rate"),
-            F.max_by("last_rate", last).alias("last_rate"),
+            F.min_by("opening_rate", "date").alias("first_rate"),
+            F.max_by("closing_rate", "date").alias("last_rate"),
         )
     )
 
@@ -52,30 +58,3 @@ def _selected_pairs(rates: DataFrame, views: DataFrame) -> DataFrame:
     pairs = rates.select(*PAIR).distinct()
     unlisted = salted_join(pairs, views.where(~lists_quotes).drop("quotes"), ["base"], ["quote"])
     return listed.unionByName(unlisted)
-
-
-def _segments(rates: DataFrame) -> DataFrame:
-    """Totals of each pair's single days and of its whole months, in one shape."""
-    rate, day, month = F.col("rate"), F.col("date"), month_start("date")
-    days = rates.select(
-        *PAIR,
-        F.unix_date(month).alias("shelf"),
-        day.alias("first_date"),
-        day.alias("last_date"),
-        F.lit(1).cast("bigint").alias("records"),
-        *(
-            rate.alias(name)
-            for name in ("rate_sum", "minimum_rate", "maximum_rate", "first_rate", "last_rate")
-        ),
-    )
-    months = days.groupBy(*PAIR, "shelf").agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.count("*").alias("records"),
-        F.sum("rate_sum").alias("rate_sum"),
-        F.min("minimum_rate").alias("minimum_rate"),
-        F.max("maximum_rate").alias("maximum_rate"),
-        F.min_by("first_rate", "first_date").alias("first_rate"),
-        F.max_by("last_rate", "last_date").alias("last_rate"),
-    )
-    return days.unionByName(months.withColumn("shelf", F.lit(_WHOLE_MONTHS)))

@@ -44,32 +44,26 @@ def fill_calendar(rates: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(rates: DataFrame) -> DataFrame:
-    """Per pair and month: opening, closing, range and average, and the change of the close.
+def monthly_levels(rates: DataFrame) -> DataFrame:
+    """Per pair and month: the number of records and their opening, closing, range and average."""
+    return rates.groupBy(*PAIR, month_start("date").alias("month_start")).agg(
+        F.count("*").alias("records"),
+        F.min_by("rate", "date").alias("opening_rate"),
+        F.max_by("rate", "date").alias("closing_rate"),
+        F.min("rate").alias("minimum_rate"),
+        F.max("rate").alias("maximum_rate"),
+        F.avg("rate").alias("average_rate"),
+    )
 
-    The change is null if the calendar month just before has no rate.
-    """
+
+def monthly_summary(rates: DataFrame) -> DataFrame:
+    """`monthly_levels` with the change of the close, null if the month before has no rate."""
     in_order = Window.partitionBy(*PAIR).orderBy("month_start")
     follows = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
-    earlier_close = F.when(follows, F.lag("closing_rate").over(in_order))
+    change = percent_change(F.col("closing_rate"), F.lag("closing_rate").over(in_order))
     # One shuffle by pair serves both the monthly aggregate and the window over the months.
-    return (
-        rates.repartition(*PAIR)
-        .groupBy(*PAIR, month_start("date").alias("month_start"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min_by("rate", "date").alias("opening_rate"),
-            F.max_by("rate", "date").alias("closing_rate"),
-            F.min("rate").alias("minimum_rate"),
-            F.max("rate").alias("maximum_rate"),
-            F.avg("rate").alias("average_rate"),
-        )
-        .withColumn("earlier_close", earlier_close)
-        .withColumn(
-            "monthly_change_pct", percent_change(F.col("closing_rate"), F.col("earlier_close"))
-        )
-        .drop("earlier_close")
-    )
+    months = monthly_levels(rates.repartition(*PAIR))
+    return months.withColumn("monthly_change_pct", F.when(follows, change))
 
 
 def rebased_index(rates: DataFrame, start: date) -> DataFrame:

@@ -13,14 +13,16 @@ from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.session import observed, path_exists, shared_folder, unique_name
 
-# In the rows given to `Warehouse.merge`, this column describes the change and isn't stored.
+# In the rows given to `Warehouse.merge`, these columns describe the change and aren't stored.
+STORED = "stored"
 OUTCOME = "outcome"
-DELETED = "deleted"
+
+INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
 
 @dataclass(frozen=True)
@@ -168,17 +170,27 @@ class Warehouse:
             )
         self.spark.catalog.refreshTable(name)
 
+    def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append to `rows` the struct `stored`: the row of `table` with the same key, or null.
+
+        The rows are computed once into ``<name>_incoming``. Only their partitions of the table
+        are read, and if they are few, Spark picks out their keys without shuffling the table.
+        """
+        if not self.exists(table):
+            return rows.withColumn(STORED, F.lit(None).cast(rows.schema.toNullable()))
+        incoming, touched = self._stage(table, "incoming", rows)
+        stored = self.read(table, touched)
+        matched = stored.join(incoming, _same_key(table, stored, incoming), "left_semi")
+        found = matched.select(F.struct("*").alias(STORED))
+        return incoming.join(found, _same_key(table, incoming, found[STORED]), "left")
+
     def merge(self, table: Table, changes: DataFrame) -> DataFrame:
         """Upsert `changes`, one row per key, rewriting only the partitions that they fall in.
 
         A row whose `OUTCOME` is `DELETED` removes its key instead. The changes are computed
         once into ``<name>_changes``, which is returned and stays valid until the next merge.
         """
-        journal = Table(f"{table.name}_changes")
-        partition = F.expr(table.partitioning.expression)
-        changes, seen = observed(changes, partitions=F.collect_set(partition))
-        self.replace(journal, changes)
-        staged, touched = self.read(journal), seen()["partitions"]
+        staged, touched = self._stage(table, "changes", changes.drop(STORED))
         rows = staged
         if OUTCOME in staged.columns:
             rows = staged.where(F.col(OUTCOME) != DELETED).drop(OUTCOME)
@@ -186,8 +198,7 @@ class Warehouse:
             self.replace(table, rows)
         elif touched:
             stored = self.read(table, touched)
-            same_key = [stored[column].eqNullSafe(staged[column]) for column in table.key]
-            kept = stored.join(staged, same_key, "left_anti")
+            kept = stored.join(staged, _same_key(table, stored, staged), "left_anti")
             self.replace_partitions(table, touched, rows, kept)
         return staged
 
@@ -201,10 +212,22 @@ class Warehouse:
         extents = (_extent(table, self.read(table)) for table in tables or self.tables())
         return reduce(DataFrame.unionByName, extents)
 
+    def _stage(self, table: Table, suffix: str, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Store `rows` beside `table`; return them and the partitions of it that they fall in."""
+        stage = Table(f"{table.name}_{suffix}")
+        rows, seen = observed(rows, partitions=F.collect_set(F.expr(table.partitioning.expression)))
+        self.replace(stage, rows)
+        return self.read(stage), seen()["partitions"]
+
+
+def differs_from_stored(*columns: str) -> Column:
+    """Whether a row from `beside_stored` is new or differs in `columns`; null equals null."""
+    same = F.struct(*columns) == F.struct(*(f"{STORED}.{name}" for name in columns))
+    return F.isnull(STORED) | ~same
+
 
-def partitions_of(table: Table, rows: DataFrame) -> list[int]:
-    """The partitions of `table` in which `rows` fall. Runs a job."""
-    return rows.agg(F.collect_set(F.expr(table.partitioning.expression))).collect()[0][0]
+def _same_key(table: Table, left: DataFrame, right: DataFrame | Column) -> list[Column]:
+    return [left[column].eqNullSafe(right[column]) for column in table.key]
 
 
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:

@@ -11,15 +11,17 @@ from fxspark.functions.rates import rounded_change
 from fxspark.operators.changes import WEEK_RECORDS, newest_records, reanalyse
 from fxspark.operators.cleaning import clean_rates, valid_rates
 from fxspark.operators.quality import daily_feed_quality
-from fxspark.plans.incremental import (
+from fxspark.plans.incremental import upsert_silver
+from fxspark.schemas import KEY, PAIR
+from fxspark.sources.warehouse import (
+    DELETED,
     INSERTED,
+    OUTCOME,
+    STORED,
     UPDATED,
-    beside_stored,
+    Warehouse,
     differs_from_stored,
-    upsert_silver,
 )
-from fxspark.schemas import KEY, PAIR
-from fxspark.sources.warehouse import DELETED, OUTCOME, Warehouse
 from fxspark.streaming.runner import start_batches
 
 _REMEMBERED_RECORDS = WEEK_RECORDS + 1
@@ -41,7 +43,7 @@ def keep_movers_current(
         )
         known = F.concat("recent", F.coalesce("stored.recent", F.array()))
         changes = (
-            beside_stored(warehouse, tables.CURRENT_MOVERS, incoming)
+            warehouse.beside_stored(tables.CURRENT_MOVERS, incoming)
             .withColumn("recent", F.sort_array(known, asc=False))
             .withColumn("recent", _newest_distinct_dates(F.col("recent")))
             .where(differs_from_stored("recent"))
@@ -62,15 +64,15 @@ def keep_alerts_standing(
     """
     measures = ("rate", "previous_rate", "daily_change_pct")
     fires = F.coalesce(F.abs("daily_change_pct") >= threshold_pct, F.lit(False))
-    outcome = F.when(~fires, DELETED).when(F.isnull("stored"), INSERTED).otherwise(UPDATED)
+    outcome = F.when(~fires, DELETED).when(F.isnull(STORED), INSERTED).otherwise(UPDATED)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         upsert_silver(warehouse, batch, datetime.now(timezone.utc))
         rates = warehouse.read(tables.SILVER).select(*KEY, "rate")
         affected = reanalyse(rates, valid_rates(batch), reach=1).select(*KEY, *measures)
         changes = (
-            beside_stored(warehouse, tables.STANDING_ALERTS, affected)
-            .where(F.when(fires, differs_from_stored(*measures)).otherwise(~F.isnull("stored")))
+            warehouse.beside_stored(tables.STANDING_ALERTS, affected)
+            .where(F.when(fires, differs_from_stored(*measures)).otherwise(~F.isnull(STORED)))
             .select(*KEY, *measures, outcome.alias(OUTCOME))
         )
         warehouse.merge(tables.STANDING_ALERTS, changes)

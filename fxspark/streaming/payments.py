@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxspark import tables
-from fxspark.operators.conversion import monthly_cash_flows
-from fxspark.plans.incremental import beside_stored
-from fxspark.sources.warehouse import Warehouse
+from fxspark.operators.conversion import CODES, monthly_cash_flows
+from fxspark.schemas import PAIR
+from fxspark.sources.warehouse import STORED, Warehouse
 from fxspark.streaming.runner import first_arrivals, start_batches
 
 _NEEDED = ("payment_id", "company_id", "home_currency", "currency", "amount", "booked_on")
@@ -25,18 +25,19 @@ def keep_payment_totals(
     """
 
     def add(new_payments: DataFrame, batch_id: int) -> None:
-        # Storing the batch evaluates the stream's state once, though the conversion reads twice.
+        # Storing the batch evaluates the stream's state once, however often it is read.
         warehouse.replace(tables.NEW_PAYMENTS, new_payments)
-        flows = monthly_cash_flows(warehouse.read(tables.NEW_PAYMENTS), rates).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
+        bookings = warehouse.read(tables.NEW_PAYMENTS)
+        booked_pairs = bookings.select(*CODES).toDF(*PAIR).distinct()
+        flows = monthly_cash_flows(bookings, rates.join(booked_pairs, list(PAIR), "left_semi"))
+        numbered = flows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in _TOTALS}
         changes = (
-            beside_stored(warehouse, tables.PAYMENT_TOTALS, flows)
-            .where(F.isnull("stored") | (F.col("stored.batch_id") < batch_id))
+            warehouse.beside_stored(tables.PAYMENT_TOTALS, numbered)
+            .where(F.isnull(STORED) | (F.col("stored.batch_id") < batch_id))
             .withColumns(sums)
         )
-        warehouse.merge(tables.PAYMENT_TOTALS, changes.drop("stored"))
+        warehouse.merge(tables.PAYMENT_TOTALS, changes)
 
     new_payments = first_arrivals(payments.select(*_NEEDED).dropna())
     return start_batches(new_payments, warehouse, tables.PAYMENT_TOTALS, add, every)

@@ -56,6 +56,12 @@ def test_merge_updates_inserts_and_deletes_in_the_months_concerned(spark, stored
     assert files_of(stored, 202501) == january != []
 
 
+def test_rows_meet_their_stored_version_also_under_a_null_key(spark, stored):
+    incoming = small_frame(spark, [(None, FEBRUARY, 20), ("a", FEBRUARY, 10)], COLUMNS)
+    met = stored.beside_stored(NOTES, incoming)
+    assert sorted_rows(met, "value", "stored.value") == [(10, None), (20, 2)]
+
+
 def test_a_failed_rewrite_keeps_the_old_rows(stored):
     before = sorted_rows(stored.read(NOTES))
     broken = stored.read(NOTES).withColumn("value", F.raise_error("lost").cast("int"))
