@@ -7,12 +7,23 @@ from pyspark.sql import functions as F
 
 from fxspark.session import materialize
 
-SALTS = 128
+# As many as a long has bits. Adaptive execution splits any share that is still too large.
+SALTS = 64
 
 
 def salt(*columns: str) -> Column:
     """A stable number below `SALTS`, for spreading the rows of one key over many tasks."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+
+
+def salts_seen(*columns: str) -> Column:
+    """An aggregate: the salts that occur in a group, as the bits of a number for `each_salt`."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), salt(*columns)))
+
+
+def each_salt(seen: Column) -> Column:
+    """Repeat a row for each of the salts `seen`, so that it can meet all rows of its group."""
+    return F.explode(F.filter(F.lit(list(range(SALTS))), lambda bit: F.bit_get(seen, bit) == 1))
 
 
 def salted_join(

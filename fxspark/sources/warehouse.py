@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +55,7 @@ def month_number(day: date) -> int:
 class Warehouse:
     """Stores tables as ``<location>/<name>`` and registers them as ``<namespace>.<name>``.
 
-    Each table must have one writer at a time.
+    A namespace belongs to one location, and each table must have one writer at a time.
     """
 
     def __init__(
@@ -73,6 +73,9 @@ class Warehouse:
         self.namespace = namespace
         self.file_format = file_format
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {{at}}", at=self.location)
+        home = spark.catalog.getDatabase(namespace).locationUri
+        if not _same_folder(home, self.location):
+            raise ValueError(f"The namespace {namespace} already belongs to {home}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -226,6 +229,13 @@ def differs_from_stored(*columns: str) -> Column:
     return F.isnull(STORED) | ~same
 
 
+def _same_folder(registered: str, given: str) -> bool:
+    """Compare folders, of which the catalog has filled in the file system and escaped the name."""
+    known, wanted = (urlparse(unquote(uri)) for uri in (registered, given))
+    same_path = os.path.normpath(known.path) == os.path.normpath(wanted.path)
+    return same_path and wanted.netloc in ("", known.netloc)
+
+
 def _same_key(table: Table, left: DataFrame, right: DataFrame | Column) -> list[Column]:
     return [left[column].eqNullSafe(right[column]) for column in table.key]
 

@@ -60,7 +60,7 @@ def keep_alerts_standing(
 
     A delivery of any age can raise, alter or withdraw the alert of its own record and of
     the next. So this stream keeps the silver table current too, and must be its only
-    writer. After each batch, ``standing_alerts_changes`` lists what subscribers should hear.
+    writer. After each batch, ``standing_alerts_changes`` lists what that batch changed.
     """
     measures = ("rate", "previous_rate", "daily_change_pct")
     fires = F.coalesce(F.abs("daily_change_pct") >= threshold_pct, F.lit(False))

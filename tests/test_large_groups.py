@@ -7,11 +7,16 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from fxspark import schemas
+from fxspark.operators.alerts import match_alert_rules
+from fxspark.operators.changes import analyse
 from fxspark.operators.cleaning import valid_rates
+from fxspark.operators.conversion import convert_payments
+from fxspark.operators.error_scoring import delivery_features
 from fxspark.operators.revisions import revision_history
 from fxspark.operators.skew import ordered_slices, rank_within, salted_join
 from fxspark.session import small_frame
-from tests.builders import RUN_TIME, delivery, feed, rows, sorted_rows
+from tests.builders import RUN_TIME, delivery, feed, rows, series, sorted_rows
 
 
 @pytest.fixture
@@ -55,6 +60,46 @@ def test_salting_keeps_every_match_once(spark, contestants):
     )
 
 
+@pytest.fixture
+def largest_share(settings):
+    """The share of the rows in the fullest of 16 tasks, with no help from adaptive execution."""
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "16")
+
+    def measure(frame, expected_rows):
+        sizes = [size for (size,) in rows(frame.groupBy(F.spark_partition_id()).count(), "count")]
+        assert sum(sizes) == expected_rows
+        return max(sizes) / expected_rows
+
+    return measure
+
+
+def test_deliveries_of_one_key_are_scored_in_many_tasks(spark, largest_share):
+    crowded = valid_rates(feed(spark, [delivery(seq, "USD", 1, 1.0) for seq in range(5000)]))
+    assert largest_share(delivery_features(crowded), 5000) < 0.2
+
+
+def test_bookings_of_one_pair_and_day_are_converted_in_many_tasks(spark, largest_share):
+    bookings = spark.range(5000).selectExpr(
+        "id AS payment_id",
+        "1 AS company_id",
+        "'EUR' AS home_currency",
+        "'USD' AS currency",
+        "10 AS amount",
+        "DATE '2025-01-09' AS booked_on",
+    )
+    converted = convert_payments(bookings, series(spark, 1.0, 2.0)).where("home_amount = 5")
+    assert largest_share(converted, 5000) < 0.2
+
+
+def test_rules_on_one_pair_are_matched_in_many_tasks(spark, largest_share):
+    rules = [(n, "desk", "EUR", "USD", "both", 1.0, None, None) for n in range(2500)]
+    moves = analyse(series(spark, 1.0, 2.0, 1.0))
+    alerts = match_alert_rules(moves, small_frame(spark, rules, schemas.ALERT_RULES))
+    assert largest_share(alerts, 5000) < 0.2
+
+
 @pytest.mark.parametrize("stickiness", [0.3, 0.99])
 def test_versions_of_a_much_delivered_rate_span_slices(spark, stickiness):
     chance, rate, sent = random.Random(5), 1.0, []

@@ -79,13 +79,29 @@ def test_a_new_catalog_finds_the_stored_files(spark, stored):
         reopened.read(Table("other"))
 
 
+def test_a_namespace_is_not_shared_between_locations(spark, stored, tmp_path):
+    assert Warehouse(spark, f"file://{stored.location}/", stored.namespace).exists(NOTES)
+    with pytest.raises(ValueError, match="already belongs to"):
+        Warehouse(spark, str(tmp_path), stored.namespace)
+
+
+def test_a_failed_first_write_leaves_no_table(spark, warehouse):
+    notes = small_frame(spark, [("a", JANUARY, 1)], COLUMNS)
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace(NOTES, notes.repartition(2).where(F.raise_error("lost").isNull()))
+    Path(warehouse.path(NOTES), "_temporary").mkdir(parents=True, exist_ok=True)
+    assert not warehouse.exists(NOTES)
+    warehouse.merge(NOTES, notes)
+    assert rows(warehouse.read(NOTES)) == [("a", JANUARY, 1)]
+
+
 def test_row_counts_cover_every_listed_table(spark, stored):
     stored.replace(Table("plain"), spark.range(3))
     assert sorted_rows(stored.table_row_counts()) == [("notes", 4, MARCH), ("plain", 3, None)]
 
 
 def test_another_file_format_in_a_folder_with_an_odd_name(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), unique_name("fx"), "orc")
+    warehouse = Warehouse(spark, str(tmp_path / "it's 100% here"), unique_name("fx"), "orc")
     for value in (1, 2):
         warehouse.merge(NOTES, small_frame(spark, [("a", JANUARY, value)], COLUMNS))
     assert rows(warehouse.read(NOTES)) == [("a", JANUARY, 2)]
