@@ -36,7 +36,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     if not found["pairs"]:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(points)
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     flattest_first = sorted(centres, reverse=True)
     numbers = F.lit([flattest_first.index(centre) for centre in centres])

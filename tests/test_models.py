@@ -146,8 +146,10 @@ def test_profiles_of_odd_tables_equal_a_plain_count(spark, odd_dir):
     assert sorted_rows(clustered, "base", "quote", *SHARES) == sorted(expected)
 
 
-def test_equal_profiles_share_a_cluster_and_the_flattest_come_first(spark):
-    profiles = [("EUR", f"Q{n}", float(n % 2), 0.5 * (1 - n % 2), 0.0) for n in range(6)]
+@pytest.mark.parametrize("flat_shares", [[1.0], [1.0] * 5, [0.0, 1.0, 0.5] * 2])
+def test_fewer_profiles_than_clusters_are_numbered_flattest_first(spark, flat_shares):
+    profiles = [("EUR", f"Q{n}", share, 0.0, 0.0) for n, share in enumerate(flat_shares)]
     schema = "base string, quote string, " + ", ".join(f"{name} double" for name in SHARES)
     clustered = cluster_profiles(small_frame(spark, profiles, schema))
-    assert set(rows(clustered, "flat_share", "cluster_id")) == {(1.0, 0), (0.0, 1)}
+    expected = enumerate(sorted(set(flat_shares), reverse=True))
+    assert set(rows(clustered, "cluster_id", "flat_share")) == set(expected)
