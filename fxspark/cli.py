@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.jobs.catalog import all_jobs
@@ -19,6 +20,9 @@ from fxspark.sources.inputs import read_responses
 from fxspark.sources.service import RateService, rate_requests
 from fxspark.sources.warehouse import Warehouse
 
+# Spark's error conditions for a missing input and for an output folder that is taken.
+_WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status for a scheduler to check."""
@@ -36,13 +40,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(settings=dict(options.conf))
     try:
         result = (_run if options.command == "run" else _refresh)(spark, options)
-    except (ExtractError, DatabaseError) as error:
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
+    except (ExtractError, DatabaseError, FileNotFoundError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _WRONG_PATHS:
+            raise
         print(f"fxspark: {error}", file=sys.stderr)
         return 1
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
     return 0
 
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.schemas import INPUT_SCHEMAS
+from fxspark.session import path_exists
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,7 +29,14 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 1024**3
 ) -> DataFrame:
-    """Follow the input table `name` as files arrive, in batches of about `batch_bytes` at most."""
+    """Follow the input table `name` as files arrive, in batches of about `batch_bytes` at most.
+
+    The table must exist, if only as an empty folder. Otherwise a stream on a mistyped path
+    would wait for ever.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"There is no input table at {path}.")
     # A file stream takes a lone file only if a pattern matches it.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     return (

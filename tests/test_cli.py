@@ -20,6 +20,22 @@ def test_a_job_writes_its_result(odd_dir, tmp_path):
     assert pq.read_table(tmp_path / "audit").num_rows == 4
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("job", ["date_coverage", "stream_latest_movers"])
+def test_a_missing_input_is_named(tmp_path, capsys, job):
+    assert main(["run", job, str(tmp_path / "nowhere")]) == 1
+    message = capsys.readouterr().err.splitlines()[-1]
+    assert message.startswith("fxspark: ") and "nowhere" in message
+
+
+@pytest.mark.usefixtures("spark")
+def test_an_existing_output_folder_is_left_as_it_is(odd_dir, tmp_path, capsys):
+    (tmp_path / "notes.txt").write_text("keep")
+    assert main(["run", "date_coverage", odd_dir, "--output", str(tmp_path)]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_job_without_tables_refuses_a_warehouse(odd_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "date_coverage", odd_dir, "--warehouse", str(tmp_path)])
