@@ -1,8 +1,11 @@
 """Named tables in one folder and one catalog namespace.
 
-Partitioned tables are rewritten through Spark's staging folder, so a failed job or a lost
-executor leaves the old rows in place; only the closing folder moves aren't atomic. A table
-without partitions is emptied first, and a failed job leaves it empty until the job is repeated.
+Every table is rewritten through Spark's staging folder, so a failed job or a lost executor
+leaves the old rows in place; only the closing folder moves aren't atomic.
+
+A buffered table is a view of two tables. Merges append to ``<name>_recent``, and a partition of
+``<name>_folded`` is only rewritten once enough of its rows have changed. So the cost of a merge
+follows the batch, however many partitions its late rows fall in.
 """
 
 import os
@@ -16,7 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.session import observed, path_exists, shared_folder, unique_name
+from fxspark.functions.dates import within
+from fxspark.session import materialize, observed, path_exists, shared_folder, unique_name
 
 # In the rows given to `Warehouse.merge`, these columns describe the change and aren't stored.
 STORED = "stored"
@@ -24,6 +28,13 @@ OUTCOME = "outcome"
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
+# A partition is rewritten when its recent changes outnumber this share of its folded rows.
+FOLD_SHARE = 0.25
+
+# Spark stages only overwrites of partitions. So a table without any is the one partition, named
+# like this, of the folder above it.
+_WHOLE = ("copy", "current")
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -40,6 +51,17 @@ class Table:
     name: str
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    buffered: bool = False
+
+    @property
+    def folded(self) -> "Table":
+        """Where a buffered table keeps the bulk of its rows."""
+        return Table(f"{self.name}_folded", self.key, self.partitioning)
+
+    @property
+    def recent(self) -> "Table":
+        """Where a buffered table keeps its changes, by `merge_number`, until they are folded in."""
+        return Table(f"{self.name}_recent", self.key, self.partitioning)
 
 
 def by_month(day: str) -> Partitioning:
@@ -94,12 +116,18 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         """Whether `table` is stored. Files that the catalog has forgotten are registered again."""
         catalog = self.spark.catalog
+        if table.buffered:
+            is_stored = self.exists(table.folded)
+            if is_stored and not catalog.tableExists(self.name(table)):
+                self._define_view(table)
+            return is_stored
         if not path_exists(self.spark, self.path(table)):
             return False
         if catalog.tableExists(self.name(table)):
             return True
         try:
-            catalog.createTable(self.name(table), self.path(table), self.file_format)
+            folder = self._folder(table) if self._has_folder(table) else self.path(table)
+            catalog.createTable(self.name(table), folder, self.file_format)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
@@ -119,25 +147,43 @@ class Warehouse:
             rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
         return rows.drop(table.partitioning.column)
 
+    def read_dates(self, table: Table, start: date | None, end: date | None) -> DataFrame:
+        """The rows of a table `by_month` from `start` to `end`, reading only their months."""
+        first, last = month_number(start or date.min), month_number(end or date.max)
+        months = [month for month in self.partitions(table) if first <= month <= last]
+        return self.read(table, months).where(within(F.col("date"), start, end))
+
     def partitions(self, table: Table) -> list[int]:
         """The partitions that `table` has."""
+        if not self.exists(table):
+            return []
+        if table.buffered:
+            return sorted({*self.partitions(table.folded), *self.partitions(table.recent)})
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return sorted(int(row["partition"].partition("=")[2]) for row in listed)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create `table` from `rows`, or replace all that it held."""
-        if table.partitioning and self.exists(table) and self.read(table).dtypes == rows.dtypes:
+        """Create `table` from `rows`, or replace all that it held. The rows may come from it."""
+        if table.buffered:
+            self.replace(table.folded, rows)
+            if self.exists(table.recent):
+                self._create(table.recent, _as_changes(self.read(table.folded).limit(0), 0))
+            self._define_view(table)
+        elif not self.exists(table):
+            self._create(table, rows)
+        elif table.partitioning is None:
+            self._replace_whole(table, rows)
+        elif self.read(table).dtypes == rows.dtypes:
             self.replace_partitions(table, self.partitions(table), rows)
-            return
-        _clustered(table, rows).write.saveAsTable(
-            self.name(table),
-            self.file_format,
-            "overwrite",
-            table.partitioning.column if table.partitioning else None,
-            path=self.path(table),
-            partitionOverwriteMode="static",
-        )
-        self.spark.catalog.refreshTable(self.name(table))
+        else:
+            self._create(table, materialize(rows))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to a table that isn't buffered, creating it if need be."""
+        if self.exists(table):
+            _clustered(table, rows.select(self.read(table).columns)).write.insertInto(self.name(table))
+        else:
+            self._create(table, rows)
 
     def replace_partitions(
         self,
@@ -153,6 +199,10 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, rows)
             return
+        if table.buffered:
+            self.replace_partitions(table.folded, partitions, rows, kept)
+            self._empty(table.recent, partitions)
+            return
         name, column = self.name(table), table.partitioning.column
         content = _clustered(table, rows)
         if kept is not None:
@@ -166,11 +216,7 @@ class Warehouse:
             specs = " ".join(f"PARTITION ({column} = {number})" for number in sorted(filled))
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for number in (set(partitions) - filled) & set(self.partitions(table)):
-            self.spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({column} = {number}) TABLE {{nothing}}",
-                nothing=self.spark.createDataFrame([], self.read(table).schema),
-            )
+        self._empty(table, set(partitions) - filled)
         self.spark.catalog.refreshTable(name)
 
     def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -188,7 +234,7 @@ class Warehouse:
         return incoming.join(found, _same_key(table, incoming, found[STORED]), "left")
 
     def merge(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Upsert `changes`, one row per key, rewriting only the partitions that they fall in.
+        """Upsert `changes`, one row per key, touching only the partitions that they fall in.
 
         A row whose `OUTCOME` is `DELETED` removes its key instead. The changes are computed
         once into ``<name>_changes``, which is returned and stays valid until the next merge.
@@ -199,27 +245,112 @@ class Warehouse:
             rows = staged.where(F.col(OUTCOME) != DELETED).drop(OUTCOME)
         if not self.exists(table):
             self.replace(table, rows)
+        elif touched and table.buffered:
+            self._buffer(table, staged, touched)
         elif touched:
             stored = self.read(table, touched)
             kept = stored.join(staged, _same_key(table, stored, staged), "left_anti")
             self.replace_partitions(table, touched, rows, kept)
         return staged
 
+    def fold(self, table: Table, partitions: Collection[int] | None = None) -> None:
+        """Rewrite `partitions` of a buffered table, all by default, with their recent changes."""
+        partitions = self.partitions(table.recent) if partitions is None else partitions
+        if partitions:
+            self.replace_partitions(table, partitions, self.read(table, partitions))
+
     def tables(self) -> list[Table]:
-        """The tables that the catalog lists in the namespace."""
+        """The tables and views that the catalog lists in the namespace."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
         return [Table(row["tableName"]) for row in listed if not row["isTemporary"]]
 
     def table_row_counts(self, tables: Sequence[Table] | None = None) -> DataFrame:
         """Per table, all by default: its `row_count` and the greatest typed `date` that it has."""
-        extents = (_extent(table, self.read(table)) for table in tables or self.tables())
+        extents = (
+            _extent(table, self.spark.table(self.name(table))) for table in tables or self.tables()
+        )
         return reduce(DataFrame.unionByName, extents)
 
+    def _folder(self, table: Table) -> str:
+        return self.path(table) if table.partitioning else f"{self.path(table)}/{'='.join(_WHOLE)}"
+
+    def _has_folder(self, table: Table) -> bool:
+        return path_exists(self.spark, self._folder(table))
+
+    def _create(self, table: Table, rows: DataFrame) -> None:
+        """Write `table` in place. Only for when it holds nothing worth keeping."""
+        _clustered(table, rows).write.saveAsTable(
+            self.name(table),
+            self.file_format,
+            "overwrite",
+            table.partitioning.column if table.partitioning else None,
+            path=self._folder(table),
+            partitionOverwriteMode="static",
+        )
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _replace_whole(self, table: Table, rows: DataFrame) -> None:
+        column, value = _WHOLE
+        counted, written = observed(rows, size=F.count("*"))
+        counted.withColumn(column, F.lit(value)).write.save(
+            self.path(table), self.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
+        )
+        if not written()["size"]:
+            self._create(table, self.spark.createDataFrame([], rows.schema))
+            return
+        # The table is external, so this only renews the columns that the catalog knows.
+        self.spark.sql(f"DROP TABLE {self.name(table)}")
+        schema = rows.schema.toNullable()
+        self.spark.catalog.createTable(self.name(table), self._folder(table), self.file_format, schema)
+
+    def _empty(self, table: Table, partitions: Collection[int]) -> None:
+        for number in set(partitions) & set(self.partitions(table)):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name(table)} "
+                f"PARTITION ({table.partitioning.column} = {number}) TABLE {{nothing}}",
+                nothing=self.spark.createDataFrame([], self.read(table).schema),
+            )
+
+    def _buffer(self, table: Table, changes: DataFrame, touched: list[int]) -> None:
+        is_first = not self.exists(table.recent)
+        last = 0 if is_first else self.read(table.recent).agg(F.max("merge_number")).first()[0]
+        self.append(table.recent, _as_changes(changes, (last or 0) + 1))
+        if is_first:
+            self._define_view(table)
+        recent, folded = (self._sizes(part, touched) for part in (table.recent, table.folded))
+        self.fold(table, [n for n in touched if recent[n] > FOLD_SHARE * folded.get(n, 0)])
+
+    def _sizes(self, table: Table, partitions: Collection[int]) -> dict[int, int]:
+        column = F.col(table.partitioning.column)
+        rows = self.spark.table(self.name(table)).where(column.isin(*partitions))
+        return dict(rows.groupBy(column).count().collect())
+
+    def _define_view(self, table: Table) -> None:
+        """The folded rows, except where the recent changes have a newer word on their key."""
+        folded, recent = self.name(table.folded), self.name(table.recent)
+        query = f"SELECT * FROM {folded}"
+        if self.exists(table.recent):
+            columns = ", ".join(f"`{name}`" for name in self.spark.table(folded).columns)
+            key = [f"`{name}`" for name in (*table.key, table.partitioning.column)]
+            query = f"""
+                SELECT {columns} FROM {folded} AS old
+                ANTI JOIN {recent} AS new ON {" AND ".join(f"old.{k} <=> new.{k}" for k in key)}
+                UNION ALL
+                SELECT {columns} FROM (
+                    SELECT *, row_number() OVER (
+                        PARTITION BY {", ".join(key)} ORDER BY merge_number DESC
+                    ) AS age
+                    FROM {recent}
+                )
+                WHERE age = 1 AND NOT is_deleted
+            """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query}")
+
     def _stage(self, table: Table, suffix: str, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Store `rows` beside `table`; return them and the partitions of it that they fall in."""
         stage = Table(f"{table.name}_{suffix}")
         rows, seen = observed(rows, partitions=F.collect_set(F.expr(table.partitioning.expression)))
-        self.replace(stage, rows)
+        self._create(stage, rows)
         return self.read(stage), seen()["partitions"]
 
 
@@ -229,6 +360,12 @@ def differs_from_stored(*columns: str) -> Column:
     return F.isnull(STORED) | ~same
 
 
+def _as_changes(rows: DataFrame, merge_number: int) -> DataFrame:
+    is_deleted = F.col(OUTCOME) == DELETED if OUTCOME in rows.columns else F.lit(False)
+    marks = {"is_deleted": is_deleted, "merge_number": F.lit(merge_number).cast("bigint")}
+    return rows.withColumns(marks).drop(OUTCOME)
+
+
 def _same_folder(registered: str, given: str) -> bool:
     """Compare folders, of which the catalog has filled in the file system and escaped the name."""
     known, wanted = (urlparse(unquote(uri)) for uri in (registered, given))

@@ -4,18 +4,22 @@ from fxspark.schemas import KEY, PAIR
 from fxspark.sources.warehouse import Partitioning, Table, by_month
 
 # What the daily refresh replaces. The two tables with a row per rate are split by month, so
-# that backfills and upserts rewrite, and date slicers read, only the months concerned.
+# that backfills rewrite, and date slicers read, only the months concerned. They buffer upserts.
 SNAPSHOT = Table("currency_exchange_rates")
 BRONZE = Table("bronze_exchange_rates")
-SILVER = Table("silver_exchange_rates", KEY, by_month("date"))
-ANALYSIS = Table("gold_currency_analysis", KEY, by_month("date"))
-SUMMARY = Table("gold_currency_summary")
-LATEST_RATES = Table("gold_latest_exchange_rates")
-MOVERS = Table("gold_daily_movers")
+SILVER = Table("silver_exchange_rates", KEY, by_month("date"), buffered=True)
+ANALYSIS = Table("gold_currency_analysis", KEY, by_month("date"), buffered=True)
+SUMMARY = Table("gold_currency_summary", PAIR)
+LATEST_RATES = Table("gold_latest_exchange_rates", PAIR)
+MOVERS = Table("gold_daily_movers", PAIR)
 
 GOLD_TABLES = (ANALYSIS, SUMMARY, LATEST_RATES, MOVERS)
 HISTORY_TABLES = (BRONZE, SILVER, *GOLD_TABLES)
 
+# What each run found, by run time and feed.
+EXTRACT_AUDITS = Table("refresh_audits")
+RESPONSE_AUDITS = Table("response_audits")
+
 # Side products of the batch jobs.
 RESPONSE_LOG = Table("api_responses")
 UNANSWERED = Table("unanswered_requests")
@@ -27,8 +31,9 @@ ALERTS = Table("large_move_alerts")
 _BY_BATCH = Partitioning("batch", "batch_id")
 STREAMED_BRONZE = Table("bronze_streamed_rates")
 NEW_VALUES = Table("new_rate_values", partitioning=_BY_BATCH)
-CURRENT_MOVERS = Table("current_movers", PAIR, Partitioning("bucket", "pmod(hash(base, quote), 8)"))
-STANDING_ALERTS = Table("standing_alerts", KEY, by_month("date"))
+_BY_BUCKET = Partitioning("bucket", "pmod(hash(base, quote), 8)")
+CURRENT_MOVERS = Table("current_movers", PAIR, _BY_BUCKET, buffered=True)
+STANDING_ALERTS = Table("standing_alerts", KEY, by_month("date"), buffered=True)
 FEED_QUALITY = Table("daily_feed_quality", ("received_on", "base"), by_month("received_on"))
 NEW_PAYMENTS = Table("new_payments")
 PAYMENT_TOTALS = Table(

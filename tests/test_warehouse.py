@@ -118,3 +118,42 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("value", ["value", "text"])
+def test_a_failed_write_leaves_a_table_without_partitions_whole(spark, warehouse, value):
+    plain = Table("plain")
+    warehouse.replace(plain, spark.range(3).toDF("value"))
+    fails_late = F.when(F.col("id") == 999, F.raise_error("lost")).otherwise(F.col("id"))
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace(plain, spark.range(1000).select(fails_late.alias(value)))
+    assert sorted_rows(spark.table(warehouse.name(plain))) == [(0,), (1,), (2,)]
+    warehouse.replace(plain, warehouse.read(plain).where("value > 1").toDF(value))
+    reopened = Warehouse(spark, warehouse.location, unique_name("fx"))
+    assert (reopened.read(plain).columns, rows(reopened.read(plain))) == ([value], [(2,)])
+    warehouse.replace(plain, warehouse.read(plain).limit(0))
+    assert rows(warehouse.read(plain)) == []
+
+
+def test_a_buffered_table_shows_its_changes_before_and_after_folding(spark, warehouse):
+    notes = Table("buffered", NOTES.key, NOTES.partitioning, buffered=True)
+    expected = {f"n{n}": n for n in range(40)}
+    warehouse.replace(notes, small_frame(spark, [(c, MARCH, v) for c, v in expected.items()], COLUMNS))
+    files = warehouse.read(notes.folded).inputFiles()
+
+    def content(source):
+        return dict(rows(source.read(notes), "code", "value"))
+
+    for change in (("n1", MARCH, 7, "updated"), ("n1", MARCH, 8, "updated"), ("n2", MARCH, 0, "deleted")):
+        warehouse.merge(notes, small_frame(spark, [change], f"{COLUMNS}, outcome string"))
+    expected["n1"] = 8
+    del expected["n2"]
+    assert content(Warehouse(spark, warehouse.location, unique_name("fx"))) == expected
+    assert warehouse.read(notes.folded).inputFiles() == files
+    warehouse.fold(notes)
+    assert content(warehouse) == expected
+    assert rows(warehouse.read(notes.recent)) == []
+
+    warehouse.merge(notes, small_frame(spark, [("n3", MARCH, 9)], COLUMNS))
+    warehouse.replace(notes, small_frame(spark, [("n3", MARCH, 1)], COLUMNS))
+    assert content(warehouse) == {"n3": 1}
