@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Fields are read as variants, because a string field would take the number 7 for the text "7".
 _OBJECT = "struct<base: variant, date: variant, quote: variant, rate: variant>"
 _ENVELOPE = f"values array<array<{_OBJECT}>>, malformed string"
+# Without this session setting, a repeated key in a nested object would spoil the whole body.
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -13,20 +15,29 @@ _STRICT_JSON = {
 }
 
 
-def parse_body(body: Column) -> Column:
+def seal_of(body: Column) -> Column:
+    """A text that `body` can't contain, since it is a digest of it."""
+    return F.sha2(body, 256)
+
+
+def parse_body(body: Column, seal: Column) -> Column:
     """Parse `body` for `body_objects`.
 
-    ``from_json`` ignores whatever follows the first value, and takes a lone object for an
-    array of one. Inside an envelope with a closing marker, both become errors.
+    ``from_json`` ignores whatever follows the first value, and takes a lone object for an array
+    of one. So the body is parsed as the middle one of three arrays. The outer two hold the
+    `seal`, and a body that breaks out of its place can't bring both along.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit(",[]]}"))
+    marker = F.concat(F.lit('[{"base":"'), seal, F.lit('"}]'))
+    envelope = F.concat(F.lit('{"values":['), marker, F.lit(","), body, F.lit(","), marker, F.lit("]}"))
     return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
 
 
-def body_objects(parsed: Column) -> Column:
+def body_objects(parsed: Column, seal: Column) -> Column:
     """The objects of a parsed body, or null unless it was exactly one array of objects."""
-    objects = F.get(parsed["values"], 0)
-    whole = parsed["malformed"].isNull() & (F.array_size(parsed["values"]) == 2)
+    opening, objects, closing = (F.get(parsed["values"], at) for at in range(3))
+    whole = parsed["malformed"].isNull() & (F.array_size(parsed["values"]) == 3)
+    for marker in (opening, closing):
+        whole &= _json_text(F.get(marker, 0)["base"]) == seal
     return F.when(whole & F.forall(objects, lambda item: item.isNotNull()), objects)
 
 

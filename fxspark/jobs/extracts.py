@@ -46,7 +46,8 @@ def fetch_rate_history(
     Requests that never got an answer are counted in the log and stored for a new try.
     """
     log = read_responses(spark, data_dir)
-    return fetch_history(warehouse or Warehouse.scratch(spark), log)
+    history = fetch_history(warehouse or Warehouse.scratch(spark), log)
+    return history.drop("response_id", "received_at")
 
 
 def parse_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import iso_date, within
-from fxspark.functions.payloads import as_observation, body_objects, parse_body
+from fxspark.functions.payloads import (
+    ALLOW_REPEATED_KEYS,
+    as_observation,
+    body_objects,
+    parse_body,
+    seal_of,
+)
 from fxspark.schemas import RAW_COLUMNS
 
 HTTP_OK = 200
@@ -30,19 +36,24 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     Avoid filtering on the new columns: Spark would parse each body again for the filter.
     """
+    responses.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
+    seal = F.col("seal")
     return (
-        responses.withColumn("body", parse_body(F.when(has_ok_status(), F.col("body"))))
-        .withColumn("body", body_objects(F.col("body")))
+        responses.withColumn("body", F.when(has_ok_status(), F.col("body")))
+        .withColumn("seal", seal_of(F.col("body")))
+        .withColumn("body", parse_body(F.col("body"), seal))
+        .withColumn("body", body_objects(F.col("body"), seal))
         .withColumn("records", F.array_size("body"))
         .withColumn("observations", F.transform("body", as_observation))
-        .drop("body")
+        .drop("body", "seal")
     )
 
 
 def observations_of(decoded: DataFrame) -> DataFrame:
-    """One raw row per observation of the decoded responses, with `response_id` and `ordinal`."""
+    """One raw row per observation of the decoded responses, with where and when it came."""
     # A plain `inline` makes Spark add a filter on the array, which parses every body again.
-    flat = decoded.select("response_id", F.inline_outer("observations"))
+    arrival = F.col("requested_at").alias("received_at")
+    flat = decoded.select("response_id", arrival, F.inline_outer("observations"))
     return flat.where(F.col("ordinal").isNotNull())
 
 
@@ -82,6 +93,8 @@ def request_answers(responses: DataFrame) -> DataFrame:
             *_first_attempt(),
             F.count("*").alias("attempts"),
             (F.count("records") > 0).alias("answered"),
+            F.min(usable_id).alias("response_id"),
+            F.min_by("requested_at", usable_id).alias("received_at"),
             F.min_by("observations", usable_id).alias("observations"),
         )
     )
@@ -117,13 +130,14 @@ def requested_history(answers: DataFrame) -> DataFrame:
         answers.withColumn("seen", F.explode_outer("observations"))
         .where((seen["base"] == F.col("base")) & F.array_contains("quotes", seen["quote"]))
         .where(day.isNotNull() & within(day, F.col("from_date"), None))
-        .select("request_id", "seen.*")
+        .select("request_id", "response_id", "received_at", "seen.*")
     )
 
 
 def unanswered_requests(answers: DataFrame) -> DataFrame:
     """The requests without a usable answer, to be sent again."""
-    return answers.where(~F.col("answered")).drop("answered", "observations")
+    answer = ("answered", "response_id", "received_at", "observations")
+    return answers.where(~F.col("answered")).drop(*answer)
 
 
 def _first_attempt() -> list[Column]:

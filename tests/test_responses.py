@@ -1,5 +1,9 @@
+import json
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from fxspark.operators import responses
 from tests.builders import day, response, response_log, sorted_rows
 
@@ -17,6 +21,9 @@ UNUSABLE = (
     "[{}] trailing",
     "[{}][{}]",
     "[{}],[{}]",
+    "[{}],[]]}",
+    '[{}],[]],"x":[[]',
+    '[{}]],"values":[[{}],[{}]',
     "[null]",
     "[{}, 1]",
     "[[]]",
@@ -85,3 +92,31 @@ def test_the_first_attempt_asks_and_the_first_usable_one_answers(spark):
     assert sorted_rows(responses.requested_history(answers), "request_id", "rate") == [(9, 3.0)]
     unanswered = responses.unanswered_requests(answers)
     assert sorted_rows(unanswered, "request_id", "attempts") == [(10, 1)]
+
+
+def test_a_repeated_key_in_a_nested_object_spoils_only_its_field(spark):
+    body = '[{"base": "EUR", "rate": 1}, {"base": {"a": 1, "a": 2}, "rate": 2}]'
+    assert parse(spark, body) == [
+        (1, 1, "EUR", None, None, 1.0, None),
+        (1, 2, None, None, None, 2.0, None),
+    ]
+
+
+PIECES = [*"[]{},:", '"base"', '"values"', '"rate"', "{}", "[]", "7", "null", " ", '{"base":"EUR"}']
+SCRAPS = st.lists(st.sampled_from(PIECES), max_size=7).map("".join)
+BODIES = st.builds("".join, st.tuples(st.sampled_from(["[", "[{}", "[{}]", '[{"base":']), SCRAPS, st.sampled_from(["", "]", "}]"])))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(BODIES, min_size=200, max_size=200))
+def test_bodies_are_usable_exactly_if_a_strict_decoder_agrees(spark, bodies):
+    def records(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return None
+        return len(value) if all(isinstance(item, dict) for item in value) else None
+
+    log = response_log(spark, [response(number, body) for number, body in enumerate(bodies, 1)])
+    decoded = sorted_rows(responses.decode_responses(log), "response_id", "records")
+    assert [count for _, count in decoded] == [records(body) for body in bodies]
