@@ -1,33 +1,25 @@
 """One value per currency that best agrees with all quotes of a day."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.operators.network import connected_groups, links_of
 from fxspark.schemas import EURO, PAIR
-from fxspark.session import materialize, materialize_with
-
-LINKS_PER_BLOCK = 500_000
+from fxspark.session import discard, materialize, materialize_with
 
-# The fit ends when no logarithm of a value would move by more than this.
-_TOLERANCE = 1e-12
+# The fit ends when no currency's equation is off by more than this per link.
+_TOLERANCE = 1e-13
 
 
-def fit_currency_values(
-    day_rates: DataFrame, root: str = EURO, links_per_block: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def fit_currency_values(day_rates: DataFrame, root: str = EURO) -> DataFrame:
     """The `units_per_euro` of every currency that `day_rates` join to `root`. Runs jobs.
 
     The values minimise the squared differences between the logarithm of each rate and that
     of the ratio of its two values, with `root` fixed at 1. All rates weigh the same.
 
-    The normal equations are as sparse as the network and are solved by conjugate gradients
-    with all vectors kept as tables. As the preconditioner, the currencies are hashed into
-    blocks of about `links_per_block` links, and each task solves the equations within a block.
+    The normal equations are as sparse as the network. They are solved by conjugate gradients,
+    preconditioned by each currency's number of links, with all vectors kept as tables. A step is
+    one join and one aggregation by currency, so no task ever holds the network.
     """
     rates = materialize(day_rates.select(*PAIR, "rate"))
     groups = connected_groups(rates)
@@ -46,87 +38,60 @@ def fit_currency_values(
         .select("currency", "via", log_ratio.alias("log_ratio")),
         links=F.count("*"),
     )
-    blocks = -(-size["links"] // links_per_block)
-    logs = _solve(links, root, blocks, max_steps=size["links"] + 100)
+    logs = _solve(links, root, max_steps=2 * size["links"] + 100)
     return logs.select("currency", F.exp("value").alias("units_per_euro")).unionByName(root_value)
 
 
-def _solve(links: DataFrame, root: str, blocks: int, max_steps: int) -> DataFrame:
-    """Solve ``degree * value - sum(linked values) = sum(log_ratio)`` for every currency."""
-
-    def block_of(code: str) -> Column:
-        return F.pmod(F.xxhash64(code), F.lit(blocks))
+def _solve(links: DataFrame, root: str, max_steps: int) -> DataFrame:
+    """Solve ``degree * value - sum(linked values) = sum(log_ratio)`` for every currency.
 
+    This is the variant of Chronopoulos and Gear (1989), which gets both inner products of a step
+    from the same pass.
+    """
     free_links = links.where(F.col("via") != root).select("currency", "via")
-    inner_links = free_links.where(block_of("currency") == block_of("via")).withColumn(
-        "block", block_of("via")
-    )
-    state = links.groupBy("currency").agg(
-        F.count("*").alias("degree"),
-        F.lit(0.0).alias("value"),
-        F.sum("log_ratio").alias("residual"),
-        F.lit(0.0).alias("direction"),
+    state = previous = materialize(
+        links.groupBy("currency").agg(
+            F.count("*").alias("degree"),
+            F.sum("log_ratio").alias("residual"),
+            *(F.lit(0.0).alias(name) for name in ("value", "direction", "change")),
+        )
     )
-    solved_schema = f"{state.schema.toNullable().toDDL()}, correction double"
-    last_product = None
+    correction = F.expr("residual / degree")
+    last_product = length = None
     for _ in range(max_steps):
         state, totals = materialize_with(
-            state.withColumn("block", block_of("currency"))
-            .groupBy("block")
-            .cogroup(inner_links.groupBy("block"))
-            .applyInPandas(_block_solver(), solved_schema),
-            product=F.sum(F.col("residual") * F.col("correction")),
-            largest=F.max(F.abs("correction")),
+            _with_effect(state, free_links),
+            product=F.expr("sum(residual * residual / degree)"),
+            curvature=F.expr("sum(effect * residual / degree)"),
+            largest=F.max(F.abs(correction)),
         )
+        discard(previous)
         if totals["largest"] <= _TOLERANCE:
             return state
-        momentum = totals["product"] / last_product if last_product else 0.0
-        last_product = totals["product"]
-        direction = F.col("correction") + momentum * F.col("direction")
-        state, totals = materialize_with(
-            _with_effect(state.withColumn("direction", direction).drop("correction"), free_links),
-            curvature=F.sum(F.col("direction") * F.col("effect")),
+        product, previous = totals["product"], state
+        momentum = product / last_product if last_product else 0.0
+        length = product / (totals["curvature"] - (momentum * product / length if length else 0))
+        last_product = product
+        direction = f"(residual / degree + {momentum:.17e}D * direction)"
+        change = f"(effect + {momentum:.17e}D * change)"
+        state = state.selectExpr(
+            "currency",
+            "degree",
+            f"residual - {length:.17e}D * {change} AS residual",
+            f"value + {length:.17e}D * {direction} AS value",
+            f"{direction} AS direction",
+            f"{change} AS change",
         )
-        length = last_product / totals["curvature"]
-        state = state.withColumns(
-            {
-                "value": F.col("value") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("effect"),
-            }
-        ).drop("effect")
     raise ArithmeticError(f"The currency values did not settle in {max_steps} steps.")
 
 
 def _with_effect(state: DataFrame, free_links: DataFrame) -> DataFrame:
-    """Append how a unit step along `direction` would change each currency's equation."""
-    pulls = (
-        free_links.join(state.select(F.col("currency").alias("via"), "direction"), "via")
+    """Append how correcting every value by its own residual would change each equation."""
+    corrections = state.selectExpr("currency AS via", "-residual / degree AS effect")
+    own = state.selectExpr("*", "residual AS effect")
+    carried = [F.max(name).alias(name) for name in state.columns if name != "currency"]
+    return (
+        own.unionByName(free_links.join(corrections, "via").drop("via"), allowMissingColumns=True)
         .groupBy("currency")
-        .agg(F.sum("direction").alias("pull"))
+        .agg(*carried, F.sum("effect").alias("effect"))
     )
-    effect = F.col("degree") * F.col("direction") - F.coalesce("pull", F.lit(0.0))
-    return state.join(pulls, "currency", "left").withColumn("effect", effect).drop("pull")
-
-
-def _block_solver() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The task that solves one block. As a closure it reaches executors without this package."""
-
-    def solve(state: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        codes = pd.Index(state["currency"])
-        target, source = codes.get_indexer(links["currency"]), codes.get_indexer(links["via"])
-        degree = state["degree"].to_numpy(float)
-        residual = state["residual"].to_numpy(float, copy=True)
-        correction = np.zeros(len(codes))
-        direction = residual / degree
-        product = residual @ direction
-        negligible = product * 1e-32
-        while product > negligible:
-            effect = degree * direction - np.bincount(target, direction[source], len(codes))
-            length = product / (direction @ effect)
-            correction += length * direction
-            residual -= length * effect
-            last_product, product = product, residual @ (residual / degree)
-            direction = residual / degree + product / last_product * direction
-        return state.drop(columns="block").assign(correction=correction)
-
-    return solve

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -18,6 +19,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Measured = Callable[[], dict[str, Any]]
 
+# The folders that `materialize` has made in this run, by the DataFrame that reads each.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording where each column expression was written takes a dozen calls into the JVM.
@@ -79,7 +83,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/{unique_name('rows')}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _MADE[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the folder that `materialize` made for `stored`, once a loop has moved past it."""
+    spark = stored.sparkSession
+    location = spark._jvm.org.apache.hadoop.fs.Path(_MADE.pop(stored))
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measured]:

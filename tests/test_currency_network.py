@@ -9,6 +9,7 @@ import pytest
 from fxspark.jobs import currencies
 from fxspark.jobs.common import clean_history
 from fxspark.jobs.defaults import VALUATION_DAY
+from fxspark.operators import valuation
 from fxspark.operators.changes import latest_rates
 from fxspark.operators.network import connected_groups, conversion_routes
 from fxspark.operators.valuation import fit_currency_values
@@ -85,13 +86,20 @@ def test_groups_follow_chains_of_any_length(spark):
     assert found == {code: min(codes) for codes in groups for code in codes}
 
 
-@pytest.mark.parametrize("links_per_block", [1000, 16])
-def test_values_are_the_least_squares_fit_however_they_are_split(spark, links_per_block):
+def test_values_are_the_least_squares_fit_and_no_group_holds_the_network(spark, monkeypatch):
+    steps, store = [], valuation.materialize_with
+
+    def watched(step, **metrics):
+        steps.append(step._jdf.queryExecution().executedPlan().toString())
+        return store(step, **metrics)
+
+    monkeypatch.setattr(valuation, "materialize_with", watched)
     network = tangled_network()
-    fit = fit_currency_values(
-        small_frame(spark, network, PAIR_RATES), links_per_block=links_per_block
-    )
+    fit = fit_currency_values(small_frame(spark, network, PAIR_RATES))
     assert by_currency(fit) == pytest.approx(plain_fit(network), rel=1e-10)
+    assert len(steps) > 3
+    assert all("hashpartitioning(currency" in plan for plan in steps[1:])
+    assert not any(word in plan for plan in steps for word in ("Pandas", "Arrow", "SinglePartition"))
 
 
 def test_rates_that_agree_are_reproduced(spark):
