@@ -8,11 +8,11 @@ WITH missing AS (
 ),
 numbered AS (
     SELECT base, quote, min(date) AS gap_start,
-        row_number() OVER (ORDER BY base, min(date), quote) AS place
+        row_number() OVER (PARTITION BY base ORDER BY min(date), quote) AS place
     FROM missing
     GROUP BY base, quote
 )
-SELECT min(place) AS request_id, 'history' AS kind, base, list(quote ORDER BY quote) AS quotes,
-    min(gap_start) AS from_date
+SELECT row_number() OVER (ORDER BY base, min(place)) AS request_id, 'history' AS kind, base,
+    list(quote ORDER BY quote) AS quotes, min(gap_start) AS from_date
 FROM numbered
 GROUP BY base, (place - 1) // 50

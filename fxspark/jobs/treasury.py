@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxspark.jobs.common import clean_history
+from fxspark.jobs.common import clean_history, valid_history
 from fxspark.jobs.defaults import BUDGET_DAY, QUARTER_END
 from fxspark.operators import conversion
 from fxspark.operators.exposure import value_at_risk
+from fxspark.operators.restatements import restatements
 from fxspark.session import materialize
 from fxspark.sources.inputs import read_input
 
@@ -40,9 +41,12 @@ def exposure_value_at_risk(
     spark: SparkSession, data_dir: str, *, closing_day: date = QUARTER_END
 ) -> DataFrame:
     """What each company's open bookings could lose in a day, judged by the last year's moves."""
-    rates = materialize(clean_history(spark, data_dir))
-    positions = conversion.open_exposure(_bookings(spark, data_dir), rates, closing_day)
-    return value_at_risk(positions, rates, closing_day)
+    return value_at_risk(_bookings(spark, data_dir), clean_history(spark, data_dir), closing_day)
+
+
+def booking_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings whose rate arrived or was revised after they were recorded, and by how much."""
+    return restatements(read_input(spark, data_dir, "payments"), valid_history(spark, data_dir))
 
 
 def constant_currency_totals(

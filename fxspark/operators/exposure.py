@@ -5,39 +5,75 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.operators.changes import previous_rate
-from fxspark.operators.conversion import BOOKS, CODES
+from fxspark.operators.changes import by_date, previous_rate
+from fxspark.operators.conversion import BOOKS, CODES, open_exposure
 from fxspark.operators.skew import salted_join
 from fxspark.session import materialize
 
 
 def value_at_risk(
-    positions: DataFrame, rates: DataFrame, closing_day: date, days: int = 365, tail_pct: int = 5
+    bookings: DataFrame,
+    rates: DataFrame,
+    closing_day: date,
+    days: int = 365,
+    tail_pct: int = 5,
+    max_gap_days: int = 5,
 ) -> DataFrame:
-    """The one-day loss that each company's `positions` risk, by historical simulation. Runs jobs.
+    """The one-day loss that each company's open `bookings` risk, by historical simulation.
 
     Each date in the `days` up to `closing_day` is a scenario that applies that date's moves to
     all positions of a company at once, so that opposite positions offset each other. Of the
     worst `tail_pct` percent of its scenarios, `value_at_risk` is the mildest loss and
-    `expected_shortfall` the mean loss. Positions without a `home_value` are left out.
+    `expected_shortfall` the mean loss. Both are null if there are too few scenarios to fill the
+    tail with one. Positions without a rate are left out. Runs jobs.
+
+    Two kinds of move aren't one day's market move, and count as none: those to or from one of the
+    `spikes`, and those over more than `max_gap_days`. `spike_moves` and `gap_moves` say how many
+    there were. Positions are valued at their last rate that isn't a spike.
     """
+    judged = materialize(spikes(rates.where(F.col("date") <= closing_day)))
+    positions = open_exposure(bookings, judged.where("NOT is_spike"), closing_day)
     valued = materialize(positions.select("company_id", *CODES, "home_value").dropna())
-    scenarios = (
-        previous_rate(rates.where(F.col("date") <= closing_day))
-        .where(F.col("date") > closing_day - timedelta(days))
-        .select("base", "quote", "date", 1 - F.col("previous_rate") / F.col("rate"))
-        .toDF(*CODES, "date", "share_lost")
-        .dropna()
+    at_spike = F.col("is_spike") | F.lag("is_spike").over(by_date())
+    over_gap = F.datediff("date", F.lag("date").over(by_date())) > max_gap_days
+    moves = (
+        previous_rate(judged)
+        .withColumn("kind", F.when(at_spike, "spike").when(over_gap, "gap").otherwise("market"))
+        .where(F.col("previous_rate").isNotNull() & (F.col("date") > closing_day - timedelta(days)))
+        .select("base", "quote", "date", "kind", 1 - F.col("previous_rate") / F.col("rate"))
+        .toDF(*CODES, "date", "kind", "share_lost")
     )
-    books = Window.partitionBy(*BOOKS)
+    kind, books = F.col("kind"), Window.partitionBy(*BOOKS)
+    scenarios = F.count("loss").over(books)
     # A scenario is in the tail if the worse ones don't fill it yet.
-    worse = F.row_number().over(books.orderBy(F.desc("loss"))) - 1
+    worse = F.row_number().over(books.orderBy(F.desc_nulls_last("loss"))) - 1
+    in_tail = (worse * 100 < scenarios * tail_pct) & (scenarios * tail_pct >= 100)
     return (
-        salted_join(valued, scenarios, CODES, ["company_id"])
+        salted_join(valued, moves, CODES, ["company_id"])
         .groupBy(*BOOKS, "date")
-        .agg(F.sum(F.col("home_value") * F.col("share_lost")).alias("loss"))
-        .withColumns({"worse": worse, "scenarios": F.count("*").over(books)})
-        .where(F.col("worse") * 100 < F.col("scenarios") * tail_pct)
-        .groupBy(*BOOKS, "scenarios")
-        .agg(F.min("loss").alias("value_at_risk"), F.avg("loss").alias("expected_shortfall"))
+        .agg(
+            F.sum(F.when(kind == "market", F.col("home_value") * F.col("share_lost"))).alias("loss"),
+            F.count_if(kind == "spike").alias("spike_moves"),
+            F.count_if(kind == "gap").alias("gap_moves"),
+        )
+        .withColumn("tail_loss", F.when(in_tail, F.col("loss")))
+        .groupBy(*BOOKS)
+        .agg(
+            F.count("loss").alias("scenarios"),
+            F.min("tail_loss").alias("value_at_risk"),
+            F.avg("tail_loss").alias("expected_shortfall"),
+            F.sum("spike_moves").alias("spike_moves"),
+            F.sum("gap_moves").alias("gap_moves"),
+        )
     )
+
+
+def spikes(rates: DataFrame, factor: float = 1.2) -> DataFrame:
+    """Append `is_spike`: the rate is off by more than `factor` from most of its neighbours.
+
+    These are the two records before it and the two after. A slipped point or an inverted rate
+    disagrees with all of them. A lasting jump agrees with half, once two records have confirmed it.
+    """
+    ratios = [F.lag("rate", back).over(by_date()) / F.col("rate") for back in (2, 1, -1, -2)]
+    votes = [F.when(r.isNull(), 0).when((r > factor) | (r < 1 / factor), 1).otherwise(-1) for r in ratios]
+    return rates.withColumn("is_spike", sum(votes) > 0)

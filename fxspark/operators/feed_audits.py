@@ -61,18 +61,14 @@ def refetch_requests(gaps: DataFrame, quotes_per_request: int = QUOTES_PER_REQUE
     reaches back no further than it must.
     """
     pairs = gaps.groupBy(*PAIR).agg(F.min("gap_start").alias("from_date"))
-    order = [F.col(name) for name in ("base", "from_date", "quote")]
-    numbered = rank_within(pairs.withColumn("kind", F.lit(HISTORY)), "kind", order)
-    batch = F.floor((F.col("place") - 1) / quotes_per_request)
-    return (
-        numbered.groupBy("kind", "base", batch)
-        .agg(
-            F.min("place").alias("request_id"),
-            F.sort_array(F.collect_list("quote")).alias("quotes"),
-            F.min("from_date").alias("from_date"),
-        )
-        .select(*REQUEST_COLUMNS)
+    numbered = rank_within(pairs, "base", [F.col("from_date"), F.col("quote")])
+    batch = F.floor((F.col("place") - 1) / quotes_per_request).alias("batch")
+    requests = numbered.groupBy(F.lit(HISTORY).alias("kind"), "base", batch).agg(
+        F.sort_array(F.collect_list("quote")).alias("quotes"),
+        F.min("from_date").alias("from_date"),
     )
+    requests = rank_within(requests, "kind", [F.col("base"), F.col("batch")])
+    return requests.withColumnRenamed("place", "request_id").select(*REQUEST_COLUMNS)
 
 
 def feed_freshness(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fxspark.functions.dates import month_start, within
 from fxspark.operators.skew import salted_join
 from fxspark.operators.trends import monthly_levels
-from fxspark.schemas import PAIR
+from fxspark.schemas import KEY, PAIR
+from fxspark.session import materialize
 
 _LEVELS = ("opening_rate", "closing_rate", "minimum_rate", "maximum_rate", "average_rate")
 
@@ -19,19 +20,21 @@ def view_summaries(rates: DataFrame, views: DataFrame) -> DataFrame:
 
     Joining views to single rates would cost views times days. Instead the months inside a
     range come from monthly totals, and only its first and last month are read day by day.
-    `rates` are read three times, so pass a stored table.
+    Both joins spread the views of a popular pair over many tasks. `rates` are read three times,
+    so pass a stored table. Runs jobs.
     """
     start, end = F.col("start_date"), F.col("end_date")
-    selected = _selected_pairs(rates, views)
+    selected = materialize(_selected_pairs(rates, views))
     inner_months = (
-        selected.join(monthly_levels(rates), list(PAIR))
+        salted_join(selected, monthly_levels(rates), PAIR, ["view_id"])
         .where(within(F.col("month_start"), F.last_day(start) + 1, month_start(end) - 1))
         .select("view_id", "quote", F.col("month_start").alias("date"), "records", *_LEVELS)
     )
     edges = F.array_distinct(F.array(month_start(start), month_start(end)))
+    edge_months = selected.withColumn("month", F.explode(edges))
+    days = rates.select(*KEY, "rate", month_start("date").alias("month"))
     edge_days = (
-        selected.withColumn("month", F.explode(edges))
-        .join(rates.withColumn("month", month_start("date")), [*PAIR, "month"])
+        salted_join(edge_months, days, [*PAIR, "month"], ["view_id"])
         .where(within(F.col("date"), start, end))
         .withColumns({"records": F.lit(1), **dict.fromkeys(_LEVELS, F.col("rate"))})
         .select(inner_months.columns)

@@ -74,3 +74,26 @@ def rank_within(
     )
     place = F.col("position") + F.col("shift")
     return sliced.join(shifts, [group, "slice"]).select(*rows.columns, place.alias("place"))
+
+
+def running_max(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], column: str
+) -> DataFrame:
+    """Replace `column` by its greatest value so far within each non-null `group`. Runs jobs.
+
+    Windows run over slices of a group, and each slice starts from the maximum of those before.
+    """
+    sliced, parts = ordered_slices(rows, [*group, *order]), [*group, "slice"]
+    earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*parts)
+        .agg(F.max(column).alias(column))
+        .select(*parts, F.max(column).over(earlier).alias("carried"))
+        .where(F.col("carried").isNotNull())
+    )
+    so_far = F.max(column).over(Window.partitionBy(*parts).orderBy("position"))
+    return (
+        sliced.join(carried, parts, "left")
+        .withColumn(column, F.greatest(so_far, "carried"))
+        .select(rows.columns)
+    )

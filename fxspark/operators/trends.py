@@ -84,20 +84,23 @@ def rebased_index(rates: DataFrame, start: date) -> DataFrame:
 def strength_index(rates: DataFrame) -> DataFrame:
     """Per base and date, an index of the base's value against all of its quotes together.
 
-    It starts from 100 and moves each date by the geometric mean of the moves of the `quotes`
-    that have one, so pairs can start, pause and end without making it jump.
+    It is 100 times the geometric mean, over all pairs of the base, of the rate in force divided
+    by the pair's first rate. A pair counts as unmoved before it starts, while it pauses and after
+    it ends. So the index never jumps, and is back at 100 whenever the pairs are back at their
+    first rates. `quotes` counts the pairs that have a move on the date.
     """
-    so_far = Window.partitionBy("base").orderBy("date")
+    so_far, whole = Window.partitionBy("base").orderBy("date"), Window.partitionBy("base")
     return (
         previous_rate(rates.where(F.col("base") != F.col("quote")))
-        .dropna(subset="previous_rate")
         .groupBy("base", "date")
         .agg(
-            F.count("*").alias("quotes"),
-            F.avg(F.log("rate") - F.log("previous_rate")).alias("move"),
+            F.count("previous_rate").alias("quotes"),
+            F.count_if(F.isnull("previous_rate")).alias("new_pairs"),
+            F.sum(F.log("rate") - F.log("previous_rate")).alias("move"),
         )
-        .withColumn("strength_index", F.exp(F.sum("move").over(so_far)) * 100)
-        .drop("move")
+        .withColumn("mean_move", F.sum("move").over(so_far) / F.sum("new_pairs").over(whole))
+        .where(F.col("quotes") > 0)
+        .select("base", "date", "quotes", (F.exp("mean_move") * 100).alias("strength_index"))
     )
 
 
