@@ -1,27 +1,33 @@
-"""The command line: list the jobs, run one of them, or run the daily refresh."""
+"""The command line: run a job, keep a warehouse up to date, or serve a report from it."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fxspark import tables
 from fxspark.jobs.catalog import all_jobs
 from fxspark.jobs.defaults import YEAR_START
-from fxspark.plans.refresh import ExtractError, full_refresh, refresh_from_service
+from fxspark.operators.cleaning import valid_rates
+from fxspark.plans.incremental import backfill_silver, refresh_gold
+from fxspark.plans.layers import build_gold, build_marts, update_marts
+from fxspark.plans.refresh import ExtractError, full_refresh, incremental_run, refresh_from_service
+from fxspark.plans.serving import REPORTS, serve
 from fxspark.schemas import EURO, MAJOR_QUOTES
 from fxspark.session import build_session
 from fxspark.sources.database import SETTINGS_PREFIX, Database, DatabaseError
-from fxspark.sources.inputs import read_responses
+from fxspark.sources.inputs import read_input, read_responses
 from fxspark.sources.service import RateService, rate_requests
 from fxspark.sources.warehouse import Warehouse
 
 # Spark's error conditions for a missing input and for an output folder that is taken.
 _WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+_EXPECTED = (ExtractError, DatabaseError, FileNotFoundError, LookupError, AnalysisException)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,12 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fxspark").setLevel(logging.INFO)
     spark = build_session(settings=dict(options.conf))
     try:
-        result = (_run if options.command == "run" else _refresh)(spark, options)
+        result = options.action(spark, options)
         if options.output:
             result.write.parquet(options.output)
         else:
             result.show(truncate=False)
-    except (ExtractError, DatabaseError, FileNotFoundError, AnalysisException) as error:
+    except _EXPECTED as error:
         if isinstance(error, AnalysisException) and error.getCondition() not in _WRONG_PATHS:
             raise
         print(f"fxspark: {error}", file=sys.stderr)
@@ -58,16 +64,42 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = _warehouse(spark, options)
-    at = options.run_time or datetime.now(timezone.utc)
-    publishes = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
-    database = Database.from_session(spark) if publishes else None
+    warehouse, at, database = _warehouse(spark, options), options.run_time, _database(spark)
     if options.data_dir:
         return full_refresh(warehouse, read_responses(spark, options.data_dir), at, database)
     requests = rate_requests(spark, options.bases, options.quotes, options.since)
     return refresh_from_service(warehouse, requests, RateService(options.service), at, database)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    responses = read_responses(spark, options.data_dir)
+    return incremental_run(_warehouse(spark, options), responses, options.run_time, _database(spark))
+
+
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse, batch = _warehouse(spark, options), read_input(spark, options.data_dir, "rate_feed")
+    changed = refresh_gold(warehouse, batch, options.run_time)
+    update_marts(warehouse, valid_rates(batch))
+    return changed
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse, raw = _warehouse(spark, options), read_input(spark, options.data_dir, "rate_feed")
+    backfill_silver(warehouse, raw, options.start, options.end, options.run_time)
+    build_gold(warehouse, warehouse.read(tables.SILVER))
+    build_marts(warehouse)
+    return warehouse.table_row_counts([tables.SILVER, *tables.GOLD_TABLES])
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, options)
+    return serve(warehouse, options.report, options.start, options.end, options.quotes)
+
+
+def _database(spark: SparkSession) -> Database | None:
+    return Database.from_session(spark) if spark.conf.get(f"{SETTINGS_PREFIX}url", None) else None
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace)
 
@@ -103,15 +135,29 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job with its defaults")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder of the input tables")
-    run.add_argument("--warehouse", help="keep the job's tables in this folder")
-
-    refresh = commands.add_parser(
-        "refresh", parents=[shared], help="rebuild and publish all tables"
-    )
-    refresh.add_argument("--warehouse", required=True, help="the folder of the tables")
-    refresh.add_argument(
-        "--run-time", type=_moment, help="in UTC unless it has a zone; default now"
-    )
+    run.add_argument("--warehouse", help="the folder of the tables that the job keeps or reads")
+    run.set_defaults(action=_run)
+
+    def on_warehouse(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[shared], help=purpose)
+        command.add_argument("--warehouse", required=True, help="the folder of the tables")
+        command.add_argument("--run-time", type=_moment, help="in UTC unless it has a zone")
+        command.set_defaults(action=action, run_time=datetime.now(timezone.utc))
+        return command
+
+    update = on_warehouse("update", _update, "add new responses to all tables and their copies")
+    upsert = on_warehouse("upsert", _upsert, "merge a batch of the feed into silver and gold")
+    backfill = on_warehouse("backfill", _backfill, "reload a range of dates and rebuild gold")
+    for command in (update, upsert, backfill):
+        command.add_argument("data_dir", help="the folder of the input tables")
+    report = on_warehouse("report", _report, "serve a dashboard report from the gold tables")
+    report.add_argument("report", choices=REPORTS)
+    report.add_argument("--quotes", nargs="+")
+    for bound in ("--start", "--end"):
+        backfill.add_argument(bound, type=date.fromisoformat, required=True)
+        report.add_argument(bound, type=date.fromisoformat)
+
+    refresh = on_warehouse("refresh", _refresh, "rebuild and publish all tables")
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="take the answers from the response log in this folder")
     source.add_argument("--service", metavar="URL", help="call the rate service at this address")

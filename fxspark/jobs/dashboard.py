@@ -1,63 +1,120 @@
-"""Jobs that serve the dashboard's cards, charts and slicers."""
+"""Jobs that serve the dashboard's cards, charts and slicers.
 
-from collections.abc import Sequence
-from datetime import date
+Given a `warehouse`, a job reads its stored gold tables and leaves the feed alone. Without one it
+derives what it needs from the feed, which suits a one-off question.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxspark.jobs.common import analysed_history, analysed_latest, clean_history, valid_history
-from fxspark.jobs.defaults import QUARTER_END, YEAR_START
+from fxspark import tables
+from fxspark.jobs.common import (
+    analysed_history,
+    analysed_latest,
+    clean_history,
+    stamped_history,
+    valid_history,
+)
+from fxspark.jobs.defaults import QUARTER_END, RUN_TIME, YEAR_START
 from fxspark.operators import reports
 from fxspark.operators.changes import latest_rates
 from fxspark.operators.saved_views import view_summaries
+from fxspark.plans import layers
+from fxspark.plans.serving import serve_all
 from fxspark.schemas import MAJOR_QUOTES
 from fxspark.session import materialize
 from fxspark.sources.inputs import read_input
+from fxspark.sources.warehouse import Table, Warehouse
+
+
+def dashboard_from_stored_gold(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    at: datetime = RUN_TIME,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """All nine reports in one table, from gold tables that are built first if none are given."""
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        analysis = layers.build_gold(warehouse, stamped_history(spark, data_dir, at))
+        layers.build_summary(warehouse, analysis)
+        layers.build_latest(warehouse, analysis)
+    return serve_all(warehouse)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The three headline figures: latest date, number of records and number of currencies."""
-    return reports.dashboard_kpis(clean_history(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, clean_history)
+    return reports.dashboard_kpis(rates)
 
 
-def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_coverage(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The first and the latest date with a valid rate."""
-    return reports.date_coverage(valid_history(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, valid_history)
+    return reports.date_coverage(rates)
 
 
-def rows_per_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_per_currency(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The number of clean rates of each quote currency."""
-    return reports.rows_per_currency(clean_history(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, clean_history)
+    return reports.rows_per_currency(rates)
 
 
-def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_trend(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The whole history with its changes in time order, for the trend chart."""
-    return reports.rate_trend(analysed_history(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, analysed_history)
+    return reports.rate_trend(rates)
 
 
-def daily_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_change_series(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """All daily changes in time order, for comparing currencies of different magnitude."""
-    return reports.daily_change_series(analysed_history(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, analysed_history)
+    return reports.daily_change_series(rates)
 
 
-def latest_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_rate_ranking(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each base's currencies by their latest rate, highest first."""
-    return reports.latest_rate_ranking(latest_rates(clean_history(spark, data_dir)))
+    rates = _gold(spark, data_dir, warehouse, tables.LATEST_RATES, _latest_clean)
+    return reports.latest_rate_ranking(rates)
 
 
-def latest_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_daily_ranking(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each base's currencies by their latest daily change, for the daily movers chart."""
-    return reports.latest_daily_ranking(analysed_latest(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.LATEST_RATES, analysed_latest)
+    return reports.latest_daily_ranking(rates)
 
 
-def latest_7d_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_7d_ranking(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each base's currencies by their latest seven-record change, for the weekly movers chart."""
-    return reports.latest_7d_ranking(analysed_latest(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.LATEST_RATES, analysed_latest)
+    return reports.latest_7d_ranking(rates)
 
 
-def top_movers_by_day(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
+def top_movers_by_day(
+    spark: SparkSession, data_dir: str, *, places: int = 3, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The strongest risers and fallers against each base on every date."""
-    return reports.top_movers_by_day(analysed_history(spark, data_dir), places)
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, analysed_history)
+    return reports.top_movers_by_day(rates, places)
 
 
 def dashboard_slice(
@@ -67,13 +124,37 @@ def dashboard_slice(
     start: date | None = YEAR_START,
     end: date | None = QUARTER_END,
     quotes: Sequence[str] | None = MAJOR_QUOTES,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The analysed history within the date and currency slicers; None switches one off."""
-    in_range = reports.slice_dates(analysed_history(spark, data_dir), start, end)
+    if warehouse:
+        in_range = warehouse.read_dates(tables.ANALYSIS, start, end)
+    else:
+        in_range = reports.slice_dates(analysed_history(spark, data_dir), start, end)
     return reports.slice_currencies(in_range, quotes).select(*reports.TREND_COLUMNS)
 
 
-def saved_view_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_view_summaries(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The summary table of every saved combination of slicers."""
-    rates = materialize(clean_history(spark, data_dir))
+    rates = _gold(spark, data_dir, warehouse, tables.ANALYSIS, _stored_clean)
     return view_summaries(rates, read_input(spark, data_dir, "saved_views"))
+
+
+def _gold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    table: Table,
+    from_feed: Callable[[SparkSession, str], DataFrame],
+) -> DataFrame:
+    return warehouse.read(table) if warehouse else from_feed(spark, data_dir)
+
+
+def _latest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_rates(clean_history(spark, data_dir))
+
+
+def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(clean_history(spark, data_dir))

@@ -8,12 +8,19 @@ from importlib.resources import files
 
 def expected_sql(job: str) -> str:
     """A query for the rows that `job` returns with its default parameters."""
-    folder = files(__name__)
-    stages, query = (folder.joinpath(f"{name}.sql").read_text("utf-8") for name in ("stages", job))
-    return f"{stages}SELECT * FROM (\n{query})"
+    return with_stages(_read(job))
+
+
+def with_stages(query: str) -> str:
+    """`query`, made able to use the shared stages."""
+    return f"{_read('stages')}SELECT * FROM (\n{query})"
 
 
 def stated_jobs() -> list[str]:
     """The jobs for which there is an `expected_sql`."""
     names = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
     return sorted({name.removesuffix(".sql") for name in names} - {"stages"})
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")

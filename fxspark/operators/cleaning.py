@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.dates import instant, iso_date, strict_iso_date
 from fxspark.functions.rates import is_valid_delivery, rejection_reason
-from fxspark.schemas import KEY, RAW_COLUMNS, SILVER_COLUMNS
+from fxspark.schemas import KEY, LINEAGE, RAW_COLUMNS, SILVER_COLUMNS
 
 # Columns that tell which of two deliveries came later, in decoded feeds and in response bodies.
 _DELIVERY_ORDERS = (("ingest_seq",), ("response_id", "ordinal"))
@@ -23,6 +23,26 @@ def delivery_order(rows: DataFrame) -> tuple[str, ...]:
     return next(known, ("rate",))
 
 
+def has_delivery_order(rows: DataFrame) -> bool:
+    """Whether `rows` say in which order they were delivered."""
+    return delivery_order(rows) in _DELIVERY_ORDERS
+
+
+def delivered_after(other: str) -> Column:
+    """Whether a silver row was delivered after the one in the struct column `other`.
+
+    Deliveries of the same source are compared by their numbers, others by their arrival. A row
+    without either is older than any that has them.
+    """
+    comparisons = []
+    for order in _DELIVERY_ORDERS:
+        theirs = [f"{other}.{name}" for name in order]
+        comparable = F.isnotnull(order[0]) & F.isnotnull(theirs[0])
+        comparisons.append(F.when(comparable, precedence(order) > precedence(theirs)))
+    arrival = F.col(f"{other}.received_at")
+    return F.coalesce(*comparisons, F.col("received_at") > arrival, arrival.isNull())
+
+
 def precedence(order_by: Sequence[str]) -> Column:
     """`order_by` as one value. A lone column stays bare, which allows hash aggregation."""
     return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
@@ -45,6 +65,15 @@ def as_silver(rates: DataFrame, at: datetime) -> DataFrame:
     return stamp_extracted_at(rates, at).select(*SILVER_COLUMNS, *lineage)
 
 
+def with_lineage(rates: DataFrame) -> DataFrame:
+    """Exactly the columns of the silver table, with nulls for what the source doesn't tell."""
+    lineage = (
+        (F.col(name) if name in rates.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in LINEAGE.items()
+    )
+    return rates.select(*SILVER_COLUMNS, *lineage)
+
+
 def dedupe_rates(
     rows: DataFrame, key: Sequence[str] = KEY, order_by: Sequence[str] | None = None
 ) -> DataFrame:

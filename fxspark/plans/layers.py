@@ -1,22 +1,35 @@
 """Building each layer: raw bronze, clean silver, analysed gold, and the snapshot."""
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import astuple, dataclass
+from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark import tables
+from fxspark.functions.dates import instant
 from fxspark.functions.rates import has_codes, is_finite_positive
 from fxspark.operators.changes import analyse, latest_rates
-from fxspark.operators.cleaning import as_silver, delivery_order, parse_rate_date, precedence
+from fxspark.operators.cleaning import (
+    as_silver,
+    delivery_order,
+    parse_rate_date,
+    precedence,
+    with_lineage,
+)
 from fxspark.operators.marts import currency_summary, daily_movers
 from fxspark.operators.quality import total
-from fxspark.operators.responses import decode_responses, has_ok_status, observations_of
-from fxspark.schemas import KEY, SILVER_COLUMNS
-from fxspark.session import Measured, observed
+from fxspark.operators.responses import (
+    HISTORY,
+    LATEST,
+    decode_responses,
+    has_ok_status,
+    observations_of,
+)
+from fxspark.schemas import KEY, PAIR, SILVER_COLUMNS
+from fxspark.session import Measured, materialize, observed, small_frame
 from fxspark.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,37 +61,64 @@ class ExtractAudit:
 
 Audit = TypeVar("Audit", ResponseAudit, ExtractAudit)
 
+# Where each kind of audit is kept, and the names of its figures there.
+_AUDIT_TABLES = {
+    ResponseAudit: (tables.RESPONSE_AUDITS, "responses bad_status bad_body records"),
+    ExtractAudit: (
+        tables.EXTRACT_AUDITS,
+        "total_rows null_base null_date null_quote null_rate duplicate_rows invalid_rows stored_rows",
+    ),
+}
+
 
 def build_bronze(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the bronze table by `raw`, untouched, so that every later layer can be replayed."""
     warehouse.replace(tables.BRONZE, raw)
 
 
-def land_responses(warehouse: Warehouse, responses: DataFrame) -> ResponseAudit:
-    """Replace the bronze table by the observations of the usable `responses`, untouched."""
+def land_responses(
+    warehouse: Warehouse, responses: DataFrame, at: datetime | None = None
+) -> ResponseAudit:
+    """Replace the bronze table by the observations of the usable `responses`, untouched.
+
+    A load that fails leaves the table as it was. Its audit is kept under `at`, by default now.
+    """
     raw, counts = _checked_observations(responses)
     build_bronze(warehouse, raw)
-    return _report(tables.BRONZE, ResponseAudit(**counts()))
+    return _keep(warehouse, HISTORY, at or datetime.now(timezone.utc), ResponseAudit(**counts()))
+
+
+def add_responses(warehouse: Warehouse, responses: DataFrame, at: datetime) -> DataFrame:
+    """Append to bronze the observations of `responses` that it lacks, and return all of theirs."""
+    raw, counts = _checked_observations(responses)
+    batch = new = materialize(raw)
+    _keep(warehouse, HISTORY, at, ResponseAudit(**counts()))
+    if warehouse.exists(tables.BRONZE):
+        oldest = batch.agg(F.min("response_id")).first()[0]
+        known = warehouse.read(tables.BRONZE).where(F.col("response_id") >= F.lit(oldest))
+        new = batch.join(known, ["response_id", "ordinal"], "left_anti").select(batch.columns)
+    warehouse.append(tables.BRONZE, new)
+    return batch
 
 
 def land_snapshot(warehouse: Warehouse, responses: DataFrame, at: datetime) -> ResponseAudit:
     """Replace the snapshot table by the clean rates of the usable `responses`."""
     raw, counts = _checked_observations(responses)
     build_snapshot(warehouse, raw, at)
-    return _report(tables.SNAPSHOT, ResponseAudit(**counts()))
+    return _keep(warehouse, LATEST, at, ResponseAudit(**counts()))
 
 
 def build_silver(warehouse: Warehouse, raw: DataFrame, at: datetime) -> ExtractAudit:
     """Replace the silver table by the clean rates of `raw`, stamped with the run time `at`.
 
-    Any further columns of the winning deliveries are kept, since later upserts need them.
+    Each rate keeps the lineage of its delivery, which later upserts need.
     """
-    return _load_clean(warehouse, tables.SILVER, raw, at)
+    return _keep(warehouse, HISTORY, at, _load_clean(warehouse, tables.SILVER, raw, at))
 
 
 def build_snapshot(warehouse: Warehouse, raw: DataFrame, at: datetime) -> ExtractAudit:
     """Replace the snapshot table by the clean rates of a latest-rates extract."""
-    return _load_clean(warehouse, tables.SNAPSHOT, raw, at)
+    return _keep(warehouse, LATEST, at, _load_clean(warehouse, tables.SNAPSHOT, raw, at))
 
 
 def build_gold(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -109,8 +149,32 @@ def build_marts(warehouse: Warehouse) -> None:
     build_movers(warehouse)
 
 
-def _report(table: Table, audit: Audit) -> Audit:
-    log.info("%s: %s", table.name, audit)
+def update_marts(warehouse: Warehouse, touched: DataFrame) -> None:
+    """Bring the per-pair gold tables up to date for the pairs in `touched`."""
+    if not warehouse.exists(tables.MOVERS):
+        build_marts(warehouse)
+        return
+    pairs = materialize(touched.select(*PAIR).distinct())
+    analysis = warehouse.read(tables.ANALYSIS)
+    analysis = analysis.join(pairs, list(PAIR), "left_semi").select(analysis.columns)
+    for table, derive in ((tables.SUMMARY, currency_summary), (tables.LATEST_RATES, latest_rates)):
+        others = warehouse.read(table).join(pairs, list(PAIR), "left_anti")
+        warehouse.replace(table, derive(analysis).unionByName(others))
+    build_movers(warehouse)
+
+
+def _keep(warehouse: Warehouse, feed: str, at: datetime, audit: Audit) -> Audit:
+    """Store `audit` beside those of other runs. A repeated run replaces its own."""
+    log.info("%s: %s", feed, audit)
+    table, figures = _AUDIT_TABLES[type(audit)]
+    schema = ", ".join(f"{name} bigint" for name in figures.split())
+    rows = small_frame(warehouse.spark, [astuple(audit)], schema).select(
+        instant(at).alias("run_at"), F.lit(feed).alias("feed"), "*"
+    )
+    if warehouse.exists(table):
+        is_other = (F.col("run_at") != instant(at)) | (F.col("feed") != feed)
+        rows = warehouse.read(table).where(is_other).unionByName(rows)
+    warehouse.replace(table, rows.coalesce(1))
     return audit
 
 
@@ -162,5 +226,5 @@ def _load_clean(warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime
         invalid_rows=total(deliveries - F.when(is_clean, F.col("good_rates")).otherwise(0)),
         clean_rows=F.count_if(is_clean),
     )
-    warehouse.replace(table, as_silver(by_key.where(is_clean).select(raw.columns), at))
-    return _report(table, ExtractAudit(**counts()))
+    warehouse.replace(table, with_lineage(as_silver(by_key.where(is_clean), at)))
+    return ExtractAudit(**counts())

@@ -1,13 +1,14 @@
 """The reporting database, reached through JDBC."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxspark.session import is_single_process, local_scratch, unique_name
 
@@ -133,6 +134,68 @@ def write_jdbc_table(rows: DataFrame, database: Database, table: str) -> None:
     rows.write.format("jdbc").mode("overwrite").options(**options, dbtable=table).save()
 
 
+def jdbc_table_exists(spark: SparkSession, database: Database, table: str) -> bool:
+    """Whether `table` can be read. Test the connection first, or an outage looks the same."""
+    try:
+        read_jdbc_table(spark, database, table)
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
+def change_jdbc_table(
+    database: Database, table: str, key: Sequence[str], removed: DataFrame, added: DataFrame
+) -> None:
+    """Delete the keys of `removed` from `table` and insert `added`, in one transaction.
+
+    Executors load both into side tables, and the database does the rest. Keys can't be null.
+    """
+    texts = [name for name in key if removed.schema[name].dataType.typeName() == "string"]
+    longest = removed.agg(F.max(F.greatest(*map(F.octet_length, texts), F.lit(1), F.lit(1))))
+    text_type = f"VARCHAR({longest.first()[0] or 1})"
+    options = {**database.jdbc_options(), "numPartitions": str(database.connections)}
+    if texts:
+        options["createTableColumnTypes"] = ", ".join(f"{name} {text_type}" for name in texts)
+    removed.select(*key).write.save(None, "jdbc", "overwrite", dbtable=f"{table}_removed", **options)
+    write_jdbc_table(added, database, f"{table}_added")
+
+    def same(name: str) -> str:
+        gone, stored = f'gone."{name}"', f'{table}."{name}"'
+        if name not in texts:
+            return f"{gone} = {stored}"
+        # Some databases can't compare their longest text type, and some ignore trailing spaces.
+        return f"{gone} = CAST({stored} AS {text_type}) AND LENGTH({gone}) = LENGTH({stored})"
+
+    key_list, columns = (", ".join(f'"{name}"' for name in names) for names in (key, added.columns))
+    _execute(
+        added.sparkSession,
+        database,
+        f"CREATE INDEX {table}_removed_key ON {table}_removed ({key_list})",
+        f"DELETE FROM {table} WHERE EXISTS "
+        f"(SELECT 1 FROM {table}_removed gone WHERE {' AND '.join(map(same, key))})",
+        f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {table}_added",
+        f"DROP TABLE {table}_removed",
+        f"DROP TABLE {table}_added",
+    )
+
+
+def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run `statements` as one transaction. Spark's JDBC source can only read and insert."""
+    properties = spark._jvm.java.util.Properties()
+    for name, value in database.jdbc_options().items():
+        properties.setProperty(name, value)
+    with _without_secrets(database):
+        connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+    try:
+        connection.setAutoCommit(False)
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()
+
+
 @contextmanager
 def _without_secrets(database: Database) -> Iterator[None]:
     """Turn a failure into a short `DatabaseError`. The original may quote the whole URL."""

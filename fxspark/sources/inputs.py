@@ -16,14 +16,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the response log for decoding.
 
-    Bodies are small on disk and slow to parse, so a log with fewer splits than there are
-    cores is spread out first. A large log has splits enough and isn't shuffled.
+    Bodies are small on disk and slow to parse, so the log is spread evenly over the tasks first.
     """
-    responses = read_input(spark, data_dir, "api_responses")
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_input(spark, data_dir, "api_responses").repartition(partitions, "response_id")
 
 
 def stream_input(

@@ -105,7 +105,8 @@ def rate_requests(
 def call_service(requests: DataFrame, service: RateService) -> DataFrame:
     """Send `requests` from the executors and return the log of all attempts.
 
-    Every action on the result calls the service again, so store it before using it.
+    Every action on the result calls the service again, so store it before using it. Responses are
+    numbered upwards from the present time in nanoseconds, so a later extract has greater ids.
     """
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,7 @@ def call_service(requests: DataFrame, service: RateService) -> DataFrame:
                 )
 
     attempt_log = f"{REQUESTS}, attempt int, requested_at timestamp, status_code int, body string"
-    response_id = F.col("request_id") * service.attempts + F.col("attempt")
+    response_id = time.time_ns() + F.col("request_id") * service.attempts + F.col("attempt")
     return (
         requests.select(*REQUEST_COLUMNS, _request_url(service.url).alias("url"))
         .repartition(service.connections, "request_id")
@@ -145,10 +146,13 @@ def read_rate_history(
     start: date,
     end: date | None = None,
 ) -> DataFrame:
-    """All raw rates of the pairs from `start` up to `end`, or to the latest. Runs jobs."""
+    """All raw rates of the pairs from `start` up to `end`, or to the latest. Runs jobs.
+
+    They keep their delivery order, so they can be upserted.
+    """
     requests = rate_requests(spark, bases, quotes, start).where(F.col("kind") == HISTORY)
     history = requested_history(request_answers(materialize(call_service(requests, service))))
-    return history.where(F.col("date") <= (end or date.max).isoformat()).select(*RAW_COLUMNS)
+    return history.where(F.col("date") <= (end or date.max).isoformat()).drop("request_id")
 
 
 def _request_url(endpoint: str) -> Column:

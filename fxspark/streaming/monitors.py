@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxspark import tables
 from fxspark.functions.rates import rounded_change
-from fxspark.operators.changes import WEEK_RECORDS, newest_records, reanalyse
+from fxspark.operators.changes import WEEK_RECORDS, newest_records
 from fxspark.operators.cleaning import clean_rates, valid_rates
 from fxspark.operators.quality import daily_feed_quality
-from fxspark.plans.incremental import upsert_silver
+from fxspark.plans.incremental import reanalyse_silver, upsert_silver
 from fxspark.schemas import KEY, PAIR
 from fxspark.sources.warehouse import (
     DELETED,
@@ -68,8 +68,7 @@ def keep_alerts_standing(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         upsert_silver(warehouse, batch, datetime.now(timezone.utc))
-        rates = warehouse.read(tables.SILVER).select(*KEY, "rate")
-        affected = reanalyse(rates, valid_rates(batch), reach=1).select(*KEY, *measures)
+        affected = reanalyse_silver(warehouse, valid_rates(batch), reach=1).select(*KEY, *measures)
         changes = (
             warehouse.beside_stored(tables.STANDING_ALERTS, affected)
             .where(F.when(fires, differs_from_stored(*measures)).otherwise(~F.isnull(STORED)))

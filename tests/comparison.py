@@ -16,7 +16,8 @@ ABSOLUTE_TOLERANCE = 1e-9
 ROUNDED_MEANS = {
     "gold_summary_build": dict.fromkeys(
         ("average_rate", "average_daily_change_pct", "average_7d_change_pct"), 1.01e-4
-    )
+    ),
+    "dashboard_from_stored_gold": {"value": 1.01e-4},
 }
 
 
@@ -54,10 +55,14 @@ def _normalised(table: pa.Table) -> pa.Table:
 
 def expected_rows(data_dir: str, job: str) -> pa.Table:
     """What the job's SQL statement gives in DuckDB."""
+    return query_rows(data_dir, expected_sql(job))
+
+
+def query_rows(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.sql(expected_sql(job)).to_arrow_table()
+        return database.sql(query).to_arrow_table()
 
 
 def assert_matches_sql(spark, data_dir: str, job: str):

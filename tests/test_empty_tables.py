@@ -20,6 +20,9 @@ def empty_dir(tmp_path_factory):
     [
         "backfill_date_range",
         "bronze_history_load",
+        "booking_restatements",
+        "daily_incremental_run",
+        "dashboard_from_stored_gold",
         "dashboard_kpis",
         "data_quality_report",
         "database_probe_query",
@@ -34,6 +37,7 @@ def empty_dir(tmp_path_factory):
         "published_duplicate_audit",
         "rate_revision_history",
         "rate_validity_audit",
+        "refresh_audit_history",
         "refresh_restart_after_stop",
         "stream_drop_redeliveries",
         "stream_large_move_alerts",

@@ -9,6 +9,7 @@ import pytest
 
 from fxspark import tables
 from fxspark.jobs.extracts import fetch_rate_history, live_rate_extract
+from fxspark.plans.incremental import upsert_silver
 from fxspark.plans.refresh import ExtractError, refresh_from_service
 from fxspark.sources import service
 from fxspark.sources.inputs import read_input
@@ -111,3 +112,12 @@ def test_a_refresh_from_the_service_needs_every_answer(spark, warehouse):
     assert set(rows(warehouse.read(tables.SILVER), "base")) == {("EUR",)}
     refusals = warehouse.read(tables.RESPONSE_LOG).where("status_code = 503")
     assert rows(refusals, "body") == [("busy",)] * 4
+
+
+def test_a_second_live_extract_revises_the_first_also_downwards(spark, warehouse):
+    refresh_from_service(warehouse, rate_requests(spark, ["EUR"], ["USD"], day(9)), SERVICE, RUN_TIME)
+    revised = '[{"date": "2025-01-10", "base": "EUR", "quote": "USD", "rate": 1.2}]'
+    later = RateService(URL, connections=1, send=lambda *_: (200, revised))
+    batch = service.read_rate_history(spark, later, ["EUR"], ["USD"], day(9))
+    assert rows(upsert_silver(warehouse, batch, RUN_TIME), "rate", "outcome") == [(1.2, "updated")]
+    assert sorted_rows(warehouse.read(tables.SILVER), "date", "rate") == [(day(9), 9), (day(10), 1.2)]
