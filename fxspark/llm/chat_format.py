@@ -113,7 +113,9 @@ def parse_turns(formatted: Column) -> Column:
     turns = F.filter(F.split(formatted, CLOSE), lambda turn: turn != "")
     halves = F.transform(turns, lambda turn: F.split(F.substr(turn, F.lit(len(OPEN) + 1)), TEXT))
     return F.transform(
-        halves, lambda half: F.struct(unescape(half[0]).alias("role"), unescape(half[1]).alias("text"))
+        halves, lambda half: F.struct(
+            unescape(half[0]).alias("role"), unescape(half[1]).alias("text")
+        )
     )
 
 
@@ -131,7 +133,9 @@ def audit_chats(chats: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line break, text and line break of every turn.
     """
     formatted = F.col("formatted")
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return chats.select(
         "conv_id",
         parse_turns(formatted).alias("turns"),

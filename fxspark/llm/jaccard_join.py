@@ -14,7 +14,7 @@ No step drops a pair that could change the components.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from math import ceil
@@ -33,7 +33,7 @@ from fxspark.llm.runtime import (
     stored,
     use_small_batches,
 )
-from fxspark.llm.signature_tree import Components, leaf, link_similar
+from fxspark.llm.signature_tree import Components, count_similar, leaf, link_similar
 from fxspark.llm.words import gram_hashes, split_words, word_hashes
 from fxspark.operators.network import connected_groups
 
@@ -83,6 +83,49 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     return docs.join(stored(later.select("doc_id")).hint("shuffle_hash"), "doc_id", "left_anti")
 
 
+def with_link_counts(
+    docs: DataFrame,
+    components: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    crowd: int = 1024,
+) -> DataFrame:
+    """Append ``n_links`` to the `near_duplicate_components` of `docs`, found with these settings.
+
+    Runs jobs. It counts the other documents that each is similar to. Equal texts are compared
+    once, and no pair is ever emitted. But unlike finding the components, counting needs all tiles
+    of a component to meet, which is quadratic in its different texts.
+    """
+    components = stored(components)
+    sizes = components.groupBy("component_id").count().where("count > 1")
+    linked = components.join(sizes, "component_id", "left_semi")
+    members = stored(
+        id_and_bytes(one_row_per_id(docs))
+        .join(linked.withColumnRenamed("component_id", "hood"), "doc_id")
+        .withColumn("digest", F.sha2("text", 256))
+    )
+    distinct = stored(
+        members.groupBy("digest", "hood", "n_shingles").agg(
+            F.min(
+                "doc_id"
+            ).alias("doc_id"), F.count("*").alias("copies"), F.max("text").alias("text")
+        )
+    )
+    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+    meetings = (
+        distinct.join(_tiles_of(distinct, crowd), "hood")
+        .withColumn("tile", _tile())
+        .withColumn("other", _every("tiles"))
+        .select(F.struct("hood", low, high).alias("meeting"), "tile", "doc_id", "copies", "text")
+    )
+    work = partial(_count_meetings, shingle_words, Fraction(str(threshold)))
+    found = map_groups(meetings, "meeting", [], work, "doc_id bigint, links bigint")
+    by_text = distinct.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
+    by_text = by_text.select("digest", F.expr("links + copies - 1").alias("n_links"))
+    counts = members.select("doc_id", "digest").join(by_text, "digest").drop("digest")
+    return components.join(counts, "doc_id", "left").fillna({"n_links": 0})
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words, bounds = split_words(texts, lower=True)
     hashes = word_hashes(words)
@@ -202,29 +245,19 @@ def _exact_components(
     copies. Only the documents that are then outside its main component must meet all tiles.
     """
 
-    def tiles_of(rows: DataFrame, name: str) -> DataFrame:
-        weight = F.sum(F.greatest("n_shingles", F.lit(MIN_WEIGHT)))
-        tiles = F.least(F.ceil(weight / (crowd * MIN_WEIGHT)), F.count("*"))
-        return stored(rows.groupBy("hood").agg(tiles.alias(name)))
-
-    def tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(count))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
     def meet(rows: DataFrame, *keys: str) -> DataFrame:
         meetings = rows.select(F.struct("hood", *keys).alias("meeting"), "doc_id", "root", "text")
         return map_groups(meetings, "meeting", [], partial(_link_meetings, width, least), LINKS)
 
-    tiled = members.join(tiles_of(members, "tiles"), "hood")
+    tiled = members.join(_tiles_of(members, crowd), "hood")
     tiled = stored(texts.join(tiled.hint("shuffle_hash"), "doc_id"))
     # Of two tiles, each has the other as its neighbour, so one meeting does.
-    ring = F.when(F.col("tiles") > 2, F.array(tile("tiles"), (tile("tiles") + 1) % F.col("tiles")))
+    ring = F.when(F.col("tiles") > 2, F.array(_tile(), (_tile() + 1) % F.col("tiles")))
     turns = F.explode(F.coalesce(ring, F.array(F.lit(0).cast("bigint"))))
-    first_round = tiled.withColumn("root", F.col("doc_id")).withColumn("turn", turns)
-    roots = _components(stored(meet(first_round, "turn")))
+    neighbours = tiled.withColumn("root", F.col("doc_id")).withColumn("turn", turns)
+    roots = _components(stored(meet(neighbours, "turn")))
 
+    # In a ring of three, all tiles have met.
     crowded = tiled.where("tiles > 3")
     if crowded.isEmpty():
         return roots
@@ -234,38 +267,69 @@ def _exact_components(
     outsiders = stored(crowded.join(mains, "hood").where("root != main"))
     if outsiders.isEmpty():
         return roots
-    parties = tiles_of(outsiders, "parties")
-    guests = outsiders.join(parties, "hood").withColumn("party", tile("parties"))
-    hosts = crowded.join(parties, "hood").withColumn("turn", tile("tiles"))
-    second_round = guests.withColumn("turn", every("tiles")).unionByName(
-        hosts.withColumn("party", every("parties")), allowMissingColumns=True
+    parties = _tiles_of(outsiders, crowd, "parties")
+    guests = outsiders.join(parties, "hood").withColumn("party", _tile("parties"))
+    hosts = crowded.join(parties, "hood").withColumn("turn", _tile())
+    visits = guests.withColumn("turn", _every("tiles")).unionByName(
+        hosts.withColumn("party", _every("parties")), allowMissingColumns=True
     )
-    return _components(stored(meet(second_round, "party", "turn")).unionByName(roots))
+    return _components(stored(meet(visits, "party", "turn")).unionByName(roots))
 
 
 def _link_meetings(width: int, least: Fraction, meetings: Groups) -> Iterator[tuple[int, int]]:
-    """Exact links. Tokens of a single set need no bit, and every other token has its own."""
     for meeting in meetings:
         present = {doc_id: (root, text) for _, doc_id, root, text in meeting}
         roots, texts = zip(*present.values())
-        sets = _shingle_sets(pa.array(texts, pa.large_binary()), width)
-        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-        is_shared = counts > 1
-        bit_numbers = np.cumsum(is_shared) - 1
-        leaves = []
-        for root, shingles in zip(roots, sets):
-            at = np.searchsorted(tokens, shingles)
-            bitmap = np.zeros(bit_numbers[-1] + 1, bool)
-            bitmap[bit_numbers[at[is_shared[at]]]] = True
-            leaves.append(leaf(root, len(shingles), int.from_bytes(np.packbits(bitmap), "big")))
+        leaves = [leaf(root, *exact) for root, exact in zip(roots, _exact_bitmaps(texts, width))]
         # Leaves of a component that is already known stand together, and so aren't compared.
-        known = {root: size for root, size in zip(roots, map(len, sets))}
+        known = {node.member: node.smallest for node in leaves}
         leaves.sort(key=lambda node: (known[node.member], node.member, node.smallest))
         components = Components()
         link_similar(leaves, least, components)
         yield from components.links()
 
 
+def _count_meetings(width: int, least: Fraction, meetings: Groups) -> Iterator[tuple[int, int]]:
+    for meeting in meetings:
+        keys, tiles, ids, copies, texts = zip(*meeting)
+        sides = defaultdict(list)
+        for tile, member, weight, exact in zip(tiles, ids, copies, _exact_bitmaps(texts, width)):
+            sides[tile].append(leaf(member, *exact, weight=weight))
+        leaves = [sorted(side, key=lambda node: node.smallest) for side in sides.values()]
+        if keys[0]["low"] == keys[0]["high"]:
+            yield from count_similar(leaves[0], None, least)
+        elif len(leaves) == 2:
+            yield from count_similar(*leaves, least)
+
+
+def _exact_bitmaps(texts: Sequence[bytes], width: int) -> Iterator[tuple[int, int]]:
+    """Size and bitmap of each text's set. Only tokens of several sets need a bit, and get one."""
+    sets = _shingle_sets(pa.array(texts, pa.large_binary()), width)
+    tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+    is_shared = counts > 1
+    bit_numbers = np.cumsum(is_shared) - 1
+    for shingles in sets:
+        at = np.searchsorted(tokens, shingles)
+        bitmap = np.zeros(bit_numbers[-1] + 1, bool)
+        bitmap[bit_numbers[at[is_shared[at]]]] = True
+        yield len(shingles), int.from_bytes(np.packbits(bitmap), "big")
+
+
+def _tiles_of(rows: DataFrame, crowd: int, name: str = "tiles") -> DataFrame:
+    """Per ``hood``, the number of tiles that its documents need."""
+    weight = F.sum(F.greatest("n_shingles", F.lit(MIN_WEIGHT)))
+    tiles = F.least(F.ceil(weight / (crowd * MIN_WEIGHT)), F.count("*"))
+    return stored(rows.groupBy("hood").agg(tiles.alias(name)))
+
+
+def _tile(count: str = "tiles") -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Every linked document with the smallest id that it is connected to."""
     return connected_groups(links.select("doc_id", "root").toDF("base", "quote")).toDF(

@@ -120,7 +120,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all but the first occurrence of every passage of 20 words."""
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    # A lone space is what it should be already, and skipping it saves most of the replacements.
+    other_gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    single_spaced = F.trim(F.regexp_replace("kept_text", other_gaps, " "))
     return remove_repeated_passages(_documents(spark, data_dir), window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )

@@ -63,7 +63,9 @@ def parse_signatures(table: str) -> list[Signature]:
 
 
 def default_signatures() -> list[Signature]:
-    return parse_signatures(files(__package__).joinpath("license_signatures.txt").read_text("utf-8"))
+    return parse_signatures(
+        files(__package__).joinpath("license_signatures.txt").read_text("utf-8")
+    )
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None) -> DataFrame:
@@ -86,8 +88,12 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     document = Window.partitionBy("doc_id", "n_words")
     outer_first = document.orderBy("start", F.desc("end"), "priority")
     reach = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = F.when(F.col("end") > F.coalesce(reach, F.lit(0)), F.struct("start", "end", "priority"))
-    rivals = F.collect_list("outermost").over(document.orderBy("start").rangeBetween(-MAX_WORDS, MAX_WORDS))
+    outermost = F.when(
+        F.col("end") > F.coalesce(reach, F.lit(0)), F.struct("start", "end", "priority")
+    )
+    rivals = F.collect_list("outermost").over(
+        document.orderBy("start").rangeBetween(-MAX_WORDS, MAX_WORDS)
+    )
     outranked = F.exists(
         "rivals",
         lambda rival: (rival["priority"] < F.col("priority"))
@@ -108,12 +114,16 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
         .withColumn("stands", F.col("outermost").isNotNull() & ~outranked)
         .groupBy("doc_id", "n_words")
         .agg(
-            F.sort_array(F.collect_list(if_stands(F.struct("start", "end", "label")))).alias("detections"),
+            F.sort_array(
+                F.collect_list(if_stands(F.struct("start", "end", "label")))
+            ).alias("detections"),
             F.count(of_base("start")).alias("n_base"),
             F.min(of_base("start")).alias("first_word"),
             F.max(of_base("start")).alias("last_word"),
             F.sort_array(base_labels).alias("base_labels"),
-            F.sort_array(F.array_union(base_labels, F.collect_set(if_stands(F.col("label"))))).alias("labels"),
+            F.sort_array(
+                F.array_union(base_labels, F.collect_set(if_stands(F.col("label"))))
+            ).alias("labels"),
             F.coalesce(F.max(if_stands(F.col("confidence"))), F.lit(0.0)).alias("score"),
         )
     )
@@ -123,7 +133,9 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     """One row per match of any signature, or one with nulls for a document without any."""
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     keywords = _string_array(sorted({signature.keyword for signature in signatures}))
-    gated = F.filter(_as_literal(signatures), lambda rule: F.array_contains("keywords", rule["keyword"]))
+    gated = F.filter(
+        _as_literal(signatures), lambda rule: F.array_contains("keywords", rule["keyword"])
+    )
     openings = F.filter(
         F.transform("words", lambda word, at: F.when(F.array_contains("first_words", word), at)),
         Column.isNotNull,
@@ -136,10 +148,15 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
             return F.struct(
                 at.cast("bigint").alias("start"),
                 (at.cast("bigint") + F.size(F.array_remove(F.split(found, " "), ""))).alias("end"),
-                *(rule[name].alias(name) for name in ("priority", "label", "confidence", "is_base")),
+                *(
+                    rule[name].alias(name)
+                    for name in ("priority", "label", "confidence", "is_base")
+                ),
             )
 
-        starts = F.filter("openings", lambda at: F.array_contains(rule["first_words"], F.col("words")[at]))
+        starts = F.filter(
+            "openings", lambda at: F.array_contains(rule["first_words"], F.col("words")[at])
+        )
         return F.filter(F.transform(starts, match_at), lambda match: match["end"] > match["start"])
 
     return (

@@ -58,7 +58,9 @@ class Gaussian:
         whitening = np.linalg.inv(self.cholesky)
         offsets = [f"({features}[{at}] - {mean:.17e}D)" for at, mean in enumerate(self.mean)]
         whitened = (
-            " + ".join(f"{weight:.17e}D * {offset}" for weight, offset in zip(row[: at + 1], offsets))
+            " + ".join(
+                f"{weight:.17e}D * {offset}" for weight, offset in zip(row[: at + 1], offsets)
+            )
             for at, row in enumerate(whitening)
         )
         mahalanobis = F.expr(" + ".join(f"pow({term}, 2)" for term in whitened))

@@ -131,7 +131,9 @@ def _suspects(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame
         ids = doc_ids.to_numpy()[owners[first]]
         return hashes[first], ids, starts[first], ends[first + places - 1], places
 
-    runs = map_batches(texts, anchors, "anchor bigint, doc_id bigint, start int, end int, places int")
+    runs = map_batches(
+        texts, anchors, "anchor bigint, doc_id bigint, start int, end int, places int"
+    )
     recurring = stored(
         runs.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
     )

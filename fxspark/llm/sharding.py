@@ -63,21 +63,29 @@ def assign_shards(
         one_row_per_id(docs).select(
             "doc_id",
             (F.octet_length(text_bytes()).cast("bigint") + 1).alias("size"),
-            F.coalesce((words if tokens is None else tokens).cast("bigint"), F.lit(0)).alias("n_tokens"),
+            F.coalesce(
+                (words if tokens is None else tokens).cast("bigint"), F.lit(0)
+            ).alias("n_tokens"),
             F.crc32(text_bytes()).alias("text_crc32"),
             F.sha2(text_bytes(), 256).alias("group"),
         )
     )
     groups = stored(
         rows.groupBy("group").agg(
-            F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")
+            F.sum("size").alias("bytes"), F.sum(
+                "n_tokens"
+            ).alias("tokens"), F.count("*").alias("rows")
         )
     )
     totals = np.array([max(total or 0, 1) for total in groups.agg(*_sums()).first()], float)
     parcels = _parcels(groups, totals, shards, lanes)
     loads = parcels.groupBy("parcel").agg(*_sums()).collect()
-    shard_of = small_frame(docs.sparkSession, _pack(loads, totals, shards), "parcel string, shard int")
-    placed = rows.join(parcels.select("group", "parcel"), "group").join(F.broadcast(shard_of), "parcel")
+    shard_of = small_frame(
+        docs.sparkSession, _pack(loads, totals, shards), "parcel string, shard int"
+    )
+    placed = rows.join(
+        parcels.select("group", "parcel"), "group"
+    ).join(F.broadcast(shard_of), "parcel")
     ranked = rank_within(stored(placed.drop("group", "parcel")), "shard", [F.col("doc_id")])
     return ranked.withColumn("slot", F.col("place") - 1).drop("place")
 
@@ -103,7 +111,9 @@ def _parcels(groups: DataFrame, totals: np.ndarray, shards: int, lanes: int) ->
     is_heavy = F.greatest(*shares) * (lanes * shards) >= 1
     light = groups.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
     capacities = {
-        lane: np.divide(load, totals) for lane, *load in light.groupBy("lane").agg(*_sums()).collect()
+        lane: np.divide(
+            load, totals
+        ) for lane, *load in light.groupBy("lane").agg(*_sums()).collect()
     }
 
     def pack_lanes(lanes: Groups) -> Iterator[tuple]:

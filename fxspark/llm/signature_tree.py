@@ -5,22 +5,29 @@ the bitmaps and the range of the sizes below it. Two nodes are only descended in
 the largest overlap that any two of their sets can have is enough for the threshold.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import product
 
 
 @dataclass(slots=True)
 class Node:
-    """`hidden` is the most tokens of one set that share a bit with another of its tokens."""
+    """`bits` is the OR of the bitmaps below, `shared` their AND, and `weight` counts documents.
+
+    `hidden` is the most tokens of one set that share a bit with another of its tokens.
+    """
 
     member: int
     bits: int
+    shared: int
     smallest: int
     largest: int
     hidden: int
+    weight: int
     children: tuple["Node", ...] = ()
     joined: bool = True
+    links: int = 0
 
 
 class Components:
@@ -47,8 +54,8 @@ class Components:
         return ((member, self.root(member)) for member in list(self._parents))
 
 
-def leaf(member: int, size: int, bits: int, hidden: int = 0) -> Node:
-    return Node(member, bits, size, size, hidden)
+def leaf(member: int, size: int, bits: int, hidden: int = 0, weight: int = 1) -> Node:
+    return Node(member, bits, bits, size, size, hidden, weight)
 
 
 def link_similar(leaves: Sequence[Node], threshold: Fraction, components: Components) -> None:
@@ -57,40 +64,93 @@ def link_similar(leaves: Sequence[Node], threshold: Fraction, components: Compon
     If every shared token has a bit of its own, "may" is "does". Subtrees that already lie in one
     component aren't compared again, so a group of near copies takes linear time.
     """
-    root = components.root
-    # Jaccard >= p/q is the same as overlap * (p + q) >= p * (sum of the sizes).
-    needed, scale = threshold.numerator, threshold.numerator + threshold.denominator
+    ratio = _overlap_ratio(threshold)
+
+    def united(one: Node, other: Node) -> bool:
+        root = components.root
+        return one.joined and other.joined and root(one.member) == root(other.member)
 
     def traverse(one: Node, other: Node) -> None:
-        target = needed * (one.smallest + other.smallest)
-        if min(one.largest, other.largest) * scale < target:
-            return
-        if one.joined and other.joined and root(one.member) == root(other.member):
-            return
-        overlap = (one.bits & other.bits).bit_count() + min(one.hidden, other.hidden)
-        if overlap * scale < target:
+        if united(one, other) or not _may_be_similar(one, other, *ratio):
             return
         if not one.children and not other.children:
             components.unite(one.member, other.member)
             return
-        for left in one.children or (one,):
-            for right in other.children or (other,):
-                traverse(left, right)
-
-    def build(start: int, end: int) -> Node:
-        if end - start == 1:
-            return leaves[start]
-        left, right = build(start, (start + end) // 2), build((start + end) // 2, end)
+        for pair in _pairs_below(one, other):
+            traverse(*pair)
+
+    def compare(left: Node, right: Node) -> bool:
         traverse(left, right)
-        return Node(
-            left.member,
-            left.bits | right.bits,
-            min(left.smallest, right.smallest),
-            max(left.largest, right.largest),
-            max(left.hidden, right.hidden),
-            (left, right),
-            left.joined and right.joined and root(left.member) == root(right.member),
-        )
+        return united(left, right)
 
     if leaves:
-        build(0, len(leaves))
+        _build(leaves, compare)
+
+
+def count_similar(
+    leaves: Sequence[Node], others: Sequence[Node] | None, threshold: Fraction
+) -> Iterator[tuple[int, int]]:
+    """Each leaf's member with the weight of the similar leaves on the other side.
+
+    Without `others`, the `leaves` are compared among themselves. Bitmaps must be exact. Where
+    even the least overlap of two subtrees is enough, all their pairs are counted at once.
+    """
+    needed, scale = _overlap_ratio(threshold)
+
+    def traverse(one: Node, other: Node) -> None:
+        least = (one.shared & other.shared).bit_count()
+        if least * scale >= needed * (one.largest + other.largest):
+            one.links += other.weight
+            other.links += one.weight
+        elif _may_be_similar(one, other, needed, scale):
+            for pair in _pairs_below(one, other):
+                traverse(*pair)
+
+    def totals(node: Node, above: int) -> Iterator[tuple[int, int]]:
+        if not node.children:
+            yield node.member, above + node.links
+        for child in node.children:
+            yield from totals(child, above + node.links)
+
+    if others is None:
+        trees = [_build(leaves, traverse)]
+    else:
+        trees = [_build(side, lambda left, right: None) for side in (leaves, others)]
+        traverse(*trees)
+    for tree in trees:
+        yield from totals(tree, 0)
+
+
+def _overlap_ratio(threshold: Fraction) -> tuple[int, int]:
+    """Jaccard >= p / q is the same as overlap * (p + q) >= p * (sum of the sizes)."""
+    return threshold.numerator, threshold.numerator + threshold.denominator
+
+
+def _may_be_similar(one: Node, other: Node, needed: int, scale: int) -> bool:
+    target = needed * (one.smallest + other.smallest)
+    if min(one.largest, other.largest) * scale < target:
+        return False
+    return ((one.bits & other.bits).bit_count() + min(one.hidden, other.hidden)) * scale >= target
+
+
+def _pairs_below(one: Node, other: Node) -> Iterator[tuple[Node, Node]]:
+    return product(one.children or (one,), other.children or (other,))
+
+
+def _build(leaves: Sequence[Node], compare: Callable[[Node, Node], bool | None]) -> Node:
+    """A balanced tree. `compare` gets every two siblings, and says whether they are now joined."""
+    if len(leaves) == 1:
+        return leaves[0]
+    half = len(leaves) // 2
+    left, right = _build(leaves[:half], compare), _build(leaves[half:], compare)
+    return Node(
+        left.member,
+        left.bits | right.bits,
+        left.shared & right.shared,
+        min(left.smallest, right.smallest),
+        max(left.largest, right.largest),
+        max(left.hidden, right.hidden),
+        left.weight + right.weight,
+        (left, right),
+        joined=bool(compare(left, right)),
+    )

@@ -54,7 +54,9 @@ def _measure(texts: pa.Array) -> pa.Array:
     histograms = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in each]
     characters = _MEMBERSHIP @ np.reshape(histograms, (-1, 256)).T
     lines = np.reshape([_line_counts(text) for text in each], (-1, len(LINE_COUNTS))).T
-    columns = [pa.array(column, pa.int64()) for column in (*_word_counts(texts), *characters, *lines)]
+    columns = [
+        pa.array(column, pa.int64()) for column in (*_word_counts(texts), *characters, *lines)
+    ]
     return pa.StructArray.from_arrays(columns, STATISTICS)
 
 

@@ -124,7 +124,7 @@ def _unique_windows(window: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spill_file() -> BinaryIO:
-    """A nameless file beside Spark's own spills. Only this task reads it, and a retry rebuilds it."""
+    """A nameless file among Spark's spills. Only this task reads it, and a retry rebuilds it."""
     return TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
 
 

@@ -27,18 +27,26 @@ def base_statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def jaccard_components(texts, width, percent):
-    """Per document: the size of its set, and the smallest id that links reach."""
-    sets = {}
+def jaccard_links(texts, width, percent):
+    """Each document's set of shingles, and all pairs of similar documents."""
+    sets, links = {}, []
     for doc_id, text in texts.items():
         words = words_of(text, lower=True)
         sets[doc_id] = set(windows_of(words, min(width, len(words)))) if words else set()
-    component = {doc_id: {doc_id} for doc_id in texts}
     for one, other in combinations([doc_id for doc_id in sets if sets[doc_id]], 2):
         overlap = len(sets[one] & sets[other])
         if 100 * overlap >= percent * (len(sets[one]) + len(sets[other]) - overlap):
-            united = component[one] | component[other]
-            component.update(dict.fromkeys(united, united))
+            links.append((one, other))
+    return sets, links
+
+
+def jaccard_components(texts, width, percent):
+    """Per document: the size of its set, and the smallest id that links reach."""
+    sets, links = jaccard_links(texts, width, percent)
+    component = {doc_id: {doc_id} for doc_id in texts}
+    for one, other in links:
+        united = component[one] | component[other]
+        component.update(dict.fromkeys(united, united))
     return {doc_id: (len(sets[doc_id]), min(component[doc_id])) for doc_id in texts}
 
 

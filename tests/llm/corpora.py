@@ -45,7 +45,9 @@ def overlapping_texts():
     original, passage = prose(1, 150), prose(2, 70)
     texts = [original] * 3 + [original.replace(" ", "\t "), original.upper()]
     texts += [edited(original, seed, 1 + seed % 5) for seed in range(25)]
-    texts += [f"{prose(100 + n, 40)} {passage[n * 7 :]} {prose(200 + n % 9, 30)}" for n in range(25)]
+    texts += [
+        f"{prose(100 + n, 40)} {passage[n * 7 :]} {prose(200 + n % 9, 30)}" for n in range(25)
+    ]
     texts += [f"{prose(3, 80)} {prose(4, 10)} {prose(3, 80)}", prose(5, 300), *ODD_TEXTS]
     random.Random(0).shuffle(texts)
     return dict(enumerate(texts, -5))

@@ -4,12 +4,20 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fxspark.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_pieces, encode_texts
+from fxspark.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    Vocabulary,
+    decode_tokens,
+    encode_pieces,
+    encode_texts,
+)
 from fxspark.llm.jobs import default_vocabulary
 from tests.llm.corpora import frame, overlapping_texts, untidy_frame
 
 MERGES = [b"aa", b"ab", b"aab", b"ba", b"aaaa", b"bab", b"abab", b"bbbbb"]
-TINY = Vocabulary.from_ranks({t: n for n, t in enumerate([*(bytes([b]) for b in range(256)), *MERGES])})
+TINY = Vocabulary.from_ranks(
+    {t: n for n, t in enumerate([*(bytes([b]) for b in range(256)), *MERGES])}
+)
 
 
 @pytest.fixture(scope="module")
@@ -18,11 +26,14 @@ def vocabulary():
 
 
 def oracle(vocabulary, pattern=SPLIT_PATTERN):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
 
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
-    texts = overlapping_texts() | {900: "It's <|endoftext|>  we'll\r\n\n 12345 日本語 \u0085x   "}
+    texts = overlapping_texts()
+    texts |= {900: "It's <|endoftext|>  we'll\r\n\n 12345 日本語 \u0085x   "}
     docs = untidy_frame(spark, texts)
     rows = decode_tokens(encode_texts(docs, vocabulary), vocabulary).collect()
     encode = oracle(vocabulary).encode_ordinary

@@ -26,14 +26,18 @@ LOG = [
 
 
 def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
-    events = spark.createDataFrame(LOG[::-1], EVENTS).withColumns({"log": F.lit(1), "end": F.lit(1)})
+    events = spark.createDataFrame(LOG[::-1], EVENTS).withColumns(
+        {"log": F.lit(1), "end": F.lit(1)}
+    )
     assert set(map(tuple, fold_events(events).collect())) == {
         (1, 10, 1, "user", "Hello"),
         (1, 11, 2, "assistant", "Hi \U0001f600"),
         (None, None, None, "", "ab"),
     }
     chat = format_chats(events).where("conv_id = 1").first()
-    assert chat.formatted == "<turn>user<text>Hello</turn>\n<turn>assistant<text>Hi \U0001f600</turn>\n"
+    assert chat.formatted == (
+        "<turn>user<text>Hello</turn>\n<turn>assistant<text>Hi \U0001f600</turn>\n"
+    )
     assert [chat.formatted[start : start + n] for start, n in chat.loss_spans] == ["Hi \U0001f600"]
 
 
@@ -41,9 +45,13 @@ def test_no_text_can_break_out_of_its_turn(spark):
     bits = ["<", "\\", "</turn>\n", "<turn>", "text>", "<\\text>", "$1", ""]
     texts = ["".join(parts) for parts in product(bits, repeat=3)] + ["<" + "\\" * 50_000 + "turn>"]
     turns = [("assistant" if n % 2 else text[:9], text) for n, text in enumerate(texts)]
-    events = spark.createDataFrame([(1, n, n, "message", *turn) for n, turn in enumerate(turns)], EVENTS)
+    events = spark.createDataFrame(
+        [(1, n, n, "message", *turn) for n, turn in enumerate(turns)], EVENTS
+    )
     formatted = F.col("formatted")
-    read_back = format_chats(events).select(parse_turns(formatted), loss_text(formatted, F.col("loss_spans")))
+    read_back = format_chats(events).select(
+        parse_turns(formatted), loss_text(formatted, F.col("loss_spans"))
+    )
     parsed, loss = read_back.first()
     assert list(map(tuple, parsed)) == turns
     assert loss == "".join(texts[1::2])

@@ -14,13 +14,17 @@ def write_side_tables(spark, folder, question):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     texts, question, passage = labelled_texts(), prose(-1001, 30), prose(-1002, 60)
     texts |= {301: texts[6], 302: edited(texts[6], 0, 2), 303: f"{prose(303, 150)} {question}"}
-    texts |= {n: f"{prose(n, 150)} {passage}" for n in (304, 305)} | dict(enumerate(ODD_TEXTS, 2000))
+    texts |= {
+        n: f"{prose(n, 150)} {passage}" for n in (304, 305)
+    } | dict(enumerate(ODD_TEXTS, 2000))
     write_side_tables(spark, tmp_path, question)
     docs, kept = untidy_frame(spark, texts), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stored(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == before.dtypes
-        kept.append({n: text for n, text in docs.select("doc_id", "text").collect() if n and n < 2000})
+        kept.append(
+            {n: text for n, text in docs.select("doc_id", "text").collect() if n and n < 2000}
+        )
 
     clean = {n: text for n, text in texts.items() if n < 2000 and (n % 5 or n > 300)}
     assert kept[0] == clean

@@ -15,7 +15,9 @@ def test_every_shared_window_is_found(spark, filter_bits):
         texts[100 + length] = f"{prose(length, 7)} {' - '.join(words[3 : 3 + length])} tail"
     texts[200] = "A short ITEM, indeed; and a short item"
     items = [(10, question), (9, question), (10, prose(2, 70)), (3, "a short item"), (4, "one")]
-    items += [(None, "indeed and"), (5, None), (6, "?!"), (7, "and again " * 8), (7, "and again " * 8)]
+    items += [
+        (None, "indeed and"), (5, None), (6, "?!"), (7, "and again " * 8), (7, "and again " * 8)
+    ]
     result = find_benchmark_overlap(
         untidy_frame(spark, texts), spark.createDataFrame(items, ITEMS), filter_bits=filter_bits
     )
@@ -28,4 +30,6 @@ def test_either_table_may_be_empty(spark):
     nothing = spark.createDataFrame([], ITEMS)
     result = find_benchmark_overlap(frame(spark, {1: "two words"}), nothing)
     assert by_id(result, "n_words", "hit_words", "contaminated") == {1: (2, [], False)}
-    assert find_benchmark_overlap(frame(spark, {}), spark.createDataFrame([(1, "a")], ITEMS)).isEmpty()
+    assert find_benchmark_overlap(
+        frame(spark, {}), spark.createDataFrame([(1, "a")], ITEMS)
+    ).isEmpty()

@@ -18,7 +18,9 @@ def test_later_passages_go(spark, crowd):
     result = remove_repeated_passages(untidy_frame(spark, texts), crowd=crowd)
     found = {
         doc_id: (words, removed, " ".join(brute_force.words_of(kept)))
-        for doc_id, (words, removed, kept) in by_id(result, "n_words", "n_removed", "kept_text").items()
+        for doc_id, (words, removed, kept) in by_id(
+            result, "n_words", "n_removed", "kept_text"
+        ).items()
     }
     assert found == brute_force.without_later_passages(texts, 20)
     assert "anchor" in result.columns
@@ -37,12 +39,17 @@ def test_cut_texts_keep_their_layout_and_emptied_ones_go(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
     kept = cut_repeated_passages(docs, window=3)
     assert kept.dtypes == docs.dtypes
-    assert by_id(kept, "text", "n_chars") == {1: ("a b c d", 7), 2: ("x\n\ny  z", 7), 4: (None, None)}
+    assert by_id(kept, "text", "n_chars") == {
+        1: ("a b c d", 7), 2: ("x\n\ny  z", 7), 4: (None, None)
+    }
 
 
 def test_no_anchor_keeps_a_crowd(spark):
     passage = prose(1, 12)
-    passages = [(n, 0, 1, f"{prose(n, 19)} {passage} {prose(-n, 19)}".encode().split()) for n in range(2, 60)]
+    passages = [
+        (n, 0, 1, f"{prose(n, 19)} {passage} {prose(-n, 19)}".encode().split())
+        for n in range(2, 60)
+    ]
     rows = list(zip(*recurrence._excerpts(recurrence.WORDS, 20, 4, passages)))
     excerpts = spark.createDataFrame(rows, recurrence.EXCERPT)
 
@@ -61,7 +68,9 @@ def test_empty_table(spark, remove):
 @given(st.lists(st.lists(st.integers(0, 2), min_size=8, max_size=8), min_size=1, max_size=12))
 def test_transform_finds_the_windows_that_a_column_has_twice(strings):
     transform, prefixes = BytesIO(), BytesIO()
-    build_transform(iter(np.array(strings, np.uint16).T[::-1]), len(strings), 3, transform, prefixes)
+    build_transform(
+        iter(np.array(strings, np.uint16).T[::-1]), len(strings), 3, transform, prefixes
+    )
     found = list(scan_repeats(transform, prefixes, len(strings), 3))[::-1]
     for column, repeated in enumerate(found):
         windows = [string[column : column + 3] for string in strings]

@@ -4,7 +4,7 @@ from itertools import combinations
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fxspark.llm.jaccard_join import near_duplicate_components
+from fxspark.llm.jaccard_join import near_duplicate_components, with_link_counts
 from fxspark.llm.signature_tree import Components, leaf, link_similar
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, edited, frame, overlapping_texts, prose, untidy_frame
@@ -27,7 +27,22 @@ def test_crowds_cut_into_tiles_lose_no_link(spark):
         chain.append(edited(chain[-1], step, 3))
     texts = dict(enumerate(chain + [edited(chain[0], seed, 7) for seed in range(50, 60)]))
     result = near_duplicate_components(frame(spark, texts), crowd=3, sketch_bits=8)
-    assert by_id(result, "n_shingles", "component_id") == brute_force.jaccard_components(texts, 5, 80)
+    assert by_id(
+        result, "n_shingles", "component_id"
+    ) == brute_force.jaccard_components(texts, 5, 80)
+
+
+def test_links_are_counted_once_across_tiles_and_copies(spark):
+    texts = overlapping_texts()
+    known = [
+        (doc_id, *rest) for doc_id, rest in brute_force.jaccard_components(texts, 5, 80).items()
+    ]
+    components = spark.createDataFrame(
+        known, "doc_id bigint, n_shingles bigint, component_id bigint"
+    )
+    _, links = brute_force.jaccard_links(texts, 5, 80)
+    counted = with_link_counts(frame(spark, texts), components, crowd=4)
+    assert by_id(counted, "n_links") == {n: (sum(n in link for link in links),) for n in texts}
 
 
 def test_empty_table(spark):

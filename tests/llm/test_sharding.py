@@ -13,7 +13,9 @@ def test_an_item_goes_where_the_dot_product_is_highest():
 
 
 def test_shards_are_even_in_all_three_dimensions(spark, tmp_path):
-    texts = {n: prose(n % 900, 5 + n % 900 % 97) for n in range(1000)} | dict(enumerate(ODD_TEXTS[:7], 1000))
+    texts = {
+        n: prose(n % 900, 5 + n % 900 % 97) for n in range(1000)
+    } | dict(enumerate(ODD_TEXTS[:7], 1000))
     docs = untidy_frame(spark, texts)
     assignment = assign_shards(docs, shards=4, lanes=16)
     rows, loads, slots, homes = assignment.collect(), np.zeros((4, 3)), defaultdict(list), {}
