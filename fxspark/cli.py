@@ -73,7 +73,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     responses = read_responses(spark, options.data_dir)
-    return incremental_run(_warehouse(spark, options), responses, options.run_time, _database(spark))
+    return incremental_run(
+        _warehouse(spark, options), responses, options.run_time, _database(spark)
+    )
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -28,7 +28,9 @@ def parse_body(body: Column, seal: Column) -> Column:
     `seal`, and a body that breaks out of its place can't bring both along.
     """
     marker = F.concat(F.lit('[{"base":"'), seal, F.lit('"}]'))
-    envelope = F.concat(F.lit('{"values":['), marker, F.lit(","), body, F.lit(","), marker, F.lit("]}"))
+    envelope = F.concat(
+        F.lit('{"values":['), marker, F.lit(","), body, F.lit(","), marker, F.lit("]}")
+    )
     return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fxspark.functions.dates import month_start
 from fxspark.operators.skew import salt
 from fxspark.schemas import KEY, PAIR
+from fxspark.session import materialize
 
 BOOKING_COLUMNS = (
     "payment_id",
@@ -60,10 +61,11 @@ def with_rates(
     """Append `<name>_rate` and `<name>_rate_date` for each of the named `days`.
 
     Rates are looked up once per pair, day and salt, and joined back on all three. So the
-    bookings of the busiest pair and day are spread by `spread_by` over many tasks.
+    bookings of the busiest pair and day are spread by `spread_by` over many tasks. The
+    bookings are needed for both, so they are stored first. Runs a job.
     """
     is_foreign = F.col("home_currency") != F.col("currency")
-    salted = bookings.withColumn("salt", salt(spread_by))
+    salted = materialize(bookings).withColumn("salt", salt(spread_by))
     wanted = (
         salted.where(is_foreign)
         .select(*CODES, F.explode(F.array(*days.values())), "salt")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.rates import percent_change
 from fxspark.schemas import EURO, KEY
+from fxspark.session import materialize
 
 
 def derive_cross_rates(rates: DataFrame, new_bases: Sequence[str], pivot: str = EURO) -> DataFrame:
     """The rates of `new_bases` against all other currencies, from the `pivot` rates of each day.
 
     Nothing is carried over from other days, and delivered rates of other bases are ignored.
+    Runs a job.
     """
-    quoted = _pivot_rates(rates, pivot)
+    quoted = materialize(_pivot_rates(rates, pivot))
     itself = quoted.select("date", F.lit(pivot).alias("currency"), F.lit(1.0).alias("units"))
     per_pivot = quoted.unionByName(itself.distinct())
     # One row per new base and calendar day at most, whatever the volume.

@@ -52,7 +52,9 @@ def value_at_risk(
         salted_join(valued, moves, CODES, ["company_id"])
         .groupBy(*BOOKS, "date")
         .agg(
-            F.sum(F.when(kind == "market", F.col("home_value") * F.col("share_lost"))).alias("loss"),
+            F.sum(
+                F.when(kind == "market", F.col("home_value") * F.col("share_lost"))
+            ).alias("loss"),
             F.count_if(kind == "spike").alias("spike_moves"),
             F.count_if(kind == "gap").alias("gap_moves"),
         )
@@ -75,5 +77,7 @@ def spikes(rates: DataFrame, factor: float = 1.2) -> DataFrame:
     disagrees with all of them. A lasting jump agrees with half, once two records have confirmed it.
     """
     ratios = [F.lag("rate", back).over(by_date()) / F.col("rate") for back in (2, 1, -1, -2)]
-    votes = [F.when(r.isNull(), 0).when((r > factor) | (r < 1 / factor), 1).otherwise(-1) for r in ratios]
+    votes = [
+        F.when(r.isNull(), 0).when((r > factor) | (r < 1 / factor), 1).otherwise(-1) for r in ratios
+    ]
     return rates.withColumn("is_spike", sum(votes) > 0)

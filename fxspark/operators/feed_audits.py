@@ -12,6 +12,7 @@ from fxspark.operators.quality import total
 from fxspark.operators.responses import HISTORY
 from fxspark.operators.skew import rank_within
 from fxspark.schemas import KEY, PAIR, QUOTES_PER_REQUEST, REQUEST_COLUMNS
+from fxspark.session import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -21,7 +22,9 @@ def missing_date_gaps(rates: DataFrame) -> DataFrame:
     """The stretches of dates that a pair lacks although other pairs of its base have them.
 
     Days on which the whole base is silent, and days outside a pair's life, aren't missing.
+    Runs a job.
     """
+    rates = materialize(rates.select(*PAIR, "date"))
     in_order = Window.partitionBy("base").orderBy("date")
     calendar = (
         rates.select("base", "date")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.schemas import EURO, PAIR
-from fxspark.session import materialize, materialize_with, small_frame
+from fxspark.session import discard, materialize, materialize_with, small_frame
 
 _ROUTES = "currency string, hops int, via string, units_per_euro double"
 
@@ -56,12 +56,20 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     smallest code. Even a long chain takes only a logarithmic number of steps.
     """
     edges = materialize(_as_edges(pairs))
+    in_use = [edges]
     for step in count():
-        lowest, totals = materialize_with(_lowest_links(edges), unsettled=F.count_if("unsettled"))
-        lowest = lowest.drop("unsettled")
+        stored, totals = materialize_with(_lowest_links(edges), unsettled=F.count_if("unsettled"))
+        lowest = stored.drop("unsettled")
         if not totals["unsettled"]:
+            discard(*in_use)
             return lowest
-        edges = _small_star(edges, lowest) if step % 2 else _large_star(edges, lowest)
+        in_use.append(stored)
+        if step % 2:
+            edges = _small_star(edges, lowest)
+            discard(*in_use)
+            in_use = [edges]
+        else:
+            edges = _large_star(edges, lowest)
 
 
 def pegged_pairs(

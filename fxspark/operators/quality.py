@@ -17,6 +17,7 @@ from fxspark.operators.cleaning import parse_rate_date
 from fxspark.operators.responses import decode_responses, has_ok_status
 from fxspark.operators.skew import salt
 from fxspark.schemas import KEY, PAIR, RAW_COLUMNS
+from fxspark.session import materialize
 
 
 def total(count: Column | str) -> Column:
@@ -64,8 +65,8 @@ def rate_validity_audit(raw: DataFrame) -> DataFrame:
 
 
 def balanced_counts_audit(rates: DataFrame) -> DataFrame:
-    """Per pair, whether it has as many records as the fullest pair of its base."""
-    counts = rates.groupBy(*PAIR).agg(F.count("*").alias("row_count"))
+    """Per pair, whether it has as many records as the fullest pair of its base. Runs a job."""
+    counts = materialize(rates.groupBy(*PAIR).agg(F.count("*").alias("row_count")))
     salted = counts.withColumn("salt", salt("quote"))
     # The greatest count is found per salt first, so that no task gets all pairs of a base.
     fullest = F.max(F.max("row_count")).over(Window.partitionBy("base"))

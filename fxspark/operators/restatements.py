@@ -32,7 +32,9 @@ def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
     def was_known(day: Column) -> Column:
         return is_due(day) & (day["known_from"] <= F.col("recorded_at"))
 
-    final, known = (F.try_element_at(F.filter("calendar", test), F.lit(-1)) for test in (is_due, was_known))
+    final, known = (
+        F.try_element_at(F.filter("calendar", test), F.lit(-1)) for test in (is_due, was_known)
+    )
     kept = ("payment_id", "company_id", "amount", "recorded_at", *PAIR)
     bookings = materialize(
         payments.withColumnsRenamed({"home_currency": "base", "currency": "quote"})
@@ -52,7 +54,8 @@ def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
     timeline = materialize(dated.unionByName(deliveries, allowMissingColumns=True))
     valued = running_max(timeline, KEY, ["at", F.asc_nulls_first("payment_id")], "known")
 
-    amount, known_rate, final_rate = F.col("amount").cast("double"), F.col("known.rate"), F.col("final.rate")
+    amount = F.col("amount").cast("double")
+    known_rate, final_rate = F.col("known.rate"), F.col("final.rate")
     same_date = F.when(F.col("date") == F.col("final.date"), "revised").otherwise("newer_rate")
     return (
         valued.unionByName(bookings.where(F.isnull("date")), allowMissingColumns=True)

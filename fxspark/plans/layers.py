@@ -66,7 +66,8 @@ _AUDIT_TABLES = {
     ResponseAudit: (tables.RESPONSE_AUDITS, "responses bad_status bad_body records"),
     ExtractAudit: (
         tables.EXTRACT_AUDITS,
-        "total_rows null_base null_date null_quote null_rate duplicate_rows invalid_rows stored_rows",
+        "total_rows null_base null_date null_quote null_rate "
+        "duplicate_rows invalid_rows stored_rows",
     ),
 }
 

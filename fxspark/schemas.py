@@ -7,7 +7,9 @@ KEY = ("base", "quote", "date")
 RAW_COLUMNS = ("base", "date", "quote", "rate")
 SILVER_COLUMNS = (*RAW_COLUMNS, "extracted_at")
 # Where a silver row came from. Feeds number their deliveries, and responses their observations.
-LINEAGE = {"received_at": "timestamp", "ingest_seq": "bigint", "response_id": "bigint", "ordinal": "int"}
+LINEAGE = {
+    "received_at": "timestamp", "ingest_seq": "bigint", "response_id": "bigint", "ordinal": "int"
+}
 CHANGE_COLUMNS = ("previous_rate", "daily_change_pct", "rate_7_days_ago", "change_7d_pct")
 REQUEST_COLUMNS = ("request_id", "kind", "base", "quotes", "from_date")
 

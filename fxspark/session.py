@@ -88,11 +88,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def discard(stored: DataFrame) -> None:
-    """Remove the folder that `materialize` made for `stored`, once a loop has moved past it."""
-    spark = stored.sparkSession
-    location = spark._jvm.org.apache.hadoop.fs.Path(_MADE.pop(stored))
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+def discard(*finished: DataFrame) -> None:
+    """Remove the folders that `materialize` made for the `finished` steps of a loop."""
+    for stored in finished:
+        spark = stored.sparkSession
+        location = spark._jvm.org.apache.hadoop.fs.Path(_MADE.pop(stored))
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measured]:

@@ -156,7 +156,9 @@ def change_jdbc_table(
     options = {**database.jdbc_options(), "numPartitions": str(database.connections)}
     if texts:
         options["createTableColumnTypes"] = ", ".join(f"{name} {text_type}" for name in texts)
-    removed.select(*key).write.save(None, "jdbc", "overwrite", dbtable=f"{table}_removed", **options)
+    removed.select(*key).write.save(
+        None, "jdbc", "overwrite", dbtable=f"{table}_removed", **options
+    )
     write_jdbc_table(added, database, f"{table}_added")
 
     def same(name: str) -> str:

@@ -181,7 +181,9 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to a table that isn't buffered, creating it if need be."""
         if self.exists(table):
-            _clustered(table, rows.select(self.read(table).columns)).write.insertInto(self.name(table))
+            _clustered(
+                table, rows.select(self.read(table).columns)
+            ).write.insertInto(self.name(table))
         else:
             self._create(table, rows)
 
@@ -293,7 +295,9 @@ class Warehouse:
         column, value = _WHOLE
         counted, written = observed(rows, size=F.count("*"))
         counted.withColumn(column, F.lit(value)).write.save(
-            self.path(table), self.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
+            self.path(
+                table
+            ), self.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
         )
         if not written()["size"]:
             self._create(table, self.spark.createDataFrame([], rows.schema))
@@ -301,7 +305,9 @@ class Warehouse:
         # The table is external, so this only renews the columns that the catalog knows.
         self.spark.sql(f"DROP TABLE {self.name(table)}")
         schema = rows.schema.toNullable()
-        self.spark.catalog.createTable(self.name(table), self._folder(table), self.file_format, schema)
+        self.spark.catalog.createTable(
+            self.name(table), self._folder(table), self.file_format, schema
+        )
 
     def _empty(self, table: Table, partitions: Collection[int]) -> None:
         for number in set(partitions) & set(self.partitions(table)):

@@ -5,6 +5,7 @@ from fxspark.cli import main
 from fxspark.jobs.catalog import all_jobs
 from fxspark.session import unique_name
 from tests import odd_tables
+from tests.comparison import expected_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,7 +39,7 @@ def test_an_existing_output_folder_is_left_as_it_is(odd_dir, tmp_path, capsys):
 
 def test_a_job_without_tables_refuses_a_warehouse(odd_dir, tmp_path):
     with pytest.raises(SystemExit):
-        main(["run", "date_coverage", odd_dir, "--warehouse", str(tmp_path)])
+        main(["run", "rate_validity_audit", odd_dir, "--warehouse", str(tmp_path)])
 
 
 @pytest.mark.usefixtures("spark")
@@ -49,3 +50,15 @@ def test_the_exit_status_tells_a_scheduler_how_the_refresh_went(odd_dir, tmp_pat
     odd_tables.write_empty(tmp_path)
     assert main([*refresh, "--data-dir", str(tmp_path)]) == 1
     assert "no valid rate" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_warehouse_is_kept_up_and_reported_on(odd_dir, tmp_path, capsys):
+    place = ["--warehouse", str(tmp_path / "tables"), "--namespace", unique_name("fx")]
+    assert main(["report", "trend", *place]) == 1
+    assert "has not been built" in capsys.readouterr().err
+    assert main(["upsert", odd_dir, *place]) == 0
+    assert main(["backfill", odd_dir, *place, "--start", "2025-01-01", "--end", "2025-01-31"]) == 0
+    assert main(["report", "total_records", *place, "--output", str(tmp_path / "total")]) == 0
+    clean_rates = expected_rows(odd_dir, "silver_rates_load").num_rows
+    assert pq.read_table(tmp_path / "total").to_pylist() == [{"total_records": clean_rates}]

@@ -99,7 +99,9 @@ def test_values_are_the_least_squares_fit_and_no_group_holds_the_network(spark,
     assert by_currency(fit) == pytest.approx(plain_fit(network), rel=1e-10)
     assert len(steps) > 3
     assert all("hashpartitioning(currency" in plan for plan in steps[1:])
-    assert not any(word in plan for plan in steps for word in ("Pandas", "Arrow", "SinglePartition"))
+    assert not any(
+        word in plan for plan in steps for word in ("Pandas", "Arrow", "SinglePartition")
+    )
 
 
 def test_rates_that_agree_are_reproduced(spark):

@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxspark import schemas
+from fxspark.operators import saved_views
 from fxspark.operators.alerts import match_alert_rules
 from fxspark.operators.changes import analyse
 from fxspark.operators.cleaning import valid_rates
 from fxspark.operators.conversion import convert_payments
 from fxspark.operators.error_scoring import delivery_features
 from fxspark.operators.revisions import revision_history
-from fxspark.operators.skew import ordered_slices, rank_within, salted_join
+from fxspark.operators.skew import ordered_slices, rank_within, running_max, salted_join
 from fxspark.session import small_frame
-from tests.builders import RUN_TIME, delivery, feed, rows, series, sorted_rows
+from tests.builders import RUN_TIME, day, delivery, feed, rows, series, sorted_rows
 
 
 @pytest.fixture
@@ -93,6 +94,30 @@ def test_bookings_of_one_pair_and_day_are_converted_in_many_tasks(spark, largest
     assert largest_share(converted, 5000) < 0.2
 
 
+def test_views_of_one_pair_meet_their_rates_in_many_tasks(spark, largest_share, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        saved_views, "salted_join", lambda *a: joins.append(salted_join(*a)) or joins[-1]
+    )
+    views = [(n, "EUR", ["USD"], day(2), None) for n in range(2500)]
+    saved_views.view_summaries(
+        series(spark, 1.0, 2.0), small_frame(spark, views, schemas.SAVED_VIEWS)
+    )
+    _, with_months, with_days = joins
+    assert largest_share(with_months, 2500) < 0.2
+    assert largest_share(with_days, 5000) < 0.2
+
+
+def test_a_running_maximum_is_carried_across_slices(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    values = [(n % 10 == 0, n, n * 7919 % 1000 if n % 3 else None) for n in range(600)]
+    carried = running_max(
+        small_frame(spark, values, "kind boolean, at int, value int"), ["kind"], ["at"], "value"
+    )
+    for kind, at, value in rows(carried):
+        assert value == max((v for k, _, v in values[: at + 1] if k == kind and v), default=None)
+
+
 def test_rules_on_one_pair_are_matched_in_many_tasks(spark, largest_share):
     rules = [(n, "desk", "EUR", "USD", "both", 1.0, None, None) for n in range(2500)]
     moves = analyse(series(spark, 1.0, 2.0, 1.0))

@@ -104,3 +104,11 @@ def test_a_cluster_never_falls_back_on_the_embedded_database():
     )
     with pytest.raises(DatabaseError, match="all executors reach"):
         Database.from_session(cluster)
+
+
+def test_only_one_row_per_date_leaves_the_database(spark, database):
+    rates = series(spark, 1.0, 2.0).union(series(spark, 3.0, quote="GBP"))
+    write_jdbc_table(rates, database, COPIED.name)
+    counts = publishing.published_date_counts(spark, database, COPIED)
+    assert sorted_rows(counts) == [(day(1), 2), (day(2), 1)]
+    assert counts._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"

@@ -115,9 +115,13 @@ def test_a_refresh_from_the_service_needs_every_answer(spark, warehouse):
 
 
 def test_a_second_live_extract_revises_the_first_also_downwards(spark, warehouse):
-    refresh_from_service(warehouse, rate_requests(spark, ["EUR"], ["USD"], day(9)), SERVICE, RUN_TIME)
+    refresh_from_service(
+        warehouse, rate_requests(spark, ["EUR"], ["USD"], day(9)), SERVICE, RUN_TIME
+    )
     revised = '[{"date": "2025-01-10", "base": "EUR", "quote": "USD", "rate": 1.2}]'
     later = RateService(URL, connections=1, send=lambda *_: (200, revised))
     batch = service.read_rate_history(spark, later, ["EUR"], ["USD"], day(9))
     assert rows(upsert_silver(warehouse, batch, RUN_TIME), "rate", "outcome") == [(1.2, "updated")]
-    assert sorted_rows(warehouse.read(tables.SILVER), "date", "rate") == [(day(9), 9), (day(10), 1.2)]
+    assert sorted_rows(
+        warehouse.read(tables.SILVER), "date", "rate"
+    ) == [(day(9), 9), (day(10), 1.2)]

@@ -138,13 +138,17 @@ def test_a_failed_write_leaves_a_table_without_partitions_whole(spark, warehouse
 def test_a_buffered_table_shows_its_changes_before_and_after_folding(spark, warehouse):
     notes = Table("buffered", NOTES.key, NOTES.partitioning, buffered=True)
     expected = {f"n{n}": n for n in range(40)}
-    warehouse.replace(notes, small_frame(spark, [(c, MARCH, v) for c, v in expected.items()], COLUMNS))
+    warehouse.replace(
+        notes, small_frame(spark, [(c, MARCH, v) for c, v in expected.items()], COLUMNS)
+    )
     files = warehouse.read(notes.folded).inputFiles()
 
     def content(source):
         return dict(rows(source.read(notes), "code", "value"))
 
-    for change in (("n1", MARCH, 7, "updated"), ("n1", MARCH, 8, "updated"), ("n2", MARCH, 0, "deleted")):
+    for change in (
+        ("n1", MARCH, 7, "updated"), ("n1", MARCH, 8, "updated"), ("n2", MARCH, 0, "deleted")
+    ):
         warehouse.merge(notes, small_frame(spark, [change], f"{COLUMNS}, outcome string"))
     expected["n1"] = 8
     del expected["n2"]

@@ -8,11 +8,12 @@ import pytest
 from fxspark import schemas
 from fxspark.operators import conversion
 from fxspark.operators.cleaning import valid_rates
+from fxspark.operators.cross_rates import cross_rate_deviations, derive_cross_rates
 from fxspark.operators.exposure import value_at_risk
-from fxspark.operators.feed_audits import refetch_requests
+from fxspark.operators.feed_audits import missing_date_gaps, refetch_requests
 from fxspark.operators.restatements import restatements
 from fxspark.operators.saved_views import view_summaries
-from fxspark.operators.trends import strength_index
+from fxspark.operators.trends import monthly_levels, strength_index
 from fxspark.session import small_frame
 from tests.builders import RATES, RUN_TIME, day, delivery, feed, rows, series, sorted_rows
 
@@ -58,7 +59,9 @@ def test_restatements_tell_what_was_known_when(spark):
         delivery(3, "USD", 2, 8.0, received_at=hour(4)),
     ]
     payments = [payment(n, 100, 3, recorded_at=hour(n)) for n in (0, 1, 2, 2, 3, 4)]
-    found = restatements(small_frame(spark, payments, schemas.PAYMENTS), valid_rates(feed(spark, sent)))
+    found = restatements(
+        small_frame(spark, payments, schemas.PAYMENTS), valid_rates(feed(spark, sent))
+    )
     assert sorted_rows(found) == [
         (0, 1, None, 5.0, "first_rate", 20.0),
         (1, 1, 2.0, 5.0, "newer_rate", -30.0),
@@ -68,7 +71,9 @@ def test_restatements_tell_what_was_known_when(spark):
 
 def test_gaps_are_batched_within_each_base(spark):
     gaps = [(base, quote, day(n)) for base in ("CHF", "EUR") for n, quote in enumerate("CBA", 1)]
-    requests = refetch_requests(small_frame(spark, gaps, "base string, quote string, gap_start date"), 2)
+    requests = refetch_requests(
+        small_frame(spark, gaps, "base string, quote string, gap_start date"), 2
+    )
     assert sorted(rows(requests, "request_id", "base", "quotes", "from_date")) == [
         (1, "CHF", ["B", "C"], day(1)),
         (2, "CHF", ["A"], day(3)),
@@ -81,3 +86,42 @@ def test_a_view_joins_its_edge_days_and_inner_months(spark):
     views = small_frame(spark, [(1, "EUR", ["USD"], day(30), day(61))], schemas.SAVED_VIEWS)
     summary = view_summaries(series(spark, *map(float, range(1, 71))), views)
     assert rows(summary) == [(1, "USD", 32, 45.5, 30, 61, 30, 61)]
+
+
+def test_gains_exposure_and_budget_values_of_two_bookings(spark):
+    rates = series(spark, 1.0, 2.0, 4.0, 5.0)
+    booked = bookings(spark, payment(1, 100, 2, settled=3), payment(2, -200, 3))
+    assert rows(conversion.realised_gains(booked, rates), "gains", "losses") == [(0, 25 - 50)]
+    exposure = conversion.open_exposure(booked, rates, day(4))
+    assert rows(exposure, "open_payments", "home_value") == [(1, -40)]
+    totals = conversion.constant_currency_totals(booked, rates, day(1))
+    assert rows(totals, "actual_total", "budget_total") == [(50 - 50, -100)]
+
+
+def test_exceptions_name_their_reason(spark):
+    booked = bookings(spark, payment(1, 1, 0), payment(2, 1, 5), payment(3, 1, 6))
+    found = conversion.conversion_exceptions(booked, series(spark, 1.0))
+    assert sorted_rows(found, "payment_id", "reason") == [(1, "no_rate"), (3, "stale_rate")]
+
+
+def test_cross_rates_and_a_quote_that_contradicts_them(spark):
+    quoted = [("EUR", "USD", 2.0), ("EUR", "GBP", 0.5), ("USD", "GBP", 0.5), ("USD", "EUR", 0.5)]
+    rates = small_frame(spark, [(base, quote, day(1), rate) for base, quote, rate in quoted], RATES)
+    derived = derive_cross_rates(rates, ["USD"])
+    assert sorted_rows(derived, "quote", "rate") == [("EUR", 0.5), ("GBP", 0.25)]
+    assert rows(
+        cross_rate_deviations(rates), "quote", "implied_rate", "deviation_pct"
+    ) == [("GBP", 0.25, 100)]
+
+
+def test_a_gap_skips_the_days_on_which_the_base_is_silent(spark):
+    days = {"USD": (1, 2, 4, 5), "GBP": (1, 5)}
+    rates = [("EUR", quote, day(n), 1.0) for quote, numbers in days.items() for n in numbers]
+    gaps = missing_date_gaps(small_frame(spark, rates, RATES))
+    assert rows(gaps, "quote", "gap_start", "gap_end") == [("GBP", day(2), day(4))]
+
+
+def test_a_month_opens_closes_and_averages(spark):
+    levels = monthly_levels(series(spark, 3.0, 1.0, 6.0, 2.0))
+    columns = ("opening_rate", "closing_rate", "minimum_rate", "maximum_rate", "average_rate")
+    assert rows(levels, *columns) == [(3, 2, 1, 6, 3)]
