@@ -71,12 +71,21 @@ def analyse_latest(rates: DataFrame) -> DataFrame:
     return latest_rates(analyse(newest_records(rates, WEEK_RECORDS + 1)))
 
 
-def reanalyse(rates: DataFrame, spans: DataFrame, reach: int = WEEK_RECORDS) -> DataFrame:
-    """The analysed rows whose changes new or revised rates can have altered.
+def reanalyse(rates: DataFrame, touched: DataFrame, reach: int = WEEK_RECORDS) -> DataFrame:
+    """The analysed rows whose changes the new or revised keys in `touched` can have altered.
 
-    `spans` has each pair's `first` and `last` such date. The rows run from the first to `reach`
-    records after the last.
+    They run from a pair's first touched date to `reach` records after its last.
     """
+    return reanalyse_spans(rates, date_spans(touched), reach)
+
+
+def date_spans(rates: DataFrame) -> DataFrame:
+    """Each pair's `first` and `last` date."""
+    return rates.groupBy(*PAIR).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+
+
+def reanalyse_spans(rates: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
+    """`reanalyse`, given the `date_spans` of the touched keys."""
     in_span = F.col("date").between(F.col("first"), F.col("last"))
     marked = rates.join(spans, list(PAIR)).select(*rates.columns, in_span.alias("touched"))
     in_reach = F.bool_or("touched").over(by_date().rowsBetween(-reach, 0))
