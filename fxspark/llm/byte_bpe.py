@@ -75,6 +75,9 @@ def encode_texts(
     Each match of `pattern` is encoded separately, and there are no special tokens. Every row is
     encoded on its own, whatever its id. A null text has no tokens, bytes that aren't UTF-8 count
     as U+FFFD, and an empty table stays empty. The broadcast is as large as the vocabulary.
+
+    What is a letter or a digit follows the Unicode version of the ``regex`` package. Characters
+    that are newer than another tokenizer's version may therefore be split differently there.
     """
     use_small_batches(docs.sparkSession)
     # Broadcasts pickle classes by name, which would need the package on the executors.

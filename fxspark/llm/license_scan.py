@@ -185,7 +185,7 @@ def _as_literal(signatures: Sequence[Signature]) -> Column:
     rules = (
         f"struct({priority} AS priority, {_string(rule.label)} AS label, "
         f"{_string(rule.keyword)} AS keyword, {_string_array(rule.first_words)} AS first_words, "
-        f"{_string(f'^(?:{rule.pattern})(?= |$)')} AS pattern, "
+        f"{_string(f'^(?:{rule.pattern})(?![^ ])')} AS pattern, "
         f"{rule.confidence}D AS confidence, {rule.is_base} AS is_base)"
         for priority, rule in enumerate(signatures)
     )
