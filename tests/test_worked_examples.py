@@ -7,11 +7,13 @@ import pytest
 
 from fxspark import schemas
 from fxspark.operators import conversion
+from fxspark.operators.alerts import alert_digests
 from fxspark.operators.cleaning import valid_rates
 from fxspark.operators.cross_rates import cross_rate_deviations, derive_cross_rates
 from fxspark.operators.exposure import value_at_risk
-from fxspark.operators.feed_audits import missing_date_gaps, refetch_requests
+from fxspark.operators.feed_audits import missing_date_gaps, reconcile_snapshot, refetch_requests
 from fxspark.operators.restatements import restatements
+from fxspark.operators.risk import basket_correlations
 from fxspark.operators.saved_views import view_summaries
 from fxspark.operators.trends import monthly_levels, strength_index
 from fxspark.session import small_frame
@@ -125,3 +127,35 @@ def test_a_month_opens_closes_and_averages(spark):
     levels = monthly_levels(series(spark, 3.0, 1.0, 6.0, 2.0))
     columns = ("opening_rate", "closing_rate", "minimum_rate", "maximum_rate", "average_rate")
     assert rows(levels, *columns) == [(3, 2, 1, 6, 3)]
+
+
+CHANGES = "base string, quote string, date date, daily_change_pct double"
+
+
+def test_a_digest_counts_its_alerts_and_names_the_largest_move(spark):
+    moves = [("USD", 2.0), ("USD", 2.0), ("JPY", 3.0), ("GBP", -3.0)]
+    alerts = [("desk", "EUR", quote, day(1), change) for quote, change in moves]
+    digests = alert_digests(small_frame(spark, alerts, f"recipient string, {CHANGES}"))
+    assert rows(digests, "alerts", "pairs", "quote", "daily_change_pct") == [(4, 3, "GBP", -3)]
+
+
+def test_a_snapshot_matches_differs_is_missing_or_ahead(spark):
+    history = [delivery(1, "USD", 1, 9.0), delivery(2, "USD", 1, 1.0)]
+    history += [delivery(3, "USD", 2, 9.0), delivery(4, "USD", 4, 4.0)]
+    snapshot = series(spark, 1.0, 2.0, 3.0, 4.0, 5.0)
+    found = sorted_rows(
+        reconcile_snapshot(snapshot, valid_rates(feed(spark, history))), "date", "status"
+    )
+    assert [status for _, status in found] == ["match", "differs", "missing", "match", "ahead"]
+
+
+def test_correlations_of_mirrored_partly_aligned_and_flat_changes(spark):
+    moves = {"USD": (1, 0, -1), "MIRROR": (-2, 0, 2), "HALF": (1, -1, 0), "FLAT": (0, 0, 0)}
+    changes = [
+        ("EUR", quote, day(n), float(move))
+        for quote in moves
+        for n, move in enumerate(moves[quote])
+    ]
+    found = basket_correlations(small_frame(spark, changes, CHANGES), quotes=["USD"], min_dates=3)
+    expected = {"USD": 1, "MIRROR": -1, "HALF": 0.5, "FLAT": None}
+    assert dict(rows(found, "quote", "correlation")) == pytest.approx(expected)
