@@ -5,7 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -21,6 +23,8 @@ Measured = Callable[[], dict[str, Any]]
 
 # The folders that `materialize` has made in this run, by the DataFrame that reads each.
 _MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Those of them that the innermost open `temporary_steps` will remove.
+_TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -85,6 +89,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _MADE[stored] = path
+    if (steps := _TEMPORARY.get()) is not None:
+        steps.append(stored)
     return stored
 
 
@@ -96,6 +102,29 @@ def discard(*finished: DataFrame) -> None:
         location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the folders that `materialize` makes within the block, also if the block fails.
+
+    Results must be written out before it ends. Or pass a materialized one to the yielded
+    function, and it lasts as if it had been made outside the block.
+    """
+    outer, steps = _TEMPORARY.get(), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        steps.remove(stored)
+        if outer is not None:
+            outer.append(stored)
+        return stored
+
+    token = _TEMPORARY.set(steps)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        discard(*(stored for stored in steps if stored in _MADE))
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measured]:
     """Have the next action on `rows` compute the aggregates `metrics` on the way.
 
