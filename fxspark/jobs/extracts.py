@@ -9,7 +9,7 @@ from fxspark.jobs.common import raw_history
 from fxspark.jobs.defaults import RUN_TIME
 from fxspark.operators import cleaning, responses
 from fxspark.operators.changes import analyse
-from fxspark.plans.extraction import extract_responses, fetch_history
+from fxspark.plans.extraction import extract_responses, fetch_history, report_statuses
 from fxspark.schemas import RAW_COLUMNS
 from fxspark.sources.inputs import read_input, read_responses
 from fxspark.sources.service import RateService
@@ -29,7 +29,9 @@ def live_rate_extract(
     """
     service = service or RateService.from_session(spark)
     requests = responses.logged_requests(read_input(spark, data_dir, "api_responses"))
-    return extract_responses(warehouse or Warehouse.scratch(spark), requests, service)
+    landed = extract_responses(warehouse or Warehouse.scratch(spark), requests, service)
+    report_statuses(landed)
+    return landed
 
 
 def fetch_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:

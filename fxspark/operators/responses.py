@@ -35,7 +35,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` by `observations` and their number, `records`; both null if unusable.
 
     Avoid filtering on the new columns: Spark would parse each body again for the filter.
+    A log that is already decoded stays as it is, so several jobs can share a stored one.
     """
+    if "body" not in responses.columns and "observations" in responses.columns:
+        return responses
     responses.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
     seal = F.col("seal")
     return (

@@ -24,14 +24,17 @@ log = logging.getLogger(__name__)
 def extract_responses(warehouse: Warehouse, requests: DataFrame, service: RateService) -> DataFrame:
     """Send `requests` to the live `service`, replace the response log, and read it back.
 
-    Failed attempts are stored like any other, and each status is reported.
+    Failed attempts are stored like any other.
     """
     warehouse.replace(tables.RESPONSE_LOG, call_service(requests, service))
-    responses = warehouse.read(tables.RESPONSE_LOG)
+    return warehouse.read(tables.RESPONSE_LOG)
+
+
+def report_statuses(responses: DataFrame) -> None:
+    """Log each HTTP status of `responses`, as a warning if any response with it is unusable."""
     for status in fetch_status_audit(responses).collect():
         level = logging.INFO if status["ok"] else logging.WARNING
         log.log(level, "%s: %s", tables.RESPONSE_LOG.name, status.asDict())
-    return responses
 
 
 def fetch_history(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from fxspark import tables
 from fxspark.jobs.extracts import fetch_rate_history, live_rate_extract
+from fxspark.operators import responses
 from fxspark.plans.incremental import upsert_silver
 from fxspark.plans.refresh import ExtractError, refresh_from_service
 from fxspark.sources import service
@@ -114,6 +115,20 @@ def test_a_refresh_from_the_service_needs_every_answer(spark, warehouse):
     assert rows(refusals, "body") == [("busy",)] * 4
 
 
+def test_a_refresh_from_the_service_decodes_the_bodies_once(spark, warehouse, monkeypatch):
+    parses, parse = [], responses.parse_body
+
+    def counted(*arguments):
+        parses.append(arguments)
+        return parse(*arguments)
+
+    monkeypatch.setattr(responses, "parse_body", counted)
+    requests = rate_requests(spark, ["EUR"], ["USD"], day(1))
+    counts = refresh_from_service(warehouse, requests, SERVICE, RUN_TIME)
+    assert dict(rows(counts, "table_name", "row_count"))[tables.BRONZE.name] == 10
+    assert len(parses) == 1
+
+
 def test_a_second_live_extract_revises_the_first_also_downwards(spark, warehouse):
     refresh_from_service(
         warehouse, rate_requests(spark, ["EUR"], ["USD"], day(9)), SERVICE, RUN_TIME
@@ -122,6 +137,5 @@ def test_a_second_live_extract_revises_the_first_also_downwards(spark, warehouse
     later = RateService(URL, connections=1, send=lambda *_: (200, revised))
     batch = service.read_rate_history(spark, later, ["EUR"], ["USD"], day(9))
     assert rows(upsert_silver(warehouse, batch, RUN_TIME), "rate", "outcome") == [(1.2, "updated")]
-    assert sorted_rows(
-        warehouse.read(tables.SILVER), "date", "rate"
-    ) == [(day(9), 9), (day(10), 1.2)]
+    silver = warehouse.read(tables.SILVER)
+    assert sorted_rows(silver, "date", "rate") == [(day(9), 9), (day(10), 1.2)]
