@@ -44,6 +44,7 @@ def value_at_risk(
         .toDF(*CODES, "date", "kind", "share_lost")
     )
     kind, books = F.col("kind"), Window.partitionBy(*BOOKS)
+    market_loss = F.when(kind == "market", F.col("home_value") * F.col("share_lost"))
     scenarios = F.count("loss").over(books)
     # A scenario is in the tail if the worse ones don't fill it yet.
     worse = F.row_number().over(books.orderBy(F.desc_nulls_last("loss"))) - 1
@@ -52,9 +53,7 @@ def value_at_risk(
         salted_join(valued, moves, CODES, ["company_id"])
         .groupBy(*BOOKS, "date")
         .agg(
-            F.sum(
-                F.when(kind == "market", F.col("home_value") * F.col("share_lost"))
-            ).alias("loss"),
+            F.sum(market_loss).alias("loss"),
             F.count_if(kind == "spike").alias("spike_moves"),
             F.count_if(kind == "gap").alias("gap_moves"),
         )

@@ -181,9 +181,8 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to a table that isn't buffered, creating it if need be."""
         if self.exists(table):
-            _clustered(
-                table, rows.select(self.read(table).columns)
-            ).write.insertInto(self.name(table))
+            in_table_order = rows.select(self.read(table).columns)
+            _clustered(table, in_table_order).write.insertInto(self.name(table))
         else:
             self._create(table, rows)
 
@@ -294,10 +293,9 @@ class Warehouse:
     def _replace_whole(self, table: Table, rows: DataFrame) -> None:
         column, value = _WHOLE
         counted, written = observed(rows, size=F.count("*"))
-        counted.withColumn(column, F.lit(value)).write.save(
-            self.path(
-                table
-            ), self.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
+        content = counted.withColumn(column, F.lit(value))
+        content.write.option("partitionOverwriteMode", "dynamic").save(
+            self.path(table), self.file_format, "overwrite", column
         )
         if not written()["size"]:
             self._create(table, self.spark.createDataFrame([], rows.schema))

@@ -111,9 +111,8 @@ def test_cross_rates_and_a_quote_that_contradicts_them(spark):
     rates = small_frame(spark, [(base, quote, day(1), rate) for base, quote, rate in quoted], RATES)
     derived = derive_cross_rates(rates, ["USD"])
     assert sorted_rows(derived, "quote", "rate") == [("EUR", 0.5), ("GBP", 0.25)]
-    assert rows(
-        cross_rate_deviations(rates), "quote", "implied_rate", "deviation_pct"
-    ) == [("GBP", 0.25, 100)]
+    deviations = cross_rate_deviations(rates)
+    assert rows(deviations, "quote", "implied_rate", "deviation_pct") == [("GBP", 0.25, 100)]
 
 
 def test_a_gap_skips_the_days_on_which_the_base_is_silent(spark):
