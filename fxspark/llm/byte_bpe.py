@@ -3,10 +3,12 @@
 Encoding merges the pair of neighbouring parts with the lowest rank, the leftmost if there are
 several, until none has a rank. A segment tree over the byte positions of a piece holds that
 pair at its root, and a merge changes three leaves. So a piece of n bytes takes n log n steps
-instead of n squared. The trees of many pieces are rows of one array and advance together.
+instead of n squared. The trees of many pieces are rows of one array and advance together. A piece
+with few others of its length, such as an unbroken blob, gets a tree of its own.
 """
 
 import base64
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -28,6 +30,8 @@ NO_PART = -1
 NO_RANK = 2**31 - 1
 # A task remembers the ids of this many pieces, and then starts afresh.
 REMEMBERED_PIECES = 300_000
+# One step of trees that advance together costs as much as about this many steps of a single tree.
+MIN_TREES_TOGETHER = 12
 
 
 @dataclass(frozen=True)
@@ -127,6 +131,9 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     others = sorted((piece for piece in pieces if piece not in ranks), key=len)
     for levels, alike in groupby(others, lambda piece: max(len(piece) - 1, 1).bit_length()):
         alike = list(alike)
+        if len(alike) < MIN_TREES_TOGETHER:
+            packed.update((piece, _merge_alone(piece, 1 << levels, ranks)) for piece in alike)
+            continue
         parts = _merge_parts(alike, 1 << levels, vocabulary)
         live = parts != NO_PART
         ids, ends = parts[live].astype(np.int32).tobytes(), (live.sum(axis=1).cumsum() * 4).tolist()
@@ -134,6 +141,42 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
     return [packed[piece] for piece in pieces]
 
 
+def _merge_alone(piece: bytes, width: int, ranks: dict[bytes, int]) -> bytes:
+    """The packed ids of one piece of `width` bytes at most, by a tree as in `_merge_parts`."""
+    size = len(piece)
+    following, preceding = array("q", range(1, size + 2)), array("q", range(-1, size))
+    tree = array("q", [NO_RANK * width]) * (2 * width)
+
+    def set_rank(at: int, rank: int) -> None:
+        cell, best = width + at, rank * width + at
+        while cell and tree[cell] != best:
+            tree[cell] = best
+            best = min(best, tree[cell ^ 1])
+            cell >>= 1
+
+    def rank_pair(at: int) -> None:
+        end = following[following[at]]
+        set_rank(at, ranks.get(piece[at:end], NO_RANK) if end <= size else NO_RANK)
+
+    for at in range(size - 1):
+        rank_pair(at)
+    while tree[1] < NO_RANK * width:
+        at = tree[1] % width
+        absorbed = following[at]
+        following[at] = following[absorbed]
+        preceding[following[at]] = at
+        set_rank(absorbed, NO_RANK)
+        rank_pair(at)
+        if at:
+            rank_pair(preceding[at])
+
+    ids, at = array("i"), 0
+    while at < size:
+        ids.append(ranks[piece[at : following[at]]])
+        at = following[at]
+    return ids.tobytes()
+
+
 def _merge_parts(pieces: list[bytes], width: int, vocabulary: Vocabulary) -> np.ndarray:
     """Per piece of `width` bytes at most, each final part's id at the position of its first byte.
 

@@ -1,9 +1,13 @@
+import random
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fxspark.llm import byte_bpe
 from fxspark.llm.byte_bpe import (
     SPLIT_PATTERN,
     Vocabulary,
@@ -43,14 +47,22 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
         assert row.decoded == (row.text or "").encode()
 
 
+@pytest.mark.parametrize("together_from", [1, 100])
 @settings(deadline=None)
-@given(st.lists(st.text("ab", min_size=1, max_size=70), max_size=8))
-def test_ties_merge_leftmost_first(pieces):
-    found = encode_pieces([piece.encode() for piece in pieces], TINY)
+@given(pieces=st.lists(st.text("ab", min_size=1, max_size=70), max_size=8))
+def test_ties_merge_leftmost_first(together_from, pieces):
+    with patch.object(byte_bpe, "MIN_TREES_TOGETHER", together_from):
+        found = encode_pieces([piece.encode() for piece in pieces], TINY)
     expected = [oracle(TINY, ".+").encode_ordinary(piece) for piece in pieces]
     assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == expected
 
 
+def test_an_unbroken_blob_is_encoded_whole(vocabulary):
+    blob = "".join(random.Random(0).choices("acgt", k=60_000))
+    [ids] = encode_pieces([blob.encode()], vocabulary)
+    assert np.frombuffer(ids, np.int32).tolist() == oracle(vocabulary).encode_ordinary(blob)
+
+
 def test_lists_that_spell_nothing(spark):
     lists = [([97, 256],), ([],), (None,), ([97, None],), ([-1],), ([10**6],)]
     rows = decode_tokens(spark.createDataFrame(lists, "token_ids array<int>").coalesce(1), TINY)
