@@ -17,6 +17,7 @@ from fxspark.llm.quality_classifier import drop_low_quality, fit_quality_model
 from fxspark.llm.runtime import stored, text_bytes
 from fxspark.llm.statistics import with_statistics
 from fxspark.llm.substring_dedup import cut_repeated_passages
+from fxspark.session import discard, temporary_steps
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is written to the shared folder and reread.
+
+    Once it is there, the stage's own steps and the result before it are removed. So the folder
+    holds two versions of the corpus at most, and in the end only the tokens.
+    """
+    source = docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_steps() as keep:
+            previous, docs = docs, keep(stored(stage(spark, docs, sf_dir)))
+        if previous is not source:
+            discard(previous)
     return docs
