@@ -113,9 +113,8 @@ def parse_turns(formatted: Column) -> Column:
     turns = F.filter(F.split(formatted, CLOSE), lambda turn: turn != "")
     halves = F.transform(turns, lambda turn: F.split(F.substr(turn, F.lit(len(OPEN) + 1)), TEXT))
     return F.transform(
-        halves, lambda half: F.struct(
-            unescape(half[0]).alias("role"), unescape(half[1]).alias("text")
-        )
+        halves,
+        lambda half: F.struct(unescape(half[0]).alias("role"), unescape(half[1]).alias("text")),
     )
 
 

@@ -106,9 +106,9 @@ def with_link_counts(
     )
     distinct = stored(
         members.groupBy("digest", "hood", "n_shingles").agg(
-            F.min(
-                "doc_id"
-            ).alias("doc_id"), F.count("*").alias("copies"), F.max("text").alias("text")
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.max("text").alias("text"),
         )
     )
     low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")

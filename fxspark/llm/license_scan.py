@@ -108,22 +108,20 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
         return F.when(F.col("stands"), value)
 
     base_labels = F.collect_set(of_base("label"))
+    labels = F.array_union(base_labels, F.collect_set(if_stands(F.col("label"))))
+    detections = F.collect_list(if_stands(F.struct("start", "end", "label")))
     return (
         matches.withColumn("outermost", outermost)
         .withColumn("rivals", rivals)
         .withColumn("stands", F.col("outermost").isNotNull() & ~outranked)
         .groupBy("doc_id", "n_words")
         .agg(
-            F.sort_array(
-                F.collect_list(if_stands(F.struct("start", "end", "label")))
-            ).alias("detections"),
+            F.sort_array(detections).alias("detections"),
             F.count(of_base("start")).alias("n_base"),
             F.min(of_base("start")).alias("first_word"),
             F.max(of_base("start")).alias("last_word"),
             F.sort_array(base_labels).alias("base_labels"),
-            F.sort_array(
-                F.array_union(base_labels, F.collect_set(if_stands(F.col("label"))))
-            ).alias("labels"),
+            F.sort_array(labels).alias("labels"),
             F.coalesce(F.max(if_stands(F.col("confidence"))), F.lit(0.0)).alias("score"),
         )
     )

@@ -58,23 +58,22 @@ def assign_shards(
     """
     if shards < 1 or lanes < 1:
         raise ValueError("There must be at least one shard and one lane.")
-    words = F.regexp_count(F.col("text").cast("string"), F.lit(SPACED_WORD))
+    if tokens is None:
+        tokens = F.regexp_count(F.col("text").cast("string"), F.lit(SPACED_WORD))
     rows = stored(
         one_row_per_id(docs).select(
             "doc_id",
             (F.octet_length(text_bytes()).cast("bigint") + 1).alias("size"),
-            F.coalesce(
-                (words if tokens is None else tokens).cast("bigint"), F.lit(0)
-            ).alias("n_tokens"),
+            F.coalesce(tokens.cast("bigint"), F.lit(0)).alias("n_tokens"),
             F.crc32(text_bytes()).alias("text_crc32"),
             F.sha2(text_bytes(), 256).alias("group"),
         )
     )
     groups = stored(
         rows.groupBy("group").agg(
-            F.sum("size").alias("bytes"), F.sum(
-                "n_tokens"
-            ).alias("tokens"), F.count("*").alias("rows")
+            F.sum("size").alias("bytes"),
+            F.sum("n_tokens").alias("tokens"),
+            F.count("*").alias("rows"),
         )
     )
     totals = np.array([max(total or 0, 1) for total in groups.agg(*_sums()).first()], float)
@@ -83,9 +82,8 @@ def assign_shards(
     shard_of = small_frame(
         docs.sparkSession, _pack(loads, totals, shards), "parcel string, shard int"
     )
-    placed = rows.join(
-        parcels.select("group", "parcel"), "group"
-    ).join(F.broadcast(shard_of), "parcel")
+    packed = rows.join(parcels.select("group", "parcel"), "group")
+    placed = packed.join(F.broadcast(shard_of), "parcel")
     ranked = rank_within(stored(placed.drop("group", "parcel")), "shard", [F.col("doc_id")])
     return ranked.withColumn("slot", F.col("place") - 1).drop("place")
 
@@ -110,11 +108,8 @@ def _parcels(groups: DataFrame, totals: np.ndarray, shards: int, lanes: int) ->
     shares = [F.col(name) / float(total) for name, total in zip(DIMENSIONS, totals)]
     is_heavy = F.greatest(*shares) * (lanes * shards) >= 1
     light = groups.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
-    capacities = {
-        lane: np.divide(
-            load, totals
-        ) for lane, *load in light.groupBy("lane").agg(*_sums()).collect()
-    }
+    lane_loads = light.groupBy("lane").agg(*_sums()).collect()
+    capacities = {lane: np.divide(load, totals) for lane, *load in lane_loads}
 
     def pack_lanes(lanes: Groups) -> Iterator[tuple]:
         for members in lanes:

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from fxspark import session
 from fxspark.llm.runtime import stored
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, untidy_frame
 from tests.llm.test_quality import LABELS, labelled_texts
@@ -14,9 +15,8 @@ def write_side_tables(spark, folder, question):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     texts, question, passage = labelled_texts(), prose(-1001, 30), prose(-1002, 60)
     texts |= {301: texts[6], 302: edited(texts[6], 0, 2), 303: f"{prose(303, 150)} {question}"}
-    texts |= {
-        n: f"{prose(n, 150)} {passage}" for n in (304, 305)
-    } | dict(enumerate(ODD_TEXTS, 2000))
+    texts |= {n: f"{prose(n, 150)} {passage}" for n in (304, 305)}
+    texts |= dict(enumerate(ODD_TEXTS, 2000))
     write_side_tables(spark, tmp_path, question)
     docs, kept = untidy_frame(spark, texts), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -36,6 +36,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(row.round_trips for row in tokens)
 
 
+def test_a_run_leaves_its_input_and_its_tokens_and_no_step(spark, monkeypatch, tmp_path):
+    texts = labelled_texts()
+    write_side_tables(spark, tmp_path, "a question")
+    frame(spark, texts | {301: texts[6]}).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path / "shared"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert {row.doc_id for row in tokens.collect()} == {n for n in texts if n % 5}
+    assert len(list((tmp_path / "shared").iterdir())) == 1
+    assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == len(texts) + 1
+
+
 def test_empty_corpus(spark, tmp_path):
     write_side_tables(spark, tmp_path, "a question")
     frame(spark, {}).write.parquet(f"{tmp_path}/documents.parquet")

@@ -30,6 +30,5 @@ def test_either_table_may_be_empty(spark):
     nothing = spark.createDataFrame([], ITEMS)
     result = find_benchmark_overlap(frame(spark, {1: "two words"}), nothing)
     assert by_id(result, "n_words", "hit_words", "contaminated") == {1: (2, [], False)}
-    assert find_benchmark_overlap(
-        frame(spark, {}), spark.createDataFrame([(1, "a")], ITEMS)
-    ).isEmpty()
+    one_item = spark.createDataFrame([(1, "a")], ITEMS)
+    assert find_benchmark_overlap(frame(spark, {}), one_item).isEmpty()

@@ -16,11 +16,10 @@ from tests.llm.corpora import by_id, frame, overlapping_texts, prose, untidy_fra
 def test_later_passages_go(spark, crowd):
     texts = overlapping_texts()
     result = remove_repeated_passages(untidy_frame(spark, texts), crowd=crowd)
+    cuts = by_id(result, "n_words", "n_removed", "kept_text")
     found = {
         doc_id: (words, removed, " ".join(brute_force.words_of(kept)))
-        for doc_id, (words, removed, kept) in by_id(
-            result, "n_words", "n_removed", "kept_text"
-        ).items()
+        for doc_id, (words, removed, kept) in cuts.items()
     }
     assert found == brute_force.without_later_passages(texts, 20)
     assert "anchor" in result.columns

@@ -27,9 +27,8 @@ def test_crowds_cut_into_tiles_lose_no_link(spark):
         chain.append(edited(chain[-1], step, 3))
     texts = dict(enumerate(chain + [edited(chain[0], seed, 7) for seed in range(50, 60)]))
     result = near_duplicate_components(frame(spark, texts), crowd=3, sketch_bits=8)
-    assert by_id(
-        result, "n_shingles", "component_id"
-    ) == brute_force.jaccard_components(texts, 5, 80)
+    expected = brute_force.jaccard_components(texts, 5, 80)
+    assert by_id(result, "n_shingles", "component_id") == expected
 
 
 def test_links_are_counted_once_across_tiles_and_copies(spark):

@@ -77,9 +77,8 @@ def test_log_density_is_the_gaussian_one(spark):
     distance = (x - mean) @ np.linalg.solve(covariance, x - mean)
     expected = np.log(0.3) - (distance + np.log(np.linalg.det(covariance))) / 2
     point = spark.sql("SELECT array(0.5D, 1.5D) AS x")
-    assert point.select(
-        Gaussian(0.3, mean, covariance).log_density("x")
-    ).first()[0] == pytest.approx(expected)
+    density = Gaussian(0.3, mean, covariance).log_density("x")
+    assert point.select(density).first()[0] == pytest.approx(expected)
 
 
 def test_empty_tables(spark):
