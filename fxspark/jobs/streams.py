@@ -49,7 +49,7 @@ def stream_latest_movers(
     """Keep each pair's latest rate and its one-record and seven-record changes current."""
     warehouse = warehouse or Warehouse.scratch(spark)
     monitors.keep_movers_current(_feed(spark, data_dir), warehouse).awaitTermination()
-    return warehouse.read(tables.CURRENT_MOVERS).drop("recent")
+    return warehouse.read(tables.current_movers()).drop("recent")
 
 
 def stream_large_move_alerts(

@@ -162,6 +162,15 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return sorted(int(row["partition"].partition("=")[2]) for row in listed)
 
+    def check_partitioning(self, table: Table) -> None:
+        """Refuse `table` if a stored row lies in another partition than it says. Runs a job."""
+        if not self.exists(table):
+            return
+        layout = table.partitioning
+        is_misplaced = F.col(layout.column) != F.expr(layout.expression)
+        if not self.spark.table(self.name(table)).where(is_misplaced).isEmpty():
+            raise ValueError(f"{self.name(table)} is not partitioned by {layout.expression}.")
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Create `table` from `rows`, or replace all that it held. The rows may come from it."""
         if table.buffered:

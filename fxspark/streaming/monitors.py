@@ -28,13 +28,21 @@ _REMEMBERED_RECORDS = WEEK_RECORDS + 1
 
 
 def keep_movers_current(
-    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    buckets: int = tables.MOVER_BUCKETS,
 ) -> StreamingQuery:
     """Keep each pair's latest rate and its one-record and seven-record changes in a table.
 
     A pair's row also holds its eight newest records as `recent`. That is all the history
     that a late or revised rate can matter to, so the state doesn't grow with time.
+
+    A batch reads and rewrites only the `buckets` that its pairs fall in, so many pairs call for
+    many buckets. A number that would look for a stored pair in the wrong bucket is refused.
     """
+    movers = tables.current_movers(buckets)
+    warehouse.check_partitioning(movers)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         newest = newest_records(clean_rates(batch, keep=["ingest_seq"]), _REMEMBERED_RECORDS)
@@ -43,14 +51,14 @@ def keep_movers_current(
         )
         known = F.concat("recent", F.coalesce("stored.recent", F.array()))
         changes = (
-            warehouse.beside_stored(tables.CURRENT_MOVERS, incoming)
+            warehouse.beside_stored(movers, incoming)
             .withColumn("recent", F.sort_array(known, asc=False))
             .withColumn("recent", _newest_distinct_dates(F.col("recent")))
             .where(differs_from_stored("recent"))
         )
-        warehouse.merge(tables.CURRENT_MOVERS, _mover_rows(changes))
+        warehouse.merge(movers, _mover_rows(changes))
 
-    return start_batches(feed, warehouse, tables.CURRENT_MOVERS, update, every)
+    return start_batches(feed, warehouse, movers, update, every)
 
 
 def keep_alerts_standing(

@@ -31,11 +31,18 @@ ALERTS = Table("large_move_alerts")
 _BY_BATCH = Partitioning("batch", "batch_id")
 STREAMED_BRONZE = Table("bronze_streamed_rates")
 NEW_VALUES = Table("new_rate_values", partitioning=_BY_BATCH)
-_BY_BUCKET = Partitioning("bucket", "pmod(hash(base, quote), 8)")
-CURRENT_MOVERS = Table("current_movers", PAIR, _BY_BUCKET, buffered=True)
+MOVER_BUCKETS = 8
 STANDING_ALERTS = Table("standing_alerts", KEY, by_month("date"), buffered=True)
 FEED_QUALITY = Table("daily_feed_quality", ("received_on", "base"), by_month("received_on"))
 NEW_PAYMENTS = Table("new_payments")
 PAYMENT_TOTALS = Table(
     "payment_totals", ("company_id", "home_currency", "month_start"), by_month("month_start")
 )
+
+
+def current_movers(buckets: int = MOVER_BUCKETS) -> Table:
+    """The streamed table of movers, with its pairs hashed into `buckets` partitions."""
+    if buckets < 1:
+        raise ValueError("There must be at least one bucket.")
+    by_bucket = Partitioning("bucket", f"pmod(hash(base, quote), {buckets:d})")
+    return Table("current_movers", PAIR, by_bucket, buffered=True)
