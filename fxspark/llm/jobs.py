@@ -5,24 +5,43 @@ compared cheaply. To get the outputs themselves, call the operators.
 """
 
 import os
+from collections.abc import Callable, Iterator
+from functools import wraps
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from fxspark.llm.collocations import mine_collocations, top_collocations
 from fxspark.llm.decontamination import find_benchmark_overlap
 from fxspark.llm.jaccard_join import near_duplicate_components
 from fxspark.llm.license_scan import scan_licenses
+from fxspark.llm.prefix_trie import Trie, build_prefix_trie
 from fxspark.llm.quality_classifier import fit_quality_model
 from fxspark.llm.quality_rules import judge_by_rules
-from fxspark.llm.runtime import stored
+from fxspark.llm.runtime import Groups, map_groups, stored
 from fxspark.llm.sharding import assign_shards
 from fxspark.llm.statistics import with_statistics
 from fxspark.llm.substring_dedup import remove_repeated_passages
 from fxspark.llm.suffix_dedup import remove_repeated_bytes
+from fxspark.llm.token_counts import count_tokens
+from fxspark.session import temporary_steps
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have `job` store its result in the shared folder, and remove the steps that led to it."""
+
+    @wraps(job)
+    def run(*arguments: object, **settings: object) -> DataFrame:
+        with temporary_steps() as keep:
+            return keep(stored(job(*arguments, **settings)))
+
+    return run
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The byte-level vocabulary in `tokenizer_dir`, by default the folder in ``TOKENIZER_DIR``."""
-    return Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
+    return Vocabulary.load(_tokenizer_file(tokenizer_dir, RANK_FILE))
 
 
 def is_held_out() -> Column:
@@ -150,5 +169,64 @@ def token_round_trip(
     )
 
 
+@leaves_only_its_result
+def token_count_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
+) -> DataFrame:
+    """Count each document's tokens, and mark those that exceed a context of `limit` tokens."""
+    tokenizer = _tokenizer_file(tokenizer_dir, TOKENIZER_FILE)
+    return count_tokens(_documents(spark, data_dir), tokenizer).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
+
+
+@leaves_only_its_result
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what sharing it would save."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """One row per node. ``saved_tokens`` takes every byte for a token.
+
+    ``ends_sha256`` covers the ascending ids of the conversations that end at the node, joined by
+    commas. A digest can't be taken in parts, so the ids of a node stream through one task.
+    """
+
+    def digests(nodes: Groups) -> Iterator[tuple[bytes, str]]:
+        for members in nodes:
+            digest, separator = sha256(), b""
+            for node_id, conv_id in members:
+                digest.update(b"%s%d" % (separator, conv_id))
+                separator = b","
+            yield node_id, digest.hexdigest()
+
+    members = trie.ends.select("node_id", "conv_id")
+    ends = map_groups(members, "node_id", ["conv_id"], digests, "node_id binary, ends string")
+    return trie.nodes.join(ends, "node_id", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+@leaves_only_its_result
+def leading_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """Rank each language's phrases of two to four words by how firmly their words go together."""
+    phrases = mine_collocations(read_table(spark, data_dir, "documents"), min_count=30, max_words=4)
+    return top_collocations(phrases, per_language).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
+    )
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 from fxspark.llm.words import PLAIN_WORD, SPACED_WORD
@@ -100,3 +101,60 @@ def without_repeated_bytes(texts, window):
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         result[doc_id] = (len(data), sum(removed), len(re.findall(b"\x01+", removed)), kept)
     return result
+
+
+def ordered_turns(rows):
+    """Each conversation's (role, text) turns, from rows of conv_id, turn, role and text."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: tuple(turn[2:] for turn in sorted(own)) for conv_id, own in turns.items()}
+
+
+def trie_nodes(conversations):
+    """Per node: smallest member, depth, the parent's, members, children, leaves, saving and ends."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv_id)
+            if depth:
+                children[turns[: depth - 1]].add(turns[:depth])
+    leaves, saved, nodes = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        own = (len(members[node]) - 1) * len(node[-1][1].encode()) if node else 0
+        leaves[node] = sum(leaves[child] for child in children[node]) or 1
+        saved[node] = own + sum(saved[child] for child in children[node])
+        ends = ",".join(str(conv_id) for conv_id in members[node] if conversations[conv_id] == node)
+        place = members[node][0], len(node), members[node[:-1]][0] if node else None
+        figures = len(members[node]), len(children[node]), leaves[node], saved[node]
+        nodes.append((*place, *figures, sha256(ends.encode()).hexdigest()))
+    return sorted(nodes)
+
+
+def collocations(rows, least, longest=4):
+    """Language, rank, phrase, a, l, r, n and score, from rows of language and text."""
+    languages, result = defaultdict(Counter), []
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text or ""):
+            words = words_of(piece, r"[^\x20\x09]+", lower=True)
+            for width in range(1, longest + 1):
+                languages["und" if lang is None else lang].update(windows_of(words, width))
+    for lang, f in languages.items():
+        n = sum(count for phrase, count in f.items() if len(phrase) == 1)
+        candidates = {phrase: a for phrase, a in f.items() if len(phrase) > 1 and a >= least}
+        subsumed = {
+            inner
+            for phrase, a in candidates.items()
+            for width in range(2, len(phrase))
+            for inner in windows_of(phrase, width)
+            if 100 * a >= 80 * f[inner]
+        }
+        scored = []
+        for phrase in candidates.keys() - subsumed:
+            parts = [(k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            score, _, left, right = min((2_000_000 * f[phrase] // sum(p[1:]), *p) for p in parts)
+            scored.append((" ".join(phrase), f[phrase], left, right, n, score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored, 1)]
+    return sorted(result)

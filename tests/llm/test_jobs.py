@@ -12,6 +12,7 @@ from fxspark.llm.words import PLAIN_WORD
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
 from tests.llm.test_byte_bpe import oracle
+from tests.llm.test_token_counts import library_count
 
 
 def digest(value):
@@ -89,3 +90,22 @@ def test_token_round_trip(spark, sample_dir, texts):
     found = by_id(jobs.token_round_trip(spark, sample_dir), "ids_sha256", "decoded_sha256")
     for doc_id, text in texts.items():
         assert found[doc_id] == (digest(" ".join(map(str, encode(text or "")))), digest(text or ""))
+
+
+def test_token_counts(spark, sample_dir, texts):
+    count = library_count(jobs.TOKENIZER_FILE)
+    found = by_id(jobs.token_count_report(spark, sample_dir), "n_bytes", "n_tokens", "over_limit")
+    tokens = {n: count(text) for n, text in texts.items()}
+    assert found == {n: (len(text.encode()), tokens[n], tokens[n] > 512) for n, text in texts.items()}
+
+
+def test_shared_prefixes(spark, sample_dir):
+    rows = pairs(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    found = sorted(map(tuple, jobs.shared_prefixes(spark, sample_dir).collect()))
+    assert found == brute_force.trie_nodes(brute_force.ordered_turns(rows))
+
+
+def test_leading_collocations(spark, sample_dir):
+    expected = brute_force.collocations(pairs(sample_dir, "documents", "lang", "text"), 30)
+    found = sorted(map(tuple, jobs.leading_collocations(spark, sample_dir).collect()))
+    assert found == [row for row in expected if row[1] <= 2000] != []
