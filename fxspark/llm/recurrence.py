@@ -5,12 +5,12 @@ smallest hash of the shorter grams inside it, so equal windows have equal anchor
 windows mostly share their anchor, and such a run is cut out as one excerpt.
 
 1. Only anchors are shuffled, to find the suspects: the windows whose anchor occurs twice.
-2. The suspects are cut into excerpts, and equal excerpts become one row with a count.
-3. An anchor that still has a crowd of different excerpts is split by cutting them again with
-   longer grams. In the end a gram is the whole window, so every group is bounded.
-4. A judge looks at shards of whole anchors and says which windows are fresh after all.
+2. The suspects are cut into excerpts, which are grouped by anchor, copies included.
+3. An anchor with a crowd of different excerpts is split by cutting them again with longer grams.
+   One with a crowd of copies is dealt into tiles, and every tile also gets the first copies.
+4. A judge reads shards of whole groups and says which windows are repeats.
 
-Hashes only route the work. What is equal is decided on the text itself.
+Hashes and groups only route the text. Nothing is removed unless the judge has found it repeated.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -32,9 +32,11 @@ from fxspark.llm.runtime import (
     stored,
     text_bytes,
 )
-from fxspark.session import unique_name
+from fxspark.session import temporary_steps, unique_name
 
-EXCERPT = "anchor bigint, doc_id bigint, start int, copies bigint, lead int, text binary"
+# A periodic text has the same excerpt again and again. From its third occurrence on, only the
+# distances from the second are listed, as that row's echoes.
+EXCERPT = "anchor bigint, doc_id bigint, start int, echoes array<int>, lead int, text binary"
 CUT = "n_units bigint, n_removed bigint, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -48,13 +50,9 @@ class Unit(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """Distinct excerpts, by anchor and then by the place of their first copy.
-
-    `leads` are the numbers of units before the anchors.
-    """
+    """Excerpts in the order of the corpus. `leads` are the numbers of units before the anchors."""
 
     texts: pa.Array
-    copies: np.ndarray
     leads: np.ndarray
 
 
@@ -66,8 +64,7 @@ def _word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 WORDS = Unit(_word_values, bytes.split, b" ".join, words.word_offsets)
 BYTES = Unit(words.flat_bytes, bytes, bytes, lambda text: range(len(text) + 1))
 
-# A judge returns whether each window of a shard is fresh in the first copy of its excerpt, and
-# the bounds of the excerpts in units.
+# A judge returns whether each window of a shard is a repeat, and the excerpts' bounds in units.
 Judge = Callable[[Shard], tuple[np.ndarray, np.ndarray]]
 
 
@@ -81,42 +78,35 @@ def cut_repeats(
     shard_size: int,
     crowd: int,
 ) -> DataFrame:
-    """Remove all units under windows that `judge` doesn't find fresh. Runs jobs.
+    """Remove all units under the windows that `judge` finds repeated. Runs jobs.
 
     `outputs` turns each document's `CUT` into the columns to add. A shard has `shard_size`
-    excerpts, plus `crowd` at most to complete its last anchor.
+    excerpts, plus about twice `crowd` at most to complete its last group.
     """
     if not 1 <= gram <= window:
         raise ValueError("The gram must be between 1 and the window long.")
     docs = one_row_per_id(docs)
     texts = id_and_bytes(docs)
-    suspects = _suspects(texts, unit, window, gram)
-    passages = texts.join(suspects.hint("shuffle_hash"), "doc_id")
-    excerpts = map_batches(passages, partial(_cut_suspects, unit, window, gram), EXCERPT)
-    excerpts = _without_crowds(_distinct(excerpts), unit, window, gram, crowd)
-    work = partial(_judge_shards, judge, window, shard_size)
-    fresh = map_groups(
-        excerpts, "anchor", ["doc_id", "start"], work, "doc_id bigint, start int, end int"
-    )
-    # The fresh ranges lie within the suspect ones, so their edges cancel or cut holes.
-    edges, cut = unique_name("edges"), unique_name("cut")
-    repeats = stored(
-        suspects.unionByName(_edges_by_document(fresh))
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("edges")).alias(edges))
-    )
-
-    def remove(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        cuts = map(partial(_remove, unit, window), texts.to_pylist(), edges.to_pylist())
+    ranges, cut = unique_name("ranges"), unique_name("cut")
+    with temporary_steps() as keep:
+        passages = texts.join(_suspects(texts, unit, window, gram).hint("shuffle_hash"), "doc_id")
+        excerpts = map_batches(passages, partial(_cut_suspects, unit, window, gram), EXCERPT)
+        groups = _in_bounded_groups(stored(excerpts), unit, window, gram, crowd)
+        work = partial(_judge_shards, judge, window, shard_size)
+        repeats = map_groups(groups, "anchor", [], work, "doc_id bigint, packed bigint")
+        repeats = keep(stored(repeats.groupBy("doc_id").agg(F.collect_set("packed").alias(ranges))))
+
+    def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        cuts = map(partial(_remove, unit, window), texts.to_pylist(), ranges.to_pylist())
         spans = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
         fields = {"n_units": pa.int64(), "n_removed": pa.int64(), "spans": spans}
         return pa.array(list(cuts), pa.struct({**fields, "kept": pa.binary()}))
 
     return (
         docs.join(repeats.hint("shuffle_hash"), "doc_id", "left")
-        .withColumn(cut, F.arrow_udf(remove, CUT)(text_bytes(), edges))
+        .withColumn(cut, F.arrow_udf(remove, CUT)(text_bytes(), ranges))
         .withColumns(outputs(F.col(cut)))
-        .drop(edges, cut)
+        .drop(ranges, cut)
     )
 
 
@@ -138,38 +128,43 @@ def _suspects(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame
         runs.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1").select("anchor")
     )
     suspect = runs.drop("places").join(recurring.hint("shuffle_hash"), "anchor", "left_semi")
-    return stored(_edges_by_document(suspect))
-
-
-def _edges_by_document(ranges: DataFrame) -> DataFrame:
     edges = F.flatten(F.collect_list(F.array("start", "end")))
-    return ranges.groupBy("doc_id").agg(edges.alias("edges"))
-
-
-def _distinct(excerpts: DataFrame) -> DataFrame:
-    """One row for all copies of an excerpt, with the earliest place."""
-    return stored(
-        excerpts.groupBy("anchor", "lead", "text")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.sum("copies").alias("copies"))
-        .select("anchor", "first.doc_id", "first.start", "copies", "lead", "text")
-    )
+    return stored(suspect.groupBy("doc_id").agg(edges.alias("edges")))
 
 
-def _without_crowds(
+def _in_bounded_groups(
     excerpts: DataFrame, unit: Unit, window: int, gram: int, crowd: int
 ) -> DataFrame:
-    """The same windows, in excerpts of which no more than `crowd` share an anchor."""
-    settled, columns = [], excerpts.columns
-    while gram < window:
-        crowded = stored(excerpts.groupBy("anchor").count().where(F.col("count") > crowd))
+    """The same windows, under anchors that about twice `crowd` excerpts share at most."""
+    settled = []
+    while True:
+        tiles = F.ceil(F.count("*") / crowd).alias("tiles")
+        crowded = stored(excerpts.groupBy("anchor").agg(tiles).where("tiles > 1"))
         if crowded.isEmpty():
-            break
-        settled.append(excerpts.join(crowded, "anchor", "left_anti").select(columns))
+            return reduce(DataFrame.unionByName, settled, excerpts)
+        crowds = stored(excerpts.join(crowded, "anchor"))
+        firsts = stored(
+            crowds.groupBy("anchor", "tiles", "lead", "text")
+            .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+            .select("anchor", "tiles", "lead", "text", "first.*")
+        )
+        can_split = (F.col("count") > crowd) & F.lit(gram < window)
+        varied = stored(firsts.groupBy("anchor").count().where(can_split))
+        copies = (rows.join(varied, "anchor", "left_anti") for rows in (crowds, firsts))
+        settled += [excerpts.join(crowded, "anchor", "left_anti"), _tiled(*copies)]
+        if varied.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
         gram = window - (window - gram) // 4
-        again = excerpts.join(crowded, "anchor", "left_semi")
-        again = again.select("doc_id", "start", "copies", "text")
-        excerpts = _distinct(map_batches(again, partial(_cut_again, unit, window, gram), EXCERPT))
-    return reduce(DataFrame.unionByName, settled, excerpts)
+        again = crowds.join(varied, "anchor", "left_semi").select("doc_id", "start", "echoes", "text")
+        excerpts = stored(map_batches(again, partial(_cut_again, unit, window, gram), EXCERPT))
+
+
+def _tiled(crowds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Deal `crowds` into tiles with anchors of their own, each of which also gets all `firsts`."""
+    dealt = crowds.withColumn("tile", F.pmod(F.xxhash64("doc_id", "start"), "tiles"))
+    shared = firsts.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+    together = dealt.unionByName(shared, allowMissingColumns=True)
+    return together.withColumn("anchor", F.xxhash64("anchor", "tile")).drop("tile", "tiles")
 
 
 def _anchor_runs(unit: Unit, window: int, gram: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -196,7 +191,7 @@ def _cut_suspects(unit: Unit, window: int, gram: int, *columns: pa.Array) -> lis
     for doc_id, text, edges in zip(*(column.to_pylist() for column in columns)):
         units = unit.split(text)
         for start, end in _ranges(edges).tolist():
-            passages.append((doc_id, start, 1, units[start : end + window - 1]))
+            passages.append((doc_id, start, None, units[start : end + window - 1]))
     return _excerpts(unit, window, gram, passages)
 
 
@@ -206,53 +201,65 @@ def _cut_again(unit: Unit, window: int, gram: int, *columns: pa.Array) -> list[S
 
 
 def _excerpts(unit: Unit, window: int, gram: int, passages: list[tuple]) -> list[Sequence]:
-    """Cut `passages` (document, start, copies, units) into the columns of distinct excerpts."""
-    passages.sort(key=lambda passage: passage[:2])
+    """Cut `passages` (document, start, echoes, units) into the columns of `EXCERPT`."""
     texts = pa.array([unit.join(passage[3]) for passage in passages], pa.large_binary())
     runs = (column.tolist() for column in _anchor_runs(unit, window, gram, texts))
-    found: dict[bytes, list] = {}
+    places: dict[tuple, list[int]] = {}
     for owner, start, end, lead, anchor in zip(*runs):
-        doc_id, offset, copies, units = passages[owner]
+        doc_id, offset, echoes, units = passages[owner]
         text = unit.join(units[start : end + window - 1])
-        found.setdefault(text, [anchor, doc_id, offset + start, 0, lead, text])[3] += copies
-    return list(zip(*found.values())) or [()] * 6
+        starts = places.setdefault((anchor, doc_id, lead, text), [])
+        starts.append(offset + start)
+        if echoes:
+            starts += [offset + start + echo for echo in echoes]
+    rows = []
+    for (anchor, doc_id, lead, text), starts in places.items():
+        starts.sort()
+        rows.append((anchor, doc_id, starts[0], None, lead, text))
+        if len(starts) > 1:
+            echoes = [start - starts[1] for start in starts[2:]]
+            rows.append((anchor, doc_id, starts[1], echoes, lead, text))
+    return list(zip(*rows)) or [()] * 6
 
 
 def _judge_shards(judge: Judge, window: int, shard_size: int, groups: Groups) -> Iterator[tuple]:
-    """The ranges of fresh windows, as document, start and end."""
+    """The ranges of repeated windows: the document, and start and end packed into one long."""
     for rows in _in_shards(groups, shard_size):
-        _, doc_ids, offsets, copies, leads, texts = zip(*rows)
-        shard = Shard(pa.array(texts, pa.large_binary()), np.array(copies), np.array(leads))
-        fresh, bounds = judge(shard)
+        _, doc_ids, offsets, echoes, leads, texts = zip(*rows)
+        repeated, bounds = judge(Shard(pa.array(texts, pa.large_binary()), np.array(leads)))
         owners, starts = words.window_starts(bounds, window)
-        first = words.run_starts(owners, fresh)
-        lengths = np.diff(first, append=len(fresh))[fresh[first]]
-        first = first[fresh[first]]
+        first = words.run_starts(owners, repeated)
+        lengths = np.diff(first, append=len(repeated))[repeated[first]]
+        first = first[repeated[first]]
         starts = starts[first] + (np.array(offsets) - bounds[:-1])[owners[first]]
-        ids = np.array(doc_ids)[owners[first]]
-        yield from zip(ids.tolist(), starts.tolist(), (starts + lengths).tolist())
+        for owner, packed in zip(owners[first].tolist(), (starts << 32 | starts + lengths).tolist()):
+            yield doc_ids[owner], packed
+            for echo in echoes[owner] or ():
+                yield doc_ids[owner], packed + (echo << 32 | echo)
 
 
 def _in_shards(groups: Iterable[Iterable[tuple]], shard_size: int) -> Iterator[list[tuple]]:
-    rows: list[tuple] = []
+    """Whole groups in the order of the corpus. A first copy that came twice is kept once."""
+    rows: dict[tuple[int, int], tuple] = {}
     for group in groups:
-        rows.extend(group)
+        rows.update((row[1:3], row) for row in group)
         if len(rows) >= shard_size:
-            yield rows
-            rows = []
+            yield [rows.pop(place) for place in sorted(rows)]
     if rows:
-        yield rows
+        yield [rows[place] for place in sorted(rows)]
 
 
-def _remove(unit: Unit, window: int, text: bytes, edges: list[int] | None) -> tuple:
-    """The `CUT` of one text, given the `edges` of its ranges of repeated windows."""
-    if not edges:
+def _remove(unit: Unit, window: int, text: bytes, ranges: list[int] | None) -> tuple:
+    """The `CUT` of one text, given its packed `ranges` of repeated windows, which may overlap."""
+    if not ranges:
         return len(unit.split(text)), 0, [], text
     spans: list[tuple[int, int]] = []
-    for start, end in _ranges(edges).tolist():
+    for packed in sorted(ranges):
+        start, end = packed >> 32, packed % 2**32 + window - 1
         if spans and start <= spans[-1][1]:
-            start = spans.pop()[0]
-        spans.append((start, end + window - 1))
+            start, reached = spans.pop()
+            end = max(end, reached)
+        spans.append((start, end))
     offsets = unit.offsets(text)
     cuts = [0, *(offsets[edge] for span in spans for edge in span), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))

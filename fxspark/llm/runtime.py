@@ -1,6 +1,8 @@
 """How the operators meet Spark: stored steps, document identity and Python inside tasks."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -64,6 +66,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "2m")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library holds on to it, and only that has this function.
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[..., Sequence], schema: str) -> DataFrame:
     """Call `work` with the Arrow columns of each batch. It returns the columns of `schema`."""
     use_small_batches(rows.sparkSession)
@@ -72,6 +82,7 @@ def map_batches(rows: DataFrame, work: Callable[..., Sequence], schema: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _batch(work(*batch.columns), layout)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -98,6 +109,7 @@ def map_groups(
         results = iter(work(group for _, group in groupby(tuples, lambda row: row[key_at])))
         while chunk := list(islice(results, 10_000)):
             yield _batch(list(zip(*chunk)), layout)
+        release_memory()
 
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
 

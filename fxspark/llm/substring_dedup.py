@@ -1,11 +1,13 @@
 """Removing repeated passages of words with sharded Aho-Corasick automata.
 
-The phrases that recur are spread over shards by their anchors (see `recurrence`), and each
-shard is compiled into an automaton. All documents stream past these automata, every stretch of
-text past the only one that can hold its phrases, and equal stretches just once.
+Text is spread over shards by its anchors (see `recurrence`). Each shard confirms the phrases that
+recur in it and compiles them into an automaton. Then all of its text streams through that automaton,
+every copy included, and the automaton alone locates what is removed. So a stretch of text meets only
+the automaton that can hold its phrases, and none if its anchor occurs nowhere else.
 """
 
 from functools import partial
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -36,12 +38,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 100
     - ``kept_text``: the text without these words and the white space that follows each.
 
     A null text is empty. Texts shorter than the window stay whole. Rows without an id are left
-    out, of rows with one id the greatest text counts, and an empty table stays empty.
+    out, of rows with one id the greatest text counts, and an empty table stays empty. A text of
+    any length is handled whole, and must fit a task at about 60 bytes per byte.
     """
     return cut_repeats(
         docs,
         _outputs,
-        partial(_first_occurrences, window),
+        partial(_later_occurrences, window),
         WORDS,
         window,
         gram=max(1, window * 2 // 5),
@@ -80,28 +83,27 @@ def _outputs(cut: Column) -> dict[str, Column]:
     }
 
 
-def _first_occurrences(window: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each window of `shard` is the first occurrence of its phrase."""
+def _later_occurrences(window: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each window of `shard` has a phrase that also stands earlier."""
     words, bounds = split_words(shard.texts)
     letters = numbered(words) + FIRST_LETTER
     stream = letters.astype("<u4").tobytes().decode("utf-32-le")
-    owners, starts = window_starts(bounds, window)
+    _, starts = window_starts(bounds, window)
 
-    phrases = numbered(gram_hashes(letters, window)[starts])
-    recurring = starts[np.bincount(phrases, shard.copies[owners])[phrases] > 1]
+    phrases = gram_hashes(letters, window)[starts]
+    _, first, counts = np.unique(phrases, return_index=True, return_counts=True)
     repeated = np.zeros(len(letters), bool)
-    if len(recurring):
-        automaton = _compile(stream, recurring, window)
-        ends, earliest = np.array(list(automaton.iter(stream))).T
-        found = ends - window + 1
+    if automaton := _compile(stream, starts[first[counts > 1]], window):
+        matches = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64)
+        found, earliest = matches[::2] - window + 1, matches[1::2]
         repeated[found[found > earliest]] = True
-    return ~repeated[starts], bounds
+    return repeated[starts], bounds
 
 
 def _compile(stream: str, starts: np.ndarray, window: int) -> ahocorasick.Automaton:
-    """An automaton of the phrases at `starts` that reports where each stands first."""
+    """An automaton of the distinct phrases at `starts` that reports each with that start."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for start in starts[::-1].tolist():
+    for start in starts.tolist():
         automaton.add_word(stream[start : start + window], start)
     automaton.make_automaton()
     return automaton

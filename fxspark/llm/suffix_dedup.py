@@ -1,40 +1,35 @@
-"""Removing repeated byte strings by sorting suffixes column by column.
+"""Removing repeated byte strings with Burrows-Wheeler transforms of collections.
 
-Each shard of excerpts (see `recurrence`) is a collection of strings. Its Burrows-Wheeler
-transform and longest common prefixes are built as by Bauer, Cox and Rosone (2013): from right
-to left, every round inserts one symbol of each string, and all data stream through files.
+Each shard of excerpts (see `recurrence`) is a collection of strings, copies included. All its
+suffixes are sorted by column-wise construction (see `collection_bwt`), and the transform and its
+common prefixes alone decide what is a repeat.
 
-The strings are lined up on their anchors, where equal windows start in the same column. So the
-suffixes of a round only need sorting among themselves, as in Durbin's positional transform
-(2014). A round then appends one segment to each file instead of rewriting it, which makes the
-construction linear instead of quadratic in the length of the strings.
+Every round rewrites the whole transform, so the work grows with the square of a string's symbols.
+A symbol is therefore several bytes. Excerpts are padded so that their anchors begin a symbol, which
+makes equal windows fall into equal symbols. Prefixes are still measured, and cut, in bytes.
 """
 
-import os
-from collections.abc import Iterator
 from functools import partial
-from tempfile import TemporaryFile
-from typing import BinaryIO
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.llm.collection_bwt import Collection, build_transform, repeated_windows
 from fxspark.llm.recurrence import BYTES, Shard, cut_repeats
 from fxspark.llm.words import flat_bytes, window_starts
 
-# A symbol is a byte plus one. The end marker fills the columns outside a string and equals nothing.
-END = 0
-SYMBOL = LENGTH = np.uint16
-STRINGS_PER_COLLECTION = 4096
+STRINGS_PER_COLLECTION = 2048
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, crowd: int = 4096) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, window: int = 400, crowd: int = 1024, symbol_bytes: int = 32
+) -> DataFrame:
     """Remove the bytes under any `window` bytes that also start anywhere else. Runs jobs.
 
     Texts count as UTF-8. All occurrences go, also the first and those that overlap each other.
     Matches never cross documents, and all are judged on the input. `crowd` bounds the excerpts
-    that one anchor may add to a collection.
+    that one anchor may add to a collection. Neither it nor `symbol_bytes` changes the result.
 
     Adds these columns, replacing any of the same names and passing all others through:
 
@@ -43,14 +38,15 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, crowd: int = 4096)
     - ``kept_bytes``: the rest. It is binary, since a cut may fall inside a character.
 
     A null text is empty. Texts shorter than the window stay whole. Rows without an id are left
-    out, of rows with one id the greatest text counts, and an empty table stays empty.
+    out, of rows with one id the greatest text counts, and an empty table stays empty. A text of
+    any length is handled whole, and must fit a task at about 60 bytes per byte.
     """
-    if window >= np.iinfo(LENGTH).max:
-        raise ValueError(f"The window must be shorter than {np.iinfo(LENGTH).max} bytes.")
+    if symbol_bytes < 1:
+        raise ValueError("A symbol needs at least one byte.")
     return cut_repeats(
         docs,
         _outputs,
-        partial(_unique_windows, window),
+        partial(_repeats, window, min(symbol_bytes, window)),
         BYTES,
         window,
         gram=max(1, window // 6),
@@ -59,41 +55,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, crowd: int = 4096)
     )
 
 
-def build_transform(
-    columns: Iterator[np.ndarray], count: int, limit: int, transform: BinaryIO, prefixes: BinaryIO
-) -> None:
-    """Insert the `columns` of `count` strings, last column first, and write a segment for each.
-
-    `transform` gets the symbols that precede the sorted suffixes of the round before. `prefixes`
-    gets what each new suffix has in common with the one sorted before it, up to `limit`.
-    """
-    order, common = np.arange(count), np.zeros(count + 1, LENGTH)
-    for column in columns:
-        preceding = column[order]
-        moves = np.argsort(preceding, kind="stable")
-        order, first = order[moves], preceding[moves]
-        # Two suffixes with the same first symbol continue as their tails did a round earlier.
-        tails = np.minimum.reduceat(common, moves + 1)[:-1]
-        same = (first[1:] == first[:-1]) & (first[1:] != END)
-        common[1:count] = np.minimum(tails + 1, limit) * same
-        transform.write(preceding.tobytes())
-        prefixes.write(common[:count].tobytes())
-
-
-def scan_repeats(
-    transform: BinaryIO, prefixes: BinaryIO, count: int, window: int
-) -> Iterator[np.ndarray]:
-    """Per column, last first: which strings share their next `window` symbols with another."""
-    order = np.arange(count)
-    segments = zip(_segments(transform, count, SYMBOL), _segments(prefixes, count, LENGTH))
-    for preceding, common in segments:
-        order = order[np.argsort(preceding, kind="stable")]
-        second = np.flatnonzero(common >= window)
-        repeated = np.zeros(count, bool)
-        repeated[order[second]] = repeated[order[second - 1]] = True
-        yield repeated
-
-
 def _outputs(cut: Column) -> dict[str, Column]:
     return {
         "n_bytes": cut["n_units"],
@@ -104,31 +65,12 @@ def _outputs(cut: Column) -> dict[str, Column]:
     }
 
 
-def _unique_windows(window: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each window of `shard` occurs only once."""
-    data, bounds = flat_bytes(shard.texts)
-    count, indents = len(shard.texts), shard.leads.max() - shard.leads
-    strings = np.full((count, (indents + np.diff(bounds)).max()), END, SYMBOL)
-    symbols = data.astype(SYMBOL) + 1
-    for string, indent, start, end in zip(strings, indents, bounds, bounds[1:]):
-        string[indent : indent + end - start] = symbols[start:end]
-
-    with _spill_file() as columns, _spill_file() as transform, _spill_file() as prefixes:
-        columns.write(strings.T[::-1].tobytes())
-        build_transform(_segments(columns, count, SYMBOL), count, window, transform, prefixes)
-        repeated = np.array(list(scan_repeats(transform, prefixes, count, window)))[::-1]
-
+def _repeats(window: int, width: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each window of `shard` also starts anywhere else in it."""
+    indents, (_, bounds) = -shard.leads % width, flat_bytes(shard.texts)
+    strings = [bytes(indent) + text for indent, text in zip(indents.tolist(), shard.texts.to_pylist())]
+    collection = Collection.of(strings, width)
     owners, starts = window_starts(bounds, window)
-    shared = repeated[starts + (indents - bounds[:-1])[owners], owners]
-    return ~shared & (shard.copies[owners] == 1), bounds
-
-
-def _spill_file() -> BinaryIO:
-    """A nameless file among Spark's spills. Only this task reads it, and a retry rebuilds it."""
-    return TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
-
-
-def _segments(file: BinaryIO, count: int, kind: type) -> Iterator[np.ndarray]:
-    file.seek(0)
-    while segment := file.read(count * np.dtype(kind).itemsize):
-        yield np.frombuffer(segment, kind)
+    starts += (collection.starts * width + indents - bounds[:-1])[owners]
+    with build_transform(collection) as transform:
+        return repeated_windows(transform, collection, starts, window), bounds

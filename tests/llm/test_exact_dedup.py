@@ -1,13 +1,15 @@
-from io import BytesIO
+from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fxspark.llm import recurrence
+from fxspark.llm import collection_bwt, recurrence, substring_dedup
+from fxspark.llm.collection_bwt import Collection, build_transform, repeated_windows
 from fxspark.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
-from fxspark.llm.suffix_dedup import build_transform, remove_repeated_bytes, scan_repeats
+from fxspark.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, overlapping_texts, prose, untidy_frame
 
@@ -46,7 +48,7 @@ def test_cut_texts_keep_their_layout_and_emptied_ones_go(spark):
 def test_no_anchor_keeps_a_crowd(spark):
     passage = prose(1, 12)
     passages = [
-        (n, 0, 1, f"{prose(n, 19)} {passage} {prose(-n, 19)}".encode().split())
+        (n, 0, None, f"{prose(n, 19)} {passage} {prose(-n, 19)}".encode().split())
         for n in range(2, 60)
     ]
     rows = list(zip(*recurrence._excerpts(recurrence.WORDS, 20, 4, passages)))
@@ -56,7 +58,7 @@ def test_no_anchor_keeps_a_crowd(spark):
         return rows.groupBy("anchor").count().agg({"count": "max"}).first()[0]
 
     assert largest(excerpts) > 5
-    assert largest(recurrence._without_crowds(excerpts, recurrence.WORDS, 20, 4, crowd=5)) <= 5
+    assert largest(recurrence._in_bounded_groups(excerpts, recurrence.WORDS, 20, 4, crowd=5)) <= 5
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
@@ -64,14 +66,54 @@ def test_empty_table(spark, remove):
     assert remove(frame(spark, {})).collect() == []
 
 
-@given(st.lists(st.lists(st.integers(0, 2), min_size=8, max_size=8), min_size=1, max_size=12))
-def test_transform_finds_the_windows_that_a_column_has_twice(strings):
-    transform, prefixes = BytesIO(), BytesIO()
-    build_transform(
-        iter(np.array(strings, np.uint16).T[::-1]), len(strings), 3, transform, prefixes
+def test_a_crowd_of_copies_is_dealt_into_tiles_that_all_have_the_first(spark):
+    passages = [(n, 0, None, prose(1, 20).encode().split()) for n in range(600)]
+    rows = list(zip(*recurrence._excerpts(recurrence.WORDS, 20, 4, passages)))
+    excerpts = spark.createDataFrame(rows, recurrence.EXCERPT)
+    groups = recurrence._in_bounded_groups(excerpts, recurrence.WORDS, 20, 4, crowd=50)
+    tiles = groups.groupBy("anchor").agg({"doc_id": "min", "text": "count"}).collect()
+    assert len(tiles) == 12
+    assert all(tile["min(doc_id)"] == 0 and tile["count(text)"] <= 100 for tile in tiles)
+
+
+def test_nothing_is_removed_without_the_automaton_or_the_transform(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_compile", lambda *_: None)
+    monkeypatch.setattr(collection_bwt, "_runs_sharing", lambda *_: ())
+    copies = frame(spark, {1: prose(1, 150), 2: prose(1, 150), 3: "again and " * 500})
+    for remove in (remove_repeated_passages, remove_repeated_bytes):
+        assert by_id(remove(copies), "n_removed") == {1: (0,), 2: (0,), 3: (0,)}
+
+
+STRINGS = st.lists(st.lists(st.integers(0, 2), max_size=14).map(bytes), min_size=1, max_size=8)
+
+
+@settings(deadline=None, max_examples=200)
+@given(STRINGS, st.integers(1, 3), st.sampled_from([1, 5, 1000]))
+def test_transform_and_prefixes_equal_those_of_sorted_suffixes(strings, width, buffer_rows):
+    collection = Collection.of(strings, width)
+    padded = [string + bytes(-len(string) % width) for string in strings]
+    suffixes = sorted(
+        (string[at:], start + at // width, string[max(at - width, 0) : at])
+        for start, string in zip(collection.starts, padded)
+        for at in range(0, len(string) + 1, width)
     )
-    found = list(scan_repeats(transform, prefixes, len(strings), 3))[::-1]
-    for column, repeated in enumerate(found):
-        windows = [string[column : column + 3] for string in strings]
-        expected = [len(w) == 3 and 0 not in w and windows.count(w) > 1 for w in windows]
-        assert repeated.tolist() == expected
+    with patch.object(collection_bwt, "BUFFER_ROWS", buffer_rows), build_transform(collection) as built:
+        preceding, common, positions = np.hstack(list(built.buffers())).tolist()
+    texts, expected_positions, expected_preceding = map(list, zip(*suffixes))
+    assert positions == expected_positions
+    assert [bytes(collection.alphabet[n]) if n else b"" for n in preceding] == expected_preceding
+    assert common == [0, *(len(commonprefix(pair)) for pair in zip(texts, texts[1:]))]
+
+
+@settings(deadline=None)
+@given(STRINGS, st.sampled_from([2, 1000]))
+def test_the_transform_finds_repeats_in_any_column(strings, buffer_rows):
+    collection = Collection.of(strings, 1)
+    windows = {
+        start + at: string[at : at + 3]
+        for start, string in zip(collection.starts, strings)
+        for at in range(len(string) - 2)
+    }
+    with patch.object(collection_bwt, "BUFFER_ROWS", buffer_rows), build_transform(collection) as built:
+        found = repeated_windows(built, collection, np.array(list(windows), int), 3)
+    assert found.tolist() == [list(windows.values()).count(text) > 1 for text in windows.values()]
