@@ -5,16 +5,20 @@ first deals the documents into groups outside which no link can exist:
 
 1. Similar sets share one of their rarest few shingles (prefix filtering). The documents with
    the same such shingle form a block.
-2. Trees over short hashed bitmaps find the pairs of a block that may be similar. Chains of such
-   pairs form a neighbourhood.
-3. Each neighbourhood gets its texts once, and trees over exact bitmaps find the true links.
-
-A crowded block becomes a neighbourhood untested, and a crowded neighbourhood is cut into tiles.
-No step drops a pair that could change the components.
+2. The shingles before the first shared one can't overlap, which bounds the size of a document's
+   partners in a block: its reach (Xiao et al., 2008). The smaller document of a link is a host,
+   one that reaches its own size. Blocks without a host and members that no host can match are
+   dropped, and blocks with the same first host are merged.
+3. Trees over hashed bitmaps find the pairs of a block that may be similar. Chains of such pairs
+   form a neighbourhood.
+4. Only neighbourhoods get texts, and trees over exact bitmaps find the true links.
+
+Blocks and neighbourhoods of every size are cut into tiles and compared in the same way. No step
+drops a pair that could change the components.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from math import ceil
@@ -33,11 +37,15 @@ from fxspark.llm.runtime import (
     stored,
     use_small_batches,
 )
-from fxspark.llm.signature_tree import Components, count_similar, leaf, link_similar
+from fxspark.llm.signature_tree import Components, Node, count_similar, leaf, link_similar
 from fxspark.llm.words import gram_hashes, split_words, word_hashes
 from fxspark.operators.network import connected_groups
+from fxspark.session import temporary_steps
 
 LINKS = "doc_id bigint, root bigint"
+# The rarity table has about four counters per document, within these powers of two.
+MIN_SKETCH_BITS, MAX_SKETCH_BITS = 18, 22
+# The tables of this many tasks are added up together, in as many parts.
 SKETCH_PARTS = 64
 # A document weighs this many shingles at least, so that a tile has few rows as well as few words.
 MIN_WEIGHT = 500
@@ -48,7 +56,7 @@ def near_duplicate_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     crowd: int = 1024,
-    sketch_bits: int = 20,
+    sketch_bits: int | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``. Runs jobs.
 
@@ -57,23 +65,29 @@ def near_duplicate_components(
     similarity is `threshold` or more, and a component is named after its smallest ``doc_id``.
 
     A task compares about 2 * `crowd` documents at once. Rarity is counted in a broadcast table of
-    2**`sketch_bits` counters. Neither setting changes the result.
+    2**`sketch_bits` counters, by default sized from the input. Neither setting changes the result.
 
     A text with too few words is one shingle. A text without words, or a null one, links with
     nothing. Rows without an id are left out, of rows with one id the greatest text counts, other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A text of any length is handled
+    whole, and must fit a task at about 60 bytes per byte.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold))
     texts = id_and_bytes(one_row_per_id(docs))
-    profiles = _profiles(texts, shingle_words, least, sketch_bits)
-    sizes = profiles.select("doc_id", "n_shingles")
-    neighbourhoods = _components(_possible_links(profiles, least, crowd))
-    members = neighbourhoods.withColumnRenamed("root", "hood").join(sizes, "doc_id")
-    roots = _exact_components(texts, stored(members), shingle_words, least, crowd)
-    component = F.coalesce("root", "doc_id").alias("component_id")
-    return sizes.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
+    if sketch_bits is None:
+        sketch_bits = min(max(texts.count().bit_length() + 2, MIN_SKETCH_BITS), MAX_SKETCH_BITS)
+    with temporary_steps() as keep:
+        profiles = _profiles(texts, shingle_words, least, sketch_bits)
+        blocks, bitmaps = _blocks(profiles, least), profiles.select("doc_id", "bitmap")
+        possible = _united(blocks, bitmaps, partial(_link_bitmaps, least), crowd)
+        reaches = blocks.groupBy("doc_id", "n_shingles").agg(F.max("reach").alias("reach"))
+        neighbourhoods = stored(possible.withColumnRenamed("root", "hood").join(reaches, "doc_id"))
+        roots = _united(neighbourhoods, texts, partial(_link_texts, shingle_words, least), crowd)
+        component = F.coalesce("root", "doc_id").alias("component_id")
+        found = profiles.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
+        return keep(stored(found))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -142,34 +156,35 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def _rarity_ranks(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     """For each of 2**`bits` buckets of shingles, its rank by the documents counted in it."""
-    schema = "part int, counts binary"
+    schema = "part bigint, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**bits, np.int64)
+        counts = np.zeros(2**bits, np.float32)
         for batch in batches:
             shingles = np.concatenate(_shingle_sets(batch["text"], width))
-            np.add.at(counts, shingles >> np.uint64(64 - bits), 1)
+            np.add.at(counts, shingles >> np.uint64(64 - bits), np.float32(1))
         parts = [part.tobytes() for part in np.array_split(counts, SKETCH_PARTS)]
-        numbers = pa.array(range(SKETCH_PARTS), pa.int32())
-        yield pa.record_batch({"part": numbers, "counts": parts})
+        yield pa.record_batch({"part": list(range(SKETCH_PARTS)), "counts": parts})
 
     def add_up(groups: Groups) -> Iterator[tuple]:
         for group in groups:
             total = 0
             for part, counts in group:
-                total = total + np.frombuffer(counts, np.int64)
-            yield part, total.tobytes()
+                total = total + np.frombuffer(counts, np.float32)
+            yield part % SKETCH_PARTS, total.tobytes()
 
     use_small_batches(texts.sparkSession)
-    partial_counts = texts.select("text").mapInArrow(count, schema)
-    parts = sorted(map_groups(partial_counts, "part", [], add_up, schema).collect())
-    counts = np.frombuffer(b"".join(part.counts for part in parts), np.int64)
+    team = F.spark_partition_id() - F.spark_partition_id() % SKETCH_PARTS
+    by_task = texts.select("text").mapInArrow(count, schema).withColumn("part", team + F.col("part"))
+    by_team = map_groups(by_task, "part", [], add_up, schema)
+    parts = sorted(stored(map_groups(by_team, "part", [], add_up, schema)).collect())
+    counts = np.frombuffer(b"".join(part.counts for part in parts), np.float32)
     return np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
 
 
 def _bitmap_width(size: int) -> int:
-    """A power of two with two bits or more per token."""
-    return max(64, 1 << (2 * size - 1).bit_length())
+    """A power of two with eight bits or more per token, so that few tokens share one."""
+    return max(64, 1 << (8 * size - 1).bit_length())
 
 
 def _profiles(texts: DataFrame, width: int, least: Fraction, bits: int) -> DataFrame:
@@ -188,74 +203,71 @@ def _profiles(texts: DataFrame, width: int, least: Fraction, bits: int) -> DataF
             keys = np.sort(shingles ^ ((buckets ^ ranks.value[buckets]) << shift))
             sizes.append(size)
             bitmaps.append(np.packbits(bitmap, bitorder="little").tobytes())
-            prefixes.append(keys[: size - ceil(size * least) + 1].view(np.int64))
+            # With the top bit flipped, Spark's signed numbers keep this order.
+            prefixes.append(keys[: size - ceil(size * least) + 1].view(np.int64) ^ -(2**63))
         return doc_ids, sizes, bitmaps, prefixes
 
     schema = "doc_id bigint, n_shingles bigint, bitmap binary, prefix array<bigint>"
     return stored(map_batches(texts, profile, schema))
 
 
-def _possible_links(profiles: DataFrame, least: Fraction, crowd: int) -> DataFrame:
-    """Links that connect at least all the documents that true links connect."""
-    postings = profiles.select("doc_id", F.explode("prefix").alias("token"))
-    # Near copies share many tokens. Of the blocks with the same members, one is enough.
+def _blocks(profiles: DataFrame, least: Fraction) -> DataFrame:
+    """The members of each block, called its ``hood``, with their ``n_shingles`` and ``reach``."""
+    size, reach = F.col("n_shingles"), F.col("reach")
+    # With at most `left` shingles in common, the two sizes can add up to this at most.
+    left = (size - F.col("place")).cast("decimal(12, 0)")
+    both = F.call_function("div", left * (least.numerator + least.denominator), F.lit(least.numerator))
+    postings = profiles.select("doc_id", size, F.posexplode("prefix").alias("place", "token"))
+    postings = postings.withColumn("reach", both - size).drop("place")
+    # Near copies share many tokens. Of the blocks with the same members, the first is enough.
     blocks = stored(
         postings.groupBy("token")
         .agg(
             F.count("*").alias("members"),
-            F.min("doc_id").alias("root"),
             F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
+            F.min(F.when(_is_host(), F.col("doc_id"))).alias("hood"),
+            F.min(F.when(_is_host(), size)).alias("smallest"),
+            F.max(F.when(_is_host(), reach)).alias("widest"),
         )
-        .where("members > 1")
-        .groupBy("members", "root", "roster")
-        .agg(F.min("token").alias("token"))
-        .select("token", F.when(F.col("members") > 2 * crowd, F.col("root")).alias("root"))
+        .where("members > 1 AND hood IS NOT NULL")
+        .groupBy("members", "roster")
+        .agg(F.min(F.struct("token", "hood", "smallest", "widest")).alias("first"))
+        .select("first.*")
+    )
+    return stored(
+        postings.join(blocks.hint("shuffle_hash"), "token")
+        .where("reach >= smallest AND n_shingles <= widest")
+        .groupBy("hood", "doc_id", size)
+        .agg(F.max(reach).alias("reach"))
     )
-    members = stored(postings.join(blocks.hint("shuffle_hash"), "token"))
-    signatures = profiles.select("doc_id", "n_shingles", "bitmap")
-    tested = members.where("root IS NULL").join(signatures, "doc_id")
-    tested = tested.select("token", "doc_id", "n_shingles", "bitmap")
-    work = partial(_link_blocks, least)
-    links = map_groups(tested, "token", ["n_shingles", "doc_id"], work, LINKS)
-    return stored(links.unionByName(members.where("root IS NOT NULL").select("doc_id", "root")))
 
 
-def _link_blocks(least: Fraction, blocks: Groups) -> Iterator[tuple[int, int]]:
-    """One tree per bitmap width. Wider bitmaps are folded to join the trees they may match in."""
-    for block in blocks:
-        trees, components = defaultdict(list), Components()
-        for _, doc_id, size, bitmap in block:
-            bits, width = int.from_bytes(bitmap, "little"), len(bitmap) * 8
-            narrowest = _bitmap_width(size * least.numerator // least.denominator)
-            while width >= narrowest:
-                trees[width].append(leaf(doc_id, size, bits, size - bits.bit_count()))
-                width //= 2
-                bits = (bits >> width) | (bits & ((1 << width) - 1))
-        for leaves in trees.values():
-            link_similar(leaves, least, components)
-        yield from components.links()
+def _is_host() -> Column:
+    return F.col("reach") >= F.col("n_shingles")
 
 
-def _exact_components(
-    texts: DataFrame, members: DataFrame, width: int, least: Fraction, crowd: int
+def _united(
+    members: DataFrame, contents: DataFrame, link: Callable[[Groups], Iterator], crowd: int
 ) -> DataFrame:
-    """The root of every document among `members` that has a true link.
+    """The root of every document that `link` joins to another of a ``hood``, by their `contents`.
 
-    First each tile of a neighbourhood meets the next one. That is enough to unite a crowd of near
-    copies. Only the documents that are then outside its main component must meet all tiles.
+    First each tile meets the next one. That is enough to unite a crowd of near copies. Only the
+    documents that are then outside its main component must meet other tiles, and unless they are
+    hosts, only the tiles of the hosts.
     """
 
     def meet(rows: DataFrame, *keys: str) -> DataFrame:
-        meetings = rows.select(F.struct("hood", *keys).alias("meeting"), "doc_id", "root", "text")
-        return map_groups(meetings, "meeting", [], partial(_link_meetings, width, least), LINKS)
+        meeting = F.struct("hood", *keys).alias("meeting")
+        present = rows.select(meeting, "doc_id", "root", "n_shingles", "reach", contents.columns[1])
+        return stored(map_groups(present, "meeting", [], link, LINKS))
 
     tiled = members.join(_tiles_of(members, crowd), "hood")
-    tiled = stored(texts.join(tiled.hint("shuffle_hash"), "doc_id"))
+    tiled = stored(contents.join(tiled.hint("shuffle_hash"), "doc_id"))
     # Of two tiles, each has the other as its neighbour, so one meeting does.
     ring = F.when(F.col("tiles") > 2, F.array(_tile(), (_tile() + 1) % F.col("tiles")))
     turns = F.explode(F.coalesce(ring, F.array(F.lit(0).cast("bigint"))))
     neighbours = tiled.withColumn("root", F.col("doc_id")).withColumn("turn", turns)
-    roots = _components(stored(meet(neighbours, "turn")))
+    roots = _components(meet(neighbours, "turn"))
 
     # In a ring of three, all tiles have met.
     crowded = tiled.where("tiles > 3")
@@ -264,31 +276,56 @@ def _exact_components(
     crowded = crowded.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     sizes = crowded.groupBy("hood", "root").count()
     mains = sizes.groupBy("hood").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    outsiders = stored(crowded.join(mains, "hood").where("root != main"))
+    outsiders = stored(crowded.join(mains, "hood").where("root != main").drop("main"))
     if outsiders.isEmpty():
         return roots
-    parties = _tiles_of(outsiders, crowd, "parties")
-    guests = outsiders.join(parties, "hood").withColumn("party", _tile("parties"))
-    hosts = crowded.join(parties, "hood").withColumn("turn", _tile())
-    visits = guests.withColumn("turn", _every("tiles")).unionByName(
-        hosts.withColumn("party", _every("parties")), allowMissingColumns=True
+    of_hosts = _visits(outsiders.where(_is_host()), crowded, crowd)
+    of_others = _visits(outsiders.where(~_is_host()), crowded.where(_is_host()), crowd)
+    return _components(meet(of_hosts.unionByName(of_others), "party", "turn").unionByName(roots))
+
+
+def _visits(visitors: DataFrame, residents: DataFrame, crowd: int) -> DataFrame:
+    """Within each ``hood``, have every ``party`` of `visitors` meet every ``turn`` of `residents`."""
+    counts = _tiles_of(visitors, crowd, "parties").join(_tiles_of(residents, crowd, "turns"), "hood")
+    going = visitors.join(counts, "hood").withColumn("party", _tile("parties"))
+    staying = residents.join(counts, "hood").withColumn("turn", _tile("turns"))
+    return going.withColumn("turn", _every("turns")).unionByName(
+        staying.withColumn("party", _every("parties"))
     )
-    return _components(stored(meet(visits, "party", "turn")).unionByName(roots))
 
 
-def _link_meetings(width: int, least: Fraction, meetings: Groups) -> Iterator[tuple[int, int]]:
+def _link_bitmaps(least: Fraction, meetings: Groups) -> Iterator[tuple[int, int]]:
+    """One tree per bitmap width. Wider bitmaps are folded to join the trees they may match in."""
     for meeting in meetings:
-        present = {doc_id: (root, text) for _, doc_id, root, text in meeting}
-        roots, texts = zip(*present.values())
-        leaves = [leaf(root, *exact) for root, exact in zip(roots, _exact_bitmaps(texts, width))]
-        # Leaves of a component that is already known stand together, and so aren't compared.
-        known = {node.member: node.smallest for node in leaves}
-        leaves.sort(key=lambda node: (known[node.member], node.member, node.smallest))
+        trees, components = defaultdict(list), Components()
+        for root, size, reach, bitmap in {row[1]: row[2:] for row in meeting}.values():
+            bits, width = int.from_bytes(bitmap, "little"), len(bitmap) * 8
+            narrowest = _bitmap_width(size * least.numerator // least.denominator)
+            while width >= narrowest:
+                trees[width].append(leaf(root, size, bits, size - bits.bit_count(), reach=reach))
+                width //= 2
+                bits = (bits >> width) | (bits & ((1 << width) - 1))
+        for leaves in trees.values():
+            link_similar(_in_tree_order(leaves), least, components)
+        yield from components.links()
+
+
+def _link_texts(width: int, least: Fraction, meetings: Groups) -> Iterator[tuple[int, int]]:
+    for meeting in meetings:
+        roots, _, reaches, texts = zip(*{row[1]: row[2:] for row in meeting}.values())
+        sets = zip(roots, _exact_bitmaps(texts, width), reaches)
+        leaves = [leaf(root, *exact, reach=reach) for root, exact, reach in sets]
         components = Components()
-        link_similar(leaves, least, components)
+        link_similar(_in_tree_order(leaves), least, components)
         yield from components.links()
 
 
+def _in_tree_order(leaves: list[Node]) -> list[Node]:
+    """By size. Leaves of a component that is already known stand together and aren't compared."""
+    known = {node.member: node.smallest for node in leaves}
+    return sorted(leaves, key=lambda node: (known[node.member], node.member, node.smallest))
+
+
 def _count_meetings(width: int, least: Fraction, meetings: Groups) -> Iterator[tuple[int, int]]:
     for meeting in meetings:
         keys, tiles, ids, copies, texts = zip(*meeting)

@@ -9,13 +9,15 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import product
+from math import inf
 
 
 @dataclass(slots=True)
 class Node:
     """`bits` is the OR of the bitmaps below, `shared` their AND, and `weight` counts documents.
 
-    `hidden` is the most tokens of one set that share a bit with another of its tokens.
+    `hidden` is the most tokens of one set that share a bit with another of its tokens, and
+    `reach` is the size of the largest set that one below is known to be able to match.
     """
 
     member: int
@@ -25,6 +27,7 @@ class Node:
     largest: int
     hidden: int
     weight: int
+    reach: float
     children: tuple["Node", ...] = ()
     joined: bool = True
     links: int = 0
@@ -54,8 +57,10 @@ class Components:
         return ((member, self.root(member)) for member in list(self._parents))
 
 
-def leaf(member: int, size: int, bits: int, hidden: int = 0, weight: int = 1) -> Node:
-    return Node(member, bits, bits, size, size, hidden, weight)
+def leaf(
+    member: int, size: int, bits: int, hidden: int = 0, weight: int = 1, reach: float = inf
+) -> Node:
+    return Node(member, bits, bits, size, size, hidden, weight, reach)
 
 
 def link_similar(leaves: Sequence[Node], threshold: Fraction, components: Components) -> None:
@@ -127,6 +132,8 @@ def _overlap_ratio(threshold: Fraction) -> tuple[int, int]:
 
 
 def _may_be_similar(one: Node, other: Node, needed: int, scale: int) -> bool:
+    if one.reach < other.smallest or other.reach < one.smallest:
+        return False
     target = needed * (one.smallest + other.smallest)
     if min(one.largest, other.largest) * scale < target:
         return False
@@ -151,6 +158,7 @@ def _build(leaves: Sequence[Node], compare: Callable[[Node, Node], bool | None])
         max(left.largest, right.largest),
         max(left.hidden, right.hidden),
         left.weight + right.weight,
+        max(left.reach, right.reach),
         (left, right),
         joined=bool(compare(left, right)),
     )

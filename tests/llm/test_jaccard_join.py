@@ -1,9 +1,11 @@
 from fractions import Fraction
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fxspark.llm import jaccard_join
 from fxspark.llm.jaccard_join import near_duplicate_components, with_link_counts
 from fxspark.llm.signature_tree import Components, leaf, link_similar
 from tests.llm import brute_force
@@ -31,6 +33,25 @@ def test_crowds_cut_into_tiles_lose_no_link(spark):
     assert by_id(result, "n_shingles", "component_id") == expected
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_the_work_on_a_templated_crowd_follows_its_size(spark, monkeypatch, with_bare_template):
+    """The filled templates are 82% alike, and each is 90% like the bare one."""
+    seats, run = [], jaccard_join.map_groups
+
+    def watched(rows, key, *rest):
+        seats.append(rows.count() if key == "meeting" else 0)
+        return run(rows, key, *rest)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", watched)
+    template = prose(0, 183)
+    texts = {n: " ".join([template, *(f"own{n}-{at}" for at in range(20))]) for n in range(400)}
+    texts |= {400: template} if with_bare_template else {}
+    found = by_id(near_duplicate_components(frame(spark, texts), 4, 0.85, crowd=8), "component_id")
+    assert found == {n: (0 if with_bare_template else n,) for n in texts}
+    # If all 50 tiles met each other, every document would take 100 seats.
+    assert sum(seats) <= (10 * len(texts) if with_bare_template else 0)
+
+
 def test_links_are_counted_once_across_tiles_and_copies(spark):
     texts = overlapping_texts()
     known = [
