@@ -2,8 +2,9 @@
 
 Of every few consecutive word grams, only the one with the smallest hash is kept as a
 fingerprint. Two texts that share a whole window select the same gram inside it, so joining the
-fingerprints finds every shared window. Each match is then extended word by word to both sides,
-which measures it exactly.
+fingerprints finds every shared window. Each hit is then extended to the few windows around it, and
+these are compared word for word with the benchmark's distinct windows. Item ids are attached last,
+so a stem that many questions share costs no more than one question.
 """
 
 from collections.abc import Iterator
@@ -18,11 +19,8 @@ from fxspark.llm import words
 from fxspark.llm.runtime import id_and_bytes, map_batches, one_row_per_id, stored, text_bytes
 from fxspark.operators.skew import salted_join
 
-# The words before a gram are listed from the nearest one outwards.
-MARK = (
-    "struct<fingerprint: bigint, span: int, position: int, "
-    "gram: array<binary>, before: array<binary>, after: array<binary>>"
-)
+# A fingerprint with the windows that hold its gram, of which the first begins at `start`.
+MARK = "struct<fingerprint: bigint, span: int, start: bigint, windows: array<binary>>"
 
 
 def find_benchmark_overlap(
@@ -44,6 +42,7 @@ def find_benchmark_overlap(
     Null texts have no words and match nothing. A null ``item_id`` is reported as an empty string,
     and rows with the same one are one item. Documents without an id are left out, and of those
     with one id the greatest text counts. Other columns are ignored, and either table may be empty.
+    A text of any length is searched whole, and must fit a task at about 60 bytes per byte.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     item_marks = map_batches(
@@ -51,7 +50,7 @@ def find_benchmark_overlap(
         partial(_mark_items, window),
         f"item_id string, marks array<{MARK}>",
     )
-    item_marks = stored(item_marks.select("item_id", F.inline("marks")).drop("position").distinct())
+    item_marks = stored(item_marks.select("item_id", F.inline("marks")).drop("start").distinct())
     spans = sorted(row.span for row in item_marks.select("span").distinct().collect())
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_marks, filter_bits))
 
@@ -62,24 +61,13 @@ def find_benchmark_overlap(
             f"doc_id bigint, n_words bigint, marks array<{MARK}>",
         )
     )
-    matches = salted_join(
-        marked.select("doc_id", F.inline("marks")),
-        item_marks.withColumnsRenamed({"before": "item_before", "after": "item_after"}),
-        on=["fingerprint", "span", "gram"],
-        spread_by=["doc_id"],
-    )
-    start = F.col("position") - _common_length("before", "item_before")
-    end = F.col("position") + F.size("gram") + _common_length("after", "item_after")
-    covered = F.transform(F.collect_set(F.struct("start", "end")), _positions)
-    hits = (
-        matches.select("doc_id", "item_id", "span", start.alias("start"), end.alias("end"))
-        .where("end - start >= span")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
+    windows, rosters = _windows_of_items(item_marks)
+    matches = stored(_extended_hits(marked.select("doc_id", F.inline("marks")), windows))
+    covered = F.transform(F.collect_set(F.struct("start", "span")), _positions)
+    hit_words = F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words")
+    named = salted_join(matches.select("doc_id", "roster").distinct(), rosters, ["roster"], ["doc_id"])
+    item_ids = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    hits = matches.groupBy("doc_id").agg(hit_words).join(item_ids, "doc_id")
     return (
         marked.drop("marks")
         .join(hits, "doc_id", "left")
@@ -111,6 +99,27 @@ def winnow(
     return owners[first], chosen[first], grams[chosen[first]].view(np.int64)
 
 
+def _windows_of_items(marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct windows by fingerprint, each with its ``roster``, and the items of each roster.
+
+    A roster is a hash of the set of items that have a window. All windows of a passage that the
+    same items share have the same one.
+    """
+    owners = stored(marks.select("item_id", "fingerprint", F.explode("windows").alias("window")).distinct())
+    roster = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("item_id"))).alias("roster")
+    windows = stored(owners.groupBy("fingerprint", "window").agg(roster))
+    return windows, owners.join(windows, ["fingerprint", "window"]).select("roster", "item_id").distinct()
+
+
+def _extended_hits(marks: DataFrame, windows: DataFrame) -> DataFrame:
+    """The benchmark `windows` around the documents' `marks`. Each meets one row at most."""
+    hits = marks.join(windows.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    extended = hits.select("*", F.posexplode("windows").alias("shift", "window"))
+    return extended.join(windows, ["fingerprint", "window"]).selectExpr(
+        "doc_id", "start + shift AS start", "span", "roster"
+    )
+
+
 def _gram_words(span: int) -> int:
     """Just over half a window: long enough to be rare, short enough to need few fingerprints."""
     return span // 2 + 1
@@ -143,14 +152,13 @@ def _mark_documents(spans: list[int], wanted: np.ndarray, texts: pa.Array) -> tu
 def _marks(
     flat: pa.Array, bounds: np.ndarray, span: int, selected: tuple, keep: np.ndarray
 ) -> Iterator[tuple[int, tuple]]:
-    """Each `selected` gram to `keep`, with as many words around it as a window can reach."""
+    """Each `selected` gram to `keep`, with the windows that hold it."""
     width = _gram_words(span)
     for owner, at, fingerprint in zip(*(column[keep].tolist() for column in selected)):
         start = max(at + width - span, bounds[owner])
         near = flat[start : min(at + span, bounds[owner + 1])].to_pylist()
-        lead = at - start
-        gram, before, after = near[lead : lead + width], near[:lead][::-1], near[lead + width :]
-        yield owner, (fingerprint, span, at - bounds[owner], gram, before, after)
+        windows = [b" ".join(near[shift : shift + span]) for shift in range(len(near) - span + 1)]
+        yield owner, (fingerprint, span, start - bounds[owner], windows)
 
 
 def _bit_filter(marks: DataFrame, bits: int) -> np.ndarray:
@@ -165,11 +173,5 @@ def _bit_filter(marks: DataFrame, bits: int) -> np.ndarray:
     return wanted
 
 
-def _common_length(one: str, other: str) -> Column:
-    """How many leading words two lists have in common."""
-    agree = F.zip_with(one, other, lambda left, right: F.coalesce(left == right, F.lit(False)))
-    return F.array_position(F.array_append(agree, False), False) - 1
-
-
 def _positions(hit: Column) -> Column:
-    return F.sequence(hit["start"], hit["end"] - 1)
+    return F.sequence(hit["start"], hit["start"] + hit["span"] - 1)

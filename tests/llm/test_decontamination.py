@@ -1,5 +1,6 @@
 import pytest
 
+from fxspark.llm import decontamination
 from fxspark.llm.decontamination import find_benchmark_overlap
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, overlapping_texts, prose, untidy_frame
@@ -32,3 +33,22 @@ def test_either_table_may_be_empty(spark):
     assert by_id(result, "n_words", "hit_words", "contaminated") == {1: (2, [], False)}
     one_item = spark.createDataFrame([(1, "a")], ITEMS)
     assert find_benchmark_overlap(frame(spark, {}), one_item).isEmpty()
+
+
+def test_a_stem_that_all_items_share_joins_only_the_true_hits(spark, monkeypatch):
+    joined = []
+
+    def watch(name):
+        join = getattr(decontamination, name)
+        monkeypatch.setattr(
+            decontamination, name, lambda *sides: joined.append(join(*sides)) or joined[-1]
+        )
+
+    watch("_extended_hits")
+    watch("salted_join")
+    stem = "which of the following statements is true about the"
+    items = spark.createDataFrame([(n, f"{stem} topic{n}") for n in range(200)], ITEMS)
+    texts = {n: f"{prose(n, 20)} {stem} weather" for n in range(300)} | {300: f"{stem} topic7"}
+    found = find_benchmark_overlap(frame(spark, texts), items).where("contaminated")
+    assert by_id(found, "item_ids") == {300: (["7"],)}
+    assert [rows.count() for rows in joined] == [1, 1]
