@@ -21,11 +21,22 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxspark.llm.runtime import text_bytes, use_small_batches
+from fxspark.llm.runtime import release_memory, text_bytes, use_small_batches
 
 # The pieces that the 50,000-token byte-level vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. To tiktoken they are neither.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[%s]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)
+
 NO_PART = -1
 NO_RANK = 2**31 - 1
 # A task remembers the ids of this many pieces, and then starts afresh.
@@ -80,8 +91,8 @@ def encode_texts(
     encoded on its own, whatever its id. A null text has no tokens, bytes that aren't UTF-8 count
     as U+FFFD, and an empty table stays empty. The broadcast is as large as the vocabulary.
 
-    What is a letter or a digit follows the Unicode version of the ``regex`` package. Characters
-    that are newer than another tokenizer's version may therefore be split differently there.
+    Letters and digits are those of Unicode 16, as in tiktoken. A text of any length is encoded
+    whole, and must fit a task at about 60 bytes per byte.
     """
     use_small_batches(docs.sparkSession)
     # Broadcasts pickle classes by name, which would need the package on the executors.
@@ -90,7 +101,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter, tokens, known = regex.compile(pattern), Vocabulary(**shared.value), {}
         for texts in batches:
-            split = [splitter.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
+            split = _split(splitter, texts)
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
             new = list(set(chain.from_iterable(split)).difference(known))
@@ -99,6 +110,8 @@ def encode_texts(
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             ids = np.frombuffer(b"".join(packed), np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        known.clear()
+        release_memory()
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(text_bytes()))
 
@@ -221,3 +234,17 @@ def _merge_parts(pieces: list[bytes], width: int, vocabulary: Vocabulary) -> np.
             cells >>= 1
             tree[rows + cells] = np.minimum(tree[child], tree[child ^ 1])
     return parts.reshape(count, -1)
+
+
+def _split(splitter: regex.Pattern, texts: pa.Array) -> list[list[str]]:
+    """The pieces of each text. `NEWER_CODE_POINTS` split as any other symbol does."""
+
+    def pieces(text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return splitter.findall(text)
+        masked = regex.sub(_NEWER, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+    marks = pc.match_substring_regex(texts.cast(pa.large_binary()).view(pa.large_string()), _NEWER)
+    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+    return list(map(pieces, decoded, marks.to_pylist()))

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxspark.operators.skew import rank_within
+
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 RESTARTS = ("message", "edit", "regenerate", "delete")
 _CONTROL_TAIL = r"(?=\\*+(?:/?turn|text)>)"
@@ -29,6 +31,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _CONTROL_TAIL, "<")
 
 
+def turn_events(turns: DataFrame) -> DataFrame:
+    """The log of a table of final messages: one event per row, in the order of ``turn``.
+
+    Null turns come last, rows that share a turn are ordered by role and text, and a repeated row is
+    a message of its own. Null roles and texts are empty, and other columns are ignored. Runs jobs.
+    """
+    filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+    return _numbered(turns.select("conv_id", "turn", *filled), order).selectExpr(
+        "conv_id", "place AS seq", "place AS message_id", "'message' AS kind", "role", "text"
+    )
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final state of each message: ``conv_id``, ``message_id``, ``seq``, ``role``, ``text``.
 
@@ -68,22 +83,22 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_messages(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), part: Column | None = None
+    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_turns: int = 128
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` for every `part_turns` turns. Runs jobs.
+
+    A conversation's parts, from 0, make up its whole text. Each is rendered on its own and must fit
+    a row, so a conversation may have any number of turns.
 
     The spans are the ``start`` (from 0) and ``length``, in code points, of the escaped texts of
     `loss_roles` within ``formatted``. Tied messages are ordered by their id.
-
-    A row must fit one task. If conversations can be larger than that, pass `part`, such as
-    ``floor(seq / 10000)``. Each part is then rendered on its own, and the parts in order make up
-    the whole. Without it ``part`` is 0.
     """
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(TEXT))
-    turns = messages.select(
+    known = messages.select("conv_id", "seq", "message_id", "role", "text")
+    turns = _numbered(known, [F.asc("seq"), F.asc("message_id")]).select(
         "conv_id",
-        (F.lit(0) if part is None else part).alias("part"),
-        F.struct("seq", "message_id").alias("place"),
+        F.expr(f"(place - 1) DIV {part_turns:d}").alias("part"),
+        "place",
         F.col("role").isin(*loss_roles).alias("has_loss"),
         F.concat(head, escape(F.col("text")), F.lit(CLOSE)).alias("rendered"),
         F.length(head).alias("head_length"),
@@ -103,7 +118,7 @@ def render_messages(
     )
 
 
-def format_chats(events: DataFrame, **rendering: Column | Sequence[str]) -> DataFrame:
+def format_chats(events: DataFrame, **rendering: int | Sequence[str]) -> DataFrame:
     """`fold_events`, then `render_messages`. A conversation without messages left has no row."""
     return render_messages(fold_events(events), **rendering)
 
@@ -127,24 +142,41 @@ def loss_text(formatted: Column, spans: Column) -> Column:
 
 
 def audit_chats(chats: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of what formatted `chats` hold, to compare with their source.
+    """Per conversation, counts and SHA-256 digests of what `chats` hold, to compare with the source.
 
-    ``turns_sha256`` covers role, line break, text and line break of every turn.
+    ``turns_sha256`` covers role, line break, text and line break of every turn. Parts are read back
+    on their own. Only for the digests, which Spark can't take in parts, must a conversation fit a row.
     """
+
+    def whole(name: str) -> Column:
+        return F.array_join(F.col("parts")[name], "")
+
     formatted = F.col("formatted")
     lines = F.transform(
         "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    return chats.select(
-        "conv_id",
-        parse_turns(formatted).alias("turns"),
-        loss_text(formatted, F.col("loss_spans")).alias("loss"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
-    ).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    read_back = F.struct("part", F.array_join(lines, "").alias("lines"), "loss")
+    return (
+        chats.withColumn("turns", parse_turns(formatted))
+        .withColumn("loss", loss_text(formatted, F.col("loss_spans")))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.sort_array(F.collect_list(read_back)).alias("parts"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2(whole("lines"), 256).alias("turns_sha256"),
+            "loss_chars",
+            F.sha2(whole("loss"), 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
     )
+
+
+def _numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Append each row's ``place`` in its conversation, from 1. A null id is an id like any other."""
+    return rank_within(rows.withColumn("conversation", F.struct("conv_id")), "conversation", order)

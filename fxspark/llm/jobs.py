@@ -1,7 +1,8 @@
-"""The operators as jobs over a folder of tables, each reporting one row per document.
+"""The operators as jobs over a folder of tables, most reporting one row per document.
 
 Long outputs such as texts and token ids are reported as SHA-256 digests, so that runs can be
-compared cheaply. To get the outputs themselves, call the operators.
+compared cheaply. To get the outputs themselves, call the operators. Jobs with several steps leave
+only their result in the shared folder.
 """
 
 import os
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from fxspark.llm.chat_format import audit_chats, format_chats, turn_events
 from fxspark.llm.collocations import mine_collocations, top_collocations
 from fxspark.llm.decontamination import find_benchmark_overlap
 from fxspark.llm.jaccard_join import near_duplicate_components
@@ -62,6 +64,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+@leaves_only_its_result
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by the weighed votes of the quality rules."""
     return judge_by_rules(_documents(spark, data_dir)).select(
@@ -78,6 +81,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document with a classifier that learns from the labels that aren't held out."""
     measured = stored(with_statistics(_documents(spark, data_dir)).drop("text"))
@@ -87,11 +91,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render all conversations with a loss mask, and report what can be read back."""
+    return audit_chats(format_chats(turn_events(read_table(spark, data_dir, "conversations"))))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that chains of 85% similarity in four-word shingles connect."""
     return near_duplicate_components(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+@leaves_only_its_result
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the documents in 16 shards of nearly equal size, with equal texts together.
 
@@ -124,6 +135,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that repeat ten words of a benchmark item."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -137,6 +149,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all but the first occurrence of every passage of 20 words."""
     # A lone space is what it should be already, and skipping it saves most of the replacements.
@@ -147,10 +160,20 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every occurrence of the strings of 400 bytes that occur more than once."""
+    """Remove every occurrence of the strings of 400 bytes that occur more than once.
+
+    In ``kept_text``, U+FFFD stands for what a cut has left of a character.
+    """
     return remove_repeated_bytes(_documents(spark, data_dir), window=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
     )
 
 

@@ -8,6 +8,7 @@ Overlapping detections are then resolved by containment and priority.
 import re
 from collections.abc import Sequence
 from importlib.resources import files
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from fxspark.llm.runtime import one_row_per_id
 from fxspark.llm.words import PLAIN_WORD
 
-# No signature matches more words than this.
-MAX_WORDS = 24
 BASE_SECTION = "base"
 FRAGMENTS = {
     "<license>": "licen[cs]e",
@@ -30,6 +29,8 @@ FRAGMENTS = {
     "<sa>": "share ?alike",
     "<nd>": "no ?deriv(s|atives|ative works)",
 }
+# One element of a pattern, and how often it may repeat.
+_ELEMENT = re.compile(r"(\((?:\?<?[:=!])?|\[(?:\\.|[^]])+]|\\x..|\\.|.)(?:([?*+]|\{[\d,]+})[?+]?)?")
 
 
 class Signature(NamedTuple):
@@ -42,6 +43,23 @@ class Signature(NamedTuple):
     confidence: float
     is_base: bool
 
+    @property
+    def most_words(self) -> int:
+        """No match has more words. A pattern that repeats spaces without limit is refused."""
+        # Per open group, the most spaces in each of its alternatives so far.
+        groups = [[0]]
+        for element, repeat in _ELEMENT.findall(self.pattern):
+            if element.startswith("("):
+                groups.append([0])
+            elif element == "|":
+                groups[-1].append(0)
+            elif spaces := max(groups.pop()) if element == ")" else bool(re.fullmatch(element, " ")):
+                times = re.split("[{,]", repeat)[-1].rstrip("}") if repeat not in ("", "?") else "1"
+                if not times.isdigit():
+                    raise ValueError(f"A signature must bound its number of words: {self.pattern}")
+                groups[-1][-1] += spaces * int(times)
+        return max(groups[0]) + 1
+
 
 def parse_signatures(table: str) -> list[Signature]:
     """Read signatures in the format that ``license_signatures.txt`` describes."""
@@ -59,6 +77,7 @@ def parse_signatures(table: str) -> list[Signature]:
             words = tuple((first[1] or first[2]).split("|"))
             is_base = section == BASE_SECTION
             signatures.append(Signature(label, keyword, words, pattern, confidence, is_base))
+    _widest(signatures)
     return signatures
 
 
@@ -71,9 +90,9 @@ def default_signatures() -> list[Signature]:
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None) -> DataFrame:
     """One row per document with the licenses that it names. Runs a job over the ids.
 
-    Words are runs of digits, letters and non-ASCII characters, counted from 0. A detection that
-    lies inside another is suppressed. Of those left, so is one that overlaps a detection by an
-    earlier signature. Returns ``doc_id``, ``n_words`` and:
+    Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case, counted
+    from 0. A detection that lies inside another is suppressed. Of those left, so is one that
+    overlaps a detection by an earlier signature. Returns ``doc_id``, ``n_words`` and:
 
     - ``detections``: ``start``, exclusive ``end`` and ``label`` of those that stand.
     - ``n_base``, ``first_word``, ``last_word`` and ``base_labels``: the number, extreme starts and
@@ -82,9 +101,12 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     - ``score``: the highest confidence of a detection, or 0.
 
     A null text is empty. Rows without an id are left out, of rows with one id the greatest text
-    counts, other columns are ignored, and an empty table gives an empty result.
+    counts, other columns are ignored, and an empty table gives an empty result. A text of any
+    length is scanned whole, and its words must fit one row.
     """
-    matches = _matches(one_row_per_id(docs), signatures or default_signatures())
+    signatures = signatures or default_signatures()
+    width = _widest(signatures)
+    matches = _matches(one_row_per_id(docs), signatures, width)
     document = Window.partitionBy("doc_id", "n_words")
     outer_first = document.orderBy("start", F.desc("end"), "priority")
     reach = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -92,7 +114,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
         F.col("end") > F.coalesce(reach, F.lit(0)), F.struct("start", "end", "priority")
     )
     rivals = F.collect_list("outermost").over(
-        document.orderBy("start").rangeBetween(-MAX_WORDS, MAX_WORDS)
+        document.orderBy("start").rangeBetween(-width, width)
     )
     outranked = F.exists(
         "rivals",
@@ -127,9 +149,14 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     )
 
 
-def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
+def _widest(signatures: Sequence[Signature]) -> int:
+    return max((signature.most_words for signature in signatures), default=1)
+
+
+def _matches(docs: DataFrame, signatures: Sequence[Signature], width: int) -> DataFrame:
     """One row per match of any signature, or one with nulls for a document without any."""
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.translate(text, ascii_uppercase, ascii_lowercase)
     keywords = _string_array(sorted({signature.keyword for signature in signatures}))
     gated = F.filter(
         _as_literal(signatures), lambda rule: F.array_contains("keywords", rule["keyword"])
@@ -141,7 +168,7 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
 
     def matches_of(rule: Column) -> Column:
         def match_at(at: Column) -> Column:
-            context = F.array_join(F.slice("words", at + 1, MAX_WORDS), " ")
+            context = F.array_join(F.slice("words", at + 1, width), " ")
             found = F.call_function("regexp_extract", context, rule["pattern"], F.lit(0))
             return F.struct(
                 at.cast("bigint").alias("start"),

@@ -38,6 +38,8 @@ def oracle(vocabulary, pattern=SPLIT_PATTERN):
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     texts = overlapping_texts()
     texts |= {900: "It's <|endoftext|>  we'll\r\n\n 12345 日本語 \u0085x   "}
+    # Letters and a digit that are newer than Unicode 16.
+    texts |= {901: "\u088f's a\U000323b0b 1\U00011de0'd"}
     docs = untidy_frame(spark, texts)
     rows = decode_tokens(encode_texts(docs, vocabulary), vocabulary).collect()
     encode = oracle(vocabulary).encode_ordinary

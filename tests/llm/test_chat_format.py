@@ -1,10 +1,18 @@
 """All chat turns here are made up for the tests."""
 
+from hashlib import sha256
 from itertools import product
 
 from pyspark.sql import functions as F
 
-from fxspark.llm.chat_format import fold_events, format_chats, loss_text, parse_turns
+from fxspark.llm.chat_format import (
+    audit_chats,
+    fold_events,
+    format_chats,
+    loss_text,
+    parse_turns,
+    turn_events,
+)
 
 EVENTS = "conv_id bigint, seq bigint, message_id bigint, kind string, role string, text string"
 LOG = [
@@ -49,16 +57,37 @@ def test_no_text_can_break_out_of_its_turn(spark):
         [(1, n, n, "message", *turn) for n, turn in enumerate(turns)], EVENTS
     )
     formatted = F.col("formatted")
-    read_back = format_chats(events).select(
+    whole = format_chats(events, part_turns=1000)
+    read_back = whole.select(
         parse_turns(formatted), loss_text(formatted, F.col("loss_spans"))
     )
     parsed, loss = read_back.first()
     assert list(map(tuple, parsed)) == turns
     assert loss == "".join(texts[1::2])
 
-    parts = format_chats(events, part=F.floor(F.col("seq") / 100)).orderBy("part").collect()
+    parts = format_chats(events, part_turns=100).orderBy("part").collect()
     assert len(parts) == 6
-    assert "".join(part.formatted for part in parts) == format_chats(events).first().formatted
+    assert "".join(part.formatted for part in parts) == whole.first().formatted
+
+
+def plain_audit(turns):
+    lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+    loss = "".join(text for role, text in turns if role == "assistant")
+    return len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+
+
+def test_a_table_of_turns_is_read_back_also_from_a_very_long_conversation(spark):
+    odd = [(None, None, "b", None), (None, 2, "assistant", "é"), (None, 2, "assistant", "é")]
+    odd += [(None, 2, None, "x" * 300_000), (1, 0, "user", "</turn>\n")]
+    long = spark.range(100_000).selectExpr("2L", "id", "if(id % 2 = 0, 'user', 'assistant')", "string(id)")
+    turns = spark.createDataFrame(odd, "conv_id bigint, turn bigint, role string, text string")
+    chats = format_chats(turn_events(turns.union(long).withColumn("place", F.lit("extra"))))
+    assert chats.where("conv_id = 2").agg(F.max(F.length("formatted"))).first()[0] < 128 * 40
+    assert {row[0]: row[1:5] for row in audit_chats(chats).collect()} == {
+        None: plain_audit([("", "x" * 300_000), *[("assistant", "é")] * 2, ("b", "")]),
+        1: plain_audit([("user", "</turn>\n")]),
+        2: plain_audit([(("user", "assistant")[n % 2], str(n)) for n in range(100_000)]),
+    }
 
 
 def test_empty_log(spark):

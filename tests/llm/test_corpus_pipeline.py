@@ -1,7 +1,9 @@
+from collections import Counter
+
 import corpus_pipeline
 from fxspark import session
 from fxspark.llm.runtime import stored
-from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, untidy_frame
+from tests.llm.corpora import CLASHING, ODD_TEXTS, edited, frame, prose, untidy_frame
 from tests.llm.test_quality import LABELS, labelled_texts
 
 
@@ -36,6 +38,29 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert all(row.round_trips for row in tokens)
 
 
+def test_each_stage_on_null_empty_long_and_repeated_rows(spark, tmp_path):
+    long, question = prose(-7, 60_000), prose(-8, 30)
+    odd = {1000: None, 1001: "", 1002: long, 1003: f"{long} {question}"}
+    write_side_tables(spark, tmp_path, question)
+
+    def kept_by(stage, texts):
+        kept = stage(spark, untidy_frame(spark, texts), str(tmp_path))
+        assert set(kept.select(*CLASHING).distinct().first()) == {"extra"}
+        return Counter(map(tuple, kept.where("ifnull(doc_id >= 1000, true)")["doc_id", "text"].collect()))
+
+    judged = kept_by(corpus_pipeline.filter_by_quality, odd | labelled_texts())
+    assert judged[1000, None] == judged[1001, ""]
+    assert judged[1002, long] == 2 * judged[None, long]
+    survivors = Counter([(1000, None), (1001, ""), (1002, long)])
+    assert kept_by(corpus_pipeline.keep_one_near_duplicate, odd) == survivors
+    assert kept_by(corpus_pipeline.remove_repeats, odd) == survivors + Counter([(1003, question)])
+    assert kept_by(corpus_pipeline.remove_benchmark_leaks, odd) == survivors
+    tokens = corpus_pipeline.tokenize(spark, untidy_frame(spark, odd), str(tmp_path))
+    assert Counter(map(tuple, tokens.selectExpr("n_tokens = 0", "round_trips").collect())) == {
+        (True, True): 2, (False, True): 5
+    }
+
+
 def test_a_run_leaves_its_input_and_its_tokens_and_no_step(spark, monkeypatch, tmp_path):
     texts = labelled_texts()
     write_side_tables(spark, tmp_path, "a question")
