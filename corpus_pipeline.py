@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but
 the last return the documents that they keep, with the columns that they were given. The last
-adds the tokens. What a stage does with nulls, repeated ids and empty tables is what its operator
-in `fxspark.llm` does.
+adds the tokens. In every stage an empty table stays empty, other columns never clash with those
+that an operator adds, and a long text is handled whole, at about 60 bytes of memory per byte.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +21,49 @@ from fxspark.session import discard, temporary_steps
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those that it rejects."""
-    measured = with_statistics(docs.select("doc_id", "text"))
-    return drop_low_quality(docs, fit_quality_model(measured, training_labels(spark, sf_dir)))
+    """Train the quality classifier on the labelled documents, and drop those that it rejects.
+
+    Every row is judged on its own, also with a null or repeated id. A null text is judged like an
+    empty one, and a score of exactly 0.5 passes.
+    """
+    labels = training_labels(spark, sf_dir)
+    labelled = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id", "left_semi")
+    measured = stored(with_statistics(labelled).drop("text"))
+    return drop_low_quality(docs, fit_quality_model(measured, labels))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that 80% similarity in five-word shingles connects."""
+    """Keep the smallest id of each group that 80% similarity in five-word shingles connects.
+
+    Texts without words, null ones included, resemble nothing and all stay. Rows without an id go,
+    and of rows with the same id the one with the greatest text stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of 20-word passages, and drop documents that lose all their words."""
+    """Cut later occurrences of 20-word passages, and drop documents that lose all their words.
+
+    Null, empty and short texts stay as they are. Of two occurrences, the one with the smaller id
+    stays. Rows without an id go, and of rows with the same id the greatest text counts.
+    """
     return cut_repeated_passages(docs, window=20)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts match nothing and stay. Rows without an id go, and of rows with the same
+    id the greatest text counts.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``token_ids``, ``n_tokens`` and whether the ids decode to the text."""
+    """Return ``doc_id``, ``token_ids``, ``n_tokens`` and whether the ids decode to the text.
+
+    Every row gets its tokens, also with a null or repeated id. Null and empty texts have none.
+    """
     vocabulary = default_vocabulary()
     encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
     return decode_tokens(encoded, vocabulary).select(
