@@ -7,6 +7,7 @@ RUN_TIME = datetime(2025, 6, 1, 8, tzinfo=timezone.utc)
 YEAR_START = date(2025, 1, 1)
 QUARTER_END = date(2025, 3, 31)
 BUDGET_DAY = date(2024, 12, 31)
+LAST_CLOSED_MONTH = date(2025, 5, 1)
 VALUATION_DAY = date(2025, 5, 30)
 
 

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.jobs.common import clean_history, valid_history
-from fxspark.jobs.defaults import BUDGET_DAY, QUARTER_END
+from fxspark.jobs.defaults import BUDGET_DAY, LAST_CLOSED_MONTH, QUARTER_END
 from fxspark.operators import conversion
+from fxspark.operators.closing import monthly_close
 from fxspark.operators.exposure import value_at_risk
 from fxspark.operators.restatements import restatements
-from fxspark.session import materialize
 from fxspark.sources.inputs import read_input
 
 
@@ -37,6 +37,13 @@ def open_exposure_revaluation(
     return conversion.open_exposure(_bookings(spark, data_dir), rates, closing_day)
 
 
+def month_end_fx_close(
+    spark: SparkSession, data_dir: str, *, last_month: date = LAST_CLOSED_MONTH
+) -> DataFrame:
+    """Each company's foreign-currency bookings, rolled forward from month to month."""
+    return monthly_close(_bookings(spark, data_dir), clean_history(spark, data_dir), last_month)
+
+
 def exposure_value_at_risk(
     spark: SparkSession, data_dir: str, *, closing_day: date = QUARTER_END
 ) -> DataFrame:
