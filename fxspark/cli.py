@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark import tables
 from fxspark.jobs.catalog import all_jobs
 from fxspark.jobs.defaults import YEAR_START
-from fxspark.operators.cleaning import valid_rates
-from fxspark.plans.incremental import backfill_silver, refresh_gold
-from fxspark.plans.layers import build_gold, build_marts, update_marts
-from fxspark.plans.refresh import ExtractError, full_refresh, incremental_run, refresh_from_service
+from fxspark.plans.incremental import backfill_silver, upsert_silver
+from fxspark.plans.refresh import (
+    full_refresh,
+    incremental_run,
+    pass_on_changes,
+    refresh_from_service,
+    refuse_losses,
+)
+from fxspark.plans.retractions import apply_verdicts
 from fxspark.plans.serving import REPORTS, serve
 from fxspark.schemas import EURO, MAJOR_QUOTES
 from fxspark.session import build_session
 from fxspark.sources.database import SETTINGS_PREFIX, Database, DatabaseError
 from fxspark.sources.inputs import read_input, read_responses
-from fxspark.sources.service import RateService, rate_requests
+from fxspark.sources.service import ExtractError, RateService, rate_requests
 from fxspark.sources.warehouse import Warehouse
 
 # Spark's error conditions for a missing input and for an output folder that is taken.
@@ -65,10 +70,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, at, database = _warehouse(spark, options), options.run_time, _database(spark)
+    loss_pct = options.max_loss_pct
+    approve = None if loss_pct is None else refuse_losses(warehouse, loss_pct)
     if options.data_dir:
-        return full_refresh(warehouse, read_responses(spark, options.data_dir), at, database)
+        responses = read_responses(spark, options.data_dir)
+        return full_refresh(warehouse, responses, at, database, approve)
     requests = rate_requests(spark, options.bases, options.quotes, options.since)
-    return refresh_from_service(warehouse, requests, RateService(options.service), at, database)
+    service = RateService(options.service)
+    return refresh_from_service(warehouse, requests, service, at, database, approve)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,16 +89,24 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, batch = _warehouse(spark, options), read_input(spark, options.data_dir, "rate_feed")
-    changed = refresh_gold(warehouse, batch, options.run_time)
-    update_marts(warehouse, valid_rates(batch))
-    return changed
+    upsert_silver(warehouse, batch, options.run_time)
+    return pass_on_changes(warehouse, _database(spark))
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    reviews, feed = (read_input(spark, options.data_dir, name) for name in ("rate_reviews", "rate_feed"))
+    warehouse = _warehouse(spark, options)
+    return apply_verdicts(warehouse, reviews, options.run_time, _database(spark), deliveries=feed)
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return pass_on_changes(_warehouse(spark, options), _database(spark))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, raw = _warehouse(spark, options), read_input(spark, options.data_dir, "rate_feed")
     backfill_silver(warehouse, raw, options.start, options.end, options.run_time)
-    build_gold(warehouse, warehouse.read(tables.SILVER))
-    build_marts(warehouse)
+    pass_on_changes(warehouse, _database(spark))
     return warehouse.table_row_counts([tables.SILVER, *tables.GOLD_TABLES])
 
 
@@ -149,8 +166,10 @@ def _parser() -> argparse.ArgumentParser:
 
     update = on_warehouse("update", _update, "add new responses to all tables and their copies")
     upsert = on_warehouse("upsert", _upsert, "merge a batch of the feed into silver and gold")
-    backfill = on_warehouse("backfill", _backfill, "reload a range of dates and rebuild gold")
-    for command in (update, upsert, backfill):
+    backfill = on_warehouse("backfill", _backfill, "reload a range of dates and update gold")
+    retract = on_warehouse("retract", _retract, "take out the deliveries that were judged wrong")
+    on_warehouse("catch-up", _catch_up, "finish what stopped runs or streams left for gold")
+    for command in (update, upsert, backfill, retract):
         command.add_argument("data_dir", help="the folder of the input tables")
     report = on_warehouse("report", _report, "serve a dashboard report from the gold tables")
     report.add_argument("report", choices=REPORTS)
@@ -163,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="take the answers from the response log in this folder")
     source.add_argument("--service", metavar="URL", help="call the rate service at this address")
+    refresh.add_argument("--max-loss-pct", type=float, help="fail if a table would shrink by more")
     refresh.add_argument("--bases", nargs="+", default=[EURO])
     refresh.add_argument("--quotes", nargs="+", default=list(MAJOR_QUOTES))
     refresh.add_argument("--since", type=date.fromisoformat, default=YEAR_START)

@@ -9,7 +9,7 @@ from fxspark.jobs.common import raw_history
 from fxspark.jobs.defaults import RUN_TIME
 from fxspark.operators import cleaning, responses
 from fxspark.operators.changes import analyse
-from fxspark.plans.extraction import extract_responses, fetch_history, report_statuses
+from fxspark.plans.extraction import extract_responses, fetch_history, report_statuses, run_extract
 from fxspark.schemas import RAW_COLUMNS
 from fxspark.sources.inputs import read_input, read_responses
 from fxspark.sources.service import RateService
@@ -34,6 +34,13 @@ def live_rate_extract(
     return landed
 
 
+def extract_request_outcomes(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the answers to all logged requests, and account for each request by its outcome."""
+    return run_extract(warehouse or Warehouse.scratch(spark), read_responses(spark, data_dir)).outcomes
+
+
 def fetch_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rate of each pair that a logged request wanted, from its first usable attempt."""
     log = responses.of_kind(read_responses(spark, data_dir), responses.LATEST)

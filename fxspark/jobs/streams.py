@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxspark import tables
 from fxspark.jobs.common import clean_history
 from fxspark.schemas import KEY, RAW_COLUMNS
-from fxspark.session import materialize
+from fxspark.session import materialize, temporary_steps
 from fxspark.sources.inputs import stream_input
 from fxspark.sources.warehouse import Warehouse
 from fxspark.streaming import ingest, monitors
@@ -84,9 +84,10 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Convert bookings as they come in, and keep each company's monthly inflow and outflow."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rates = materialize(clean_history(spark, data_dir))
     payments = stream_input(spark, data_dir, "payments")
-    keep_payment_totals(payments, rates, warehouse).awaitTermination()
+    with temporary_steps():
+        rates = materialize(clean_history(spark, data_dir))
+        keep_payment_totals(payments, rates, warehouse).awaitTermination()
     return warehouse.read(tables.PAYMENT_TOTALS).drop("batch_id")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.rates import rounded_change
 from fxspark.operators.cleaning import dedupe_rates
-from fxspark.schemas import CHANGE_COLUMNS, PAIR
+from fxspark.schemas import CHANGE_COLUMNS, KEY, PAIR
 
 WEEK_RECORDS = 7
 
@@ -72,24 +72,41 @@ def analyse_latest(rates: DataFrame) -> DataFrame:
 
 
 def reanalyse(rates: DataFrame, touched: DataFrame, reach: int = WEEK_RECORDS) -> DataFrame:
-    """The analysed rows whose changes the new or revised keys in `touched` can have altered.
+    """The analysed rows that new, revised or removed keys in `touched` can have altered.
 
-    They run from a pair's first touched date to `reach` records after its last.
+    They are each pair's first record on or after a touched date, and the `reach` records after it.
     """
-    return reanalyse_spans(rates, date_spans(touched), reach)
-
+    is_record = F.col("is_touch").isNull()
+    so_far = Window.partitionBy(*PAIR).orderBy("date", is_record).rowsBetween(Window.unboundedPreceding, 0)
+    last_touch = F.max(F.when(~is_record, F.col("records"))).over(so_far)
+    marked = (
+        rates.unionByName(touched.select(*KEY, F.lit(True).alias("is_touch")), allowMissingColumns=True)
+        .withColumn("records", F.count_if(is_record).over(so_far))
+        .withColumn("in_reach", F.col("records") - last_touch <= reach + 1)
+        .where(is_record)
+        .select(*rates.columns, "in_reach")
+    )
+    return analyse(marked).where("in_reach").drop("in_reach")
 
-def date_spans(rates: DataFrame) -> DataFrame:
-    """Each pair's `first` and `last` date."""
-    return rates.groupBy(*PAIR).agg(F.min("date").alias("first"), F.max("date").alias("last"))
 
+def months_in_reach(occupancy: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
+    """Each pair's months that hold its `touched` ones and `reach` records on both sides of them.
 
-def reanalyse_spans(rates: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
-    """`reanalyse`, given the `date_spans` of the touched keys."""
-    in_span = F.col("date").between(F.col("first"), F.col("last"))
-    marked = rates.join(spans, list(PAIR)).select(*rates.columns, in_span.alias("touched"))
-    in_reach = F.bool_or("touched").over(by_date().rowsBetween(-reach, 0))
-    return analyse(marked.withColumn("touched", in_reach)).where("touched").drop("touched")
+    Both inputs have a pair and a ``month``. `occupancy` lists all months that a pair has, with
+    ``records`` that add up to no more than are there. Gaps of any length are skipped.
+    """
+    months = (
+        occupancy.join(touched, list(PAIR), "left_semi")
+        .unionByName(touched.withColumn("is_touched", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*PAIR, "month")
+        .agg(F.greatest(F.sum("records"), F.lit(0)).alias("records"), F.max("is_touched").alias("is_touched"))
+    )
+    for side, order in (("after", F.asc("month")), ("before", F.desc("month"))):
+        so_far = Window.partitionBy(*PAIR).orderBy(order)
+        at_touch = F.max(F.when(F.col("is_touched"), F.col(side))).over(so_far)
+        months = months.withColumn(side, F.sum("records").over(so_far))
+        months = months.withColumn(side, F.col(side) - F.col("records") - at_touch < reach)
+    return months.where("after OR before").select(*PAIR, "month")
 
 
 def _change_from(earlier: str) -> Column:

@@ -14,11 +14,13 @@ from fxspark.functions.payloads import (
     parse_body,
     seal_of,
 )
+from fxspark.functions.rates import is_finite_positive
 from fxspark.schemas import RAW_COLUMNS
 
 HTTP_OK = 200
 HISTORY = "history"
 LATEST = "latest"
+OK, INCOMPLETE, FAILED = "ok", "incomplete", "failed"
 
 
 def has_ok_status() -> Column:
@@ -103,6 +105,45 @@ def request_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def request_outcomes(responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """How each request in `responses` fared, given their `request_answers`.
+
+    `attempts` are those up to the answer, and `status_code` is that of the last of them.
+    `missing_quotes` counts the distinct requested quotes of which the answer has no valid rate from
+    `from_date` on. The `outcome` is `FAILED` without an answer, `INCOMPLETE` if quotes are missing,
+    and else `OK`.
+    """
+
+    def serves_request(seen: Column) -> Column:
+        day = iso_date(seen["date"])
+        in_time = day.isNotNull() & within(day, F.col("from_date"), None)
+        return (seen["base"] == F.col("base")) & is_finite_positive(seen["rate"]) & in_time
+
+    tried = (
+        responses.join(answers.selectExpr("request_id", "response_id AS answer_id"), "request_id")
+        .where("answer_id IS NULL OR response_id <= answer_id")
+        .groupBy("request_id")
+        .agg(
+            F.min_by("kind", "response_id").alias("kind"),
+            F.count("*").alias("attempts"),
+            F.max_by("status_code", "response_id").alias("status_code"),
+        )
+    )
+    served = F.coalesce(F.filter("observations", serves_request)["quote"], F.array())
+    missing = F.array_size(F.array_except(F.array_compact("quotes"), served)).cast("bigint")
+    outcome = F.when(~F.col("answered"), FAILED).when(missing > 0, INCOMPLETE).otherwise(OK)
+    judged = answers.select(
+        "request_id",
+        "base",
+        F.array_size("observations").cast("bigint").alias("records"),
+        missing.alias("missing_quotes"),
+        outcome.alias("outcome"),
+    )
+    return tried.join(judged, "request_id").select(
+        "request_id", "kind", "base", "attempts", "status_code", "records", "missing_quotes", "outcome"
+    )
+
+
 def requested_latest(answers: DataFrame) -> DataFrame:
     """One row per request and wanted quote, with the answer's last observation of that pair.
 

@@ -1,6 +1,7 @@
 """Getting answers from the rate service, live or from a recorded log."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +9,79 @@ from pyspark.sql import functions as F
 from fxspark import tables
 from fxspark.operators.quality import fetch_status_audit
 from fxspark.operators.responses import (
+    FAILED,
     HISTORY,
+    INCOMPLETE,
     of_kind,
     request_answers,
+    request_outcomes,
     requested_history,
     unanswered_requests,
 )
-from fxspark.session import materialize_with
-from fxspark.sources.service import RateService, call_service
+from fxspark.session import materialize, materialize_with, temporary_steps, unique_name
+from fxspark.sources.service import ExtractError, RateService, call_service
 from fxspark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Extract:
+    """A stored fetch: the `outcomes` of its requests, and how many of them fell short."""
+
+    outcomes: DataFrame
+    failed: int
+    incomplete: int
+    _observations: DataFrame
+
+    def rates(self, accept_partial: bool = False) -> DataFrame:
+        """The observations of all answers, as sent, each with its ``request_id``.
+
+        If requests failed or were incomplete, this is an `ExtractError`, or with `accept_partial`
+        a warning.
+        """
+        if self.failed or self.incomplete:
+            if not accept_partial:
+                raise ExtractError(self.shortfall)
+            log.warning(self.shortfall)
+        return self._observations
+
+    @property
+    def shortfall(self) -> str:
+        return f"{self.failed} requests failed and {self.incomplete} were incomplete."
+
+
+def run_extract(warehouse: Warehouse, responses: DataFrame) -> Extract:
+    """Store what the requests behind a log of `responses` brought, and how each of them fared.
+
+    Failed requests don't stop the extract. To call the live service, pass `extract_responses`.
+    """
+    fetch = F.lit(unique_name("fetch")).alias("fetch")
+    with temporary_steps():
+        answers = materialize(request_answers(responses))
+        lineage = ("request_id", "response_id", "received_at")
+        warehouse.replace(tables.EXTRACTED, answers.select(*lineage, F.inline("observations"), fetch))
+        warehouse.replace(tables.REQUEST_OUTCOMES, request_outcomes(responses, answers).select("*", fetch))
+    extract = stored_extract(warehouse)
+    level = logging.WARNING if extract.failed or extract.incomplete else logging.INFO
+    log.log(level, "%s See %s.", extract.shortfall, warehouse.name(tables.REQUEST_OUTCOMES))
+    return extract
+
+
+def stored_extract(warehouse: Warehouse) -> Extract:
+    """The last `run_extract`. One that stopped between its two tables is an `ExtractError`."""
+    observations, outcomes = map(warehouse.read, (tables.EXTRACTED, tables.REQUEST_OUTCOMES))
+    entries = outcomes.select("fetch", "records", "outcome").unionByName(
+        observations.selectExpr("fetch", "-1L AS records"), allowMissingColumns=True
+    )
+    shortfalls = (F.count_if(F.col("outcome") == name).alias(name) for name in (FAILED, INCOMPLETE))
+    fetches = entries.groupBy("fetch").agg(F.sum("records").alias("balance"), *shortfalls).collect()
+    if any(fetch["balance"] for fetch in fetches):
+        raise ExtractError("The stored rates and outcomes are of different fetches; extract again.")
+    failed, incomplete = (sum(fetch[name] for fetch in fetches) for name in (FAILED, INCOMPLETE))
+    return Extract(outcomes.drop("fetch"), failed, incomplete, observations.drop("fetch"))
+
+
 def extract_responses(warehouse: Warehouse, requests: DataFrame, service: RateService) -> DataFrame:
     """Send `requests` to the live `service`, replace the response log, and read it back.
 

@@ -3,13 +3,14 @@
 import logging
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark import tables
-from fxspark.functions.dates import instant
+from fxspark.functions.dates import instant, month_start
 from fxspark.functions.rates import has_codes, is_finite_positive
 from fxspark.operators.changes import analyse, latest_rates
 from fxspark.operators.cleaning import (
@@ -19,7 +20,13 @@ from fxspark.operators.cleaning import (
     precedence,
     with_lineage,
 )
-from fxspark.operators.marts import currency_summary, daily_movers
+from fxspark.operators.marts import (
+    currency_summary,
+    daily_movers,
+    merged_latest,
+    merged_summary,
+    monthly_sums,
+)
 from fxspark.operators.quality import total
 from fxspark.operators.responses import (
     HISTORY,
@@ -29,8 +36,16 @@ from fxspark.operators.responses import (
     observations_of,
 )
 from fxspark.schemas import KEY, PAIR, SILVER_COLUMNS
-from fxspark.session import Measured, materialize, observed, small_frame
-from fxspark.sources.warehouse import Table, Warehouse
+from fxspark.session import (
+    Measured,
+    concurrently,
+    materialize,
+    materialize_with,
+    observed,
+    small_frame,
+    temporary_steps,
+)
+from fxspark.sources.warehouse import DELETED, OUTCOME, UPDATED, Approval, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -105,16 +120,29 @@ def add_responses(warehouse: Warehouse, responses: DataFrame, at: datetime) -> D
 def land_snapshot(warehouse: Warehouse, responses: DataFrame, at: datetime) -> ResponseAudit:
     """Replace the snapshot table by the clean rates of the usable `responses`."""
     raw, counts = _checked_observations(responses)
-    build_snapshot(warehouse, raw, at)
+    with temporary_steps():
+        build_snapshot(warehouse, materialize(raw), at)
     return _keep(warehouse, LATEST, at, ResponseAudit(**counts()))
 
 
-def build_silver(warehouse: Warehouse, raw: DataFrame, at: datetime) -> ExtractAudit:
+def build_silver(
+    warehouse: Warehouse, raw: DataFrame, at: datetime, approve: Approval | None = None
+) -> ExtractAudit:
     """Replace the silver table by the clean rates of `raw`, stamped with the run time `at`.
 
-    Each rate keeps the lineage of its delivery, which later upserts need.
+    Each rate keeps the lineage of its delivery, which later upserts need. Retracted deliveries
+    are left out, also of the audit.
     """
-    return _keep(warehouse, HISTORY, at, _load_clean(warehouse, tables.SILVER, raw, at))
+    audit = _load_clean(warehouse, tables.SILVER, unretracted(warehouse, raw), at, approve)
+    return _keep(warehouse, HISTORY, at, audit)
+
+
+def unretracted(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The deliveries of `raw` that no stored verdict calls wrong."""
+    if "ingest_seq" not in raw.columns or not warehouse.exists(tables.VERDICTS):
+        return raw
+    wrong = warehouse.read(tables.VERDICTS).where("is_error")
+    return raw.join(wrong, "ingest_seq", "left_anti").select(raw.columns)
 
 
 def build_snapshot(warehouse: Warehouse, raw: DataFrame, at: datetime) -> ExtractAudit:
@@ -122,9 +150,15 @@ def build_snapshot(warehouse: Warehouse, raw: DataFrame, at: datetime) -> Extrac
     return _keep(warehouse, LATEST, at, _load_clean(warehouse, tables.SNAPSHOT, raw, at))
 
 
-def build_gold(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Replace the main gold table by the analysis of `silver`, and read it back."""
-    return _store(warehouse, tables.ANALYSIS, analyse(silver.select(*SILVER_COLUMNS)))
+def build_gold(warehouse: Warehouse, silver: DataFrame, approve: Approval | None = None) -> DataFrame:
+    """Replace the main gold table by the analysis of `silver`, and read it back.
+
+    If there is a silver table, these must be its rows. Gold then follows its changes.
+    """
+    warehouse.replace(tables.ANALYSIS, analyse(silver.select(*SILVER_COLUMNS)), approve)
+    if warehouse.exists(tables.SILVER):
+        warehouse.caught_up(tables.SILVER, tables.GOLD_READER)
+    return warehouse.read(tables.ANALYSIS)
 
 
 def build_summary(warehouse: Warehouse, analysis: DataFrame) -> DataFrame:
@@ -139,29 +173,56 @@ def build_latest(warehouse: Warehouse, analysis: DataFrame) -> DataFrame:
 
 def build_movers(warehouse: Warehouse) -> DataFrame:
     """Replace the daily-movers table from the stored latest rates, and read it back."""
-    return _store(warehouse, tables.MOVERS, daily_movers(warehouse.read(tables.LATEST_RATES)))
+    with temporary_steps():
+        return _store(warehouse, tables.MOVERS, daily_movers(warehouse.read(tables.LATEST_RATES)))
 
 
 def build_marts(warehouse: Warehouse) -> None:
-    """Replace the three per-pair gold tables from the stored main gold table."""
-    analysis = warehouse.read(tables.ANALYSIS)
-    build_summary(warehouse, analysis)
-    build_latest(warehouse, analysis)
-    build_movers(warehouse)
+    """Replace the three per-pair gold tables, with one pass over the stored main gold table."""
+    months = _store(warehouse, tables.PAIR_MONTHS, monthly_sums(warehouse.read(tables.ANALYSIS)))
+    _store_marts(warehouse, merged_summary(months), merged_latest(months))
+
 
+def update_marts(warehouse: Warehouse) -> None:
+    """Bring the per-pair gold tables up to date with all changes to the main one.
 
-def update_marts(warehouse: Warehouse, touched: DataFrame) -> None:
-    """Bring the per-pair gold tables up to date for the pairs in `touched`."""
-    if not warehouse.exists(tables.MOVERS):
+    Of that, only the changed months are read. Their sums are merged with the stored sums of the
+    same pairs' other months.
+    """
+    changed = warehouse.pending(tables.ANALYSIS, tables.MARTS_READER)
+    if changed is None:
         build_marts(warehouse)
         return
-    pairs = materialize(touched.select(*PAIR).distinct())
-    analysis = warehouse.read(tables.ANALYSIS)
-    analysis = analysis.join(pairs, list(PAIR), "left_semi").select(analysis.columns)
-    for table, derive in ((tables.SUMMARY, currency_summary), (tables.LATEST_RATES, latest_rates)):
-        others = warehouse.read(table).join(pairs, list(PAIR), "left_anti")
-        warehouse.replace(table, derive(analysis).unionByName(others))
-    build_movers(warehouse)
+    sums = tables.PAIR_MONTHS
+    with temporary_steps():
+        stale, seen = materialize_with(
+            changed.select(*PAIR, month_start("date").alias("month_start")).distinct(),
+            months=F.collect_set(F.expr(sums.partitioning.expression)),
+        )
+        if not seen["months"]:
+            return
+        analysis = warehouse.read(tables.ANALYSIS, seen["months"])
+        fresh = monthly_sums(analysis.join(stale, list(PAIR), "left_semi").select(analysis.columns))
+        outcome = F.when(F.isnull("sums"), DELETED).otherwise(UPDATED).alias(OUTCOME)
+        warehouse.merge(sums, stale.join(fresh, list(sums.key), "left").select(*fresh.columns, outcome))
+
+        def with_other_pairs(table: Table, rows: DataFrame) -> DataFrame:
+            stored = warehouse.read(table)
+            return stored.join(stale, list(PAIR), "left_anti").unionByName(rows).select(stored.columns)
+
+        months = warehouse.read(sums).join(stale, list(PAIR), "left_semi")
+        summary = with_other_pairs(tables.SUMMARY, merged_summary(months))
+        _store_marts(warehouse, summary, with_other_pairs(tables.LATEST_RATES, merged_latest(months)))
+
+
+def _store_marts(warehouse: Warehouse, summary: DataFrame, latest: DataFrame) -> None:
+    def store_latest_and_movers() -> None:
+        warehouse.replace(tables.LATEST_RATES, latest)
+        build_movers(warehouse)
+
+    store_summary = partial(warehouse.replace, tables.SUMMARY, summary)
+    concurrently(warehouse.spark, store_summary, store_latest_and_movers)
+    warehouse.caught_up(tables.ANALYSIS, tables.MARTS_READER)
 
 
 def _keep(warehouse: Warehouse, feed: str, at: datetime, audit: Audit) -> Audit:
@@ -180,7 +241,10 @@ def _keep(warehouse: Warehouse, feed: str, at: datetime, audit: Audit) -> Audit:
 
 
 def _checked_observations(responses: DataFrame) -> tuple[DataFrame, Measured]:
-    """The raw rows of `responses`; storing them also counts the fields of a `ResponseAudit`."""
+    """The raw rows of `responses`; storing them also counts the fields of a `ResponseAudit`.
+
+    Store them as they are. With no shuffle in between, a retried task can't count twice.
+    """
     decoded, counts = observed(
         decode_responses(responses),
         responses=F.count("*"),
@@ -196,11 +260,26 @@ def _store(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
-def _load_clean(warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime) -> ExtractAudit:
-    """Audit and clean `raw` with one aggregation: the audit is read off its groups in passing."""
+def _load_clean(
+    warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime, approve: Approval | None = None
+) -> ExtractAudit:
+    """Audit and clean `raw` with one aggregation.
+
+    Its groups are stored, and both the table and the audit are made from them. So the two agree,
+    and the figures are exact however often a stage runs.
+    """
+    with temporary_steps():
+        by_key = materialize(_deliveries_by_key(raw))
+        clean = with_lineage(as_silver(by_key.where(_is_clean()), at))
+        load = partial(warehouse.replace, table, clean, approve)
+        return concurrently(warehouse.spark, partial(_audit_of, by_key), load)[0]
+
+
+def _deliveries_by_key(raw: DataFrame) -> DataFrame:
+    """Per key, valid or not: its last delivery with a good rate, and counts of all of them."""
     good_rate = is_finite_positive(F.col("rate"))
     rank = F.when(good_rate, precedence(delivery_order(raw)))
-    by_key = (
+    return (
         parse_rate_date(raw)
         .groupBy(*KEY)
         .agg(
@@ -210,22 +289,27 @@ def _load_clean(warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime
             F.count_if(good_rate).alias("good_rates"),
         )
     )
+
+
+def _is_clean() -> Column:
+    return has_codes() & F.col("date").isNotNull() & (F.col("good_rates") > 0)
+
+
+def _audit_of(by_key: DataFrame) -> ExtractAudit:
     deliveries = F.col("deliveries")
-    is_clean = has_codes() & F.col("date").isNotNull() & (F.col("good_rates") > 0)
 
     def missing(name: str) -> Column:
         return total(F.when(F.isnull(name), deliveries))
 
-    by_key, counts = observed(
-        by_key,
-        total_rows=total(deliveries),
-        missing_base=missing("base"),
-        missing_date=missing("date"),
-        missing_quote=missing("quote"),
-        missing_rate=total(deliveries - F.col("given_rates")),
-        duplicate_rows=total(deliveries - 1),
-        invalid_rows=total(deliveries - F.when(is_clean, F.col("good_rates")).otherwise(0)),
-        clean_rows=F.count_if(is_clean),
-    )
-    warehouse.replace(table, with_lineage(as_silver(by_key.where(is_clean), at)))
-    return ExtractAudit(**counts())
+    figures = {
+        "total_rows": total(deliveries),
+        "missing_base": missing("base"),
+        "missing_date": missing("date"),
+        "missing_quote": missing("quote"),
+        "missing_rate": total(deliveries - F.col("given_rates")),
+        "duplicate_rows": total(deliveries - 1),
+        "invalid_rows": total(deliveries - F.when(_is_clean(), F.col("good_rates")).otherwise(0)),
+        "clean_rows": F.count_if(_is_clean()),
+    }
+    [counted] = by_key.agg(*(figure.alias(name) for name, figure in figures.items())).collect()
+    return ExtractAudit(**counted.asDict())

@@ -6,14 +6,17 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
@@ -69,8 +72,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder `path`, or none if it doesn't exist."""
+    files, location = _resolve(spark, path)
+    entries = files.listStatus(location) if files.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create `path` and the folders above it, unless it exists."""
+    files, location = _resolve(spark, path)
+    files.createNewFile(location)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent `steps` side by side, so that one's small jobs don't leave the cluster idle.
+
+    Returns their results. If any fails, its error is raised once all have ended.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(copy_context().run, in_session(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def unique_name(prefix: str) -> str:
@@ -97,9 +131,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def discard(*finished: DataFrame) -> None:
     """Remove the folders that `materialize` made for the `finished` steps of a loop."""
     for stored in finished:
-        spark = stored.sparkSession
-        location = spark._jvm.org.apache.hadoop.fs.Path(_MADE.pop(stored))
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        files, location = _resolve(stored.sparkSession, _MADE.pop(stored))
+        files.delete(location, True)
 
 
 @contextmanager
@@ -128,8 +161,8 @@ def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measured]:
     """Have the next action on `rows` compute the aggregates `metrics` on the way.
 
-    Call the returned function after that action. If a shuffle follows, a task that runs
-    twice may count twice, so use such figures for reports only.
+    Call the returned function after that action. Counts are exact only if no shuffle follows,
+    since Spark takes one attempt of each final task but every attempt of an earlier stage.
     """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
@@ -145,7 +178,7 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Measured]:
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize` and, in the same pass, compute the aggregates `metrics` of the rows."""
+    """`materialize` and, in the same pass, compute the exact aggregates `metrics` of the rows."""
     rows, measured = observed(rows, **metrics)
     return materialize(rows), measured()
 

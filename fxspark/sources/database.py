@@ -1,10 +1,14 @@
 """The reporting database, reached through JDBC."""
 
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha256
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +16,46 @@ from pyspark.sql import functions as F
 
 from fxspark.session import is_single_process, local_scratch, unique_name
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.fxspark.database."
+LOAD_ATTEMPTS = 3
 
 # A constant query in standard SQL; not every database allows a SELECT without FROM.
 CONNECTION_TEST = 'SELECT "connection_test" FROM (VALUES (1)) AS probe ("connection_test")'
 
 _ROWS_PER_ROUND_TRIP = "10000"
+# The tables in which new rows, changed rows and the keys to delete wait beside a table.
+_SIDE_TABLES = ("staged", "added", "removed")
+# How the databases that depart from the usual statement rename a table, by their JDBC name.
+_RENAME = dict.fromkeys(("derby", "db2"), "RENAME TABLE {} TO {}")
+# Keys that begin with this many equal characters are suspected of being equal.
+_COMPARED_CHARACTERS = 100
 
 
 class DatabaseError(RuntimeError):
     """The reporting database can't be reached, or doesn't hold what was sent to it."""
 
 
+class WrongRowCount(DatabaseError):
+    """A table has other rows than it should, so no change has taken effect."""
+
+
+class Change(NamedTuple):
+    """The keys to be `removed` from a table, the rows then to be `added`, and the `total` after."""
+
+    removed: DataFrame
+    added: DataFrame
+    total: int
+
+
 @dataclass(frozen=True, repr=False)
 class Database:
     """Connection settings. The password never appears in their text or in connection errors.
 
     `connections` caps the parallel readers and writers, and `options` are passed on to
-    Spark's JDBC source.
+    Spark's JDBC source. With `keep_tables`, a replacement copies its rows into the existing
+    table, which is slower than renaming but keeps grants, indexes and dependent views.
     """
 
     url: str
@@ -38,6 +64,7 @@ class Database:
     connections: int = 8
     test_query: str = CONNECTION_TEST
     options: Mapping[str, str] = field(default_factory=dict)
+    keep_tables: bool = False
 
     def __repr__(self) -> str:
         return f"Database({self.address!r}, user={self.user!r})"
@@ -49,12 +76,18 @@ class Database:
             return ":".join(self.url.split(":")[:2])
         return re.split(r"[?;]", self.url)[0]
 
+    @property
+    def reader(self) -> str:
+        """The name under which this database follows the tables of a warehouse."""
+        without_login = re.sub(r"(?i)//.*@|(password|pwd)=[^;&]*", "", self.url)
+        return "db" + sha256(f"{without_login} {self.user}".encode()).hexdigest()[:10]
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database that the settings ``spark.fxspark.database.*`` name.
 
-        They are ``url``, ``user``, ``password`` and ``connections``. Without a URL, a
-        single-process session gets an `embedded` database.
+        They are ``url``, ``user``, ``password``, ``connections`` and ``keepTables``. Without a
+        URL, a single-process session gets an `embedded` database.
         """
 
         def setting(name: str) -> str | None:
@@ -62,7 +95,8 @@ class Database:
 
         if setting("url"):
             connections = int(setting("connections") or cls.connections)
-            return cls(setting("url"), setting("user"), setting("password"), connections)
+            login, keeps = (setting("user"), setting("password")), setting("keepTables") == "true"
+            return cls(setting("url"), *login, connections, keep_tables=keeps)
         if not is_single_process(spark):
             raise DatabaseError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
         return cls.embedded()
@@ -143,23 +177,100 @@ def jdbc_table_exists(spark: SparkSession, database: Database, table: str) -> bo
     return True
 
 
-def change_jdbc_table(
-    database: Database, table: str, key: Sequence[str], removed: DataFrame, added: DataFrame
-) -> None:
-    """Delete the keys of `removed` from `table` and insert `added`, in one transaction.
+def replace_jdbc_tables(
+    spark: SparkSession, database: Database, contents: Mapping[str, DataFrame]
+) -> dict[str, int]:
+    """Replace all the tables named in `contents`, or none of them. Returns their row counts.
 
-    Executors load both into side tables, and the database does the rest. Keys can't be null.
+    Executors load side tables, which are counted and then switched in by one transaction.
+    """
+    with _side_tables(spark, database, list(contents)):
+        counts = {name: _load(rows, database, f"{name}_staged") for name, rows in contents.items()}
+        existing = {name for name in contents if jdbc_table_exists(spark, database, name)}
+        renaming = _RENAME.get(database.url.split(":")[1], "ALTER TABLE {} RENAME TO {}")
+        with _transaction(spark, database) as connection:
+            abilities = connection.getMetaData()
+            can_rename = abilities.supportsDataDefinitionAndDataManipulationTransactions()
+            # Where renaming commits the transaction, it must come before all else.
+            for name in sorted(contents, key=existing.__contains__):
+                rename = renaming.format(f"{name}_staged", name)
+                if name not in existing:
+                    _execute(connection, rename)
+                elif can_rename and not database.keep_tables:
+                    _execute(connection, f"DROP TABLE {name}", rename)
+                else:
+                    copy = _copy(f"{name}_staged", name, contents[name].columns)
+                    _execute(connection, f"DELETE FROM {name}", copy)
+    return counts
+
+
+def change_jdbc_tables(spark: SparkSession, database: Database, changes: Mapping[str, Change]) -> None:
+    """Apply all `changes`, or none of them. Keys can't be null.
+
+    Executors load side tables, and one transaction does the rest. It is rolled back unless every
+    table ends with its total. Applying the same changes again does no harm.
     """
-    texts = [name for name in key if removed.schema[name].dataType.typeName() == "string"]
-    longest = removed.agg(F.max(F.greatest(*map(F.octet_length, texts), F.lit(1), F.lit(1))))
-    text_type = f"VARCHAR({longest.first()[0] or 1})"
+    with _side_tables(spark, database, list(changes)):
+        prepared = [_prepare(database, name, change) for name, change in changes.items()]
+        with _transaction(spark, database) as connection:
+            for statements, (name, change) in zip(prepared, changes.items()):
+                _execute(connection, *statements)
+                counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
+                counted.next()
+                if counted.getLong(1) != change.total:
+                    raise _wrong_count(name, counted.getLong(1), change.total)
+
+
+def suspected_duplicates(
+    spark: SparkSession, database: Database, table: str, key: Sequence[str]
+) -> DataFrame:
+    """The `key` of each row of `table` whose key the database takes for that of another row.
+
+    They include all true duplicates. But a database may ignore case or trailing spaces, and can
+    group only the start of a long text, so Spark must confirm them.
+    """
+    rough = [f"""COALESCE(CAST(t."{name}" AS VARCHAR({_COMPARED_CHARACTERS})), '')""" for name in key]
+    parts = [f"part{number}" for number in range(len(key))]
+    named = ", ".join(f"{value} AS {part}" for value, part in zip(rough, parts))
+    keys, listed = f"(SELECT {_quoted(key)}, {named} FROM {table} t)", ", ".join(parts)
+    repeated = f"SELECT {listed} FROM {keys} grouped GROUP BY {listed} HAVING COUNT(*) > 1"
+    same = " AND ".join(f"suspects.{part} = stored.{part}" for part in parts)
+    # Some databases would compute the join even if no key is repeated.
+    if not count_jdbc_table(spark, database, f"({repeated}) suspects"):
+        return read_jdbc_table(spark, database, table).select(*key).limit(0)
+    query = f"SELECT {_quoted(key)} FROM {keys} stored JOIN ({repeated}) suspects ON {same}"
+    return read_jdbc_query(spark, database, query)
+
+
+def _load(rows: DataFrame, database: Database, table: str) -> int:
+    """Load `table` until it has as many rows as `rows`, and return that number.
+
+    A task whose executor is lost just after its commit runs again and doubles its rows. No failure
+    can lose rows unnoticed, so equal counts prove an exact copy.
+    """
+    wanted = rows.count()
+    for _ in range(LOAD_ATTEMPTS):
+        write_jdbc_table(rows, database, table)
+        found = count_jdbc_table(rows.sparkSession, database, table)
+        log.info("%s: %d rows sent, %d in %s", table, wanted, found, database.address)
+        if found == wanted:
+            return found
+    raise _wrong_count(table, found, wanted)
+
+
+def _prepare(database: Database, table: str, change: Change) -> list[str]:
+    """Load the side tables of `change`, and return the statements that apply it."""
+    removed, added, _ = change
+    texts = [name for name, kind in removed.dtypes if kind == "string"]
+    longest = removed.agg(F.max(F.greatest(*map(F.octet_length, texts), F.lit(1), F.lit(1)))).first()[0]
+    if longest is None and added.isEmpty():
+        return []
+    text_type = f"VARCHAR({longest or 1})"
     options = {**database.jdbc_options(), "numPartitions": str(database.connections)}
     if texts:
         options["createTableColumnTypes"] = ", ".join(f"{name} {text_type}" for name in texts)
-    removed.select(*key).write.save(
-        None, "jdbc", "overwrite", dbtable=f"{table}_removed", **options
-    )
-    write_jdbc_table(added, database, f"{table}_added")
+    removed.write.save(None, "jdbc", "overwrite", dbtable=f"{table}_removed", **options)
+    _load(added, database, f"{table}_added")
 
     def same(name: str) -> str:
         gone, stored = f'gone."{name}"', f'{table}."{name}"'
@@ -168,21 +279,34 @@ def change_jdbc_table(
         # Some databases can't compare their longest text type, and some ignore trailing spaces.
         return f"{gone} = CAST({stored} AS {text_type}) AND LENGTH({gone}) = LENGTH({stored})"
 
-    key_list, columns = (", ".join(f'"{name}"' for name in names) for names in (key, added.columns))
-    _execute(
-        added.sparkSession,
-        database,
-        f"CREATE INDEX {table}_removed_key ON {table}_removed ({key_list})",
+    return [
+        f"CREATE INDEX {table}_removed_key ON {table}_removed ({_quoted(removed.columns)})",
         f"DELETE FROM {table} WHERE EXISTS "
-        f"(SELECT 1 FROM {table}_removed gone WHERE {' AND '.join(map(same, key))})",
-        f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {table}_added",
-        f"DROP TABLE {table}_removed",
-        f"DROP TABLE {table}_added",
-    )
+        f"(SELECT 1 FROM {table}_removed gone WHERE {' AND '.join(map(same, removed.columns))})",
+        _copy(f"{table}_added", table, added.columns),
+    ]
+
 
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
 
-def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
-    """Run `statements` as one transaction. Spark's JDBC source can only read and insert."""
+
+def _copy(source: str, target: str, columns: Sequence[str]) -> str:
+    return f"INSERT INTO {target} ({_quoted(columns)}) SELECT {_quoted(columns)} FROM {source}"
+
+
+def _wrong_count(table: str, found: int, wanted: int) -> WrongRowCount:
+    return WrongRowCount(f"{table} has {found} rows in the database instead of {wanted}.")
+
+
+def _execute(connection: JavaObject, *statements: str) -> None:
+    for statement in statements:
+        connection.createStatement().executeUpdate(statement)
+
+
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
+    """A connection that commits if the block succeeds. Spark's source can only read and insert."""
     properties = spark._jvm.java.util.Properties()
     for name, value in database.jdbc_options().items():
         properties.setProperty(name, value)
@@ -190,14 +314,26 @@ def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
         connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
     try:
         connection.setAutoCommit(False)
-        for statement in statements:
-            connection.createStatement().executeUpdate(statement)
+        yield connection
         connection.commit()
     finally:
         connection.rollback()
         connection.close()
 
 
+@contextmanager
+def _side_tables(spark: SparkSession, database: Database, tables: Sequence[str]) -> Iterator[None]:
+    """Drop the side tables of `tables` after the block, also those that a stopped run has left."""
+    try:
+        yield
+    finally:
+        sides = (f"{table}_{side}" for table in tables for side in _SIDE_TABLES)
+        drops = [f"DROP TABLE {name}" for name in sides if jdbc_table_exists(spark, database, name)]
+        if drops:
+            with _transaction(spark, database) as connection:
+                _execute(connection, *drops)
+
+
 @contextmanager
 def _without_secrets(database: Database) -> Iterator[None]:
     """Turn a failure into a short `DatabaseError`. The original may quote the whole URL."""

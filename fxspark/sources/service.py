@@ -5,6 +5,7 @@ rates since a day if ``from=<day>`` is added. Answers are kept raw, one row per
 shape of the response log that `fxspark.operators.responses` decodes.
 """
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,9 +26,12 @@ from fxspark.operators.responses import (
     request_answers,
     requested_history,
     requested_latest,
+    unanswered_requests,
 )
 from fxspark.schemas import QUOTES_PER_REQUEST, RAW_COLUMNS, REQUEST_COLUMNS, REQUESTS
-from fxspark.session import materialize, small_frame
+from fxspark.session import materialize, small_frame, temporary_steps
+
+log = logging.getLogger(__name__)
 
 SERVICE_URL = "spark.fxspark.service.url"
 
@@ -44,6 +48,10 @@ _ATTEMPT = pa.schema(
 )
 
 
+class ExtractError(RuntimeError):
+    """The extract is empty or incomplete, and mustn't be taken for the whole."""
+
+
 def http_get(url: str, timeout_seconds: float) -> Answer:
     """Send one GET. Error statuses are answers too; only a broken connection gives none."""
     try:
@@ -134,8 +142,8 @@ def read_latest_rates(
     spark: SparkSession, service: RateService, bases: Sequence[str], quotes: Sequence[str]
 ) -> DataFrame:
     """The newest raw rate of each pair; date and rate are null where none came. Runs jobs."""
-    responses = materialize(call_service(rate_requests(spark, bases, quotes), service))
-    return requested_latest(request_answers(responses)).select(*RAW_COLUMNS)
+    answers = _answers(rate_requests(spark, bases, quotes), service, accept_partial=True)
+    return requested_latest(answers).select(*RAW_COLUMNS)
 
 
 def read_rate_history(
@@ -145,16 +153,31 @@ def read_rate_history(
     quotes: Sequence[str],
     start: date,
     end: date | None = None,
+    accept_partial: bool = False,
 ) -> DataFrame:
     """All raw rates of the pairs from `start` up to `end`, or to the latest. Runs jobs.
 
-    They keep their delivery order, so they can be upserted.
+    They keep their delivery order, so they can be upserted. A request that stays unanswered is an
+    `ExtractError`, or with `accept_partial` a warning.
     """
     requests = rate_requests(spark, bases, quotes, start).where(F.col("kind") == HISTORY)
-    history = requested_history(request_answers(materialize(call_service(requests, service))))
+    history = requested_history(_answers(requests, service, accept_partial))
     return history.where(F.col("date") <= (end or date.max).isoformat()).drop("request_id")
 
 
+def _answers(requests: DataFrame, service: RateService, accept_partial: bool) -> DataFrame:
+    with temporary_steps() as keep:
+        answers = materialize(request_answers(materialize(call_service(requests, service))))
+        unanswered = unanswered_requests(answers).agg(F.count("*"), F.min("base"))
+        failed, example = unanswered.first()
+        if failed:
+            complaint = f"{failed} requests got no usable answer, among them one for {example}."
+            if not accept_partial:
+                raise ExtractError(complaint)
+            log.warning(complaint)
+        return keep(answers)
+
+
 def _request_url(endpoint: str) -> Column:
     quotes = F.transform(F.array_distinct(F.array_compact("quotes")), F.url_encode)
     parameters = F.concat_ws(

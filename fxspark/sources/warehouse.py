@@ -3,16 +3,22 @@
 Every table is rewritten through Spark's staging folder, so a failed job or a lost executor
 leaves the old rows in place; only the closing folder moves aren't atomic.
 
-A buffered table is a view of two tables. Merges append to ``<name>_recent``, and a partition of
-``<name>_folded`` is only rewritten once enough of its rows have changed. So the cost of a merge
-follows the batch, however many partitions its late rows fall in.
+A buffered table is a view of two `Parts`. Merges append to the recent one, and a partition of the
+folded one is only rewritten once enough of its rows have changed. So the cost of a merge follows
+the batch, however many partitions its late rows fall in. There are two sets of parts, for odd and
+for even generations. A replacement fills the idle set and takes effect in one step, by advancing
+the generation.
+
+A reader that keeps something derived from a table can follow it. The keys of all changes then go
+to that reader's outbox before they take effect, and stay there until the reader has caught up.
 """
 
 import os
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
@@ -20,7 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import within
-from fxspark.session import materialize, observed, path_exists, shared_folder, unique_name
+from fxspark.session import (
+    concurrently,
+    list_folder,
+    materialize,
+    observed,
+    path_exists,
+    shared_folder,
+    temporary_steps,
+    unique_name,
+)
+from fxspark.sources.generations import Generations
 
 # In the rows given to `Warehouse.merge`, these columns describe the change and aren't stored.
 STORED = "stored"
@@ -46,22 +62,42 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout. Merging into it needs both a key and a partitioning."""
+    """A table's name and layout. Merging into it needs both a key and a partitioning.
+
+    A buffered table can keep an index of the partitions in which each `indexed_by` has rows.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     buffered: bool = False
+    indexed_by: tuple[str, ...] = ()
+
+    def parts(self, generation: int) -> "Parts":
+        """Where a buffered table keeps `generation`."""
+        side, layout = "_odd" * (generation % 2), self.partitioning
+        folded, recent, index = (f"{self.name}_{part}{side}" for part in Parts._fields)
+        return Parts(
+            Table(folded, self.key, layout),
+            Table(recent, self.key, layout),
+            Table(index, partitioning=Partitioning(layout.column, layout.column)),
+        )
+
+    def outbox(self, reader: str) -> "Table":
+        """Where the changed keys wait for `reader`."""
+        return Table(f"{self.name}_outbox_{reader}")
+
 
-    @property
-    def folded(self) -> "Table":
-        """Where a buffered table keeps the bulk of its rows."""
-        return Table(f"{self.name}_folded", self.key, self.partitioning)
+class Parts(NamedTuple):
+    """The bulk of a buffered table, its changes by ``merge_number``, and the bulk's index."""
 
-    @property
-    def recent(self) -> "Table":
-        """Where a buffered table keeps its changes, by `merge_number`, until they are folded in."""
-        return Table(f"{self.name}_recent", self.key, self.partitioning)
+    folded: Table
+    recent: Table
+    index: Table
+
+
+# Sees a buffered table's new rows once they are written, and raises to keep them from taking effect.
+Approval = Callable[[Table, DataFrame], None]
 
 
 def by_month(day: str) -> Partitioning:
@@ -94,6 +130,7 @@ class Warehouse:
         self.location = location.rstrip("/") if is_uri else os.path.abspath(location)
         self.namespace = namespace
         self.file_format = file_format
+        self._views: dict[str, str] = {}
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {{at}}", at=self.location)
         home = spark.catalog.getDatabase(namespace).locationUri
         if not _same_folder(home, self.location):
@@ -113,14 +150,15 @@ class Warehouse:
         """The folder that holds the files of `table`."""
         return f"{self.location}/{table.name}"
 
+    def parts(self, table: Table) -> Parts:
+        """The parts that a buffered table shows at present."""
+        return table.parts(self._generations(table).current())
+
     def exists(self, table: Table) -> bool:
         """Whether `table` is stored. Files that the catalog has forgotten are registered again."""
         catalog = self.spark.catalog
         if table.buffered:
-            is_stored = self.exists(table.folded)
-            if is_stored and not catalog.tableExists(self.name(table)):
-                self._define_view(table)
-            return is_stored
+            return self._renew_view(table)
         if not path_exists(self.spark, self.path(table)):
             return False
         if catalog.tableExists(self.name(table)):
@@ -155,12 +193,45 @@ class Warehouse:
 
     def partitions(self, table: Table) -> list[int]:
         """The partitions that `table` has."""
-        if not self.exists(table):
-            return []
         if table.buffered:
-            return sorted({*self.partitions(table.folded), *self.partitions(table.recent)})
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return sorted(int(row["partition"].partition("=")[2]) for row in listed)
+            folded, recent, _ = self.parts(table)
+            return sorted({*self.partitions(folded), *self.partitions(recent)})
+        folders = (name.partition("=") for name in list_folder(self.spark, self.path(table)))
+        return sorted(int(number) for name, _, number in folders if name == table.partitioning.column)
+
+    def occupancy(self, table: Table) -> DataFrame:
+        """Where each `indexed_by` has rows, from the index and the recent changes alone.
+
+        Every partition that has one is listed, perhaps several times. The ``records`` of these
+        entries add up to no more than the rows that are there.
+        """
+        _, recent, index = parts = self.parts(table)
+        if not self.exists(index):
+            self._write_index(table, parts)
+        place = [*table.indexed_by, table.partitioning.column]
+        entries = self.spark.table(self.name(index)).select(*place, "records")
+        if not self.exists(recent):
+            return entries
+        changes = self.spark.table(self.name(recent))
+        return entries.union(changes.select(*place, -F.col("is_deleted").cast("bigint")))
+
+    def pending(self, table: Table, reader: str) -> DataFrame | None:
+        """The keys that may have changed since `reader` last `caught_up`, each once.
+
+        None if it must start afresh, because it never has or the table has since been rebuilt.
+        """
+        if reader not in self._generations(table).followers():
+            return None
+        if not self.exists(table.outbox(reader)):
+            return self.read(table).select(*table.key).limit(0)
+        return self.read(table.outbox(reader)).distinct()
+
+    def caught_up(self, table: Table, reader: str) -> None:
+        """Note that `reader` has taken in all of `table`, and collect later changes for it."""
+        outbox = table.outbox(reader)
+        if self.exists(outbox):
+            self._create(outbox, self._nothing_like(self.read(outbox)))
+        self._generations(table).add_follower(reader)
 
     def check_partitioning(self, table: Table) -> None:
         """Refuse `table` if a stored row lies in another partition than it says. Runs a job."""
@@ -171,21 +242,29 @@ class Warehouse:
         if not self.spark.table(self.name(table)).where(is_misplaced).isEmpty():
             raise ValueError(f"{self.name(table)} is not partitioned by {layout.expression}.")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create `table` from `rows`, or replace all that it held. The rows may come from it."""
+    def replace(self, table: Table, rows: DataFrame, approve: Approval | None = None) -> None:
+        """Create `table` from `rows`, or replace all that it held. The rows may come from it.
+
+        Wherever this stops, a buffered table is wholly old or wholly new. The followers of a table
+        without partitions get the keys of the rows that differ, and all others start afresh.
+        """
         if table.buffered:
-            self.replace(table.folded, rows)
-            if self.exists(table.recent):
-                self._create(table.recent, _as_changes(self.read(table.folded).limit(0), 0))
-            self._define_view(table)
+            self._replace_generation(table, rows, approve)
+        elif approve:
+            raise ValueError(f"{table.name} isn't buffered, so its rows can't wait for approval.")
         elif not self.exists(table):
+            self._drop_followers(table)
             self._create(table, rows)
         elif table.partitioning is None:
-            self._replace_whole(table, rows)
-        elif self.read(table).dtypes == rows.dtypes:
-            self.replace_partitions(table, self.partitions(table), rows)
+            with temporary_steps():
+                self._replace_whole(table, self._post_differences(table, rows))
         else:
-            self._create(table, materialize(rows))
+            self._drop_followers(table)
+            if self.read(table).dtypes == rows.dtypes:
+                self._overwrite(table, self.partitions(table), rows)
+                return
+            with temporary_steps():
+                self._create(table, materialize(rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to a table that isn't buffered, creating it if need be."""
@@ -210,24 +289,11 @@ class Warehouse:
             self.replace(table, rows)
             return
         if table.buffered:
-            self.replace_partitions(table.folded, partitions, rows, kept)
-            self._empty(table.recent, partitions)
-            return
-        name, column = self.name(table), table.partitioning.column
-        content = _clustered(table, rows)
-        if kept is not None:
-            content = _with_partition(table, kept).unionByName(content)
-        content, written = observed(content, partitions=F.collect_set(column))
-        content.write.option("partitionOverwriteMode", "dynamic").save(
-            self.path(table), self.file_format, "overwrite", column
-        )
-        filled = set(written()["partitions"])
-        if filled:
-            specs = " ".join(f"PARTITION ({column} = {number})" for number in sorted(filled))
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        self._empty(table, set(partitions) - filled)
-        self.spark.catalog.refreshTable(name)
+            # After a stop, a recent change that was left over would override the new rows.
+            self.fold(table, set(partitions) & set(self.partitions(self.parts(table).recent)))
+        if self._generations(table).followers():
+            self._post(table, self.read(table, partitions).unionByName(rows))
+        self._overwrite(table, partitions, rows, kept)
 
     def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append to `rows` the struct `stored`: the row of `table` with the same key, or null.
@@ -247,10 +313,11 @@ class Warehouse:
         """Upsert `changes`, one row per key, touching only the partitions that they fall in.
 
         A row whose `OUTCOME` is `DELETED` removes its key instead. The changes are computed
-        once into ``<name>_changes``, which is returned and stays valid until the next merge.
+        once into ``<name>_changes``, with any `STORED` rows that they replace. That table is
+        returned, and stays valid until the next merge.
         """
-        staged, touched = self._stage(table, "changes", changes.drop(STORED))
-        rows = staged
+        notices, touched = self._stage(table, "changes", changes)
+        rows = staged = notices.drop(STORED)
         if OUTCOME in staged.columns:
             rows = staged.where(F.col(OUTCOME) != DELETED).drop(OUTCOME)
         if not self.exists(table):
@@ -260,14 +327,15 @@ class Warehouse:
         elif touched:
             stored = self.read(table, touched)
             kept = stored.join(staged, _same_key(table, stored, staged), "left_anti")
-            self.replace_partitions(table, touched, rows, kept)
-        return staged
+            self._post(table, staged)
+            self._overwrite(table, touched, rows, kept)
+        return notices
 
     def fold(self, table: Table, partitions: Collection[int] | None = None) -> None:
         """Rewrite `partitions` of a buffered table, all by default, with their recent changes."""
-        partitions = self.partitions(table.recent) if partitions is None else partitions
+        partitions = self.partitions(self.parts(table).recent) if partitions is None else partitions
         if partitions:
-            self.replace_partitions(table, partitions, self.read(table, partitions))
+            self._overwrite(table, partitions, self.read(table, partitions))
 
     def tables(self) -> list[Table]:
         """The tables and views that the catalog lists in the namespace."""
@@ -281,6 +349,13 @@ class Warehouse:
         )
         return reduce(DataFrame.unionByName, extents)
 
+    def _generations(self, table: Table) -> Generations:
+        return Generations(self.spark, f"{self.location}/generations/{table.name}")
+
+    def _nothing_like(self, rows: DataFrame) -> DataFrame:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+        return self.spark.range(0).select(*columns)
+
     def _folder(self, table: Table) -> str:
         return self.path(table) if table.partitioning else f"{self.path(table)}/{'='.join(_WHOLE)}"
 
@@ -299,6 +374,87 @@ class Warehouse:
         )
         self.spark.catalog.refreshTable(self.name(table))
 
+    def _replace_generation(self, table: Table, rows: DataFrame, approve: Approval | None) -> None:
+        # After a stop, the view may still show the parts that are about to be overwritten.
+        self._renew_view(table)
+        generations = self._generations(table)
+        folded, recent, _ = idle = table.parts(generations.current() + 1)
+        self._create(folded, rows)
+        if path_exists(self.spark, self.path(recent)):
+            self._create(recent, _as_changes(self._nothing_like(rows), 0))
+        if table.indexed_by:
+            self._write_index(table, idle)
+        if approve:
+            approve(table, self.read(folded))
+        generations.advance()
+        self._renew_view(table, is_own_change=True)
+
+    def _write_index(self, table: Table, parts: Parts, partitions: Collection[int] = ()) -> None:
+        """Count the folded rows, all or only those of `partitions`."""
+        column, rows = table.partitioning.column, self.spark.table(self.name(parts.folded))
+        counts = rows.groupBy(*table.indexed_by, column).agg(F.count("*").alias("records"))
+        if partitions and self.exists(parts.index):
+            self._overwrite(parts.index, partitions, counts.where(F.col(column).isin(*partitions)))
+        else:
+            self._create(parts.index, counts)
+
+    def _overwrite(
+        self,
+        table: Table,
+        partitions: Collection[int],
+        rows: DataFrame,
+        kept: DataFrame | None = None,
+    ) -> set[int]:
+        """`replace_partitions` without telling followers. Returns all partitions rewritten."""
+        if table.buffered:
+            parts = self.parts(table)
+            rewritten = self._overwrite(parts.folded, partitions, rows, kept)
+            if table.indexed_by and rewritten:
+                self._write_index(table, parts, rewritten)
+            self._empty(parts.recent, rewritten)
+            self._renew_view(table, is_own_change=True)
+            return rewritten
+        name, column = self.name(table), table.partitioning.column
+        content = _clustered(table, rows)
+        if kept is not None:
+            content = _with_partition(table, kept).unionByName(content)
+        content, written = observed(content, partitions=F.collect_set(column))
+        content.write.option("partitionOverwriteMode", "dynamic").save(
+            self.path(table), self.file_format, "overwrite", column
+        )
+        filled = set(written()["partitions"])
+        if filled:
+            specs = " ".join(f"PARTITION ({column} = {number})" for number in sorted(filled))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
+        self._empty(table, set(partitions) - filled)
+        self.spark.catalog.refreshTable(name)
+        return filled | set(partitions)
+
+    def _post(self, table: Table, changes: DataFrame) -> None:
+        """Put the keys of `changes` in the outbox of every follower, unless they are `UNCHANGED`."""
+        if OUTCOME in changes.columns:
+            changes = changes.where(F.col(OUTCOME) != UNCHANGED)
+        outboxes = map(table.outbox, self._generations(table).followers())
+        appends = (partial(self.append, outbox, changes.select(*table.key)) for outbox in outboxes)
+        concurrently(self.spark, *appends)
+
+    def _post_differences(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Tell any followers where `rows` differ from `table`. Returns them, computed only once."""
+        if not self._generations(table).followers():
+            return rows
+        stored = self.read(table)
+        if not table.key or stored.dtypes != rows.dtypes:
+            self._drop_followers(table)
+            return rows
+        rows = materialize(rows)
+        self._post(table, rows.union(stored).groupBy(rows.columns).count().where("count = 1"))
+        return rows
+
+    def _drop_followers(self, table: Table) -> None:
+        if self._generations(table).followers():
+            self._generations(table).advance()
+
     def _replace_whole(self, table: Table, rows: DataFrame) -> None:
         column, value = _WHOLE
         counted, written = observed(rows, size=F.count("*"))
@@ -307,7 +463,7 @@ class Warehouse:
             self.path(table), self.file_format, "overwrite", column
         )
         if not written()["size"]:
-            self._create(table, self.spark.createDataFrame([], rows.schema))
+            self._create(table, self._nothing_like(rows))
             return
         # The table is external, so this only renews the columns that the catalog knows.
         self.spark.sql(f"DROP TABLE {self.name(table)}")
@@ -321,28 +477,58 @@ class Warehouse:
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} "
                 f"PARTITION ({table.partitioning.column} = {number}) TABLE {{nothing}}",
-                nothing=self.spark.createDataFrame([], self.read(table).schema),
+                nothing=self._nothing_like(self.read(table)),
             )
 
     def _buffer(self, table: Table, changes: DataFrame, touched: list[int]) -> None:
-        is_first = not self.exists(table.recent)
-        last = 0 if is_first else self.read(table.recent).agg(F.max("merge_number")).first()[0]
-        self.append(table.recent, _as_changes(changes, (last or 0) + 1))
-        if is_first:
-            self._define_view(table)
-        recent, folded = (self._sizes(part, touched) for part in (table.recent, table.folded))
-        self.fold(table, [n for n in touched if recent[n] > FOLD_SHARE * folded.get(n, 0)])
-
-    def _sizes(self, table: Table, partitions: Collection[int]) -> dict[int, int]:
-        column = F.col(table.partitioning.column)
-        rows = self.spark.table(self.name(table)).where(column.isin(*partitions))
-        return dict(rows.groupBy(column).count().collect())
-
-    def _define_view(self, table: Table) -> None:
+        recent = self.parts(table).recent
+        measure = partial(self._overfull, table, changes, touched)
+        (full, last_merge), _ = concurrently(self.spark, measure, partial(self._post, table, changes))
+        self.append(recent, _as_changes(changes, last_merge + 1))
+        self._renew_view(table, is_own_change=True)
+        self.fold(table, full)
+
+    def _overfull(self, table: Table, changes: DataFrame, touched: list[int]) -> tuple[list[int], int]:
+        """The partitions to be folded once `changes` are added, and the last merge's number."""
+        (folded, recent, _), column = self.parts(table), table.partitioning.column
+        bulk = self.spark.table(self.name(folded)).where(F.col(column).isin(*touched))
+        loads = bulk.selectExpr(column, f"-{FOLD_SHARE}D AS excess", "0L AS merge_number")
+        loads = loads.union(_with_partition(table, changes).selectExpr(column, "1D", "0L"))
+        if self.exists(recent):
+            waiting = self.spark.table(self.name(recent))
+            loads = loads.union(waiting.selectExpr(column, "1D", "merge_number"))
+        totals = loads.groupBy(column).agg(F.sum("excess"), F.max("merge_number")).collect()
+        full = [number for number, excess, _ in totals if excess > 0 and number in touched]
+        return full, max(last for _, _, last in totals)
+
+    def _renew_view(self, table: Table, is_own_change: bool = False) -> bool:
+        """Have the view show the current generation, and return whether there is one."""
+        generation, name = self._generations(table).current(), self.name(table)
+        parts, catalog = table.parts(generation), self.spark.catalog
+        has_changes = bool(self.partitions(parts.recent))
+        wanted = f"Generation {generation}" + " with recent changes" * has_changes
+        if self._views.get(name) == wanted:
+            return True
+        if not is_own_change and catalog.tableExists(name):
+            self._views[name] = catalog.getTable(name).description
+            if self._views[name] == wanted:
+                return True
+            # The parts are external tables, so this only makes the catalog look at them again.
+            for part in parts:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(part)}")
+                self.exists(part)
+        if not self.exists(parts.folded):
+            return False
+        query = self._view_query(table, parts, has_changes and self.exists(parts.recent))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{wanted}' AS {query}")
+        self._views[name] = wanted
+        return True
+
+    def _view_query(self, table: Table, parts: Parts, has_changes: bool) -> str:
         """The folded rows, except where the recent changes have a newer word on their key."""
-        folded, recent = self.name(table.folded), self.name(table.recent)
+        folded, recent = self.name(parts.folded), self.name(parts.recent)
         query = f"SELECT * FROM {folded}"
-        if self.exists(table.recent):
+        if has_changes:
             columns = ", ".join(f"`{name}`" for name in self.spark.table(folded).columns)
             key = [f"`{name}`" for name in (*table.key, table.partitioning.column)]
             query = f"""
@@ -357,7 +543,7 @@ class Warehouse:
                 )
                 WHERE age = 1 AND NOT is_deleted
             """
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query}")
+        return query
 
     def _stage(self, table: Table, suffix: str, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Store `rows` beside `table`; return them and the partitions of it that they fall in."""

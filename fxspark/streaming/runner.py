@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fxspark.session import temporary_steps
 from fxspark.sources.warehouse import Table, Warehouse
 
 # State never expires here, so it belongs on disk, with only each batch's changes uploaded.
@@ -36,10 +37,18 @@ def start_batches(
     apply: Callable[[DataFrame, int], object],
     every: str | None,
 ) -> StreamingQuery:
-    """Start passing the new or updated rows of each batch, and its number, to `apply`."""
-    writer = stream_writer(stream, warehouse, table, every).outputMode("update").foreachBatch(apply)
+    """Start passing the new or updated rows of each batch, and its number, to `apply`.
+
+    The intermediate tables that it makes are removed after each batch.
+    """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps():
+            apply(batch, batch_id)
+
+    writer = stream_writer(stream, warehouse, table, every).outputMode("update")
     with _state_on_disk(stream.sparkSession):
-        return writer.start()
+        return writer.foreachBatch(apply_and_tidy).start()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from fxspark.sources.warehouse import Partitioning, Table, by_month
 # that backfills rewrite, and date slicers read, only the months concerned. They buffer upserts.
 SNAPSHOT = Table("currency_exchange_rates")
 BRONZE = Table("bronze_exchange_rates")
-SILVER = Table("silver_exchange_rates", KEY, by_month("date"), buffered=True)
+SILVER = Table("silver_exchange_rates", KEY, by_month("date"), buffered=True, indexed_by=PAIR)
 ANALYSIS = Table("gold_currency_analysis", KEY, by_month("date"), buffered=True)
 SUMMARY = Table("gold_currency_summary", PAIR)
 LATEST_RATES = Table("gold_latest_exchange_rates", PAIR)
@@ -16,12 +16,21 @@ MOVERS = Table("gold_daily_movers", PAIR)
 GOLD_TABLES = (ANALYSIS, SUMMARY, LATEST_RATES, MOVERS)
 HISTORY_TABLES = (BRONZE, SILVER, *GOLD_TABLES)
 
+# Per pair and month, the sums and the last record from which the per-pair tables are merged.
+PAIR_MONTHS = Table("pair_month_sums", (*PAIR, "month_start"), by_month("month_start"), buffered=True)
+
+# The readers under whose names gold follows silver, and the per-pair tables follow gold.
+GOLD_READER, MARTS_READER = "gold", "marts"
+
 # What each run found, by run time and feed.
 EXTRACT_AUDITS = Table("refresh_audits")
 RESPONSE_AUDITS = Table("response_audits")
 
 # Side products of the batch jobs.
 RESPONSE_LOG = Table("api_responses")
+EXTRACTED = Table("extracted_rates")
+REQUEST_OUTCOMES = Table("request_outcomes")
+VERDICTS = Table("delivery_verdicts")
 UNANSWERED = Table("unanswered_requests")
 CLEAN_RATES = Table("clean_exchange_rates", KEY)
 REJECTED = Table("rejected_rate_rows")

@@ -17,12 +17,17 @@ ROUNDED_MEANS = {
     "gold_summary_build": dict.fromkeys(
         ("average_rate", "average_daily_change_pct", "average_7d_change_pct"), 1.01e-4
     ),
-    "dashboard_from_stored_gold": {"value": 1.01e-4},
+    "dashboard_from_stored_gold": {
+        "value": lambda rows: np.where(pc.equal(rows["report"], "summary"), 1.01e-4, ABSOLUTE_TOLERANCE)
+    },
 }
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, loose: dict[str, float] | None = None):
-    """Both tables have the same columns, types and rows. `loose` widens single tolerances."""
+def assert_same_rows(actual: pa.Table, expected: pa.Table, loose: dict | None = None):
+    """Both tables have the same columns, types and rows.
+
+    `loose` widens a column's tolerance, to a number or to what a function gives for each row.
+    """
     actual, expected = _normalised(actual), _normalised(expected)
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
@@ -32,13 +37,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, loose: dict[str, floa
             assert got.equals(wanted), name
             continue
         assert pc.is_null(got).equals(pc.is_null(wanted)), name
-        np.testing.assert_allclose(
-            got.to_numpy(),
-            wanted.to_numpy(),
-            rtol=RELATIVE_TOLERANCE,
-            atol=(loose or {}).get(name, ABSOLUTE_TOLERANCE),
-            err_msg=name,
-        )
+        slack = (loose or {}).get(name, ABSOLUTE_TOLERANCE)
+        slack = slack(expected) if callable(slack) else slack
+        got, wanted = got.to_numpy(), wanted.to_numpy()
+        differs = ~np.isclose(got, wanted, RELATIVE_TOLERANCE, slack, equal_nan=True)
+        assert not differs.any(), (name, got[differs], wanted[differs])
 
 
 def _normalised(table: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from fxspark import session as sessions
 from fxspark.session import build_session
 from fxspark.sources.warehouse import Warehouse
 from tests import odd_tables
@@ -52,6 +53,14 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def steps_left(monkeypatch, tmp_path_factory):
+    """Lists the intermediate tables that a test has made and not removed."""
+    folder = tmp_path_factory.mktemp("steps")
+    monkeypatch.setattr(sessions, "shared_folder", lambda _: str(folder))
+    return lambda: list(folder.iterdir())
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -28,9 +28,12 @@ def empty_dir(tmp_path_factory):
         "database_probe_query",
         "duplicate_audit",
         "euro_basket_analysis",
+        "extract_request_outcomes",
         "fetch_rate_history",
         "gold_incremental_refresh",
         "latest_snapshot_load",
+        "layers_survive_failed_refresh",
+        "month_end_fx_close",
         "null_profile",
         "pegged_currency_groups",
         "publish_gold_tables",
@@ -39,6 +42,7 @@ def empty_dir(tmp_path_factory):
         "rate_validity_audit",
         "refresh_audit_history",
         "refresh_restart_after_stop",
+        "retract_wrong_rates",
         "stream_drop_redeliveries",
         "stream_large_move_alerts",
         "stream_latest_movers",

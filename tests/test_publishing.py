@@ -1,18 +1,25 @@
 """Publishing, against the database that lives inside the test session's own JVM."""
 
 import traceback
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fxspark.plans import publishing
 from fxspark.session import small_frame
+from fxspark.sources import database as databases
 from fxspark.sources.database import (
     SETTINGS_PREFIX,
     Database,
     DatabaseError,
     check_connection,
+    read_jdbc_query,
     read_jdbc_table,
+    replace_jdbc_tables,
+    suspected_duplicates,
     write_jdbc_table,
 )
 from fxspark.sources.warehouse import Table
@@ -29,6 +36,18 @@ def database():
     return Database.embedded()
 
 
+def tables_in(spark, database):
+    query = (
+        "SELECT tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid) "
+        f"WHERE schemaname = '{database.user.upper()}'"
+    )
+    return {name.lower() for (name,) in rows(read_jdbc_query(spark, database, query))}
+
+
+def copied_rates(spark, database, name=COPIED.name):
+    return [rate for (rate,) in sorted_rows(read_jdbc_table(spark, database, name), "rate")]
+
+
 def test_odd_values_survive_a_parallel_read(spark, database):
     odd = [("EUR", "USD", day(1), 1e-300), ("EUR", "USD ", day(90), 0.1), (None, "😀", None, None)]
     write_jdbc_table(small_frame(spark, odd, RATES), database, "odd")
@@ -45,7 +64,7 @@ def test_rows_doubled_by_a_repeated_task_are_loaded_again(spark, warehouse, data
         write_jdbc_table(table_rows if loads else table_rows.union(table_rows), *target)
         loads.append(target)
 
-    monkeypatch.setattr(publishing, "write_jdbc_table", double_the_first_load)
+    monkeypatch.setattr(databases, "write_jdbc_table", double_the_first_load)
     warehouse.replace(COPIED, series(spark, 1.0, 2.0))
     assert rows(publishing.publish_tables(warehouse, database, [COPIED])) == [
         ("copied", 2, 2, True)
@@ -57,7 +76,7 @@ def test_a_copy_that_stays_wrong_fails_the_run(spark, warehouse, database, monke
     def lose_rows(table_rows, *target):
         write_jdbc_table(table_rows.limit(1), *target)
 
-    monkeypatch.setattr(publishing, "write_jdbc_table", lose_rows)
+    monkeypatch.setattr(databases, "write_jdbc_table", lose_rows)
     warehouse.replace(COPIED, series(spark, 1.0, 2.0))
     with pytest.raises(DatabaseError, match="1 rows in the database instead of 2"):
         publishing.publish_tables(warehouse, database, [COPIED])
@@ -112,3 +131,71 @@ def test_only_one_row_per_date_leaves_the_database(spark, database):
     counts = publishing.published_date_counts(spark, database, COPIED)
     assert sorted_rows(counts) == [(day(1), 2), (day(2), 1)]
     assert counts._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
+@pytest.mark.parametrize("keep_tables", [False, True])
+def test_tables_are_replaced_together_or_not_at_all(spark, database, monkeypatch, keep_tables):
+    database, execute = replace(database, keep_tables=keep_tables), databases._execute
+    old, new = series(spark, 1.0), series(spark, 2.0, 3.0)
+    replace_jdbc_tables(spark, database, {"one": old, "two": old})
+
+    def state():
+        return tables_in(spark, database), *(copied_rates(spark, database, n) for n in ("one", "two"))
+
+    def break_the_switch(connection, *statements):
+        execute(connection, *statements)
+        if statements[0].endswith(" two"):
+            raise ConnectionError
+
+    broken = new.withColumn("rate", F.raise_error("lost").cast("double"))
+    with pytest.raises(PySparkException, match="lost"):
+        replace_jdbc_tables(spark, database, {"one": new, "two": broken})
+    assert state() == ({"one", "two"}, [1], [1])
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(databases, "_execute", break_the_switch)
+        replace_jdbc_tables(spark, database, {"one": new, "two": new})
+    assert state() == ({"one", "two"}, [1], [1])
+
+    write_jdbc_table(old, database, "two_added")
+    assert replace_jdbc_tables(spark, database, {"one": new, "two": new}) == {"one": 2, "two": 2}
+    assert state() == ({"one", "two"}, [2, 3], [2, 3])
+
+
+def test_each_database_gets_what_it_lacks_also_after_a_stop(spark, warehouse, database, monkeypatch):
+    other = Database.embedded()
+    warehouse.replace(COPIED, series(spark, 1.0, 2.0, 3.0))
+    for target in (database, other):
+        publishing.publish_changes(warehouse, target, [COPIED])
+    warehouse.replace(COPIED, series(spark, 1.0, 5.0))
+    monkeypatch.delattr(publishing, "replace_jdbc_tables")
+
+    # This stops between the database's commit and the clearing of the outbox.
+    with monkeypatch.context() as patched, pytest.raises(NameError):
+        patched.delattr(publishing, "_confirmed")
+        publishing.publish_changes(warehouse, database, [COPIED])
+    for target in (database, other):
+        assert sorted_rows(warehouse.pending(COPIED, target.reader), "date") == [(day(2),), (day(3),)]
+        publishing.publish_changes(warehouse, target, [COPIED])
+        assert rows(warehouse.pending(COPIED, target.reader)) == []
+        assert (copied_rates(spark, target), tables_in(spark, target)) == ([1, 5], {COPIED.name})
+
+
+def test_a_copy_that_someone_else_changed_is_loaded_whole(spark, warehouse, database):
+    warehouse.replace(COPIED, series(spark, 1.0, 2.0))
+    publishing.publish_tables(warehouse, database, [COPIED])
+    write_jdbc_table(series(spark, 9.0), database, COPIED.name)
+    publishing.publish_changes(warehouse, database, [COPIED])
+    assert copied_rates(spark, database) == [1, 2]
+
+
+def test_a_new_password_does_not_make_a_new_follower():
+    old, new = (Database(f"jdbc:any://host/reports?password={PASSWORD}{n}") for n in range(2))
+    assert old.reader == new.reader != Database("jdbc:any://host/other").reader
+
+
+def test_only_suspect_keys_leave_the_database(spark, database):
+    quotes = ["GBP", "GBP", "JPY", "JPY ", None, None, "", "x" * 200 + "a", "x" * 200 + "b"]
+    odd = small_frame(spark, [("EUR", quote, day(1), 1.0) for quote in quotes], RATES)
+    write_jdbc_table(series(spark, *[1.0] * 50).union(odd), database, COPIED.name)
+    assert suspected_duplicates(spark, database, COPIED.name, COPIED.key).count() == 9
+    assert rows(publishing.publish_duplicate_audit(spark, database, COPIED)) == [(59, 57, 2)]

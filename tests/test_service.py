@@ -10,12 +10,13 @@ import pytest
 from fxspark import tables
 from fxspark.jobs.extracts import fetch_rate_history, live_rate_extract
 from fxspark.operators import responses
+from fxspark.plans.extraction import run_extract, stored_extract
 from fxspark.plans.incremental import upsert_silver
-from fxspark.plans.refresh import ExtractError, refresh_from_service
+from fxspark.plans.refresh import refresh_from_service
 from fxspark.sources import service
 from fxspark.sources.inputs import read_input
-from fxspark.sources.service import RateService, rate_requests
-from tests.builders import RUN_TIME, day, rows, sorted_rows
+from fxspark.sources.service import ExtractError, RateService, rate_requests
+from tests.builders import RUN_TIME, day, response, response_log, rows, sorted_rows
 
 URL = "https://rates.invalid/rates"
 
@@ -83,6 +84,44 @@ def test_history_split_over_requests_has_each_rate_once(spark):
     ]
 
 
+def test_a_partial_history_never_passes_as_complete(spark, caplog):
+    asked = (spark, SERVICE, ["EUR", "DOWN"], ["USD"], day(10))
+    with pytest.raises(ExtractError, match="1 requests .* DOWN"):
+        service.read_rate_history(*asked)
+    assert rows(service.read_rate_history(*asked, accept_partial=True), "base") == [("EUR",)]
+    assert "got no usable answer" in caplog.text
+
+
+def test_an_extract_accounts_for_every_request_and_warns_its_readers(spark, warehouse):
+    _, good = answer("?base=EUR&quotes=USD", 1)
+    attempts = [
+        response(1, good, status=503, request=1),
+        response(2, good, request=1),
+        response(3, None, status=None, request=1),
+        response(4, good, quotes=["USD", "GBP", "GBP", None]),
+        response(5, good, since=day(11)),
+        response(6, good[:-1], request=6),
+        response(7, None, status=None, request=6),
+    ]
+    outcomes = run_extract(warehouse, response_log(spark, attempts)).outcomes
+    assert sorted_rows(outcomes.drop("kind", "base")) == [
+        (1, 2, 200, 1, 0, "ok"),
+        (4, 1, 200, 1, 1, "incomplete"),
+        (5, 1, 200, 1, 1, "incomplete"),
+        (6, 2, None, None, 1, "failed"),
+    ]
+    extract = stored_extract(warehouse)
+    with pytest.raises(ExtractError, match="1 requests failed and 2 were incomplete"):
+        extract.rates()
+    assert sorted_rows(extract.rates(accept_partial=True), "request_id") == [(1,), (4,), (5,)]
+
+    earlier = spark.createDataFrame(warehouse.read(tables.REQUEST_OUTCOMES).toArrow())
+    assert run_extract(warehouse, response_log(spark, attempts[:2])).rates().count() == 1
+    warehouse.replace(tables.REQUEST_OUTCOMES, earlier)
+    with pytest.raises(ExtractError, match="different fetches"):
+        stored_extract(warehouse)
+
+
 def test_live_extract_sends_each_logged_request_once(spark, odd_dir, warehouse):
     landed = live_rate_extract(spark, odd_dir, service=SERVICE, warehouse=warehouse)
     log = read_input(spark, odd_dir, "api_responses")

@@ -141,7 +141,7 @@ def test_a_buffered_table_shows_its_changes_before_and_after_folding(spark, ware
     warehouse.replace(
         notes, small_frame(spark, [(c, MARCH, v) for c, v in expected.items()], COLUMNS)
     )
-    files = warehouse.read(notes.folded).inputFiles()
+    files = warehouse.read(warehouse.parts(notes).folded).inputFiles()
 
     def content(source):
         return dict(rows(source.read(notes), "code", "value"))
@@ -153,10 +153,10 @@ def test_a_buffered_table_shows_its_changes_before_and_after_folding(spark, ware
     expected["n1"] = 8
     del expected["n2"]
     assert content(Warehouse(spark, warehouse.location, unique_name("fx"))) == expected
-    assert warehouse.read(notes.folded).inputFiles() == files
+    assert warehouse.read(warehouse.parts(notes).folded).inputFiles() == files
     warehouse.fold(notes)
     assert content(warehouse) == expected
-    assert rows(warehouse.read(notes.recent)) == []
+    assert rows(warehouse.read(warehouse.parts(notes).recent)) == []
 
     warehouse.merge(notes, small_frame(spark, [("n3", MARCH, 9)], COLUMNS))
     warehouse.replace(notes, small_frame(spark, [("n3", MARCH, 1)], COLUMNS))
