@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fxspark.operators.network import connected_groups, links_of
 from fxspark.schemas import EURO, PAIR
-from fxspark.session import discard, materialize, materialize_with
+from fxspark.session import discard, materialize, materialize_with, small_frame, temporary_steps
 
 # The fit ends when no currency's equation is off by more than this per link.
 _TOLERANCE = 1e-13
@@ -17,45 +17,102 @@ def fit_currency_values(day_rates: DataFrame, root: str = EURO) -> DataFrame:
     The values minimise the squared differences between the logarithm of each rate and that
     of the ratio of its two values, with `root` fixed at 1. All rates weigh the same.
 
-    The normal equations are as sparse as the network. They are solved by conjugate gradients,
-    preconditioned by each currency's number of links, with all vectors kept as tables. A step is
-    one join and one aggregation by currency, so no task ever holds the network.
+    Currencies with one or two neighbours are first eliminated exactly, about a third of them in
+    each step, so a chain takes a logarithmic number of steps. The normal equations of the core that
+    is left are solved by conjugate gradients, and the others' values follow from their neighbours'.
+    All vectors are tables, so no task ever holds the network.
     """
-    rates = materialize(day_rates.select(*PAIR, "rate"))
-    groups = connected_groups(rates)
+    with temporary_steps() as keep:
+        log_ratio = F.when(F.col("inverse"), -F.log("rate")).otherwise(F.log("rate"))
+        quoted = links_of(day_rates.select(*PAIR, "rate"))
+        links, found = materialize_with(
+            _merged(quoted.withColumns({"weight": F.lit(1.0), "log_ratio": log_ratio})),
+            at_root=F.count_if(F.col("currency") == root),
+        )
+        anchor = [(root, 0.0)] if found["at_root"] else []
+        values = small_frame(day_rates.sparkSession, anchor, "currency string, value double")
+        core, eliminated = _without_chains(links, root)
+        values = values.unionByName(_solve(_joined_to(core, root), root))
+        for currencies in reversed(eliminated):
+            values = materialize(values.unionByName(_implied_values(currencies, values)))
+        return keep(materialize(values.select("currency", F.exp("value").alias("units_per_euro"))))
+
+
+def _merged(links: DataFrame) -> DataFrame:
+    """One link for all between the same currencies, with their total weight and mean ratio."""
+    mean = F.expr("sum(weight * log_ratio) / sum(weight) AS log_ratio")
+    return links.groupBy("currency", "via").agg(F.sum("weight").alias("weight"), mean)
+
+
+def _without_chains(links: DataFrame, root: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The links of the core, and step by step the eliminated currencies with their links.
+
+    The two links of such a currency act like one between its neighbours, as springs in series do.
+    Of two candidates that are neighbours, one waits for a later step.
+    """
+    eliminated, link = [], F.struct("via", "weight", "log_ratio")
+    while True:
+        turn = F.struct("neighbours", F.xxhash64("currency", F.lit(len(eliminated))), "currency")
+        thin = (
+            links.where(F.col("currency") != root)
+            .groupBy("currency")
+            .agg(F.count("*").alias("neighbours"), F.min(link).alias("one"), F.max(link).alias("other"))
+            .where("neighbours <= 2")
+            .withColumn("turn", turn)
+        )
+        rivals = thin.selectExpr("explode(array(one.via, other.via)) AS rival", "turn AS rival_turn")
+        chosen, found = materialize_with(
+            thin.join(rivals, F.expr("currency = rival AND rival_turn < turn"), "left_anti").drop("turn"),
+            currencies=F.count("*"),
+        )
+        if not found["currencies"]:
+            return links, eliminated
+        eliminated.append(chosen)
+        bridges = chosen.where("neighbours = 2").selectExpr(
+            "one.weight * other.weight / (one.weight + other.weight) AS weight",
+            "stack(2, one.via, other.via, other.log_ratio - one.log_ratio, "
+            "other.via, one.via, one.log_ratio - other.log_ratio) AS (currency, via, log_ratio)",
+        )
+        rest = links.join(chosen, "currency", "left_anti")
+        rest = rest.join(chosen.selectExpr("currency AS via"), "via", "left_anti")
+        finished, links = links, materialize(_merged(rest.unionByName(bridges)))
+        discard(finished)
+
+
+def _implied_values(eliminated: DataFrame, values: DataFrame) -> DataFrame:
+    """The weighted mean of what its neighbours' `values` imply for each `eliminated` currency."""
+    links = eliminated.selectExpr("currency", "inline(slice(array(one, other), 1, int(neighbours)))")
+    return (
+        links.join(values.withColumnRenamed("currency", "via"), "via")
+        .groupBy("currency")
+        .agg(F.expr("sum(weight * (value + log_ratio)) / sum(weight) AS value"))
+    )
+
+
+def _joined_to(links: DataFrame, root: str) -> DataFrame:
+    """The links of the currencies that a chain joins to `root`, without its own."""
+    groups = connected_groups(links.select("via", "currency").toDF(*PAIR))
     anchor = groups.where(F.col("currency") == root).select("group_code").first()
     anchored = groups.where(F.col("group_code") == F.lit(anchor and anchor["group_code"]))
-    root_value = anchored.where(F.col("currency") == root).select(
-        "currency", F.lit(1.0).alias("units_per_euro")
-    )
-    if anchor is None:
-        return root_value
-
-    log_ratio = F.when(F.col("inverse"), -F.log("rate")).otherwise(F.log("rate"))
-    links, size = materialize_with(
-        links_of(rates)
-        .join(anchored.where(F.col("currency") != root), "currency", "left_semi")
-        .select("currency", "via", log_ratio.alias("log_ratio")),
-        links=F.count("*"),
-    )
-    logs = _solve(links, root, max_steps=2 * size["links"] + 100)
-    return logs.select("currency", F.exp("value").alias("units_per_euro")).unionByName(root_value)
+    return materialize(links.join(anchored.where(F.col("currency") != root), "currency", "left_semi"))
 
 
-def _solve(links: DataFrame, root: str, max_steps: int) -> DataFrame:
-    """Solve ``degree * value - sum(linked values) = sum(log_ratio)`` for every currency.
+def _solve(links: DataFrame, root: str) -> DataFrame:
+    """Solve ``sum(weight * (value - linked value - log_ratio)) = 0`` for every currency.
 
     This is the variant of Chronopoulos and Gear (1989), which gets both inner products of a step
-    from the same pass.
+    from the same pass. It is preconditioned by each currency's total weight, its ``degree``.
     """
-    free_links = links.where(F.col("via") != root).select("currency", "via")
-    state = previous = materialize(
+    free_links = links.where(F.col("via") != root).select("currency", "via", "weight")
+    state, size = materialize_with(
         links.groupBy("currency").agg(
-            F.count("*").alias("degree"),
-            F.sum("log_ratio").alias("residual"),
+            F.sum("weight").alias("degree"),
+            F.expr("sum(weight * log_ratio) AS residual"),
             *(F.lit(0.0).alias(name) for name in ("value", "direction", "change")),
-        )
+        ),
+        currencies=F.count("*"),
     )
+    previous, max_steps = state, 10 * size["currencies"] + 100
     correction = F.expr("residual / degree")
     last_product = length = None
     for _ in range(max_steps):
@@ -66,8 +123,8 @@ def _solve(links: DataFrame, root: str, max_steps: int) -> DataFrame:
             largest=F.max(F.abs(correction)),
         )
         discard(previous)
-        if totals["largest"] <= _TOLERANCE:
-            return state
+        if (totals["largest"] or 0) <= _TOLERANCE:
+            return state.select("currency", "value")
         product, previous = totals["product"], state
         momentum = product / last_product if last_product else 0.0
         length = product / (totals["curvature"] - (momentum * product / length if length else 0))
@@ -89,9 +146,10 @@ def _with_effect(state: DataFrame, free_links: DataFrame) -> DataFrame:
     """Append how correcting every value by its own residual would change each equation."""
     corrections = state.selectExpr("currency AS via", "-residual / degree AS effect")
     own = state.selectExpr("*", "residual AS effect")
+    passed_on = free_links.join(corrections, "via").selectExpr("currency", "weight * effect AS effect")
     carried = [F.max(name).alias(name) for name in state.columns if name != "currency"]
     return (
-        own.unionByName(free_links.join(corrections, "via").drop("via"), allowMissingColumns=True)
+        own.unionByName(passed_on, allowMissingColumns=True)
         .groupBy("currency")
         .agg(*carried, F.sum("effect").alias("effect"))
     )

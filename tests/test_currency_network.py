@@ -104,6 +104,19 @@ def test_values_are_the_least_squares_fit_and_no_group_holds_the_network(spark,
     )
 
 
+def test_a_long_chain_takes_a_logarithmic_number_of_steps(spark, monkeypatch):
+    steps, store, chance = [], valuation.materialize_with, random.Random(5)
+    monkeypatch.setattr(
+        valuation, "materialize_with", lambda step, **named: steps.append(1) or store(step, **named)
+    )
+    chain = ["EUR", *(f"L{n}" for n in range(1000))]
+    links = [*zip(chain, chain[1:]), ("L300", "L700"), ("X", "Y")]
+    network = [(*link, math.exp(chance.gauss(0, 0.1))) for link in links]
+    fit = fit_currency_values(small_frame(spark, network, PAIR_RATES))
+    assert by_currency(fit) == pytest.approx(plain_fit(network), rel=1e-10)
+    assert len(steps) < 30
+
+
 def test_rates_that_agree_are_reproduced(spark):
     network = [("EUR", "USD", 1.0), ("USD", "EUR", 1.0)]
     assert by_currency(fit_currency_values(small_frame(spark, network, PAIR_RATES))) == {
