@@ -134,6 +134,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Only ``text`` enters a score. Every row gets one, also with a null or repeated id, and a null
     text scores like an empty one. Nothing is shuffled, and an empty table stays empty.
+
+    A text of any length is measured whole, and must fit a task at about 60 bytes per byte.
     """
     row = unique_name("row")
     others = F.struct("*").alias(row)

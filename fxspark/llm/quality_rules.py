@@ -146,6 +146,8 @@ def judge_by_rules(
     Null and empty texts have no words, so they fail the base checks. Rows with a null or
     repeated id are judged and counted like any other, other columns are ignored, and an empty
     table gives an empty result.
+
+    A text of any length is measured whole, and must fit a task at about 60 bytes per byte.
     """
     measured = stored(with_statistics(docs.select("doc_id", "text")).select("doc_id", *STATISTICS))
     models = fit_label_models(measured, rules).values()

@@ -54,7 +54,8 @@ def assign_shards(
 
     A null text equals an empty one, and a null token count is 0. Rows without an id are left
     out, of rows with one id the greatest text counts, other columns are ignored, and an empty
-    table gives an empty result.
+    table gives an empty result. A text of any length counts whole. Groups of equal weight are
+    placed in the order of their digests, and of equally good shards they take the first.
     """
     if shards < 1 or lanes < 1:
         raise ValueError("There must be at least one shard and one lane.")

@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import combinations
+from math import prod
+from types import SimpleNamespace
 
 from fxspark.llm.words import PLAIN_WORD, SPACED_WORD
 
@@ -28,6 +30,71 @@ def base_statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def all_statistics(text):
+    """Every count on which the quality rules and the classifier rest."""
+    words, text = words_of(text), text or ""
+    lines = [own for line in text.split("\n") if (own := words_of(line))]
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    classes = {
+        "n_letters": r"[A-Za-z]|[^\x00-\x7F]", "n_capitals": "[A-Z]", "n_digits": "[0-9]",
+        "n_exclamations": "[!?]",
+    }
+    return SimpleNamespace(
+        **dict(zip(names, base_statistics(text))),
+        **{name: len(re.findall(pattern, text)) for name, pattern in classes.items()},
+        n_distinct_words=len(set(words)),
+        n_short_words=sum(len(word.encode()) <= 3 for word in words),
+        n_stutters=sum(one == other for one, other in windows_of(words, 2)),
+        n_lines=len(lines),
+        n_closed_lines=sum(line[-1][-1] in ".!?\"'" for line in lines),
+    )
+
+
+def good_probabilities(ballots):
+    """Expectation-maximisation, document by document. A ballot has 1, 0 or -1 from each rule."""
+    beliefs = [(votes.count(1) + 1e-3) / (len(votes) - votes.count(0) + 1e-3) for votes in ballots]
+
+    def accuracies(truth):
+        weights = [belief if truth == 1 else 1 - belief for belief in beliefs]
+        for votes in zip(*ballots):
+            right = sum(weight for weight, vote in zip(weights, votes) if vote == truth)
+            yield (right + 9) / (sum(weight for weight, vote in zip(weights, votes) if vote) + 10)
+
+    def likelihood(votes, truth, rates):
+        return prod(rate if vote == truth else 1 - rate for vote, rate in zip(votes, rates) if vote)
+
+    for _ in range(500):
+        share = (sum(beliefs) + 9) / (len(beliefs) + 10)
+        on_good, on_bad = list(accuracies(1)), list(accuracies(-1))
+        good = [share * likelihood(votes, 1, on_good) for votes in ballots]
+        bad = [(1 - share) * likelihood(votes, -1, on_bad) for votes in ballots]
+        beliefs = [one / (one + other) for one, other in zip(good, bad)]
+    return beliefs
+
+
+def licenses(text, signatures):
+    """The detections that stand, all labels and the score, trying every signature at every word."""
+    line, found = " ".join(words_of(text, PLAIN_WORD, lower=True)), []
+    for priority, signature in enumerate(signatures):
+        for match in re.finditer(f"(?<![^ ])(?=({signature.pattern})(?![^ ]))", line):
+            start = line.count(" ", 0, match.start())
+            found.append((start, start + match[1].count(" ") + 1, priority))
+
+    def lies_inside(one, other):
+        return other[0] <= one[0] and one[1] <= other[1] and (one[:2] != other[:2] or other < one)
+
+    outer = [one for one in found if not any(lies_inside(one, other) for other in found)]
+    standing = [
+        (start, end, signatures[priority])
+        for start, end, priority in sorted(outer)
+        if not any(other[2] < priority and other[0] < end and start < other[1] for other in outer)
+    ]
+    base = {signatures[priority].label for *_, priority in found if signatures[priority].is_base}
+    labels = sorted(base | {signature.label for *_, signature in standing})
+    score = max((signature.confidence for *_, signature in standing), default=0)
+    return [(start, end, signature.label) for start, end, signature in standing], labels, score
+
+
 def jaccard_links(texts, width, percent):
     """Each document's set of shingles, and all pairs of similar documents."""
     sets, links = {}, []

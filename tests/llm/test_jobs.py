@@ -12,6 +12,7 @@ from fxspark.llm.words import PLAIN_WORD
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
 from tests.llm.test_byte_bpe import oracle
+from tests.llm.test_chat_format import plain_audit
 from tests.llm.test_token_counts import library_count
 
 
@@ -24,6 +25,12 @@ def pairs(folder, table, *columns):
     return list(zip(*rows.to_pydict().values()))
 
 
+@pytest.fixture(autouse=True)
+def only_the_result_is_left(steps_left):
+    yield
+    assert len(steps_left()) <= 1
+
+
 @pytest.fixture(scope="module")
 def texts(sample_dir):
     return dict(pairs(sample_dir, "documents", "doc_id", "text"))
@@ -45,6 +52,12 @@ def test_held_out_quality_is_predicted(spark, sample_dir, labels):
     assert np.mean([found[n][1] == quality for n, quality in labels.items() if found[n][0]]) > 0.97
 
 
+def test_formatted_chats(spark, sample_dir):
+    rows = pairs(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    found = {row[0]: row[1:5] for row in jobs.formatted_chats(spark, sample_dir).collect()}
+    assert found == {n: plain_audit(turns) for n, turns in brute_force.ordered_turns(rows).items()}
+
+
 def test_near_duplicate_groups(spark, sample_dir, texts):
     found = by_id(jobs.near_duplicate_groups(spark, sample_dir), "n_shingles", "component_id")
     assert found == brute_force.jaccard_components(texts, 4, 85)

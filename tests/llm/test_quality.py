@@ -1,4 +1,8 @@
+from math import log, sqrt
+
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fxspark.llm.quality_classifier import (
@@ -72,6 +76,64 @@ def test_classifier_is_right_on_rows_it_has_not_seen(spark):
     assert (kept.dtypes, kept.count()) == (docs.dtypes, sum(row.predicted for row in rows))
 
 
+def test_verdicts_equal_those_of_plain_voting(spark):
+    texts = labelled_texts(60) | dict(enumerate([*ODD_TEXTS, prose(1, 80_000)], 100))
+    measured = [brute_force.all_statistics(text) for text in texts.values()]
+    table = duckdb.from_arrow(pa.Table.from_pylist(list(map(vars, measured))))
+    duckdb.sql("CREATE OR REPLACE MACRO try_divide(a, b) AS a / nullif(b, 0)")
+
+    def votes(rule):
+        sign = 1 if rule.good < rule.bad else -1
+        return [
+            0 if x is None else (x * sign <= rule.good * sign) - (x * sign >= rule.bad * sign)
+            for (x,) in table.select(f"try({rule.measure})").fetchall()
+        ]
+
+    expected = np.ones(len(texts))
+    for defect in {rule.defect for rule in RULES}:
+        ballots = zip(*(votes(rule) for rule in RULES if rule.defect == defect))
+        expected *= brute_force.good_probabilities(list(ballots))
+    found = judge_by_rules(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [row.quality_probability for row in found] == pytest.approx(expected, abs=1e-6)
+    for row, own, probability in zip(found, measured, expected):
+        assert vars(own).items() <= row.asDict().items()
+        passes = own.n_words >= 50 and 2 * own.n_repeat_words <= own.n_words
+        assert row.kept == (passes and probability >= 0.5)
+
+
+def plain_features(text):
+    own = brute_force.all_statistics(text)
+    words, chars = own.n_words, own.word_chars
+    of_words = own.n_symbols, own.n_exclamations, own.n_short_words, own.n_stutters, own.n_repeat_words
+    shares = [(part, words) for part in of_words] + [(own.n_capitals, own.n_letters)]
+    shares += [(chars - own.n_letters - own.n_digits, chars), (own.n_dup_lines, own.n_lines)]
+    variety = log(own.n_distinct_words + 5) / log(words + 5)
+    lengths = log(words + 10), log((chars + 25) / (words + 5))
+    return [*lengths, variety, *(sqrt(part / (whole + 20)) for part, whole in shares)]
+
+
+def test_scores_equal_those_of_a_plain_discriminant(spark):
+    texts = labelled_texts(90) | dict(enumerate([*ODD_TEXTS, prose(1, 80_000)], 90))
+    # Labels that have nothing to do with the texts keep the scores away from 0 and 1.
+    labels = np.arange(90) % 3 % 2
+    points = np.array([plain_features(text) for text in texts.values()])
+    classes = [points[:90][labels == label] for label in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / 90
+
+    def log_density(own):
+        blended = 0.8 * np.cov(own.T, bias=True) + 0.2 * pooled
+        covariance = 0.9 * blended + np.diag(0.1 * points[:90].var(axis=0) + 1e-4)
+        offsets = points - own.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        return log((len(own) + 1) / 92) - (distances + np.linalg.slogdet(covariance)[1]) / 2
+
+    bad, good = map(log_density, classes)
+    docs, given = frame(spark, texts), spark.createDataFrame(enumerate(labels.tolist()), LABELS)
+    model = fit_quality_model(with_statistics(docs), given, pooling=0.2, shrinkage=0.1)
+    found = [row.score for row in score_quality(docs, model).orderBy("doc_id").collect()]
+    assert found == pytest.approx(np.exp(good - np.logaddexp(good, bad)), abs=1e-7)
+
+
 def test_log_density_is_the_gaussian_one(spark):
     covariance, mean, x = np.array([[2.0, 0.6], [0.6, 1.0]]), np.array([1.0, -2.0]), [0.5, 1.5]
     distance = (x - mean) @ np.linalg.solve(covariance, x - mean)

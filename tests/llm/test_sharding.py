@@ -1,9 +1,11 @@
 import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 
 from fxspark.llm.sharding import Bins, assign_shards, write_shards
+from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose, untidy_frame
 
 
@@ -43,5 +45,29 @@ def test_a_group_larger_than_a_shard_fills_one_alone(spark):
     assert min(counts.values()) >= 55
 
 
+def plain_packing(texts, shards):
+    """The shard of each distinct text, from one sequential pass."""
+    loads = {
+        text: np.array([len(text.encode()) + 1, len(words_of(text)), 1]) * copies
+        for text, copies in Counter(text or "" for text in texts).items()
+    }
+    items = {text: load / sum(loads.values()) for text, load in loads.items()}
+    residual, homes = np.full((shards, 3), 1 / shards), {}
+    for text in sorted(items, key=lambda text: (-items[text].sum(), sha256(text.encode()).digest())):
+        fitting = [shard for shard in range(shards) if residual[shard, 0] >= items[text][0]]
+        choice = fitting or [residual[:, 0].argmax()]
+        homes[text] = max(choice, key=lambda shard: residual[shard] @ items[text])
+        residual[homes[text]] -= items[text]
+    return homes
+
+
+def test_shards_equal_those_of_a_sequential_packer_with_long_and_tied_texts(spark):
+    long, tied = [prose(n, 20_000 + 999 * n) for n in range(7)], [f"tie {n}" for n in range(10, 30)]
+    texts = dict(enumerate([*long, *tied, *tied[:4], *ODD_TEXTS]))
+    homes = plain_packing(texts.values(), 3)
+    found = assign_shards(frame(spark, texts), shards=3).select("doc_id", "shard").collect()
+    assert dict(found) == {doc_id: homes[text or ""] for doc_id, text in texts.items()}
+
+
 def test_empty_table(spark):
     assert assign_shards(frame(spark, {})).collect() == []
