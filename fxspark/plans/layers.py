@@ -153,9 +153,12 @@ def build_snapshot(warehouse: Warehouse, raw: DataFrame, at: datetime) -> Extrac
 def build_gold(warehouse: Warehouse, silver: DataFrame, approve: Approval | None = None) -> DataFrame:
     """Replace the main gold table by the analysis of `silver`, and read it back.
 
-    If there is a silver table, these must be its rows. Gold then follows its changes.
+    If there is a silver table, these must be its rows. Gold then follows its changes, and the index
+    that this needs is built on the side.
     """
-    warehouse.replace(tables.ANALYSIS, analyse(silver.select(*SILVER_COLUMNS)), approve)
+    analysis = analyse(silver.select(*SILVER_COLUMNS))
+    replace = partial(warehouse.replace, tables.ANALYSIS, analysis, approve)
+    concurrently(warehouse.spark, replace, partial(warehouse.build_index, tables.SILVER))
     if warehouse.exists(tables.SILVER):
         warehouse.caught_up(tables.SILVER, tables.GOLD_READER)
     return warehouse.read(tables.ANALYSIS)

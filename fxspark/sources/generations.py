@@ -1,8 +1,9 @@
 """Which version of a table counts, and who has seen it, noted as empty files.
 
 Creating a file is all or nothing on every file system, which moving a folder is not. A table's
-generation is the greatest number in its folder of marks, and ``7-marts`` there says that the
-reader ``marts`` follows generation 7. Marks are never changed or removed.
+generation is the greatest number in its folder of marks. There ``7-marts`` says that the reader
+``marts`` follows generation 7, and ``7.indexed`` that its index is complete. Marks are never
+changed or removed.
 """
 
 from dataclasses import dataclass
@@ -33,5 +34,11 @@ class Generations:
     def add_follower(self, reader: str) -> None:
         create_empty_file(self.spark, f"{self.folder}/{self.current()}-{reader}")
 
+    def is_indexed(self) -> bool:
+        return f"{self.current()}.indexed" in self._marks()
+
+    def mark_indexed(self) -> None:
+        create_empty_file(self.spark, f"{self.folder}/{self.current()}.indexed")
+
     def _marks(self) -> list[str]:
         return list_folder(self.spark, self.folder)

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import within
@@ -46,6 +46,8 @@ INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "del
 
 # A partition is rewritten when its recent changes outnumber this share of its folded rows.
 FOLD_SHARE = 0.25
+# A partition in which a batch has no more values of `indexed_by` is searched for just these.
+FEW_VALUES = 200
 
 # Spark stages only overwrites of partitions. So a table without any is the one partition, named
 # like this, of the folder above it.
@@ -64,7 +66,8 @@ class Partitioning:
 class Table:
     """A table's name and layout. Merging into it needs both a key and a partitioning.
 
-    A buffered table can keep an index of the partitions in which each `indexed_by` has rows.
+    A buffered table can keep an index of the partitions in which each `indexed_by` has rows. Its
+    files are then also sorted by these columns, so that a scan for a few values skips the rest.
     """
 
     name: str
@@ -78,7 +81,7 @@ class Table:
         side, layout = "_odd" * (generation % 2), self.partitioning
         folded, recent, index = (f"{self.name}_{part}{side}" for part in Parts._fields)
         return Parts(
-            Table(folded, self.key, layout),
+            Table(folded, self.key, layout, indexed_by=self.indexed_by),
             Table(recent, self.key, layout),
             Table(index, partitioning=Partitioning(layout.column, layout.column)),
         )
@@ -199,15 +202,21 @@ class Warehouse:
         folders = (name.partition("=") for name in list_folder(self.spark, self.path(table)))
         return sorted(int(number) for name, _, number in folders if name == table.partitioning.column)
 
+    def build_index(self, table: Table) -> None:
+        """Index the current generation, unless it is. From then on the index is kept up to date."""
+        generations, parts = self._generations(table), self.parts(table)
+        if self.exists(table) and not (generations.is_indexed() and self.exists(parts.index)):
+            self._create(parts.index, self._index_entries(parts.folded))
+            generations.mark_indexed()
+
     def occupancy(self, table: Table) -> DataFrame:
         """Where each `indexed_by` has rows, from the index and the recent changes alone.
 
         Every partition that has one is listed, perhaps several times. The ``records`` of these
         entries add up to no more than the rows that are there.
         """
-        _, recent, index = parts = self.parts(table)
-        if not self.exists(index):
-            self._write_index(table, parts)
+        self.build_index(table)
+        _, recent, index = self.parts(table)
         place = [*table.indexed_by, table.partitioning.column]
         entries = self.spark.table(self.name(index)).select(*place, "records")
         if not self.exists(recent):
@@ -304,7 +313,7 @@ class Warehouse:
         if not self.exists(table):
             return rows.withColumn(STORED, F.lit(None).cast(rows.schema.toNullable()))
         incoming, touched = self._stage(table, "incoming", rows)
-        stored = self.read(table, touched)
+        stored = self._read_near(table, incoming, touched)
         matched = stored.join(incoming, _same_key(table, stored, incoming), "left_semi")
         found = matched.select(F.struct("*").alias(STORED))
         return incoming.join(found, _same_key(table, incoming, found[STORED]), "left")
@@ -378,25 +387,33 @@ class Warehouse:
         # After a stop, the view may still show the parts that are about to be overwritten.
         self._renew_view(table)
         generations = self._generations(table)
-        folded, recent, _ = idle = table.parts(generations.current() + 1)
+        folded, recent, _ = table.parts(generations.current() + 1)
         self._create(folded, rows)
         if path_exists(self.spark, self.path(recent)):
             self._create(recent, _as_changes(self._nothing_like(rows), 0))
-        if table.indexed_by:
-            self._write_index(table, idle)
         if approve:
             approve(table, self.read(folded))
         generations.advance()
         self._renew_view(table, is_own_change=True)
 
-    def _write_index(self, table: Table, parts: Parts, partitions: Collection[int] = ()) -> None:
-        """Count the folded rows, all or only those of `partitions`."""
-        column, rows = table.partitioning.column, self.spark.table(self.name(parts.folded))
-        counts = rows.groupBy(*table.indexed_by, column).agg(F.count("*").alias("records"))
-        if partitions and self.exists(parts.index):
-            self._overwrite(parts.index, partitions, counts.where(F.col(column).isin(*partitions)))
-        else:
-            self._create(parts.index, counts)
+    def _index_entries(self, folded: Table) -> DataFrame:
+        place = [*folded.indexed_by, folded.partitioning.column]
+        return self.spark.table(self.name(folded)).groupBy(place).agg(F.count("*").alias("records"))
+
+    def _read_near(self, table: Table, rows: DataFrame, touched: list[int]) -> DataFrame:
+        """The `touched` partitions, or at least all their rows that may have the keys of `rows`."""
+        if not table.indexed_by or len(touched) < 2:
+            return self.read(table, touched)
+        column = table.partitioning.column
+        place = F.row_number().over(Window.partitionBy(column).orderBy(*table.indexed_by))
+        values = _with_partition(table, rows).select(column, *table.indexed_by).distinct()
+        values = values.withColumn("place", place).where(F.col("place") <= FEW_VALUES + 1).collect()
+        whole = {value[column] for value in values if value["place"] > FEW_VALUES or None in value}
+        searched = self.read(table, set(touched) - whole)
+        for name in table.indexed_by:
+            wanted = {value[name] for value in values if value[column] not in whole}
+            searched = searched.where(F.col(name).isin(*wanted))
+        return self.read(table, whole).union(searched)
 
     def _overwrite(
         self,
@@ -409,8 +426,10 @@ class Warehouse:
         if table.buffered:
             parts = self.parts(table)
             rewritten = self._overwrite(parts.folded, partitions, rows, kept)
-            if table.indexed_by and rewritten:
-                self._write_index(table, parts, rewritten)
+            if self._generations(table).is_indexed() and self.exists(parts.index):
+                is_rewritten = F.col(table.partitioning.column).isin(*rewritten)
+                entries = self._index_entries(parts.folded).where(is_rewritten)
+                self._overwrite(parts.index, rewritten, entries)
             self._empty(parts.recent, rewritten)
             self._renew_view(table, is_own_change=True)
             return rewritten
@@ -584,7 +603,9 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     """Arrange `rows` so that tasks write few, large files. Spark splits oversized partitions."""
     if table.partitioning is None:
         return rows
-    return _with_partition(table, rows).hint("rebalance", table.partitioning.column)
+    column = table.partitioning.column
+    balanced = _with_partition(table, rows).hint("rebalance", column)
+    return balanced.sortWithinPartitions(column, *table.indexed_by) if table.indexed_by else balanced
 
 
 def _extent(table: Table, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """A buffered table is wholly old or wholly new, and its followers miss no change."""
 
+from itertools import count
+
 import pytest
 
 from fxspark.session import small_frame, unique_name
@@ -36,16 +38,22 @@ def updated(spark, warehouse):
     return warehouse
 
 
-@pytest.mark.parametrize(
-    ("owner", "step"), [(Warehouse, "_create"), (Warehouse, "_write_index"), (Generations, "advance")]
-)
-def test_a_stop_after_any_step_of_a_replacement_leaves_no_mix(spark, updated, monkeypatch, owner, step):
-    before, run = by_name(updated), getattr(owner, step)
+@pytest.mark.parametrize("last_step", range(3))
+def test_a_stop_after_any_step_of_a_replacement_leaves_no_mix(spark, updated, monkeypatch, last_step):
+    """The steps write the new rows, empty the old changes beside them, and advance the generation."""
+    updated.replace(NOTES, updated.read(NOTES))
+    change(updated, "a", day(20), 3, "updated")
+    before, steps = by_name(updated), count()
+
+    def stopping(step):
+        return lambda *arguments: step(*arguments) or (next(steps) == last_step and stop())
+
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(owner, step, lambda *arguments: stop(run(*arguments)))
+        patched.setattr(Warehouse, "_create", stopping(Warehouse._create))
+        patched.setattr(Generations, "advance", stopping(Generations.advance))
         updated.replace(NOTES, small_frame(spark, NEW, COLUMNS))
     assert by_name(updated) == before
-    in_force = NEW if step == "advance" else before
+    in_force = NEW if last_step == 2 else before
     assert sorted_rows(Warehouse(spark, updated.location, unique_name("fx")).read(NOTES)) == in_force
 
     with pytest.raises(Stopped):
