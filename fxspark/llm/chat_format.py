@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxspark.llm.turns import role_and_text
 from fxspark.operators.skew import rank_within
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -37,9 +38,8 @@ def turn_events(turns: DataFrame) -> DataFrame:
     Null turns come last, rows that share a turn are ordered by role and text, and a repeated row is
     a message of its own. Null roles and texts are empty, and other columns are ignored. Runs jobs.
     """
-    filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
-    return _numbered(turns.select("conv_id", "turn", *filled), order).selectExpr(
+    return _numbered(turns.select("conv_id", "turn", *role_and_text()), order).selectExpr(
         "conv_id", "place AS seq", "place AS message_id", "'message' AS kind", "role", "text"
     )
 
@@ -85,7 +85,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 def render_messages(
     messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_turns: int = 128
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` for every `part_turns` turns. Runs jobs.
+    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` per `part_turns` turns. Runs jobs.
 
     A conversation's parts, from 0, make up its whole text. Each is rendered on its own and must fit
     a row, so a conversation may have any number of turns.
@@ -142,10 +142,11 @@ def loss_text(formatted: Column, spans: Column) -> Column:
 
 
 def audit_chats(chats: DataFrame) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of what `chats` hold, to compare with the source.
+    """Per conversation, counts and SHA-256 digests of `chats`, to compare with their source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. Parts are read back
-    on their own. Only for the digests, which Spark can't take in parts, must a conversation fit a row.
+    on their own. Only for the digests, which Spark can't take in parts, must a conversation fit a
+    row.
     """
 
     def whole(name: str) -> Column:
@@ -178,5 +179,5 @@ def audit_chats(chats: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Append each row's ``place`` in its conversation, from 1. A null id is an id like any other."""
+    """Append each row's ``place`` in its conversation, from 1. A null id is like any other."""
     return rank_within(rows.withColumn("conversation", F.struct("conv_id")), "conversation", order)

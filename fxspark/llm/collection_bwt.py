@@ -38,7 +38,8 @@ class Collection(NamedTuple):
         """Cut `strings` into symbols of `width` bytes, filling up the last one with zeros."""
         padded = [string + bytes(-len(string) % width + width) for string in strings]
         ends = np.cumsum([len(string) // width for string in padded])
-        blocks = pa.Array.from_buffers(pa.binary(width), ends[-1], [None, pa.py_buffer(b"".join(padded))])
+        data = pa.py_buffer(b"".join(padded))
+        blocks = pa.Array.from_buffers(pa.binary(width), ends[-1], [None, data])
         encoded = pc.dictionary_encode(blocks)
         order = pc.sort_indices(encoded.dictionary).to_numpy()
         symbols = (np.argsort(order) + 1)[encoded.indices.to_numpy()]
@@ -82,7 +83,7 @@ def build_transform(collection: Collection) -> Iterator[Transform]:
     builds them again.
     """
     symbols, folder = collection.symbols, os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
-    width = collection.alphabet.shape[1]
+    strings, width = len(collection.starts), collection.alphabet.shape[1]
     shared = np.append(0, _common_bytes(collection.alphabet[1:]))
     with ExitStack() as files:
         current, spare = (
@@ -93,8 +94,9 @@ def build_transform(collection: Collection) -> Iterator[Transform]:
         rows = np.arange(len(positions))
         current.append(symbols[positions - 1], np.zeros_like(rows), positions)
         while len(unfinished := rows[symbols[positions - 1] != END]):
-            rows, positions, *patches = _locate(current, unfinished, len(collection.starts), shared, width)
-            _copy_with(current, spare, rows, (symbols[positions - 1], rows * 0, positions), *patches)
+            rows, positions, *patches = _locate(current, unfinished, strings, shared, width)
+            contents = symbols[positions - 1], np.zeros_like(rows), positions
+            _copy_with(current, spare, rows, contents, *patches)
             current, spare = spare, current
         yield current
 
@@ -130,8 +132,9 @@ def _locate(
     """Extend the suffixes in the rows `newest` by the symbols before them.
 
     Returns the rows and positions of the new suffixes, and the rows and values of the common
-    prefixes that change. The n-th occurrence of a symbol in the transform stands for the n-th suffix
-    that begins with it, and shares with the one before it the least of all prefixes between them.
+    prefixes that change. The n-th occurrence of a symbol in the transform stands for the n-th
+    suffix that begins with it, and shares with the one before it the least of all prefixes between
+    them.
     """
     seen, follows_new = np.zeros(len(shared), np.int64), np.zeros(len(shared), bool)
     least_since = np.full(len(shared), _NO_LIMIT)

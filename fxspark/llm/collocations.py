@@ -69,13 +69,13 @@ def mine_collocations(
     subsumed_pct: int = 80,
     range_words: int = 400_000,
 ) -> DataFrame:
-    """Per ``lang``, every phrase of 2 to `max_words` words that occurs `min_count` times. Runs jobs.
+    """Per ``lang``, the phrases of 2 to `max_words` words with `min_count` occurrences. Runs jobs.
 
     A-Z are put in lower case, texts are split into pieces at `PIECE_ENDS`, and pieces into words at
     spaces and tabs. Occurrences may overlap. Returns ``lang``, ``phrase`` and:
 
     - ``a``: the phrase's occurrences, and ``n``: all words of the language.
-    - ``l`` and ``r``: the occurrences of its two parts at its weakest cut, the first if several tie.
+    - ``l`` and ``r``: the occurrences of its parts at its weakest cut, the first if several tie.
     - ``score``: Dice's coefficient at that cut, 2a / (l + r), in whole millionths rounded down.
 
     A phrase is left out if a longer one around it has `subsumed_pct` percent of its occurrences.
@@ -131,7 +131,9 @@ def _ngrams(max_words: int, languages: pa.Array, texts: pa.Array) -> tuple[np.nd
     lengths = np.diff(bounds)
     left_in_piece = np.repeat(bounds[1:], lengths) - np.arange(len(words))
     owners = np.searchsorted(text_bounds, offsets[:-1], "right") - 1
-    following = (np.where(left_in_piece > at, np.roll(numbers, -at), NO_WORD) for at in range(max_words))
+    following = (
+        np.where(left_in_piece > at, np.roll(numbers, -at), NO_WORD) for at in range(max_words)
+    )
     return np.vstack([np.repeat(of_language[owners], lengths), *following]), encoded.dictionary
 
 
@@ -202,16 +204,19 @@ def _cut_phrases(ranges: _Ranges, _: pa.Array, *arcs: pa.Array) -> list[pa.Array
             labels, weights = labels[:, weights > 0], weights[weights > 0]
             parts = {} if len(labels) > 1 else {0: labels}
             for cut in range(1, len(labels) - 1):
-                parts[-cut], parts[cut] = labels[: cut + 1], np.delete(labels, np.s_[1 : cut + 1], 0)
+                parts[-cut] = labels[: cut + 1]
+                parts[cut] = np.vstack([labels[:1], labels[cut + 1 :]])
             path = _spelled(labels, alphabet)
             for cut, part in parts.items():
                 homes, cuts = ranges.route(part, hashes)[0], np.full(len(weights), cut, np.int32)
-                lookups.append(map(pa.array, (homes, _spelled(part, alphabet), path, weights, cuts)))
+                columns = homes, _spelled(part, alphabet), path, weights, cuts
+                lookups.append(map(pa.array, columns))
     return [pa.concat_arrays(column) for column in zip(*lookups)]
 
 
 def _spelled(labels: np.ndarray, alphabet: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(*(alphabet.take(row).cast(pa.binary()) for row in labels), b" ")
+    words = (alphabet.take(row).cast(pa.binary()) for row in labels)
+    return pc.binary_join_element_wise(*words, b" ")
 
 
 def _looked_up(lookups: DataFrame, counts: DataFrame, block_size: int) -> DataFrame:
@@ -270,11 +275,13 @@ def _language(path: Column) -> Column:
 def _without_subsumed(phrases: DataFrame, percent: int) -> DataFrame:
     """Only phrases of one more word need checking, as none around them can be more frequent."""
     spaces = "(size(split(phrase, ' ')) - 1)"
-    shorter = f"array(substring_index(phrase, ' ', {spaces}), substring_index(phrase, ' ', -{spaces}))"
+    head, tail = (f"substring_index(phrase, ' ', {sign}{spaces})" for sign in "+-")
+    shorter = f"array({head}, {tail})"
     around = (
         phrases.selectExpr("lang", f"explode({shorter}) AS phrase", "a")
         .groupBy("lang", "phrase")
         .agg(F.max("a").cast("decimal(20, 0)").alias("longer"))
     )
-    stands = F.isnull("longer") | (F.col("longer") * 100 < F.col("a").cast("decimal(20, 0)") * percent)
+    own = F.col("a").cast("decimal(20, 0)")
+    stands = F.isnull("longer") | (F.col("longer") * 100 < own * percent)
     return stored(phrases.join(around, ["lang", "phrase"], "left").where(stands).drop("longer"))

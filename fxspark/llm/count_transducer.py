@@ -45,9 +45,11 @@ class Transducers(NamedTuple):
         labels, *numbers = (rows[name].combine_chunks() for name in ARCS)
         words, bounds = split_words(labels)
         weights, targets, firsts = (
-            flat_bytes(column)[0].view(kind) for column, kind in zip(numbers, (weight, np.int32, bool))
+            flat_bytes(column)[0].view(kind)
+            for column, kind in zip(numbers, (weight, np.int32, bool))
         )
-        return cls(words, weights, targets, np.append(np.flatnonzero(firsts), len(words)), bounds[:-1])
+        states = np.append(np.flatnonzero(firsts), len(words))
+        return cls(words, weights, targets, states, bounds[:-1])
 
     def arcs_from(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All arcs that leave `states`, and for each the index of its state in that list."""
@@ -88,7 +90,8 @@ def union(parts: Transducers, least: int) -> tuple[list[Layer], pa.Array]:
         arcs, owners = parts.arcs_from(states)
         words = pc.dictionary_encode(parts.labels.take(arcs))
         size = len(words.dictionary)
-        keys, merged = np.unique(parents[owners] * size + words.indices.to_numpy(), return_inverse=True)
+        steps = parents[owners] * size + words.indices.to_numpy()
+        keys, merged = np.unique(steps, return_inverse=True)
         weights = np.zeros(len(keys), np.int64)
         np.add.at(weights, merged, parts.weights[arcs].astype(np.int64))
         kept = (weights >= least) | (weights == 0)
@@ -138,7 +141,7 @@ def compose(phrases: pa.Array, counts: Transducers) -> np.ndarray:
 
 
 def serialise(layers: Sequence[Layer], alphabet: pa.Array, weight: type) -> list[pa.Array]:
-    """The columns of `SCHEMA`, with one minimal transducer per range. Labels hold no white space."""
+    """The columns of `SCHEMA`: one minimal transducer per range. Labels hold no white space."""
     if not layers:
         return [pa.array([], pa.int64()), *(pa.array([], pa.binary()) for _ in ARCS)]
     ranges, labels, weights, targets, firsts = map(np.concatenate, zip(*_minimised(layers)))
@@ -148,7 +151,8 @@ def serialise(layers: Sequence[Layer], alphabet: pa.Array, weight: type) -> list
     distances = np.where(targets < 0, places[targets] - places, 0).astype(np.int32)
     bounds = np.append(run_starts(ranges[order]), len(order))
     spelled = pa.ListArray.from_arrays(bounds, alphabet.cast(pa.binary()).take(labels[order]))
-    numbers = (_as_binary(column[order], bounds) for column in (weights.astype(weight), distances, firsts))
+    columns = weights.astype(weight), distances, firsts
+    numbers = (_as_binary(column[order], bounds) for column in columns)
     return [pa.array(ranges[order[bounds[:-1]]]), pc.binary_join(spelled, b" "), *numbers]
 
 

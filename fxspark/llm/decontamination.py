@@ -65,7 +65,8 @@ def find_benchmark_overlap(
     matches = stored(_extended_hits(marked.select("doc_id", F.inline("marks")), windows))
     covered = F.transform(F.collect_set(F.struct("start", "span")), _positions)
     hit_words = F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words")
-    named = salted_join(matches.select("doc_id", "roster").distinct(), rosters, ["roster"], ["doc_id"])
+    found = matches.select("doc_id", "roster").distinct()
+    named = salted_join(found, rosters, on=["roster"], spread_by=["doc_id"])
     item_ids = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hits = matches.groupBy("doc_id").agg(hit_words).join(item_ids, "doc_id")
     return (
@@ -105,10 +106,12 @@ def _windows_of_items(marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     A roster is a hash of the set of items that have a window. All windows of a passage that the
     same items share have the same one.
     """
-    owners = stored(marks.select("item_id", "fingerprint", F.explode("windows").alias("window")).distinct())
+    each = marks.select("item_id", "fingerprint", F.explode("windows").alias("window"))
+    owners = stored(each.distinct())
     roster = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("item_id"))).alias("roster")
     windows = stored(owners.groupBy("fingerprint", "window").agg(roster))
-    return windows, owners.join(windows, ["fingerprint", "window"]).select("roster", "item_id").distinct()
+    rosters = owners.join(windows, ["fingerprint", "window"]).select("roster", "item_id")
+    return windows, rosters.distinct()
 
 
 def _extended_hits(marks: DataFrame, windows: DataFrame) -> DataFrame:

@@ -175,7 +175,8 @@ def _rarity_ranks(texts: DataFrame, width: int, bits: int) -> np.ndarray:
 
     use_small_batches(texts.sparkSession)
     team = F.spark_partition_id() - F.spark_partition_id() % SKETCH_PARTS
-    by_task = texts.select("text").mapInArrow(count, schema).withColumn("part", team + F.col("part"))
+    counted = texts.select("text").mapInArrow(count, schema)
+    by_task = counted.withColumn("part", team + F.col("part"))
     by_team = map_groups(by_task, "part", [], add_up, schema)
     parts = sorted(stored(map_groups(by_team, "part", [], add_up, schema)).collect())
     counts = np.frombuffer(b"".join(part.counts for part in parts), np.float32)
@@ -216,7 +217,8 @@ def _blocks(profiles: DataFrame, least: Fraction) -> DataFrame:
     size, reach = F.col("n_shingles"), F.col("reach")
     # With at most `left` shingles in common, the two sizes can add up to this at most.
     left = (size - F.col("place")).cast("decimal(12, 0)")
-    both = F.call_function("div", left * (least.numerator + least.denominator), F.lit(least.numerator))
+    needed, whole = least.as_integer_ratio()
+    both = F.call_function("div", left * (needed + whole), F.lit(needed))
     postings = profiles.select("doc_id", size, F.posexplode("prefix").alias("place", "token"))
     postings = postings.withColumn("reach", both - size).drop("place")
     # Near copies share many tokens. Of the blocks with the same members, the first is enough.
@@ -285,8 +287,9 @@ def _united(
 
 
 def _visits(visitors: DataFrame, residents: DataFrame, crowd: int) -> DataFrame:
-    """Within each ``hood``, have every ``party`` of `visitors` meet every ``turn`` of `residents`."""
-    counts = _tiles_of(visitors, crowd, "parties").join(_tiles_of(residents, crowd, "turns"), "hood")
+    """In each ``hood``, have every ``party`` of `visitors` meet every ``turn`` of `residents`."""
+    parties, turns = _tiles_of(visitors, crowd, "parties"), _tiles_of(residents, crowd, "turns")
+    counts = parties.join(turns, "hood")
     going = visitors.join(counts, "hood").withColumn("party", _tile("parties"))
     staying = residents.join(counts, "hood").withColumn("turn", _tile("turns"))
     return going.withColumn("turn", _every("turns")).unionByName(

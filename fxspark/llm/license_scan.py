@@ -53,7 +53,7 @@ class Signature(NamedTuple):
                 groups.append([0])
             elif element == "|":
                 groups[-1].append(0)
-            elif spaces := max(groups.pop()) if element == ")" else bool(re.fullmatch(element, " ")):
+            elif spaces := max(groups.pop()) if element == ")" else _matches_space(element):
                 times = re.split("[{,]", repeat)[-1].rstrip("}") if repeat not in ("", "?") else "1"
                 if not times.isdigit():
                     raise ValueError(f"A signature must bound its number of words: {self.pattern}")
@@ -149,6 +149,10 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     )
 
 
+def _matches_space(element: str) -> bool:
+    return re.fullmatch(element, " ") is not None
+
+
 def _widest(signatures: Sequence[Signature]) -> int:
     return max((signature.most_words for signature in signatures), default=1)
 

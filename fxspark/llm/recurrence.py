@@ -155,7 +155,7 @@ def _in_bounded_groups(
         if varied.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         gram = window - (window - gram) // 4
-        again = crowds.join(varied, "anchor", "left_semi").select("doc_id", "start", "echoes", "text")
+        again = crowds.join(varied, "anchor", "left_semi")["doc_id", "start", "echoes", "text"]
         excerpts = stored(map_batches(again, partial(_cut_again, unit, window, gram), EXCERPT))
 
 
@@ -232,7 +232,8 @@ def _judge_shards(judge: Judge, window: int, shard_size: int, groups: Groups) ->
         lengths = np.diff(first, append=len(repeated))[repeated[first]]
         first = first[repeated[first]]
         starts = starts[first] + (np.array(offsets) - bounds[:-1])[owners[first]]
-        for owner, packed in zip(owners[first].tolist(), (starts << 32 | starts + lengths).tolist()):
+        ranges = starts << 32 | starts + lengths
+        for owner, packed in zip(owners[first].tolist(), ranges.tolist()):
             yield doc_ids[owner], packed
             for echo in echoes[owner] or ():
                 yield doc_ids[owner], packed + (echo << 32 | echo)

@@ -67,7 +67,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system. Python workers outlive their tasks, and would keep it."""
+    """Give freed memory back to the system. Python workers outlive tasks, and would keep it."""
     pa.default_memory_pool().release_unused()
     # Only the GNU C library holds on to it, and only that has this function.
     with suppress(OSError):

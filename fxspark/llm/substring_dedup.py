@@ -1,9 +1,9 @@
 """Removing repeated passages of words with sharded Aho-Corasick automata.
 
 Text is spread over shards by its anchors (see `recurrence`). Each shard confirms the phrases that
-recur in it and compiles them into an automaton. Then all of its text streams through that automaton,
-every copy included, and the automaton alone locates what is removed. So a stretch of text meets only
-the automaton that can hold its phrases, and none if its anchor occurs nowhere else.
+recur in it and compiles them into an automaton. Then all of its text streams through that
+automaton, every copy included, and the automaton alone locates what is removed. So a stretch of
+text meets only the automaton that can hold its phrases, and none if its anchor occurs nowhere else.
 """
 
 from functools import partial

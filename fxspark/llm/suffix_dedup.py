@@ -68,7 +68,8 @@ def _outputs(cut: Column) -> dict[str, Column]:
 def _repeats(window: int, width: int, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
     """Whether each window of `shard` also starts anywhere else in it."""
     indents, (_, bounds) = -shard.leads % width, flat_bytes(shard.texts)
-    strings = [bytes(indent) + text for indent, text in zip(indents.tolist(), shard.texts.to_pylist())]
+    texts = shard.texts.to_pylist()
+    strings = [bytes(indent) + text for indent, text in zip(indents.tolist(), texts)]
     collection = Collection.of(strings, width)
     owners, starts = window_starts(bounds, window)
     starts += (collection.starts * width + indents - bounds[:-1])[owners]

@@ -1,23 +1,29 @@
 """Putting the rows of a table of conversations in order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.operators.skew import rank_within
 
 
-def number_turns(turns: DataFrame, nulls_first: bool = True) -> DataFrame:
+def number_turns(turns: DataFrame, **derived: Column) -> DataFrame:
     """``conv_id``, ``turn``, ``role`` and ``text``, with turns renumbered from 1. Runs jobs.
 
-    Every row is a turn, also a repeated one. Rows that share a ``turn`` are ordered by role and
-    text, and null roles and texts become empty. Rows without a ``conv_id`` are left out, and other
-    columns are ignored. A long conversation is sorted in slices, by many tasks.
+    Every row is a turn, also a repeated one. Null turns come first, rows that share a turn are
+    ordered by role and text, and null roles and texts become empty. Rows without a ``conv_id`` are
+    left out, and other columns are ignored. A long conversation is sorted in slices, by many tasks.
+
+    Columns `derived` from role and text are stored with the sorted rows, so that queries on them
+    needn't move the texts again.
     """
     known = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("bigint").alias("conv_id"),
-        "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *role_and_text()
     )
-    by_turn = F.asc_nulls_first("turn") if nulls_first else F.asc_nulls_last("turn")
-    ranked = rank_within(known, "conv_id", [by_turn, F.asc("role"), F.asc("text")])
-    return ranked.select("conv_id", F.col("place").alias("turn"), "role", "text")
+    order = [F.asc_nulls_first("turn"), F.asc("role"), F.asc("text")]
+    ranked = rank_within(known.withColumns(derived), "conv_id", order)
+    return ranked.select("conv_id", F.col("place").alias("turn"), "role", "text", *derived)
+
+
+def role_and_text() -> list[Column]:
+    """Both columns as strings, with nulls as empty ones."""
+    return [F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("role", "text")]

@@ -180,7 +180,7 @@ def ordered_turns(rows):
 
 
 def trie_nodes(conversations):
-    """Per node: smallest member, depth, the parent's, members, children, leaves, saving and ends."""
+    """Per node: first member, depth, the parent's, members, children, leaves, saving and ends."""
     members, children = defaultdict(list), defaultdict(set)
     for conv_id, turns in sorted(conversations.items()):
         for depth in range(len(turns) + 1):

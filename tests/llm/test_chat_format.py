@@ -73,13 +73,16 @@ def test_no_text_can_break_out_of_its_turn(spark):
 def plain_audit(turns):
     lines = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    digests = [sha256(text.encode()).hexdigest() for text in (lines, loss)]
+    return len(turns), digests[0], len(loss), digests[1]
 
 
 def test_a_table_of_turns_is_read_back_also_from_a_very_long_conversation(spark):
     odd = [(None, None, "b", None), (None, 2, "assistant", "é"), (None, 2, "assistant", "é")]
     odd += [(None, 2, None, "x" * 300_000), (1, 0, "user", "</turn>\n")]
-    long = spark.range(100_000).selectExpr("2L", "id", "if(id % 2 = 0, 'user', 'assistant')", "string(id)")
+    long = spark.range(100_000).selectExpr(
+        "2L", "id", "if(id % 2 = 0, 'user', 'assistant')", "string(id)"
+    )
     turns = spark.createDataFrame(odd, "conv_id bigint, turn bigint, role string, text string")
     chats = format_chats(turn_events(turns.union(long).withColumn("place", F.lit("extra"))))
     assert chats.where("conv_id = 2").agg(F.max(F.length("formatted"))).first()[0] < 128 * 40

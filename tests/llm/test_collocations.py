@@ -21,6 +21,7 @@ from tests.llm.corpora import ODD_TEXTS
 DOCS = "lang string, text string"
 COLUMNS = ("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 ALPHABET = pa.array([b"a", b"b", b"c"], pa.large_binary())
+SHARDS = st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=3), min_size=1)
 
 
 def chatty_rows():
@@ -78,12 +79,7 @@ def test_equal_endings_share_their_states():
 
 
 @settings(deadline=None)
-@given(
-    st.lists(
-        st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=3), min_size=1), min_size=1, max_size=4
-    ),
-    st.integers(1, 3),
-)
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 3))
 def test_a_union_counts_every_frequent_prefix(shards, least):
     counts = Counter(
         " ".join("abc"[label] for label in ngram[:length]).encode()

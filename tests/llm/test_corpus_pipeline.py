@@ -46,7 +46,9 @@ def test_each_stage_on_null_empty_long_and_repeated_rows(spark, tmp_path):
     def kept_by(stage, texts):
         kept = stage(spark, untidy_frame(spark, texts), str(tmp_path))
         assert set(kept.select(*CLASHING).distinct().first()) == {"extra"}
-        return Counter(map(tuple, kept.where("ifnull(doc_id >= 1000, true)")["doc_id", "text"].collect()))
+        return Counter(
+            map(tuple, kept.where("ifnull(doc_id >= 1000, true)")["doc_id", "text"].collect())
+        )
 
     judged = kept_by(corpus_pipeline.filter_by_quality, odd | labelled_texts())
     assert judged[1000, None] == judged[1001, ""]

@@ -97,7 +97,8 @@ def test_transform_and_prefixes_equal_those_of_sorted_suffixes(strings, width, b
         for start, string in zip(collection.starts, padded)
         for at in range(0, len(string) + 1, width)
     )
-    with patch.object(collection_bwt, "BUFFER_ROWS", buffer_rows), build_transform(collection) as built:
+    buffers = patch.object(collection_bwt, "BUFFER_ROWS", buffer_rows)
+    with buffers, build_transform(collection) as built:
         preceding, common, positions = np.hstack(list(built.buffers())).tolist()
     texts, expected_positions, expected_preceding = map(list, zip(*suffixes))
     assert positions == expected_positions
@@ -114,6 +115,7 @@ def test_the_transform_finds_repeats_in_any_column(strings, buffer_rows):
         for start, string in zip(collection.starts, strings)
         for at in range(len(string) - 2)
     }
-    with patch.object(collection_bwt, "BUFFER_ROWS", buffer_rows), build_transform(collection) as built:
+    buffers = patch.object(collection_bwt, "BUFFER_ROWS", buffer_rows)
+    with buffers, build_transform(collection) as built:
         found = repeated_windows(built, collection, np.array(list(windows), int), 3)
     assert found.tolist() == [list(windows.values()).count(text) > 1 for text in windows.values()]

@@ -109,7 +109,9 @@ def test_token_counts(spark, sample_dir, texts):
     count = library_count(jobs.TOKENIZER_FILE)
     found = by_id(jobs.token_count_report(spark, sample_dir), "n_bytes", "n_tokens", "over_limit")
     tokens = {n: count(text) for n, text in texts.items()}
-    assert found == {n: (len(text.encode()), tokens[n], tokens[n] > 512) for n, text in texts.items()}
+    assert found == {
+        n: (len(text.encode()), tokens[n], tokens[n] > 512) for n, text in texts.items()
+    }
 
 
 def test_shared_prefixes(spark, sample_dir):

@@ -15,7 +15,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def branching_rows():
-    """Few different turns, so that prefixes are shared at every depth, and all kinds of odd rows."""
+    """Few different turns, so that prefixes are shared at every depth, and many odd rows."""
     rng = random.Random(0)
     rows = [
         (conv_id, turn * 10, "user", rng.choice(["a", "a", "a", "é", ""]))
@@ -38,7 +38,9 @@ def test_nodes_equal_those_of_all_prefixes(spark, monkeypatch, layout):
     rows = branching_rows()
     clashing = dict.fromkeys(["key", "top", "place", "slice", "depth"], F.lit("extra"))
     listed = small_frame(spark, [(-99,), (5,), (-99,), (None,)], "conv_id bigint")
-    trie = build_prefix_trie(small_frame(spark, rows, TURNS).withColumns(clashing), listed, **layout)
+    trie = build_prefix_trie(
+        small_frame(spark, rows, TURNS).withColumns(clashing), listed, **layout
+    )
     expected = brute_force.trie_nodes(brute_force.ordered_turns(rows) | {-99: ()})
     assert sorted(map(tuple, trie_report(trie).collect())) == expected
 
@@ -54,7 +56,7 @@ def test_a_worked_example_with_its_texts(spark):
 
 def test_long_conversations_part_deep_down(spark):
     turns = spark.range(20_000).selectExpr(
-        "id % 2 AS conv_id", "id DIV 2 AS turn", "'user' AS role", "if(id = 15001, 'no', 'ok') AS text"
+        "id % 2 AS conv_id", "id DIV 2 AS turn", "'user' AS role", "if(id = 15001, 'no', 'ok') text"
     )
     nodes = build_prefix_trie(turns).nodes
     assert nodes.count() == 1 + 7500 + 2 * 2500

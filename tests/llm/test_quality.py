@@ -104,7 +104,8 @@ def test_verdicts_equal_those_of_plain_voting(spark):
 def plain_features(text):
     own = brute_force.all_statistics(text)
     words, chars = own.n_words, own.word_chars
-    of_words = own.n_symbols, own.n_exclamations, own.n_short_words, own.n_stutters, own.n_repeat_words
+    of_words = own.n_symbols, own.n_exclamations, own.n_short_words, own.n_stutters
+    of_words += (own.n_repeat_words,)
     shares = [(part, words) for part in of_words] + [(own.n_capitals, own.n_letters)]
     shares += [(chars - own.n_letters - own.n_digits, chars), (own.n_dup_lines, own.n_lines)]
     variety = log(own.n_distinct_words + 5) / log(words + 5)

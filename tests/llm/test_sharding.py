@@ -53,7 +53,9 @@ def plain_packing(texts, shards):
     }
     items = {text: load / sum(loads.values()) for text, load in loads.items()}
     residual, homes = np.full((shards, 3), 1 / shards), {}
-    for text in sorted(items, key=lambda text: (-items[text].sum(), sha256(text.encode()).digest())):
+    for text in sorted(
+        items, key=lambda text: (-items[text].sum(), sha256(text.encode()).digest())
+    ):
         fitting = [shard for shard in range(shards) if residual[shard, 0] >= items[text][0]]
         choice = fitting or [residual[:, 0].argmax()]
         homes[text] = max(choice, key=lambda shard: residual[shard] @ items[text])
