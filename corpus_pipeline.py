@@ -27,7 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     empty one, and a score of exactly 0.5 passes.
     """
     labels = training_labels(spark, sf_dir)
-    labelled = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id", "left_semi")
+    labelled = docs.join(labels.hint("shuffle_hash"), "doc_id", "left_semi")["doc_id", "text"]
     measured = stored(with_statistics(labelled).drop("text"))
     return drop_low_quality(docs, fit_quality_model(measured, labels))
 
