@@ -94,7 +94,8 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _retract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    reviews, feed = (read_input(spark, options.data_dir, name) for name in ("rate_reviews", "rate_feed"))
+    reviews = read_input(spark, options.data_dir, "rate_reviews")
+    feed = read_input(spark, options.data_dir, "rate_feed")
     warehouse = _warehouse(spark, options)
     return apply_verdicts(warehouse, reviews, options.run_time, _database(spark), deliveries=feed)
 

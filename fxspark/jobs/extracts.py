@@ -38,7 +38,8 @@ def extract_request_outcomes(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the answers to all logged requests, and account for each request by its outcome."""
-    return run_extract(warehouse or Warehouse.scratch(spark), read_responses(spark, data_dir)).outcomes
+    log = read_responses(spark, data_dir)
+    return run_extract(warehouse or Warehouse.scratch(spark), log).outcomes
 
 
 def fetch_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:

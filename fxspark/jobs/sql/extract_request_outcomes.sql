@@ -23,6 +23,6 @@ judged_requests AS (
 )
 SELECT request_id, kind, base, attempts, last_status AS status_code, records::BIGINT AS records,
     missing_quotes,
-    CASE WHEN answer_id IS NULL THEN 'failed' WHEN missing_quotes > 0 THEN 'incomplete' ELSE 'ok' END
+    if(answer_id IS NULL, 'failed', if(missing_quotes > 0, 'incomplete', 'ok'))
         AS outcome
 FROM judged_requests

@@ -77,10 +77,12 @@ def reanalyse(rates: DataFrame, touched: DataFrame, reach: int = WEEK_RECORDS) -
     They are each pair's first record on or after a touched date, and the `reach` records after it.
     """
     is_record = F.col("is_touch").isNull()
-    so_far = Window.partitionBy(*PAIR).orderBy("date", is_record).rowsBetween(Window.unboundedPreceding, 0)
+    touches_first = Window.partitionBy(*PAIR).orderBy("date", is_record)
+    so_far = touches_first.rowsBetween(Window.unboundedPreceding, 0)
+    touches = touched.select(*KEY, F.lit(True).alias("is_touch"))
     last_touch = F.max(F.when(~is_record, F.col("records"))).over(so_far)
     marked = (
-        rates.unionByName(touched.select(*KEY, F.lit(True).alias("is_touch")), allowMissingColumns=True)
+        rates.unionByName(touches, allowMissingColumns=True)
         .withColumn("records", F.count_if(is_record).over(so_far))
         .withColumn("in_reach", F.col("records") - last_touch <= reach + 1)
         .where(is_record)
@@ -97,13 +99,13 @@ def months_in_reach(occupancy: DataFrame, touched: DataFrame, reach: int) -> Dat
     """
     months = (
         occupancy.join(touched, list(PAIR), "left_semi")
-        .unionByName(touched.withColumn("is_touched", F.lit(True)), allowMissingColumns=True)
+        .unionByName(touched.withColumn("is_touch", F.lit(True)), allowMissingColumns=True)
         .groupBy(*PAIR, "month")
-        .agg(F.greatest(F.sum("records"), F.lit(0)).alias("records"), F.max("is_touched").alias("is_touched"))
+        .agg(F.expr("greatest(sum(records), 0) AS records"), F.max("is_touch").alias("is_touch"))
     )
     for side, order in (("after", F.asc("month")), ("before", F.desc("month"))):
         so_far = Window.partitionBy(*PAIR).orderBy(order)
-        at_touch = F.max(F.when(F.col("is_touched"), F.col(side))).over(so_far)
+        at_touch = F.max(F.when(F.col("is_touch"), F.col(side))).over(so_far)
         months = months.withColumn(side, F.sum("records").over(so_far))
         months = months.withColumn(side, F.col(side) - F.col("records") - at_touch < reach)
     return months.where("after OR before").select(*PAIR, "month")

@@ -34,13 +34,14 @@ def monthly_close(bookings: DataFrame, rates: DataFrame, last_month: date) -> Da
         .where("payments > 0 OR settled_value IS NOT NULL")
     )
     valued = with_rates(positions, rates, "company_id", closing=F.last_day("month_start"))
+    opening, booked, settled, closing = map(F.col, VALUES)
     # After a month without bookings, the row before is the one in which the position closed at 0.
     return (
         valued.withColumn("closing_value", F.col("amount").cast("double") / F.col("closing_rate"))
         .withColumn("opening_value", F.lag("closing_value").over(so_far))
         .groupBy(*BOOKS, "month_start")
         .agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in VALUES))
-        .withColumn("fx_result", F.expr("closing_value + settled_value - booked_value - opening_value"))
+        .withColumn("fx_result", closing + settled - booked - opening)
     )
 
 
@@ -73,7 +74,7 @@ def _in_every_month(moves: DataFrame, last: Column) -> DataFrame:
     following = F.lead(own).over(Window.partitionBy(*_POSITION).orderBy(own))
     return (
         moves.withColumn("until", F.coalesce(F.add_months(following, -1), last))
-        .withColumn("later", F.expr("explode(sequence(0, int(months_between(until, month_start))))"))
+        .selectExpr("*", "explode(sequence(0, int(months_between(until, month_start)))) AS later")
         .select(
             *_POSITION,
             F.add_months(own, F.col("later")).alias("month_start"),

@@ -140,7 +140,7 @@ def request_outcomes(responses: DataFrame, answers: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
     )
     return tried.join(judged, "request_id").select(
-        "request_id", "kind", "base", "attempts", "status_code", "records", "missing_quotes", "outcome"
+        "request_id", "kind", "base", "attempts", "status_code", *judged.columns[2:]
     )
 
 

@@ -56,13 +56,15 @@ def _without_chains(links: DataFrame, root: str) -> tuple[DataFrame, list[DataFr
         thin = (
             links.where(F.col("currency") != root)
             .groupBy("currency")
-            .agg(F.count("*").alias("neighbours"), F.min(link).alias("one"), F.max(link).alias("other"))
+            .agg(F.count("*"), F.min(link), F.max(link))
+            .toDF("currency", "neighbours", "one", "other")
             .where("neighbours <= 2")
             .withColumn("turn", turn)
         )
-        rivals = thin.selectExpr("explode(array(one.via, other.via)) AS rival", "turn AS rival_turn")
+        rivals = thin.selectExpr("explode(array(one.via, other.via)) AS rival", "turn AS its_turn")
+        must_wait = F.expr("currency = rival AND its_turn < turn")
         chosen, found = materialize_with(
-            thin.join(rivals, F.expr("currency = rival AND rival_turn < turn"), "left_anti").drop("turn"),
+            thin.join(rivals, must_wait, "left_anti").drop("turn"),
             currencies=F.count("*"),
         )
         if not found["currencies"]:
@@ -81,7 +83,8 @@ def _without_chains(links: DataFrame, root: str) -> tuple[DataFrame, list[DataFr
 
 def _implied_values(eliminated: DataFrame, values: DataFrame) -> DataFrame:
     """The weighted mean of what its neighbours' `values` imply for each `eliminated` currency."""
-    links = eliminated.selectExpr("currency", "inline(slice(array(one, other), 1, int(neighbours)))")
+    each_link = "inline(slice(array(one, other), 1, int(neighbours)))"
+    links = eliminated.selectExpr("currency", each_link)
     return (
         links.join(values.withColumnRenamed("currency", "via"), "via")
         .groupBy("currency")
@@ -94,7 +97,8 @@ def _joined_to(links: DataFrame, root: str) -> DataFrame:
     groups = connected_groups(links.select("via", "currency").toDF(*PAIR))
     anchor = groups.where(F.col("currency") == root).select("group_code").first()
     anchored = groups.where(F.col("group_code") == F.lit(anchor and anchor["group_code"]))
-    return materialize(links.join(anchored.where(F.col("currency") != root), "currency", "left_semi"))
+    free = anchored.where(F.col("currency") != root)
+    return materialize(links.join(free, "currency", "left_semi"))
 
 
 def _solve(links: DataFrame, root: str) -> DataFrame:
@@ -146,7 +150,8 @@ def _with_effect(state: DataFrame, free_links: DataFrame) -> DataFrame:
     """Append how correcting every value by its own residual would change each equation."""
     corrections = state.selectExpr("currency AS via", "-residual / degree AS effect")
     own = state.selectExpr("*", "residual AS effect")
-    passed_on = free_links.join(corrections, "via").selectExpr("currency", "weight * effect AS effect")
+    linked = free_links.join(corrections, "via")
+    passed_on = linked.selectExpr("currency", "weight * effect AS effect")
     carried = [F.max(name).alias(name) for name in state.columns if name != "currency"]
     return (
         own.unionByName(passed_on, allowMissingColumns=True)

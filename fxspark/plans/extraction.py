@@ -60,8 +60,10 @@ def run_extract(warehouse: Warehouse, responses: DataFrame) -> Extract:
     with temporary_steps():
         answers = materialize(request_answers(responses))
         lineage = ("request_id", "response_id", "received_at")
-        warehouse.replace(tables.EXTRACTED, answers.select(*lineage, F.inline("observations"), fetch))
-        warehouse.replace(tables.REQUEST_OUTCOMES, request_outcomes(responses, answers).select("*", fetch))
+        observations = answers.select(*lineage, F.inline("observations"))
+        outcomes = request_outcomes(responses, answers)
+        warehouse.replace(tables.EXTRACTED, observations.select("*", fetch))
+        warehouse.replace(tables.REQUEST_OUTCOMES, outcomes.select("*", fetch))
     extract = stored_extract(warehouse)
     level = logging.WARNING if extract.failed or extract.incomplete else logging.INFO
     log.log(level, "%s See %s.", extract.shortfall, warehouse.name(tables.REQUEST_OUTCOMES))

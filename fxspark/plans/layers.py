@@ -150,7 +150,9 @@ def build_snapshot(warehouse: Warehouse, raw: DataFrame, at: datetime) -> Extrac
     return _keep(warehouse, LATEST, at, _load_clean(warehouse, tables.SNAPSHOT, raw, at))
 
 
-def build_gold(warehouse: Warehouse, silver: DataFrame, approve: Approval | None = None) -> DataFrame:
+def build_gold(
+    warehouse: Warehouse, silver: DataFrame, approve: Approval | None = None
+) -> DataFrame:
     """Replace the main gold table by the analysis of `silver`, and read it back.
 
     If there is a silver table, these must be its rows. Gold then follows its changes, and the index
@@ -182,6 +184,8 @@ def build_movers(warehouse: Warehouse) -> DataFrame:
 
 def build_marts(warehouse: Warehouse) -> None:
     """Replace the three per-pair gold tables, with one pass over the stored main gold table."""
+    for table in tables.MARTS:
+        warehouse.drop_followers(table)
     months = _store(warehouse, tables.PAIR_MONTHS, monthly_sums(warehouse.read(tables.ANALYSIS)))
     _store_marts(warehouse, merged_summary(months), merged_latest(months))
 
@@ -193,7 +197,7 @@ def update_marts(warehouse: Warehouse) -> None:
     same pairs' other months.
     """
     changed = warehouse.pending(tables.ANALYSIS, tables.MARTS_READER)
-    if changed is None:
+    if changed is None or not all(map(warehouse.exists, tables.MARTS)):
         build_marts(warehouse)
         return
     sums = tables.PAIR_MONTHS
@@ -207,15 +211,17 @@ def update_marts(warehouse: Warehouse) -> None:
         analysis = warehouse.read(tables.ANALYSIS, seen["months"])
         fresh = monthly_sums(analysis.join(stale, list(PAIR), "left_semi").select(analysis.columns))
         outcome = F.when(F.isnull("sums"), DELETED).otherwise(UPDATED).alias(OUTCOME)
-        warehouse.merge(sums, stale.join(fresh, list(sums.key), "left").select(*fresh.columns, outcome))
+        renewed = stale.join(fresh, list(sums.key), "left")
+        warehouse.merge(sums, renewed.select(*fresh.columns, outcome))
 
         def with_other_pairs(table: Table, rows: DataFrame) -> DataFrame:
             stored = warehouse.read(table)
-            return stored.join(stale, list(PAIR), "left_anti").unionByName(rows).select(stored.columns)
+            return rows.unionByName(stored.join(stale, list(PAIR), "left_anti"))[stored.columns]
 
         months = warehouse.read(sums).join(stale, list(PAIR), "left_semi")
         summary = with_other_pairs(tables.SUMMARY, merged_summary(months))
-        _store_marts(warehouse, summary, with_other_pairs(tables.LATEST_RATES, merged_latest(months)))
+        latest = with_other_pairs(tables.LATEST_RATES, merged_latest(months))
+        _store_marts(warehouse, summary, latest)
 
 
 def _store_marts(warehouse: Warehouse, summary: DataFrame, latest: DataFrame) -> None:
@@ -264,7 +270,11 @@ def _store(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _load_clean(
-    warehouse: Warehouse, table: Table, raw: DataFrame, at: datetime, approve: Approval | None = None
+    warehouse: Warehouse,
+    table: Table,
+    raw: DataFrame,
+    at: datetime,
+    approve: Approval | None = None,
 ) -> ExtractAudit:
     """Audit and clean `raw` with one aggregation.
 

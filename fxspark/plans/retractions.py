@@ -33,8 +33,8 @@ def apply_verdicts(
     """Retract the deliveries whose last decided review calls them wrong; return gold's changes.
 
     A key falls back on its last other valid delivery, or disappears, and a later review can bring
-    a delivery back. `deliveries` is the feed that silver was built from, by default the bronze table,
-    which stays as it was delivered. Reviews of other deliveries wait for these to arrive.
+    a delivery back. `deliveries` is the feed that silver was built from, by default the bronze
+    table, which stays as it was delivered. Reviews of other deliveries wait for these to arrive.
 
     Verdicts are stored, so later upserts and refreshes keep to them, and `reviews` need only hold
     the new ones. Applying them again changes nothing, and completes a run that stopped.

@@ -204,7 +204,9 @@ def replace_jdbc_tables(
     return counts
 
 
-def change_jdbc_tables(spark: SparkSession, database: Database, changes: Mapping[str, Change]) -> None:
+def change_jdbc_tables(
+    spark: SparkSession, database: Database, changes: Mapping[str, Change]
+) -> None:
     """Apply all `changes`, or none of them. Keys can't be null.
 
     Executors load side tables, and one transaction does the rest. It is rolled back unless every
@@ -229,7 +231,8 @@ def suspected_duplicates(
     They include all true duplicates. But a database may ignore case or trailing spaces, and can
     group only the start of a long text, so Spark must confirm them.
     """
-    rough = [f"""COALESCE(CAST(t."{name}" AS VARCHAR({_COMPARED_CHARACTERS})), '')""" for name in key]
+    text = f"VARCHAR({_COMPARED_CHARACTERS})"
+    rough = [f"""COALESCE(CAST(t."{name}" AS {text}), '')""" for name in key]
     parts = [f"part{number}" for number in range(len(key))]
     named = ", ".join(f"{value} AS {part}" for value, part in zip(rough, parts))
     keys, listed = f"(SELECT {_quoted(key)}, {named} FROM {table} t)", ", ".join(parts)
@@ -262,7 +265,8 @@ def _prepare(database: Database, table: str, change: Change) -> list[str]:
     """Load the side tables of `change`, and return the statements that apply it."""
     removed, added, _ = change
     texts = [name for name, kind in removed.dtypes if kind == "string"]
-    longest = removed.agg(F.max(F.greatest(*map(F.octet_length, texts), F.lit(1), F.lit(1)))).first()[0]
+    width = F.greatest(*map(F.octet_length, texts), F.lit(1), F.lit(1))
+    longest = removed.agg(F.max(width)).first()[0]
     if longest is None and added.isEmpty():
         return []
     text_type = f"VARCHAR({longest or 1})"

@@ -29,7 +29,8 @@ class Generations:
     def followers(self) -> list[str]:
         """The readers that have seen all of the current generation, but for their outboxes."""
         prefix = f"{self.current()}-"
-        return sorted(name.removeprefix(prefix) for name in self._marks() if name.startswith(prefix))
+        marks = sorted(self._marks())
+        return [name.removeprefix(prefix) for name in marks if name.startswith(prefix)]
 
     def add_follower(self, reader: str) -> None:
         create_empty_file(self.spark, f"{self.folder}/{self.current()}-{reader}")

@@ -4,10 +4,10 @@ Its options are ``url``, ``bases`` and ``quotes`` (lists with commas), ``start``
 ``onFailure``. With ``start`` it reads the history from that day on, and without it the latest
 rates. Every action calls the service again.
 
-With ``pushDown=true``, filters on ``base``, ``quote`` and the first ``date`` narrow the requests, so
-what a query discards is never fetched. It isn't the default, because Spark 4.1 hands a query without
-any filter the requests of the last filtered query on the same DataFrame. `read_rates` turns it on
-and rules that out.
+With ``pushDown=true``, filters on ``base``, ``quote`` and the first ``date`` narrow the requests,
+so what a query discards is never fetched. It isn't the default, because Spark 4.1 hands a query
+without any filter the requests of the last filtered query on the same DataFrame. `read_rates` turns
+it on and rules that out.
 
 A request that stays unanswered fails the query. With ``onFailure=report`` it instead gives one row
 per quote, with the reason in ``failure`` and with no date or rate.
@@ -91,7 +91,7 @@ class Connection(InputPartition):
 class RateReader(DataSourceReader):
     def __init__(self, service: RateService | None, options: Mapping[str, str]) -> None:
         if "url" in options:
-            service = replace(service, url=options["url"]) if service else RateService(options["url"])
+            service = replace(service or RateService(""), url=options["url"])
         if service is None:
             raise ValueError("The option url must give the address of the rate service.")
         if options.get("onFailure", "fail") not in ("fail", "report"):
@@ -118,7 +118,7 @@ class RateReader(DataSourceReader):
         return filters
 
     def partitions(self) -> Sequence[Connection]:
-        """As many as the service allows. Ids start at the present time, so later reads rank higher."""
+        """As many as the service allows. Ids count from the present, so later reads rank higher."""
         size = QUOTES_PER_REQUEST
         chunks = [self.quotes[at : at + size] for at in range(0, len(self.quotes), size)]
         wanted = enumerate(product(self.bases, chunks), time.time_ns())
@@ -139,7 +139,8 @@ class RateReader(DataSourceReader):
             failure = f"{reason} at attempt {attempt + 1}"
             if not self.reports_failures:
                 raise ExtractError(f"The request for {base} and {','.join(quotes)} got {failure}.")
-            yield from ((base, None, code, None, response_id, None, sent_at, failure) for code in quotes)
+            for quote in quotes:
+                yield base, None, quote, None, response_id, None, sent_at, failure
         for ordinal, (sent_base, day, quote, rate) in enumerate(observations or (), 1):
             in_time = self.start is None or (_iso_date(day) or date.min) >= self.start
             if sent_base == base and quote in quotes and in_time:
@@ -169,7 +170,7 @@ def parse_observations(body: str | None) -> list[tuple] | None:
         return None
     kinds = {"base": str, "date": str, "quote": str, "rate": float}
     return [
-        tuple(item[name] if isinstance(item.get(name), kind) else None for name, kind in kinds.items())
+        tuple(item[key] if isinstance(item.get(key), kind) else None for key, kind in kinds.items())
         for item in items
     ]
 

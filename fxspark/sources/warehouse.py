@@ -99,7 +99,7 @@ class Parts(NamedTuple):
     index: Table
 
 
-# Sees a buffered table's new rows once they are written, and raises to keep them from taking effect.
+# Sees a buffered table's new rows once they are written, and raises to stop them taking effect.
 Approval = Callable[[Table, DataFrame], None]
 
 
@@ -200,7 +200,8 @@ class Warehouse:
             folded, recent, _ = self.parts(table)
             return sorted({*self.partitions(folded), *self.partitions(recent)})
         folders = (name.partition("=") for name in list_folder(self.spark, self.path(table)))
-        return sorted(int(number) for name, _, number in folders if name == table.partitioning.column)
+        column = table.partitioning.column
+        return sorted(int(number) for name, _, number in folders if name == column)
 
     def build_index(self, table: Table) -> None:
         """Index the current generation, unless it is. From then on the index is kept up to date."""
@@ -242,6 +243,13 @@ class Warehouse:
             self._create(outbox, self._nothing_like(self.read(outbox)))
         self._generations(table).add_follower(reader)
 
+    def drop_followers(self, table: Table) -> None:
+        """Have the readers of a table that isn't buffered start afresh."""
+        if table.buffered:
+            raise ValueError(f"The followers of {table.name} go only when it is replaced.")
+        if self._generations(table).followers():
+            self._generations(table).advance()
+
     def check_partitioning(self, table: Table) -> None:
         """Refuse `table` if a stored row lies in another partition than it says. Runs a job."""
         if not self.exists(table):
@@ -262,13 +270,13 @@ class Warehouse:
         elif approve:
             raise ValueError(f"{table.name} isn't buffered, so its rows can't wait for approval.")
         elif not self.exists(table):
-            self._drop_followers(table)
+            self.drop_followers(table)
             self._create(table, rows)
         elif table.partitioning is None:
             with temporary_steps():
                 self._replace_whole(table, self._post_differences(table, rows))
         else:
-            self._drop_followers(table)
+            self.drop_followers(table)
             if self.read(table).dtypes == rows.dtypes:
                 self._overwrite(table, self.partitions(table), rows)
                 return
@@ -451,7 +459,7 @@ class Warehouse:
         return filled | set(partitions)
 
     def _post(self, table: Table, changes: DataFrame) -> None:
-        """Put the keys of `changes` in the outbox of every follower, unless they are `UNCHANGED`."""
+        """Put the keys of `changes` in every follower's outbox, unless they are `UNCHANGED`."""
         if OUTCOME in changes.columns:
             changes = changes.where(F.col(OUTCOME) != UNCHANGED)
         outboxes = map(table.outbox, self._generations(table).followers())
@@ -464,16 +472,12 @@ class Warehouse:
             return rows
         stored = self.read(table)
         if not table.key or stored.dtypes != rows.dtypes:
-            self._drop_followers(table)
+            self.drop_followers(table)
             return rows
         rows = materialize(rows)
         self._post(table, rows.union(stored).groupBy(rows.columns).count().where("count = 1"))
         return rows
 
-    def _drop_followers(self, table: Table) -> None:
-        if self._generations(table).followers():
-            self._generations(table).advance()
-
     def _replace_whole(self, table: Table, rows: DataFrame) -> None:
         column, value = _WHOLE
         counted, written = observed(rows, size=F.count("*"))
@@ -502,12 +506,15 @@ class Warehouse:
     def _buffer(self, table: Table, changes: DataFrame, touched: list[int]) -> None:
         recent = self.parts(table).recent
         measure = partial(self._overfull, table, changes, touched)
-        (full, last_merge), _ = concurrently(self.spark, measure, partial(self._post, table, changes))
+        post = partial(self._post, table, changes)
+        (full, last_merge), _ = concurrently(self.spark, measure, post)
         self.append(recent, _as_changes(changes, last_merge + 1))
         self._renew_view(table, is_own_change=True)
         self.fold(table, full)
 
-    def _overfull(self, table: Table, changes: DataFrame, touched: list[int]) -> tuple[list[int], int]:
+    def _overfull(
+        self, table: Table, changes: DataFrame, touched: list[int]
+    ) -> tuple[list[int], int]:
         """The partitions to be folded once `changes` are added, and the last merge's number."""
         (folded, recent, _), column = self.parts(table), table.partitioning.column
         bulk = self.spark.table(self.name(folded)).where(F.col(column).isin(*touched))
@@ -605,7 +612,9 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     column = table.partitioning.column
     balanced = _with_partition(table, rows).hint("rebalance", column)
-    return balanced.sortWithinPartitions(column, *table.indexed_by) if table.indexed_by else balanced
+    if table.indexed_by:
+        return balanced.sortWithinPartitions(column, *table.indexed_by)
+    return balanced
 
 
 def _extent(table: Table, rows: DataFrame) -> DataFrame:

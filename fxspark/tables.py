@@ -13,11 +13,14 @@ SUMMARY = Table("gold_currency_summary", PAIR)
 LATEST_RATES = Table("gold_latest_exchange_rates", PAIR)
 MOVERS = Table("gold_daily_movers", PAIR)
 
-GOLD_TABLES = (ANALYSIS, SUMMARY, LATEST_RATES, MOVERS)
+MARTS = (SUMMARY, LATEST_RATES, MOVERS)
+GOLD_TABLES = (ANALYSIS, *MARTS)
 HISTORY_TABLES = (BRONZE, SILVER, *GOLD_TABLES)
 
 # Per pair and month, the sums and the last record from which the per-pair tables are merged.
-PAIR_MONTHS = Table("pair_month_sums", (*PAIR, "month_start"), by_month("month_start"), buffered=True)
+PAIR_MONTHS = Table(
+    "pair_month_sums", (*PAIR, "month_start"), by_month("month_start"), buffered=True
+)
 
 # The readers under whose names gold follows silver, and the per-pair tables follow gold.
 GOLD_READER, MARTS_READER = "gold", "marts"

@@ -18,7 +18,9 @@ ROUNDED_MEANS = {
         ("average_rate", "average_daily_change_pct", "average_7d_change_pct"), 1.01e-4
     ),
     "dashboard_from_stored_gold": {
-        "value": lambda rows: np.where(pc.equal(rows["report"], "summary"), 1.01e-4, ABSOLUTE_TOLERANCE)
+        "value": lambda rows: np.where(
+            pc.equal(rows["report"], "summary"), 1.01e-4, ABSOLUTE_TOLERANCE
+        )
     },
 }
 

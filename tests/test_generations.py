@@ -39,8 +39,10 @@ def updated(spark, warehouse):
 
 
 @pytest.mark.parametrize("last_step", range(3))
-def test_a_stop_after_any_step_of_a_replacement_leaves_no_mix(spark, updated, monkeypatch, last_step):
-    """The steps write the new rows, empty the old changes beside them, and advance the generation."""
+def test_a_stop_after_any_step_of_a_replacement_leaves_no_mix(
+    spark, updated, monkeypatch, last_step
+):
+    """The steps write the new rows, empty the old changes beside them, and switch generations."""
     updated.replace(NOTES, updated.read(NOTES))
     change(updated, "a", day(20), 3, "updated")
     before, steps = by_name(updated), count()
@@ -54,7 +56,8 @@ def test_a_stop_after_any_step_of_a_replacement_leaves_no_mix(spark, updated, mo
         updated.replace(NOTES, small_frame(spark, NEW, COLUMNS))
     assert by_name(updated) == before
     in_force = NEW if last_step == 2 else before
-    assert sorted_rows(Warehouse(spark, updated.location, unique_name("fx")).read(NOTES)) == in_force
+    reopened = Warehouse(spark, updated.location, unique_name("fx"))
+    assert sorted_rows(reopened.read(NOTES)) == in_force
 
     with pytest.raises(Stopped):
         updated.replace(NOTES, small_frame(spark, NEW[:1], COLUMNS), approve=stop)
@@ -67,7 +70,9 @@ def test_changes_of_an_earlier_generation_never_come_back(spark, updated):
     elsewhere = Warehouse(spark, updated.location, unique_name("fx"))
     assert elsewhere.read(NOTES).count() == len(OLD)
     for _ in range(2):
-        updated.replace(NOTES, updated.read(NOTES).selectExpr("code", "date", "value + 10 AS value"))
+        updated.replace(
+            NOTES, updated.read(NOTES).selectExpr("code", "date", "value + 10 AS value")
+        )
     change(updated, "a", day(21), 0, "deleted")
     for reader in (updated, elsewhere):
         assert sorted_rows(reader.read(NOTES))[:2] == [("a", day(20), 22), ("a", day(22), 21)]

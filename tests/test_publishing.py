@@ -140,7 +140,8 @@ def test_tables_are_replaced_together_or_not_at_all(spark, database, monkeypatch
     replace_jdbc_tables(spark, database, {"one": old, "two": old})
 
     def state():
-        return tables_in(spark, database), *(copied_rates(spark, database, n) for n in ("one", "two"))
+        copies = (copied_rates(spark, database, name) for name in ("one", "two"))
+        return tables_in(spark, database), *copies
 
     def break_the_switch(connection, *statements):
         execute(connection, *statements)
@@ -161,7 +162,9 @@ def test_tables_are_replaced_together_or_not_at_all(spark, database, monkeypatch
     assert state() == ({"one", "two"}, [2, 3], [2, 3])
 
 
-def test_each_database_gets_what_it_lacks_also_after_a_stop(spark, warehouse, database, monkeypatch):
+def test_each_database_gets_what_it_lacks_also_after_a_stop(
+    spark, warehouse, database, monkeypatch
+):
     other = Database.embedded()
     warehouse.replace(COPIED, series(spark, 1.0, 2.0, 3.0))
     for target in (database, other):
@@ -174,7 +177,8 @@ def test_each_database_gets_what_it_lacks_also_after_a_stop(spark, warehouse, da
         patched.delattr(publishing, "_confirmed")
         publishing.publish_changes(warehouse, database, [COPIED])
     for target in (database, other):
-        assert sorted_rows(warehouse.pending(COPIED, target.reader), "date") == [(day(2),), (day(3),)]
+        unsent = sorted_rows(warehouse.pending(COPIED, target.reader), "date")
+        assert unsent == [(day(2),), (day(3),)]
         publishing.publish_changes(warehouse, target, [COPIED])
         assert rows(warehouse.pending(COPIED, target.reader)) == []
         assert (copied_rates(spark, target), tables_in(spark, target)) == ([1, 5], {COPIED.name})

@@ -43,7 +43,9 @@ def test_history_equals_that_of_the_client_and_is_split_over_connections(spark,
 
 def test_filters_narrow_the_requests_of_their_own_query_only(spark, calls):
     history = read_rates(spark, bases="EUR,CHF", quotes="USD,GBP,JPY", start=day(1))
-    narrow = history.where("base = 'EUR' AND quote IN ('JPY', 'USD', 'XXX') AND date > '2025-01-09'")
+    narrow = history.where(
+        "base = 'EUR' AND quote IN ('JPY', 'USD', 'XXX') AND date > '2025-01-09'"
+    )
     assert sorted_rows(narrow, "quote", "rate") == [("JPY", 10), ("USD", 10)]
     assert calls() == ["?from=2025-01-09&base=EUR&quotes=USD,JPY"]
     assert (rows(history.where("quote = 'XXX'")), calls()) == ([], [])
@@ -64,6 +66,7 @@ def test_an_unanswered_request_fails_the_query_or_is_reported(spark, calls):
 
 def test_bodies_are_read_as_spark_decodes_them(spark, odd_dir):
     log = read_input(spark, odd_dir, "api_responses").where("status_code = 200")
-    for body, decoded in rows(decode_responses(log.selectExpr("*", "body AS sent")), "sent", "observations"):
+    responses = decode_responses(log.selectExpr("*", "body AS sent"))
+    for body, decoded in rows(responses, "sent", "observations"):
         expected = decoded and [tuple(seen[name] for name in RAW_COLUMNS) for seen in decoded]
         assert parse_observations(body) == expected

@@ -12,11 +12,15 @@ from tests.builders import RUN_TIME, day, delivery, feed, rows, sorted_rows
 
 LATER = RUN_TIME + timedelta(days=1)
 GOOD = [delivery(n, "USD", n, 1.0) for n in (1, 2, 4)]
-WRONG = [delivery(10, "USD", 2, 10.0), delivery(11, "USD", 3, 2.0), *[delivery(12, "GBP", 1, 5.0)] * 2]
+WRONG = [
+    delivery(10, "USD", 2, 10.0), delivery(11, "USD", 3, 2.0), *[delivery(12, "GBP", 1, 5.0)] * 2
+]
 
 
 def review(warehouse, *reviews):
-    return apply_verdicts(warehouse, small_frame(warehouse.spark, reviews, schemas.RATE_REVIEWS), LATER)
+    return apply_verdicts(
+        warehouse, small_frame(warehouse.spark, reviews, schemas.RATE_REVIEWS), LATER
+    )
 
 
 def test_retracted_rates_stay_out_until_a_later_review_clears_them(spark, warehouse):
@@ -32,7 +36,9 @@ def test_retracted_rates_stay_out_until_a_later_review_clears_them(spark, wareho
     never_wrong = Warehouse.scratch(spark)
     refresh_history(never_wrong, feed(spark, GOOD), RUN_TIME)
     for table in (tables.SILVER, *tables.GOLD_TABLES):
-        corrected, clean = (side.read(table).drop("extracted_at") for side in (warehouse, never_wrong))
+        corrected, clean = (
+            side.read(table).drop("extracted_at") for side in (warehouse, never_wrong)
+        )
         assert sorted_rows(corrected) == sorted_rows(clean)
     assert sorted_rows(warehouse.read(tables.BRONZE)) == GOOD + WRONG
 
