@@ -12,6 +12,7 @@ long word, the overlap is widened. The end of the text always is one.
 """
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fxspark.llm.runtime import map_batches, stored, text_bytes, use_small_batches
 from fxspark.session import unique_name
@@ -31,7 +33,10 @@ from fxspark.session import unique_name
 WIDENING = 8
 # Within this many characters of a cut, normalisation may see a sequence that the text doesn't have.
 CUT_MARGIN = 16
+# A task remembers the counts of this many words, of up to so many characters.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 64
 
+_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 _CHUNK = "row bigint, start int, end int, excerpt string, ends_text boolean"
 
 
@@ -49,6 +54,9 @@ class PreTokenEncoder:
     It scans the text from left to right for added tokens and pre-tokens, and encodes each on its
     own. So the start of a pre-token is stable, unless the excerpt's end is near enough to have cut
     an added token or to have changed where the last pre-tokens end.
+
+    In a plain byte-level tokenizer, a space after a word always starts a pre-token. There the
+    library is asked only once for the count of each word.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -59,8 +67,29 @@ class PreTokenEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._margin = max([CUT_MARGIN, *(len(token.content) for token in added)])
+        splitter = self._tokenizer.pre_tokenizer
+        self._words_add_up = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not any(" " in token.content or token.rstrip for token in added)
+        )
+        self._remembered: dict[str, int] = {}
 
     def count(self, text: str) -> int:
+        first, *words = _SPACE_AFTER_WORD.split(text) if self._words_add_up else [text]
+        if len(self._remembered) > REMEMBERED_WORDS:
+            self._remembered.clear()
+        total, known = self._count_whole(first), self._remembered
+        for word in words:
+            if (tokens := known.get(word)) is None:
+                tokens = self._count_whole(" " + word)
+                if len(word) <= REMEMBERED_LENGTH:
+                    known[word] = tokens
+            total += tokens
+        return total
+
+    def _count_whole(self, text: str) -> int:
         return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
     def stable_boundaries(self, excerpt: str) -> dict[int, int]:
@@ -97,9 +126,10 @@ class PieceEncoder:
             excerpt[start:end] if self._model.is_byte(token) else piece
             for token, piece, (start, end) in zip(encoding["ids"], encoding["pieces"], offsets)
         ]
+        neighbours = zip(spelled, spelled[1:], offsets[1:])
         return {
             start: at
-            for at, ((before, piece), (start, _)) in enumerate(zip(pairwise(spelled), offsets[1:]), 1)
+            for at, (before, piece, (start, _)) in enumerate(neighbours, 1)
             if before
             and CUT_MARGIN <= start <= last
             and (before[-1], (piece or excerpt[start])[0]) not in self._joinable
@@ -143,7 +173,8 @@ def count_tokens(
 
     sized = docs.drop("n_tokens").withColumn("n_bytes", F.length(text_bytes()).cast("bigint"))
     fits, row = F.col("n_bytes") <= chunk_size, unique_name("row")
-    short = sized.where(fits).withColumn("n_tokens", F.arrow_udf(count_whole, "bigint")(text_bytes()))
+    tokens = F.arrow_udf(count_whole, "bigint")(text_bytes())
+    short = sized.where(fits).withColumn("n_tokens", tokens)
     # Storing the rows fixes their numbers for good.
     long = stored(sized.where(~fits).withColumn(row, F.monotonically_increasing_id()))
     texts = long.select(F.col(row).alias("row"), text_bytes().alias("text"))
@@ -165,7 +196,7 @@ def splice(encoder: Encoder, excerpt: str, cut: int, ends_text: bool) -> int | N
 
 
 def _count_in_chunks(texts: DataFrame, model: Broadcast, size: int, overlap: int) -> DataFrame:
-    """The tokens of each ``row``. Each pass takes up only the stretches that are still unspliced."""
+    """The tokens of each ``row``. Each pass takes up only the stretches that failed to splice."""
 
     def splice_all(
         batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]],

@@ -19,6 +19,7 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 BITS = [
     *(" ", "  ", "\n", "\n\n", "'", "'s", "'ll", "l", "the", " the", "12", "...", "<|", "|>"),
     *("<|endoftext|>", "é", "́", "\U0001fae0", "日本", "İ", " " * 20, "ab" * 12),
+    *("\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{MONGOLIAN VOWEL SEPARATOR}"),
 ]
 
 
@@ -60,6 +61,7 @@ def test_a_splice_is_exact_whatever_follows_the_excerpt(name, rng):
     text = "".join(rng.choices(BITS, k=60))
     cut, end = sorted(rng.sample(range(1, len(text)), 2))
     count = library_count(name)
+    assert encoder(name).count(text) == count(text)
     assert splice(encoder(name), text[:end], cut, False) in (None, count(text) - count(text[cut:]))
 
 
