@@ -43,6 +43,15 @@ def stream_silver_upsert(
     return warehouse.read(tables.SILVER).select(*KEY, "rate", "ingest_seq", "received_at")
 
 
+def stream_gold_tables(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep silver and all four gold tables current from the stream, and return the movers."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    ingest.keep_gold_current(_feed(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.read(tables.MOVERS)
+
+
 def stream_latest_movers(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:

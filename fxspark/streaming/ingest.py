@@ -10,7 +10,9 @@ from fxspark import tables
 from fxspark.operators.cleaning import valid_rates
 from fxspark.operators.responses import HISTORY, decode_responses, observations_of, of_kind
 from fxspark.plans.incremental import upsert_silver
+from fxspark.plans.refresh import pass_on_changes
 from fxspark.schemas import KEY
+from fxspark.sources.database import Database
 from fxspark.sources.warehouse import Warehouse
 from fxspark.streaming.runner import first_arrivals, start_batches, stream_writer
 
@@ -55,3 +57,22 @@ def keep_silver_current(
         upsert_silver(warehouse, batch, datetime.now(timezone.utc))
 
     return start_batches(feed, warehouse, tables.SILVER, upsert, every)
+
+
+def keep_gold_current(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    database: Database | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Carry each batch of deliveries through silver to the four gold tables and their copies.
+
+    A replayed batch finds nothing new for silver, and works off what its first attempt left in the
+    outboxes. This stream must be the only writer of these tables.
+    """
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        upsert_silver(warehouse, batch, datetime.now(timezone.utc))
+        pass_on_changes(warehouse, database)
+
+    return start_batches(feed, warehouse, tables.ANALYSIS, update, every)

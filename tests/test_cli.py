@@ -62,3 +62,11 @@ def test_a_warehouse_is_kept_up_and_reported_on(odd_dir, tmp_path, capsys):
     assert main(["report", "total_records", *place, "--output", str(tmp_path / "total")]) == 0
     clean_rates = expected_rows(odd_dir, "silver_rates_load").num_rows
     assert pq.read_table(tmp_path / "total").to_pylist() == [{"total_records": clean_rates}]
+
+    assert main(["retract", odd_dir, *place, "--output", str(tmp_path / "retracted")]) == 0
+    found = pq.read_table(tmp_path / "retracted")
+    expected = expected_rows(odd_dir, "retract_wrong_rates")
+    deleted = [table["outcome"].to_pylist().count("deleted") for table in (found, expected)]
+    assert deleted[0] == deleted[1] > 0
+    assert main(["catch-up", *place, "--output", str(tmp_path / "left")]) == 0
+    assert pq.read_table(tmp_path / "left").num_rows == 0

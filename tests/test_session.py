@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fxspark import session
-from fxspark.session import discard, materialize, temporary_steps
+from fxspark.session import concurrently, discard, materialize, temporary_steps
 
 
 @pytest.fixture
@@ -41,6 +41,13 @@ def test_a_failed_block_leaves_no_steps(spark, folder):
     assert tables_in(folder) == 0
 
 
+def test_concurrent_steps_all_end_and_share_the_block_around_them(spark, folder):
+    made = []
+    with pytest.raises(ZeroDivisionError), temporary_steps():
+        concurrently(spark, lambda: 1 / 0, lambda: made.append(materialize(spark.range(1))))
+    assert (len(made), tables_in(folder)) == (1, 0)
+
+
 def test_a_table_that_was_only_read_is_never_removed(spark, folder):
     spark.range(3).write.parquet(str(folder / "input"))
     with temporary_steps():

@@ -9,6 +9,7 @@ from fxspark import schemas
 from fxspark.operators import conversion
 from fxspark.operators.alerts import alert_digests
 from fxspark.operators.cleaning import valid_rates
+from fxspark.operators.closing import monthly_close
 from fxspark.operators.cross_rates import cross_rate_deviations, derive_cross_rates
 from fxspark.operators.exposure import value_at_risk
 from fxspark.operators.feed_audits import missing_date_gaps, reconcile_snapshot, refetch_requests
@@ -38,6 +39,20 @@ def test_the_strength_index_returns_to_100_with_its_pairs(spark):
     ]
 
 
+def test_the_close_rolls_forward_and_skips_months_without_bookings(spark):
+    levels = {1: 2.0, 31: 4.0, 65: 5.0, 151: 10.0}
+    rates = small_frame(spark, [("EUR", "USD", day(n), rate) for n, rate in levels.items()], RATES)
+    counted = payment(1, 100, 10, settled=70), payment(2, -50, 125, settled=160)
+    left_out = payment(3, 7, 0), payment(4, 7, 20, settled=19), payment(5, 7, 152)
+    closed = monthly_close(bookings(spark, *counted, *counted, *left_out), rates, day(125))
+    assert sorted_rows(closed.drop("company_id", "home_currency")) == [
+        (day(1), 0, 50, 0, 25, -25),
+        (day(32), 25, 0, 0, 25, 0),
+        (day(60), 25, 0, 20, 0, -5),
+        (day(121), 0, -10, 0, -5, 5),
+    ]
+
+
 def test_a_slipped_point_and_a_gap_are_no_scenarios(spark):
     levels = {n: 1.0 for n in range(1, 31)} | {10: 1.1, 20: 10.0, 40: 1.15, 41: 1.0, 42: 0.01}
     rates = small_frame(spark, [("EUR", "USD", day(n), rate) for n, rate in levels.items()], RATES)
