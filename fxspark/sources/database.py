@@ -283,12 +283,24 @@ def _prepare(database: Database, table: str, change: Change) -> list[str]:
         # Some databases can't compare their longest text type, and some ignore trailing spaces.
         return f"{gone} = CAST({stored} AS {text_type}) AND LENGTH({gone}) = LENGTH({stored})"
 
-    return [
-        f"CREATE INDEX {table}_removed_key ON {table}_removed ({_quoted(removed.columns)})",
-        f"DELETE FROM {table} WHERE EXISTS "
-        f"(SELECT 1 FROM {table}_removed gone WHERE {' AND '.join(map(same, removed.columns))})",
-        _copy(f"{table}_added", table, added.columns),
-    ]
+    indexes = [f"CREATE INDEX {table}_removed_key ON {table}_removed ({_quoted(removed.columns)})"]
+    same_key = " AND ".join(map(same, removed.columns))
+    is_gone = f"EXISTS (SELECT 1 FROM {table}_removed gone WHERE {same_key})"
+    # Not every database can index long texts, but an index on a date already saves most of a scan.
+    for day in (name for name, kind in removed.dtypes if kind == "date"):
+        is_gone = f'"{day}" IN (SELECT "{day}" FROM {table}_removed) AND {is_gone}'
+        if not _has_index(removed.sparkSession, database, table, day):
+            indexes.append(f'CREATE INDEX {unique_name(table)} ON {table} ("{day}")')
+    insert = _copy(f"{table}_added", table, added.columns)
+    return [*indexes, f"DELETE FROM {table} WHERE {is_gone}", insert]
+
+
+def _has_index(spark: SparkSession, database: Database, table: str, column: str) -> bool:
+    with _transaction(spark, database) as connection:
+        catalog = connection.getMetaData()
+        name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+        entries = catalog.getIndexInfo(None, connection.getSchema(), name, False, True)
+        return any(entries.getString("COLUMN_NAME") == column for _ in iter(entries.next, False))
 
 
 def _quoted(columns: Sequence[str]) -> str:

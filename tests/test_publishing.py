@@ -182,6 +182,7 @@ def test_each_database_gets_what_it_lacks_also_after_a_stop(
         publishing.publish_changes(warehouse, target, [COPIED])
         assert rows(warehouse.pending(COPIED, target.reader)) == []
         assert (copied_rates(spark, target), tables_in(spark, target)) == ([1, 5], {COPIED.name})
+        assert databases._has_index(spark, target, COPIED.name, "date")
 
 
 def test_a_copy_that_someone_else_changed_is_loaded_whole(spark, warehouse, database):
