@@ -99,9 +99,9 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, tokens, known = regex.compile(pattern), Vocabulary(**shared.value), {}
+        tokens, known = Vocabulary(**shared.value), {}
         for texts in batches:
-            split = _split(splitter, texts)
+            split = _split(pattern, texts)
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
             new = list(set(chain.from_iterable(split)).difference(known))
@@ -236,8 +236,9 @@ def _merge_parts(pieces: list[bytes], width: int, vocabulary: Vocabulary) -> np.
     return parts.reshape(count, -1)
 
 
-def _split(splitter: regex.Pattern, texts: pa.Array) -> list[list[str]]:
+def _split(pattern: str, texts: pa.Array) -> list[list[str]]:
     """The pieces of each text. `NEWER_CODE_POINTS` split as any other symbol does."""
+    splitter = regex.compile(pattern)
 
     def pieces(text: str, has_newer: bool) -> list[str]:
         if not has_newer:
