@@ -21,6 +21,9 @@ from fxspark.operators.skew import rank_within
 from fxspark.session import small_frame
 
 DIMENSIONS = ("bytes", "tokens", "rows")
+# By default a task packs this many groups, in a number of lanes within these limits.
+GROUPS_PER_LANE = 1_000_000
+MIN_LANES, MAX_LANES = 256, 16_384
 
 
 class Bins:
@@ -40,7 +43,7 @@ class Bins:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int = 16, tokens: Column | None = None, lanes: int = 256
+    docs: DataFrame, shards: int = 16, tokens: Column | None = None, lanes: int | None = None
 ) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``n_tokens``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -50,14 +53,15 @@ def assign_shards(
     Equal texts share a shard. No shard's size is further from the mean than the largest group or
     parcel, and a parcel is about one in `lanes` of a shard. So a group that is larger than a
     shard's share fills one alone, and the others share the rest. No more than
-    4 * `lanes` * `shards` rows are collected or broadcast.
+    4 * `lanes` * `shards` rows are collected or broadcast. By default the lanes follow the number
+    of groups.
 
     A null text equals an empty one, and a null token count is 0. Rows without an id are left
     out, of rows with one id the greatest text counts, other columns are ignored, and an empty
     table gives an empty result. A text of any length counts whole. Groups of equal weight are
     placed in the order of their digests, and of equally good shards they take the first.
     """
-    if shards < 1 or lanes < 1:
+    if shards < 1 or (lanes is not None and lanes < 1):
         raise ValueError("There must be at least one shard and one lane.")
     if tokens is None:
         tokens = F.regexp_count(F.col("text").cast("string"), F.lit(SPACED_WORD))
@@ -78,6 +82,7 @@ def assign_shards(
         )
     )
     totals = np.array([max(total or 0, 1) for total in groups.agg(*_sums()).first()], float)
+    lanes = lanes or min(max(groups.count() // GROUPS_PER_LANE, MIN_LANES), MAX_LANES)
     parcels = _parcels(groups, totals, shards, lanes)
     loads = parcels.groupBy("parcel").agg(*_sums()).collect()
     shard_of = small_frame(
