@@ -215,10 +215,9 @@ def _profiles(texts: DataFrame, width: int, least: Fraction, bits: int) -> DataF
 def _blocks(profiles: DataFrame, least: Fraction) -> DataFrame:
     """The members of each block, called its ``hood``, with their ``n_shingles`` and ``reach``."""
     size, reach = F.col("n_shingles"), F.col("reach")
-    # With at most `left` shingles in common, the two sizes can add up to this at most.
-    left = (size - F.col("place")).cast("decimal(12, 0)")
-    needed, whole = least.as_integer_ratio()
-    both = F.call_function("div", left * (needed + whole), F.lit(needed))
+    # If only the shingles from here on overlap, the two sizes can add up to this at most. The
+    # margin keeps rounding from ever lowering the bound.
+    both = F.floor((size - F.col("place")) * float(1 + 1 / least) + 1e-3)
     postings = profiles.select("doc_id", size, F.posexplode("prefix").alias("place", "token"))
     postings = postings.withColumn("reach", both - size).drop("place")
     # Near copies share many tokens. Of the blocks with the same members, the first is enough.
