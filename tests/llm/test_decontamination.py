@@ -40,9 +40,12 @@ def test_a_stem_that_all_items_share_joins_only_the_true_hits(spark, monkeypatch
 
     def watch(name):
         join = getattr(decontamination, name)
-        monkeypatch.setattr(
-            decontamination, name, lambda *sides: joined.append(join(*sides)) or joined[-1]
-        )
+
+        def watched(*sides, **keys):
+            joined.append(join(*sides, **keys))
+            return joined[-1]
+
+        monkeypatch.setattr(decontamination, name, watched)
 
     watch("_extended_hits")
     watch("salted_join")
