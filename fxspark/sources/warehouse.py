@@ -308,8 +308,11 @@ class Warehouse:
         if table.buffered:
             # After a stop, a recent change that was left over would override the new rows.
             self.fold(table, set(partitions) & set(self.partitions(self.parts(table).recent)))
-        if self._generations(table).followers():
-            self._post(table, self.read(table, partitions).unionByName(rows))
+        generations = self._generations(table)
+        if generations.followers() or generations.is_indexed():
+            old_and_new = self.read(table, partitions).unionByName(rows)
+            self._post(table, old_and_new)
+            self._blank_index(table, partitions, old_and_new)
         self._overwrite(table, partitions, rows, kept)
 
     def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -408,6 +411,13 @@ class Warehouse:
         place = [*folded.indexed_by, folded.partitioning.column]
         return self.spark.table(self.name(folded)).groupBy(place).agg(F.count("*").alias("records"))
 
+    def _blank_index(self, table: Table, partitions: Collection[int], rows: DataFrame) -> None:
+        """List the places of `rows` with no records, which holds whether they are there or not."""
+        index, column = self.parts(table).index, table.partitioning.column
+        if self._generations(table).is_indexed() and self.exists(index):
+            places = _with_partition(table, rows).select(*table.indexed_by, column).distinct()
+            self._overwrite(index, partitions, places.selectExpr("*", "0L AS records"))
+
     def _read_near(self, table: Table, rows: DataFrame, touched: list[int]) -> DataFrame:
         """The `touched` partitions, or at least all their rows that may have the keys of `rows`."""
         if not table.indexed_by or len(touched) < 2:

@@ -105,3 +105,14 @@ def test_the_index_lists_every_month_and_never_counts_too_much(updated):
     updated.fold(NOTES)
     assert occupancy() == [("a", 202501, 11), ("a", 202502, 13), ("b", 202502, 1)]
     assert not any("folded" in name for name in updated.occupancy(NOTES).inputFiles())
+
+
+def test_the_index_holds_after_a_stop_inside_a_backfill(spark, updated, monkeypatch):
+    updated.build_index(NOTES)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Warehouse, "_index_entries", stop)
+        updated.replace_partitions(
+            NOTES, [202502], small_frame(spark, [("c", day(40), 1)], COLUMNS)
+        )
+    february = updated.occupancy(NOTES).where("month = 202502")
+    assert sorted_rows(february, "code", "records") == [("a", 0), ("c", 0)]
