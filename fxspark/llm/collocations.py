@@ -39,7 +39,7 @@ _ENDS_PIECE = byte_class(PIECE_ENDS)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A shard can't hold 2**31 words, but a corpus can.
 _SHARD_WEIGHT, _CORPUS_WEIGHT = np.int32, np.int64
-_LOOKUP = "prefix_range bigint, part binary, path binary, a bigint, cut int"
+_LOOKUP = "prefix_range int, part binary, path binary, a bigint, cut int"
 
 
 class _Ranges(NamedTuple):
@@ -100,7 +100,9 @@ def mine_collocations(
         _, *arcs = transducer.serialise(*united, _CORPUS_WEIGHT)
         return pa.table([rows["prefix_range"][: len(arcs[0])], *arcs], rows.column_names)
 
-    counts = stored(shards.groupBy("prefix_range").applyInArrow(unite, transducer.SCHEMA))
+    # Ranges are few and equal. Dealt in turn they load the tasks evenly, which hashing wouldn't.
+    dealt = shards.repartitionById(_tasks(docs), "prefix_range")
+    counts = stored(dealt.groupBy("prefix_range").applyInArrow(unite, transducer.SCHEMA))
     lookups = stored(map_batches(counts, partial(_cut_phrases, ranges), _LOOKUP))
     scored = stored(_weakest_cuts(_looked_up(lookups.where("cut != 0"), counts, range_words)))
     totals = lookups.where("cut = 0").select(_language(F.col("path")), F.col("a").alias("n"))
@@ -137,6 +139,10 @@ def _ngrams(max_words: int, languages: pa.Array, texts: pa.Array) -> tuple[np.nd
     return np.vstack([np.repeat(of_language[owners], lengths), *following]), encoded.dictionary
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _extended(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((prefixes >> np.uint64(29)) ^ prefixes * _MIX ^ words) * _MIX
 
@@ -158,8 +164,7 @@ def _lay_out_ranges(texts: DataFrame, max_words: int, range_words: int) -> _Rang
     schema = "prefix bigint, seen bigint, words bigint"
     sample = stored(map_batches(texts.sample(share, seed=0), prefix_counts, schema))
     sampled_words = sample.agg(F.sum("words")).first()[0] or 0
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(ceil(sampled_words / share / range_words), 2 * tasks)
+    count = max(ceil(sampled_words / share / range_words), 2 * _tasks(texts))
     crowded = (
         sample.groupBy("prefix")
         .agg(F.sum("seen").alias("seen"))

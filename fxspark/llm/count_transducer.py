@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from fxspark.llm.words import flat_bytes, numbered, run_starts, split_words
 
 ARCS = ("labels", "weights", "targets", "firsts")
-SCHEMA = "prefix_range bigint, " + ", ".join(f"{name} binary" for name in ARCS)
+SCHEMA = "prefix_range int, " + ", ".join(f"{name} binary" for name in ARCS)
 # Fills a row of labels beyond the end of its phrase.
 NO_WORD = -1
 
