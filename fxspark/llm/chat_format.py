@@ -16,11 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxspark.llm.turns import role_and_text
-from fxspark.operators.skew import rank_within
-
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 RESTARTS = ("message", "edit", "regenerate", "delete")
+# A part of a conversation spans 2**PART_BITS sequence numbers.
+PART_BITS = 7
 _CONTROL_TAIL = r"(?=\\*+(?:/?turn|text)>)"
 
 
@@ -33,22 +32,27 @@ def unescape(text: Column) -> Column:
 
 
 def turn_events(turns: DataFrame) -> DataFrame:
-    """The log of a table of final messages: one event per row, in the order of ``turn``.
+    """The log of a table of final messages: one event per row, with its ``turn`` as ``seq``.
 
-    Null turns come last, rows that share a turn are ordered by role and text, and a repeated row is
-    a message of its own. Null roles and texts are empty, and other columns are ignored. Runs jobs.
+    Null turns come last, a repeated row is a message of its own, and other columns are ignored.
     """
-    order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
-    return _numbered(turns.select("conv_id", "turn", *role_and_text()), order).selectExpr(
-        "conv_id", "place AS seq", "place AS message_id", "'message' AS kind", "role", "text"
-    )
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
+    message_id = F.struct(turn.alias("turn"), F.monotonically_increasing_id().alias("row"))
+    added = {"seq": turn, "message_id": message_id, "kind": F.lit("message")}
+    return turns.withColumns(added).select("conv_id", *added, "role", "text")
+
 
+def turn_part() -> Column:
+    """The part of each message of `turn_events`."""
+    return F.shiftright("message_id.turn", PART_BITS)
 
-def fold_events(events: DataFrame) -> DataFrame:
+
+def fold_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The final state of each message: ``conv_id``, ``message_id``, ``seq``, ``role``, ``text``.
 
     A message stands where its first event does, and has the first role that its events name.
     The log is partitioned by conversation and message, so a long conversation is spread out.
+    The columns in `keep` must be the same in all events of a message, and are passed on.
 
     Events apply in the order of ``seq``, nulls first. Of tied events a restart comes before a
     delta, and then kind and text decide. An event that was delivered twice counts once, and one
@@ -68,7 +72,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     count = F.coalesce(F.nullif(since_restart, F.lit(0)), F.size(log))
     return (
         events.where(F.col("kind").isin("delta", *RESTARTS))
-        .groupBy("conv_id", "message_id")
+        .groupBy("conv_id", "message_id", *keep)
         .agg(F.sort_array(F.collect_set(event)).alias("log"))
         .withColumn("current", F.slice(log, -count, count))
         .where(F.col("current")[0]["kind"] != "delete")
@@ -78,27 +82,22 @@ def fold_events(events: DataFrame) -> DataFrame:
             log[0]["seq"].alias("seq"),
             F.coalesce(F.get(F.array_compact(log["role"]), 0), F.lit("")).alias("role"),
             F.array_join(F.col("current.text"), "").alias("text"),
+            *keep,
         )
     )
 
 
-def render_messages(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_turns: int = 128
-) -> DataFrame:
-    """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` per `part_turns` turns. Runs jobs.
-
-    A conversation's parts, from 0, make up its whole text. Each is rendered on its own and must fit
-    a row, so a conversation may have any number of turns.
+def render_messages(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """Per ``conv_id`` and ``part`` of `messages`: ``formatted`` and ``loss_spans``.
 
     The spans are the ``start`` (from 0) and ``length``, in code points, of the escaped texts of
-    `loss_roles` within ``formatted``. Tied messages are ordered by their id.
+    `loss_roles` within ``formatted``. Tied messages are ordered by role and text.
     """
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(TEXT))
-    known = messages.select("conv_id", "seq", "message_id", "role", "text")
-    turns = _numbered(known, [F.asc("seq"), F.asc("message_id")]).select(
+    turns = messages.select(
         "conv_id",
-        F.expr(f"(place - 1) DIV {part_turns:d}").alias("part"),
-        "place",
+        "part",
+        F.struct("seq", "role", "text").alias("place"),
         F.col("role").isin(*loss_roles).alias("has_loss"),
         F.concat(head, escape(F.col("text")), F.lit(CLOSE)).alias("rendered"),
         F.length(head).alias("head_length"),
@@ -118,9 +117,21 @@ def render_messages(
     )
 
 
-def format_chats(events: DataFrame, **rendering: int | Sequence[str]) -> DataFrame:
-    """`fold_events`, then `render_messages`. A conversation without messages left has no row."""
-    return render_messages(fold_events(events), **rendering)
+def format_chats(
+    events: DataFrame, loss_roles: Sequence[str] = ("assistant",), part: Column | None = None
+) -> DataFrame:
+    """`fold_events`, then `render_messages`. A conversation without messages left has no row.
+
+    A conversation may have any length. It is rendered in parts, which in order make up its text,
+    and only a part must fit a row. By default the ``seq`` of a message's first event decides its
+    part. If every event can tell its message's `part`, the texts are shuffled once and not twice.
+    """
+    if part is None:
+        messages = fold_events(events).withColumn("part", F.shiftright("seq", PART_BITS))
+    else:
+        by_part = events.withColumn("part", part).repartition("conv_id", "part")
+        messages = fold_events(by_part, keep=["part"])
+    return render_messages(messages, loss_roles)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -176,8 +187,3 @@ def audit_chats(chats: DataFrame) -> DataFrame:
             "formatted_chars",
         )
     )
-
-
-def _numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Append each row's ``place`` in its conversation, from 1. A null id is like any other."""
-    return rank_within(rows.withColumn("conversation", F.struct("conv_id")), "conversation", order)

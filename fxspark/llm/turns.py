@@ -16,14 +16,10 @@ def number_turns(turns: DataFrame, **derived: Column) -> DataFrame:
     Columns `derived` from role and text are stored with the sorted rows, so that queries on them
     needn't move the texts again.
     """
+    filled = (F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("role", "text"))
     known = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *role_and_text()
+        F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *filled
     )
     order = [F.asc_nulls_first("turn"), F.asc("role"), F.asc("text")]
     ranked = rank_within(known.withColumns(derived), "conv_id", order)
     return ranked.select("conv_id", F.col("place").alias("turn"), "role", "text", *derived)
-
-
-def role_and_text() -> list[Column]:
-    """Both columns as strings, with nulls as empty ones."""
-    return [F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("role", "text")]

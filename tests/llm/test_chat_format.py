@@ -12,6 +12,7 @@ from fxspark.llm.chat_format import (
     loss_text,
     parse_turns,
     turn_events,
+    turn_part,
 )
 
 EVENTS = "conv_id bigint, seq bigint, message_id bigint, kind string, role string, text string"
@@ -57,7 +58,7 @@ def test_no_text_can_break_out_of_its_turn(spark):
         [(1, n, n, "message", *turn) for n, turn in enumerate(turns)], EVENTS
     )
     formatted = F.col("formatted")
-    whole = format_chats(events, part_turns=1000)
+    whole = format_chats(events, part=F.lit(0))
     read_back = whole.select(
         parse_turns(formatted), loss_text(formatted, F.col("loss_spans"))
     )
@@ -65,8 +66,8 @@ def test_no_text_can_break_out_of_its_turn(spark):
     assert list(map(tuple, parsed)) == turns
     assert loss == "".join(texts[1::2])
 
-    parts = format_chats(events, part_turns=100).orderBy("part").collect()
-    assert len(parts) == 6
+    parts = format_chats(events, part=F.floor(F.col("seq") / 100)).orderBy("part").collect()
+    assert (len(parts), format_chats(events).count()) == (6, 5)
     assert "".join(part.formatted for part in parts) == whole.first().formatted
 
 
@@ -84,7 +85,9 @@ def test_a_table_of_turns_is_read_back_also_from_a_very_long_conversation(spark)
         "2L", "id", "if(id % 2 = 0, 'user', 'assistant')", "string(id)"
     )
     turns = spark.createDataFrame(odd, "conv_id bigint, turn bigint, role string, text string")
-    chats = format_chats(turn_events(turns.union(long).withColumn("place", F.lit("extra"))))
+    events = turn_events(turns.union(long).withColumn("seq", F.lit("extra")))
+    chats = format_chats(events, part=turn_part())
+    assert chats._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert chats.where("conv_id = 2").agg(F.max(F.length("formatted"))).first()[0] < 128 * 40
     assert {row[0]: row[1:5] for row in audit_chats(chats).collect()} == {
         None: plain_audit([("", "x" * 300_000), *[("assistant", "é")] * 2, ("b", "")]),
