@@ -47,7 +47,7 @@ class Trie(NamedTuple):
     - ``conv_id`` and ``n_convs``: the smallest conversation that starts so, and how many do.
     - ``parent_conv_id``: the parent's ``conv_id``. The root's parent is null.
     - ``n_children``, and ``n_leaves``: the childless nodes of its subtree, itself included.
-    - ``saved_bytes``: over its subtree, the UTF-8 bytes of each node's text for every member but one.
+    - ``saved_bytes``: over its subtree, the UTF-8 bytes of each text for every member but one.
 
     `ends` gives each ``conv_id`` the ``node_id`` of all its turns. `turns` holds the role and text
     of each node, under its ``conv_id`` and with its depth as ``turn``.
@@ -71,13 +71,14 @@ def build_prefix_trie(
     `band_turns`, `fan_in` (the forests merged by one task) and `slices` (the partitions, by default
     Spark's choice) only decide how the work is split.
 
-    Null turns come first, ties go by role and text, repeated rows are separate turns, and null roles
-    and texts are empty. Rows without a ``conv_id`` are left out and other columns are ignored. A text
-    must fit a row. Without conversations there are no nodes, not even a root.
+    Null turns come first, ties go by role and text, repeated rows are separate turns, and null
+    roles and texts are empty. Rows without a ``conv_id`` are left out and other columns are
+    ignored. A text must fit a row. Without conversations there are no nodes, not even a root.
     """
     if band_turns < 1 or fan_in < 2:
         raise ValueError("A band needs a turn, and a merge needs two forests.")
-    turns = number_turns(turns)
+    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
+    turns = number_turns(turns, symbol=F.hex(_digest(content)), size=F.octet_length("text"))
     segments = stored(_segments(turns, conversations, band_turns))
     forest = partial(_forest, band_turns=band_turns, fan_in=fan_in, slices=slices)
 
@@ -94,7 +95,7 @@ def build_prefix_trie(
         .groupBy("conv_id")
         .agg(F.max_by(_digest(F.col("key")), "top").alias("node_id"))
     )
-    return Trie(nodes, ends, turns)
+    return Trie(nodes, ends, turns.drop("symbol", "size"))
 
 
 def _digest(data: Column) -> Column:
@@ -107,9 +108,8 @@ def _segments(turns: DataFrame, conversations: DataFrame | None, band_turns: int
     A conversation that ends with a band has an empty segment in the next, as a member of its root.
     """
     turn = F.col("turn")
-    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    step = F.struct(turn, F.hex(_digest(content)).alias("symbol"), F.octet_length("text").alias("size"))
-    steps = turns.select("conv_id", (turn - 1 - (turn - 1) % band_turns).alias("top"), step.alias("step"))
+    top, step = turn - 1 - (turn - 1) % band_turns, F.struct(turn, "symbol", "size")
+    steps = turns.select("conv_id", top.alias("top"), step.alias("step"))
     empty = turns.where(turn % band_turns == 0).select("conv_id", turn.alias("top"))
     if conversations is not None:
         listed = conversations.selectExpr("bigint(conv_id) AS conv_id", "0L AS top").dropna()
@@ -118,9 +118,11 @@ def _segments(turns: DataFrame, conversations: DataFrame | None, band_turns: int
         steps.unionByName(empty, allowMissingColumns=True)
         .groupBy("conv_id", "top")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .selectExpr("conv_id", "top", "unhex(array_join(steps.symbol, '')) AS path", "steps.size AS sizes")
+        .withColumn("path", F.unhex(F.array_join("steps.symbol", "")))
+        .select("conv_id", "top", "path", F.col("steps.size").alias("sizes"))
     )
-    earlier = Window.partitionBy("conv_id").orderBy("top").rowsBetween(Window.unboundedPreceding, -1)
+    downwards = Window.partitionBy("conv_id").orderBy("top")
+    earlier = downwards.rowsBetween(Window.unboundedPreceding, -1)
     halves = (
         F.coalesce(F.bit_xor(F.xxhash64(F.lit(half), "top", "path")).over(earlier), F.lit(0))
         for half in range(2)
@@ -171,7 +173,8 @@ def _forest(segments: DataFrame, band_turns: int, fan_in: int, slices: int | Non
         "node_id AS parent_id", "conv_id AS parent_conv_id"
     )
     waiting = nodes.where(waits).drop("parent_conv_id")
-    return nodes.where(~waits).unionByName(salted_join(waiting, parents, ["parent_id"], ["conv_id"]))
+    resolved = salted_join(waiting, parents, on=["parent_id"], spread_by=["conv_id"])
+    return nodes.where(~waits).unionByName(resolved)
 
 
 @dataclass(slots=True)
@@ -204,7 +207,8 @@ def _merge_ranges(band_turns: int, closes_all: bool, groups: Groups) -> Iterator
     for group in groups:
         still_open: list[_Node] = []
         for (number, _), block in groupby(group, itemgetter(0, 1)):
-            nodes = sorted([*still_open, *(_Node(*row[2:]) for row in block)], key=attrgetter("key"))
+            nodes = still_open + [_Node(*row[2:]) for row in block]
+            nodes.sort(key=attrgetter("key"))
             outermost = [node.key for node in nodes if node.is_outermost]
             closed, still_open = _contract(nodes, (outermost[0], outermost[-1]), band_turns)
             yield from ((number, None, row) for row in closed)
