@@ -206,7 +206,7 @@ class Warehouse:
     def build_index(self, table: Table) -> None:
         """Index the current generation, unless it is. From then on the index is kept up to date."""
         generations, parts = self._generations(table), self.parts(table)
-        if self.exists(table) and not (generations.is_indexed() and self.exists(parts.index)):
+        if self.exists(table) and not self._is_indexed(table):
             self._create(parts.index, self._index_entries(parts.folded))
             generations.mark_indexed()
 
@@ -407,6 +407,9 @@ class Warehouse:
         generations.advance()
         self._renew_view(table, is_own_change=True)
 
+    def _is_indexed(self, table: Table) -> bool:
+        return self._generations(table).is_indexed() and self.exists(self.parts(table).index)
+
     def _index_entries(self, folded: Table) -> DataFrame:
         place = [*folded.indexed_by, folded.partitioning.column]
         return self.spark.table(self.name(folded)).groupBy(place).agg(F.count("*").alias("records"))
@@ -414,7 +417,7 @@ class Warehouse:
     def _blank_index(self, table: Table, partitions: Collection[int], rows: DataFrame) -> None:
         """List the places of `rows` with no records, which holds whether they are there or not."""
         index, column = self.parts(table).index, table.partitioning.column
-        if self._generations(table).is_indexed() and self.exists(index):
+        if self._is_indexed(table):
             places = _with_partition(table, rows).select(*table.indexed_by, column).distinct()
             self._overwrite(index, partitions, places.selectExpr("*", "0L AS records"))
 
@@ -444,7 +447,7 @@ class Warehouse:
         if table.buffered:
             parts = self.parts(table)
             rewritten = self._overwrite(parts.folded, partitions, rows, kept)
-            if self._generations(table).is_indexed() and self.exists(parts.index):
+            if self._is_indexed(table):
                 is_rewritten = F.col(table.partitioning.column).isin(*rewritten)
                 entries = self._index_entries(parts.folded).where(is_rewritten)
                 self._overwrite(parts.index, rewritten, entries)
@@ -525,17 +528,31 @@ class Warehouse:
     def _overfull(
         self, table: Table, changes: DataFrame, touched: list[int]
     ) -> tuple[list[int], int]:
-        """The partitions to be folded once `changes` are added, and the last merge's number."""
-        (folded, recent, _), column = self.parts(table), table.partitioning.column
-        bulk = self.spark.table(self.name(folded)).where(F.col(column).isin(*touched))
-        loads = bulk.selectExpr(column, f"-{FOLD_SHARE}D AS excess", "0L AS merge_number")
-        loads = loads.union(_with_partition(table, changes).selectExpr(column, "1D", "0L"))
+        """The partitions to be folded once `changes` are added, and the last merge's number.
+
+        Numbers only order the changes within a partition, so the `touched` ones are enough.
+        """
+        column = table.partitioning.column
+        added = _with_partition(table, changes).selectExpr(column, "1D", "0L")
+        loads = self._loads(table, touched).union(added)
+        totals = loads.groupBy(column).agg(F.sum("excess"), F.max("merge_number")).collect()
+        full = [number for number, excess, _ in totals if excess > 0]
+        return full, max(last for _, _, last in totals)
+
+    def _loads(self, table: Table, partitions: Collection[int]) -> DataFrame:
+        """Rows whose ``excess`` adds up to each partition's recent changes beyond its share.
+
+        An index tells the number of folded rows without going through them.
+        """
+        (folded, recent, index), column = self.parts(table), table.partitioning.column
+        bulk, records = (index, "records") if self._is_indexed(table) else (folded, "1")
+        loads = self.spark.table(self.name(bulk)).selectExpr(
+            column, f"-{FOLD_SHARE}D * {records} AS excess", "0L AS merge_number"
+        )
         if self.exists(recent):
             waiting = self.spark.table(self.name(recent))
             loads = loads.union(waiting.selectExpr(column, "1D", "merge_number"))
-        totals = loads.groupBy(column).agg(F.sum("excess"), F.max("merge_number")).collect()
-        full = [number for number, excess, _ in totals if excess > 0 and number in touched]
-        return full, max(last for _, _, last in totals)
+        return loads.where(F.col(column).isin(*partitions))
 
     def _renew_view(self, table: Table, is_own_change: bool = False) -> bool:
         """Have the view show the current generation, and return whether there is one."""

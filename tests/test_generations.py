@@ -116,3 +116,26 @@ def test_the_index_holds_after_a_stop_inside_a_backfill(spark, updated, monkeypa
         )
     february = updated.occupancy(NOTES).where("month = 202502")
     assert sorted_rows(february, "code", "records") == [("a", 0), ("c", 0)]
+
+
+def test_a_merge_is_weighed_against_the_index_of_its_own_months(spark, updated):
+    updated.build_index(NOTES)
+    change(updated, "a", day(40), 2, "updated")
+    loads = updated._loads(NOTES, [202501])
+    assert not any("folded" in name for name in loads.inputFiles())
+    # January has twelve folded rows, which allow it three changes. It has had one.
+    assert rows(loads.groupBy("month").sum("excess")) == [(202501, -2)]
+    waiting = []
+    for value in (3, 4, 5):
+        change(updated, "a", day(20), value, "updated")
+        waiting.append(updated.read(updated.parts(NOTES).recent, [202501]).count())
+    assert waiting == [2, 3, 0]
+
+
+def test_the_last_change_wins_however_often_each_month_was_merged(spark, updated):
+    change(updated, "a", day(20), 3, "updated")
+    change(updated, "a", day(40), 4, "updated")
+    both = [("a", day(20), 5), ("a", day(40), 5)]
+    updated.merge(NOTES, small_frame(spark, both, COLUMNS))
+    assert updated.read(updated.parts(NOTES).recent).count() == 5
+    assert sorted_rows(updated.read(NOTES).where("value > 1")) == both
