@@ -2,10 +2,13 @@
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from hashlib import sha256
+from heapq import nlargest
+from itertools import pairwise
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +23,7 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.fxspark.database."
 LOAD_ATTEMPTS = 3
+EVERY_ROW, NO_ROW = "1 = 1", "1 = 0"
 
 # A constant query in standard SQL; not every database allows a SELECT without FROM.
 CONNECTION_TEST = 'SELECT "connection_test" FROM (VALUES (1)) AS probe ("connection_test")'
@@ -156,10 +160,30 @@ def read_jdbc_table(
     return reader.load()
 
 
-def count_jdbc_table(spark: SparkSession, database: Database, table: str) -> int:
-    """Have the database count the rows of `table`."""
-    counted = read_jdbc_query(spark, database, f"SELECT COUNT(*) AS total FROM {table}")
-    return counted.collect()[0][0]
+def count_jdbc_table(
+    spark: SparkSession, database: Database, table: str, where: str = EVERY_ROW
+) -> int:
+    """Have the database count the rows of `table` that meet the condition `where`."""
+    query = f"SELECT COUNT(*) AS total FROM {table} WHERE {where}"
+    return read_jdbc_query(spark, database, query).collect()[0][0]
+
+
+def covering_dates(column: str, dates: Collection[date], max_ranges: int = 32) -> str:
+    """An SQL condition that holds where `column` is one of `dates`.
+
+    Databases limit the length of a statement. So only the widest gaps between the dates are left
+    out, and the condition may hold on further days.
+    """
+    days = sorted(set(dates))
+    if not days:
+        return NO_ROW
+    gaps = (gap for gap in pairwise(days) if (gap[1] - gap[0]).days > 1)
+    widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [days[0], *(day for gap in widest for day in gap), days[-1]]
+    return " OR ".join(
+        f""""{column}" BETWEEN CAST('{first}' AS DATE) AND CAST('{last}' AS DATE)"""
+        for first, last in zip(bounds[::2], bounds[1::2])
+    )
 
 
 def write_jdbc_table(rows: DataFrame, database: Database, table: str) -> None:
@@ -224,18 +248,20 @@ def change_jdbc_tables(
 
 
 def suspected_duplicates(
-    spark: SparkSession, database: Database, table: str, key: Sequence[str]
+    spark: SparkSession, database: Database, table: str, key: Sequence[str], where: str = EVERY_ROW
 ) -> DataFrame:
     """The `key` of each row of `table` whose key the database takes for that of another row.
 
     They include all true duplicates. But a database may ignore case or trailing spaces, and can
-    group only the start of a long text, so Spark must confirm them.
+    group only the start of a long text, so Spark must confirm them. Only the rows that meet the
+    condition `where` are searched.
     """
     text = f"VARCHAR({_COMPARED_CHARACTERS})"
     rough = [f"""COALESCE(CAST(t."{name}" AS {text}), '')""" for name in key]
     parts = [f"part{number}" for number in range(len(key))]
     named = ", ".join(f"{value} AS {part}" for value, part in zip(rough, parts))
-    keys, listed = f"(SELECT {_quoted(key)}, {named} FROM {table} t)", ", ".join(parts)
+    keys = f"(SELECT {_quoted(key)}, {named} FROM {table} t WHERE {where})"
+    listed = ", ".join(parts)
     repeated = f"SELECT {listed} FROM {keys} grouped GROUP BY {listed} HAVING COUNT(*) > 1"
     same = " AND ".join(f"suspects.{part} = stored.{part}" for part in parts)
     # Some databases would compute the join even if no key is repeated.

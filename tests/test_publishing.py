@@ -16,6 +16,7 @@ from fxspark.sources.database import (
     Database,
     DatabaseError,
     check_connection,
+    covering_dates,
     read_jdbc_query,
     read_jdbc_table,
     replace_jdbc_tables,
@@ -204,3 +205,40 @@ def test_only_suspect_keys_leave_the_database(spark, database):
     write_jdbc_table(series(spark, *[1.0] * 50).union(odd), database, COPIED.name)
     assert suspected_duplicates(spark, database, COPIED.name, COPIED.key).count() == 9
     assert rows(publishing.publish_duplicate_audit(spark, database, COPIED)) == [(59, 57, 2)]
+
+
+@pytest.mark.parametrize(
+    "wanted, max_ranges, covered",
+    [
+        ([], 1, []),
+        ([9, 2, 3, 3, 5], 3, [2, 3, 5, 9]),
+        ([9, 2, 3, 3, 5], 2, [2, 3, 4, 5, 9]),
+        ([2, 5], 1, [2, 3, 4, 5]),
+        (range(1, 65, 2), 32, range(1, 65, 2)),
+    ],
+)
+def test_date_ranges_leave_out_the_widest_gaps(spark, database, wanted, max_ranges, covered):
+    write_jdbc_table(series(spark, *[1.0] * 70), database, COPIED.name)
+    where = covering_dates("date", [day(n) for n in wanted], max_ranges)
+    found = read_jdbc_query(spark, database, f'SELECT "date" FROM {COPIED.name} WHERE {where}')
+    assert sorted_rows(found) == [(day(n),) for n in covered]
+
+
+def test_a_publication_of_changes_audits_the_dates_that_it_sent(spark, warehouse, database):
+    dollars, pounds = series(spark, 1.0, 2.0, 3.0), series(spark, 4.0, quote="GBP")
+    warehouse.replace(COPIED, dollars.union(pounds))
+    publishing.publish_changes(warehouse, database, [COPIED])
+    # On the first day a second dollar takes the pound's place, which no count can show.
+    write_jdbc_table(dollars.union(series(spark, 1.0)), database, COPIED.name)
+
+    revised = series(spark, 1.0, 2.0, 5.0).union(pounds)
+    warehouse.replace(COPIED, revised)
+    publishing.publish_changes(warehouse, database, [COPIED])
+    of_last_day = publishing.publish_duplicate_audit(spark, database, COPIED, [day(3)])
+    assert rows(of_last_day) == [(1, 1, 0)]
+    assert rows(publishing.publish_duplicate_audit(spark, database, COPIED)) == [(4, 3, 1)]
+
+    warehouse.replace(COPIED, revised.union(series(spark, 6.0, quote="JPY")))
+    with pytest.raises(DatabaseError, match="1 duplicate"):
+        publishing.publish_changes(warehouse, database, [COPIED])
+    assert rows(warehouse.pending(COPIED, database.reader), "quote") == [("JPY",)]
