@@ -152,38 +152,64 @@ def loss_text(formatted: Column, spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
-def audit_chats(chats: DataFrame) -> DataFrame:
+def only_parts(events: DataFrame, part: Column) -> DataFrame:
+    """``conv_id`` and ``part`` of the conversations whose `events` all fall in one `part`."""
+    ends = events.groupBy("conv_id").agg(
+        F.min(part).alias("part"), F.max(part).alias("last"), F.max(part.isNull()).alias("unplaced")
+    )
+    return ends.where("part = last AND NOT unplaced").select("conv_id", "part")
+
+
+def audit_chats(chats: DataFrame, whole: DataFrame | None = None) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of `chats`, to compare with their source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. Parts are read back
     on their own. Only for the digests, which Spark can't take in parts, must a conversation fit a
-    row.
+    row. The `only_parts` listed in `whole` are digested where they lie, so their texts don't move.
     """
+    is_whole, formatted = F.col("is_whole"), F.col("formatted")
+
+    def digest_early(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
 
-    def whole(name: str) -> Column:
-        return F.array_join(F.col("parts")[name], "")
+    def digest(name: str) -> Column:
+        gathered = F.array_join(F.col("parts")[name], "")
+        return F.when(is_whole, gathered).otherwise(F.sha2(gathered, 256))
 
-    formatted = F.col("formatted")
+    chats = chats.select("conv_id", "part", "formatted", "loss_spans")
+    if whole is None:
+        chats = chats.withColumn("is_whole", F.lit(False))
+    else:
+        marks = whole.select("conv_id", "part", F.lit(True).alias("is_whole"))
+        chats = chats.join(marks.hint("shuffle_hash"), ["conv_id", "part"], "left")
     lines = F.transform(
         "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    read_back = F.struct("part", F.array_join(lines, "").alias("lines"), "loss")
+    read_back = F.struct(
+        "part",
+        digest_early(F.array_join(lines, "")).alias("lines"),
+        digest_early(F.col("loss")).alias("loss"),
+    )
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length(formatted),
+    }
     return (
         chats.withColumn("turns", parse_turns(formatted))
         .withColumn("loss", loss_text(formatted, F.col("loss_spans")))
-        .groupBy("conv_id")
+        .withColumns({**counts, "read_back": read_back})
+        .groupBy("conv_id", "is_whole")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("loss")).alias("loss_chars"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.sort_array(F.collect_list("read_back")).alias("parts"),
         )
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(whole("lines"), 256).alias("turns_sha256"),
+            digest("lines").alias("turns_sha256"),
             "loss_chars",
-            F.sha2(whole("loss"), 256).alias("loss_sha256"),
+            digest("loss").alias("loss_sha256"),
             "formatted_chars",
         )
     )

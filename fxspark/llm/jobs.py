@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
-from fxspark.llm.chat_format import audit_chats, format_chats, turn_events, turn_part
+from fxspark.llm.chat_format import audit_chats, format_chats, only_parts, turn_events, turn_part
 from fxspark.llm.collocations import mine_collocations, top_collocations
 from fxspark.llm.decontamination import find_benchmark_overlap
 from fxspark.llm.jaccard_join import near_duplicate_components
@@ -94,7 +94,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render all conversations with a loss mask, and report what can be read back."""
     events = turn_events(read_table(spark, data_dir, "conversations"))
-    return audit_chats(format_chats(events, part=turn_part()))
+    return audit_chats(format_chats(events, part=turn_part()), only_parts(events, turn_part()))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

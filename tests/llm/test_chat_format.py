@@ -10,6 +10,7 @@ from fxspark.llm.chat_format import (
     fold_events,
     format_chats,
     loss_text,
+    only_parts,
     parse_turns,
     turn_events,
     turn_part,
@@ -96,5 +97,24 @@ def test_a_table_of_turns_is_read_back_also_from_a_very_long_conversation(spark)
     }
 
 
+def test_conversations_of_one_part_are_digested_early_with_the_same_result(spark):
+    places = {1: [0, 1, 1], 2: [127, 128], 3: [300, 301], 4: [None], 5: [0, None], None: [0, 1]}
+    said = {
+        conv_id: [("assistant", f"{conv_id} </turn> {n}") for n in range(len(turns))]
+        for conv_id, turns in places.items()
+    }
+    table = [(c, turn, *message) for c in places for turn, message in zip(places[c], said[c])]
+    turns = spark.createDataFrame(table, "conv_id bigint, turn bigint, role string, text string")
+    events = turn_events(turns)
+    whole = only_parts(events, turn_part())
+    assert {row.conv_id for row in whole.collect()} == {1, 3, 4, None}
+    chats = format_chats(events, part=turn_part()).withColumn("is_whole", F.lit("extra"))
+    audit = audit_chats(chats, whole).collect()
+    assert len(audit) == len(places)
+    assert {row[0]: row[1:5] for row in audit} == {c: plain_audit(said[c]) for c in places}
+    sometimes_null = F.when(F.col("seq") > 0, 0)
+    assert {row.conv_id for row in only_parts(events, sometimes_null).collect()} == {2, 3, 4}
+
+
 def test_empty_log(spark):
     assert format_chats(spark.createDataFrame([], EVENTS)).collect() == []
