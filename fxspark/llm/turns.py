@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxspark.llm.runtime import freeing_shuffles
 from fxspark.operators.skew import rank_within
 
 
@@ -21,5 +22,6 @@ def number_turns(turns: DataFrame, **derived: Column) -> DataFrame:
         F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *filled
     )
     order = [F.asc_nulls_first("turn"), F.asc("role"), F.asc("text")]
-    ranked = rank_within(known.withColumns(derived), "conv_id", order)
+    with freeing_shuffles(turns.sparkSession):
+        ranked = rank_within(known.withColumns(derived), "conv_id", order)
     return ranked.select("conv_id", F.col("place").alias("turn"), "role", "text", *derived)
