@@ -181,7 +181,7 @@ def covering_dates(column: str, dates: Collection[date], max_ranges: int = 32) -
     widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     bounds = [days[0], *(day for gap in widest for day in gap), days[-1]]
     return " OR ".join(
-        f""""{column}" BETWEEN CAST('{first}' AS DATE) AND CAST('{last}' AS DATE)"""
+        f""""{column}" BETWEEN {{d '{first}'}} AND {{d '{last}'}}"""
         for first, last in zip(bounds[::2], bounds[1::2])
     )
 
