@@ -1,7 +1,8 @@
 """How much the jobs shuffle, store and sort, which decides their cost on large feeds."""
 
 from fxspark import tables
-from tests.builders import day, series
+from fxspark.plans import layers
+from tests.builders import RUN_TIME, day, delivery, feed, series
 
 
 def test_replacing_a_buffered_table_writes_rows_where_they_lie(spark, warehouse):
@@ -10,3 +11,13 @@ def test_replacing_a_buffered_table_writes_rows_where_they_lie(spark, warehouse)
     stored = warehouse.read(tables.ANALYSIS)
     assert len(stored.inputFiles()) == 3
     assert sorted(row["date"] for row in stored.collect()) == [day(n) for n in range(1, 31)]
+
+
+def test_a_load_is_audited_without_storing_its_groups(spark, warehouse, steps_left):
+    sent = [delivery(n, "USD", n % 2 + 1, 1.0) for n in range(4)] + [delivery(9, "GBP", 1, None)]
+    steps = []
+    audit = layers.build_silver(
+        warehouse, feed(spark, sent), RUN_TIME, lambda *_: steps.append(steps_left())
+    )
+    assert steps == [[]]
+    assert audit == layers.ExtractAudit(5, 0, 0, 0, 1, 2, 1, 2)
