@@ -51,13 +51,13 @@ def weighted_volatility(analysis: DataFrame, decay: float = 0.94) -> DataFrame:
     left_in_block = block_size - 1 - index % block_size
     weight = F.pow(F.lit(decay), left_in_block)
     term = F.when(index == 0, 1.0).otherwise(1 - decay) * F.pow("daily_change_pct", 2) * weight
+    # Both windows want the rows by pair, block and date, so they share one sort.
     block_so_far = (
-        Window.partitionBy(*PAIR, F.floor(index / block_size))
-        .orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*PAIR, "block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     )
+    by_block = Window.partitionBy(*PAIR).orderBy("block", "date")
     block_totals = F.collect_list(F.when(left_in_block == 0, F.col("block_sum"))).over(
-        by_date().rowsBetween(Window.unboundedPreceding, -1)
+        by_block.rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = F.aggregate(
         "block_totals", F.lit(0.0), lambda carry, total: (carry + total) * decay**block_size
@@ -66,6 +66,7 @@ def weighted_volatility(analysis: DataFrame, decay: float = 0.94) -> DataFrame:
     return (
         analysis.where(F.col("daily_change_pct").isNotNull())
         .withColumn("index", F.row_number().over(by_date()) - 1)
+        .withColumn("block", F.floor(index / block_size))
         .withColumn("block_sum", F.sum(term).over(block_so_far))
         .withColumn("block_totals", block_totals)
         .select(*KEY, F.sqrt(variance).alias("volatility_pct"))

@@ -86,3 +86,8 @@ def test_bodies_are_parsed_in_one_place(spark, odd_dir, job):
 )
 def test_joins_are_by_key_and_without_python(spark, odd_dir, job):
     assert not re.search("Cartesian|NestedLoop|Python|memo", plan_of(job(spark, odd_dir)))
+
+
+def test_the_block_windows_of_the_weighted_volatility_share_one_sort(spark, odd_dir):
+    plan = plan_of(analytics.weighted_volatility(spark, odd_dir))
+    assert len(re.findall(r"\bSort \[", plan)) == 2
