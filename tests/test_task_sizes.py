@@ -2,6 +2,7 @@
 
 import pytest
 
+from fxspark.jobs import audits
 from fxspark.sources.inputs import read_input, stream_input
 
 FILE_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -14,3 +15,9 @@ def test_task_sizes_are_filled_in_only_where_the_session_leaves_them_open(spark,
     session.conf.set(FILE_BYTES, "1g")
     read(session, odd_dir, "rate_feed")
     assert [session.conf.get(name) for name in (FILE_BYTES, SHUFFLE_BYTES)] == ["1g", "32m"]
+
+
+def test_the_grid_audit_aggregates_in_tasks_of_bounded_size(spark, odd_dir):
+    session = spark.newSession()
+    assert audits.grid_completeness_audit(session, odd_dir).count()
+    assert [session.conf.get(name) for name in (FILE_BYTES, SHUFFLE_BYTES)] == ["32m", "32m"]
