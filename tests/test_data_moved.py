@@ -1,8 +1,10 @@
 """How much the jobs shuffle, store and sort, which decides their cost on large feeds."""
 
+import pytest
+
 from fxspark import tables
-from fxspark.plans import layers
-from tests.builders import RUN_TIME, day, delivery, feed, series
+from fxspark.plans import incremental, layers
+from tests.builders import RUN_TIME, day, delivery, feed, series, sorted_rows
 
 
 def test_replacing_a_buffered_table_writes_rows_where_they_lie(spark, warehouse):
@@ -21,3 +23,24 @@ def test_a_load_is_audited_without_storing_its_groups(spark, warehouse, steps_le
     )
     assert steps == [[]]
     assert audit == layers.ExtractAudit(5, 0, 0, 0, 1, 2, 1, 2)
+
+
+@pytest.mark.parametrize("has_changes", [False, True])
+def test_the_index_is_counted_in_gold_unless_silver_has_changes(
+    spark, warehouse, monkeypatch, has_changes
+):
+    sent = [delivery(n, "USD", n, 1.0) for n in range(1, 42)]
+    layers.build_silver(warehouse, feed(spark, sent), RUN_TIME)
+    if has_changes:
+        incremental.upsert_silver(warehouse, feed(spark, [delivery(99, "GBP", 1, 2.0)]), RUN_TIME)
+    create, sources = warehouse._create, {}
+
+    def watched(table, new_rows, **options):
+        sources[table] = new_rows.inputFiles()
+        create(table, new_rows, **options)
+
+    monkeypatch.setattr(warehouse, "_create", watched)
+    layers.build_gold(warehouse, warehouse.read(tables.SILVER))
+    index = warehouse.parts(tables.SILVER).index
+    assert {tables.ANALYSIS.name in name for name in sources[index]} == {not has_changes}
+    assert sorted_rows(warehouse.read(index), "quote", "records") == [("USD", 10), ("USD", 31)]
