@@ -7,6 +7,11 @@ from fxspark.operators.skew import running_max
 from fxspark.schemas import KEY, PAIR
 from fxspark.session import materialize
 
+# Together these steps span more entries than there are days in 10,000 years.
+_SEARCH_STEPS = [2**power for power in range(21, -1, -1)]
+# So many of the newest due dates are tried before a booking goes through its whole calendar.
+_NEAR_DATES = 8
+
 
 def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
     """The foreign bookings whose `final_rate` differs from the `known_rate`. Runs jobs.
@@ -18,23 +23,17 @@ def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
     the change in the booking's home value.
 
     Bookings never meet single deliveries in a join. They pick both dates from their pair's
-    calendar, and are then sorted in between the deliveries of the known date.
+    calendar, by bisection. Those recorded before the known date's last delivery came are then
+    sorted in between its deliveries.
     """
     dates = valid.groupBy(*KEY).agg(
-        F.min("received_at").alias("known_from"), F.max_by("rate", "ingest_seq").alias("rate")
+        F.min("received_at").alias("known_from"),
+        F.max_by("received_at", "ingest_seq").alias("final_from"),
+        F.max_by("rate", "ingest_seq").alias("rate"),
     )
-    entry = F.struct("date", "known_from", "rate")
+    entry = F.struct("date", "known_from", "final_from", "rate")
     calendars = dates.groupBy(*PAIR).agg(F.sort_array(F.collect_list(entry)).alias("calendar"))
-
-    def is_due(day: Column) -> Column:
-        return day["date"] <= F.col("booked_on")
-
-    def was_known(day: Column) -> Column:
-        return is_due(day) & (day["known_from"] <= F.col("recorded_at"))
-
-    final, known = (
-        F.try_element_at(F.filter("calendar", test), F.lit(-1)) for test in (is_due, was_known)
-    )
+    is_settled = F.col("known.final_from") <= F.col("recorded_at")
     kept = ("payment_id", "company_id", "amount", "recorded_at", *PAIR)
     bookings = materialize(
         payments.withColumnsRenamed({"home_currency": "base", "currency": "quote"})
@@ -42,9 +41,17 @@ def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
         .select(*kept, "booked_on")
         .distinct()
         .join(calendars, list(PAIR))
-        .select(*kept, final.alias("final"), known["date"].alias("date"))
+        .withColumn("last_due", _last_due())
+        .select(*kept, F.get("calendar", "last_due").alias("final"), _last_known().alias("known"))
+        .select(
+            *kept,
+            F.struct("final.date", "final.rate").alias("final"),
+            "known.date",
+            F.when(is_settled, F.col("known.rate")).alias("settled_rate"),
+        )
     )
-    dated = bookings.where(F.col("date").isNotNull()).withColumnRenamed("recorded_at", "at")
+    is_open = F.isnotnull("date") & F.isnull("settled_rate")
+    dated = materialize(bookings.where(is_open).withColumnRenamed("recorded_at", "at"))
     deliveries = (
         valid.groupBy(*KEY, F.col("received_at").alias("at"))
         .agg(F.max("ingest_seq").alias("ingest_seq"), F.max_by("rate", "ingest_seq").alias("rate"))
@@ -55,10 +62,10 @@ def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
     valued = running_max(timeline, KEY, ["at", F.asc_nulls_first("payment_id")], "known")
 
     amount = F.col("amount").cast("double")
-    known_rate, final_rate = F.col("known.rate"), F.col("final.rate")
+    known_rate, final_rate = F.coalesce("settled_rate", "known.rate"), F.col("final.rate")
     same_date = F.when(F.col("date") == F.col("final.date"), "revised").otherwise("newer_rate")
     return (
-        valued.unionByName(bookings.where(F.isnull("date")), allowMissingColumns=True)
+        valued.unionByName(bookings.where(~is_open), allowMissingColumns=True)
         .where(final_rate.isNotNull() & ~final_rate.eqNullSafe(known_rate))
         .select(
             "payment_id",
@@ -69,3 +76,30 @@ def restatements(payments: DataFrame, valid: DataFrame) -> DataFrame:
             (amount / final_rate - F.coalesce(amount / known_rate, F.lit(0.0))).alias("adjustment"),
         )
     )
+
+
+def _is_due(day: Column) -> Column:
+    return day["date"] <= F.col("booked_on")
+
+
+def _was_known(day: Column) -> Column:
+    return _is_due(day) & (day["known_from"] <= F.col("recorded_at"))
+
+
+def _last_due() -> Column:
+    """The place in `calendar` of the newest date up to the booking day, from 0; else -1."""
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(_is_due(F.get("calendar", place + step)), place + step).otherwise(place)
+
+    return F.aggregate(F.lit(_SEARCH_STEPS), F.lit(-1), advance)
+
+
+def _last_known() -> Column:
+    """The newest due entry of `calendar` that had a delivery when the booking was recorded."""
+    near = (F.get("calendar", F.col("last_due") - back) for back in range(_NEAR_DATES))
+    any_earlier = F.try_element_at(F.filter("calendar", _was_known), F.lit(-1))
+    return F.coalesce(
+        *(F.when(_was_known(day), day) for day in near),
+        F.when(F.col("last_due") >= _NEAR_DATES, any_earlier),
+    )

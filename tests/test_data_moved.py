@@ -1,9 +1,14 @@
 """How much the jobs shuffle, store and sort, which decides their cost on large feeds."""
 
+from datetime import timedelta
+
 import pytest
 
 from fxspark import tables
+from fxspark.operators import restatements
+from fxspark.operators.cleaning import valid_rates
 from fxspark.plans import incremental, layers
+from fxspark.session import materialize, small_frame
 from tests.builders import RUN_TIME, day, delivery, feed, series, sorted_rows
 
 
@@ -44,3 +49,37 @@ def test_the_index_is_counted_in_gold_unless_silver_has_changes(
     index = warehouse.parts(tables.SILVER).index
     assert {tables.ANALYSIS.name in name for name in sources[index]} == {not has_changes}
     assert sorted_rows(warehouse.read(index), "quote", "records") == [("USD", 10), ("USD", 31)]
+
+
+def test_only_bookings_that_await_a_revision_meet_single_deliveries(spark, monkeypatch):
+    def hour(count):
+        return RUN_TIME + timedelta(hours=count)
+
+    # Day n arrives at hour n with rate n, and day 20 is revised at hour 50.
+    sent = [delivery(n, "USD", n, float(n), received_at=hour(n)) for n in range(1, 41)]
+    sent.append(delivery(99, "USD", 20, 0.5, received_at=hour(50)))
+    moments = [(40, 39), (40, 32), (9, 1), (400, 3), (40, 0), (0, 60), (20, 30), (20, 50)]
+    payments = [
+        (n, 1, "EUR", "USD", 1, day(booked), hour(recorded))
+        for n, (booked, recorded) in enumerate(moments)
+    ]
+    schema = (
+        "payment_id bigint, company_id bigint, home_currency string, currency string, "
+        "amount int, booked_on date, recorded_at timestamp"
+    )
+    running_max, timelines = restatements.running_max, []
+    monkeypatch.setattr(
+        restatements, "running_max", lambda *a: timelines.append(a[0].count()) or running_max(*a)
+    )
+    found = restatements.restatements(
+        small_frame(spark, payments, schema), valid_rates(feed(spark, sent))
+    )
+    assert sorted_rows(found, "payment_id", "known_rate", "final_rate", "reason") == [
+        (0, 39.0, 40.0, "newer_rate"),
+        (1, 32.0, 40.0, "newer_rate"),
+        (2, 1.0, 9.0, "newer_rate"),
+        (3, 3.0, 40.0, "newer_rate"),
+        (4, None, 40.0, "first_rate"),
+        (6, 20.0, 0.5, "revised"),
+    ]
+    assert timelines == [3]
