@@ -5,9 +5,10 @@ from datetime import timedelta
 import pytest
 
 from fxspark import tables
-from fxspark.operators import restatements
+from fxspark.operators import error_scoring, restatements
 from fxspark.operators.cleaning import valid_rates
 from fxspark.plans import incremental, layers
+from fxspark.schemas import RATE_REVIEWS
 from fxspark.session import materialize, small_frame
 from tests.builders import RUN_TIME, day, delivery, feed, series, sorted_rows
 
@@ -83,3 +84,15 @@ def test_only_bookings_that_await_a_revision_meet_single_deliveries(spark, monke
         (6, 20.0, 0.5, "revised"),
     ]
     assert timelines == [3]
+
+
+def test_figures_that_follow_from_others_are_not_stored_for_scoring(spark, monkeypatch):
+    columns = set()
+    monkeypatch.setattr(
+        error_scoring, "materialize", lambda step: columns.update(step.columns) or materialize(step)
+    )
+    sent = [delivery(n, "USD", n, 9.0 if n == 5 else 1.0) for n in range(1, 10)]
+    reviews = small_frame(spark, [(5, 5, True)], RATE_REVIEWS)
+    scored = error_scoring.score_deliveries(valid_rates(feed(spark, sent)), reviews, RUN_TIME)
+    assert sorted_rows(scored, "error_score", "ingest_seq", "label")[-1][1:] == (5, True)
+    assert "off_path" in columns and "surprise" not in columns
