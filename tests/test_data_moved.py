@@ -41,9 +41,9 @@ def test_the_index_is_counted_in_gold_unless_silver_has_changes(
         incremental.upsert_silver(warehouse, feed(spark, [delivery(99, "GBP", 1, 2.0)]), RUN_TIME)
     create, sources = warehouse._create, {}
 
-    def watched(table, new_rows, **options):
+    def watched(table, new_rows, *options):
         sources[table] = new_rows.inputFiles()
-        create(table, new_rows, **options)
+        create(table, new_rows, *options)
 
     monkeypatch.setattr(warehouse, "_create", watched)
     layers.build_gold(warehouse, warehouse.read(tables.SILVER))
@@ -96,3 +96,17 @@ def test_figures_that_follow_from_others_are_not_stored_for_scoring(spark, monke
     scored = error_scoring.score_deliveries(valid_rates(feed(spark, sent)), reviews, RUN_TIME)
     assert sorted_rows(scored, "error_score", "ingest_seq", "label")[-1][1:] == (5, True)
     assert "off_path" in columns and "surprise" not in columns
+
+
+def test_touched_keys_are_stored_as_one_row_per_pair_and_month(spark, warehouse, monkeypatch):
+    sent = feed(spark, [delivery(n, "USD", n, float(n)) for n in range(1, 100)])
+    layers.build_silver(warehouse, sent, RUN_TIME)
+    sizes = []
+    monkeypatch.setattr(
+        incremental, "materialize", lambda step: sizes.append(step.count()) or materialize(step)
+    )
+    days = [1, 1, 15, 31, 59]
+    touched = valid_rates(feed(spark, [delivery(n, "USD", n, 1.0) for n in days]))
+    altered = incremental.reanalyse_silver(warehouse, touched, reach=1)
+    assert sorted_rows(altered, "date") == [(day(n),) for n in (1, 2, 15, 16, 31, 32, 59, 60)]
+    assert sizes == [2]
