@@ -1,5 +1,6 @@
 """Publishing, against the database that lives inside the test session's own JVM."""
 
+import re
 import traceback
 from dataclasses import replace
 from types import SimpleNamespace
@@ -13,8 +14,10 @@ from fxspark.session import small_frame
 from fxspark.sources import database as databases
 from fxspark.sources.database import (
     SETTINGS_PREFIX,
+    Change,
     Database,
     DatabaseError,
+    change_jdbc_tables,
     check_connection,
     covering_dates,
     read_jdbc_query,
@@ -49,6 +52,22 @@ def copied_rates(spark, database, name=COPIED.name):
     return [rate for (rate,) in sorted_rows(read_jdbc_table(spark, database, name), "rate")]
 
 
+def rate_grid(spark, quotes, days, rate=1.0):
+    return small_frame(spark, [("EUR", q, day(n), rate) for q in quotes for n in days], RATES)
+
+
+def most_rows_handled(connection, statement):
+    """Run `statement`, and return the rows that went through the busiest step of Derby's plan."""
+    cursor = connection.createStatement()
+    cursor.setQueryTimeout(30)
+    cursor.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+    if cursor.execute(statement):
+        list(iter(cursor.getResultSet().next, False))
+    plan = cursor.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+    plan.next()
+    return max(map(int, re.findall(r"(?:Rows seen = |rows visited=)(\d+)", plan.getString(1))))
+
+
 def test_odd_values_survive_a_parallel_read(spark, database):
     odd = [("EUR", "USD", day(1), 1e-300), ("EUR", "USD ", day(90), 0.1), (None, "😀", None, None)]
     write_jdbc_table(small_frame(spark, odd, RATES), database, "odd")
@@ -186,6 +205,26 @@ def test_each_database_gets_what_it_lacks_also_after_a_stop(
         assert databases._has_index(spark, target, COPIED.name, "date")
 
 
+def test_a_change_does_not_go_through_all_its_keys_for_each_row(spark, database, monkeypatch):
+    write_jdbc_table(rate_grid(spark, ["Q1", "Q1 "], range(1, 51)), database, COPIED.name)
+    # More keys than Derby is willing to hold in a hash table.
+    changed = rate_grid(spark, [f"Q{n}" for n in range(4000)], [2, *range(50, 59)], rate=2.0)
+    handled, execute = [], databases._execute
+
+    def measure_deletions(connection, *statements):
+        for statement in statements:
+            if statement.startswith("DELETE"):
+                handled.append(most_rows_handled(connection, statement))
+            else:
+                execute(connection, statement)
+
+    monkeypatch.setattr(databases, "_execute", measure_deletions)
+    change = Change(changed.select(*COPIED.key), changed, total=40_098)
+    change_jdbc_tables(spark, database, {COPIED.name: change})
+    assert copied_rates(spark, database) == [1] * 98 + [2] * 40_000
+    assert max(handled) <= change.total
+
+
 def test_a_copy_that_someone_else_changed_is_loaded_whole(spark, warehouse, database):
     warehouse.replace(COPIED, series(spark, 1.0, 2.0))
     publishing.publish_tables(warehouse, database, [COPIED])
