@@ -246,6 +246,23 @@ def test_only_suspect_keys_leave_the_database(spark, database):
     assert rows(publishing.publish_duplicate_audit(spark, database, COPIED)) == [(59, 57, 2)]
 
 
+def test_the_audit_does_not_go_through_the_copy_again_and_again(spark, database, monkeypatch):
+    # More rows than Derby is willing to hold in a hash table.
+    copy = rate_grid(spark, [*(f"Q{n}" for n in range(100)), "Q1 "], range(1, 151))
+    write_jdbc_table(copy, database, COPIED.name)
+    handled = []
+
+    def measure(spark, database, query):
+        with databases._transaction(spark, database) as connection:
+            handled.append(most_rows_handled(connection, f"SELECT * FROM ({query}) wrapped"))
+        return read_jdbc_query(spark, database, query)
+
+    monkeypatch.setattr(databases, "read_jdbc_query", measure)
+    suspects = suspected_duplicates(spark, database, COPIED.name, COPIED.key)
+    assert sorted_rows(suspects) == sorted_rows(copy.where("quote IN ('Q1', 'Q1 ')"), *COPIED.key)
+    assert max(handled) <= copy.count()
+
+
 @pytest.mark.parametrize(
     "wanted, max_ranges, covered",
     [
